@@ -1,0 +1,72 @@
+"""Jobs on delivered files. The table ``file_lines`` is their archive, from which they are restored."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stocktally.plans import crosswalks, folder_import, gated
+from stocktally.queries import TRIAL
+from stocktally.schemas import FIELDS, TABLES
+from stocktally.session import concurrently
+from stocktally.sources import count_files, legacy_exports, lines
+from stocktally.sources.scratch import new_folder
+from stocktally.sources.store import Store
+from stocktally.sources.tables import TableFolder
+
+
+def read_count_files_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    """The data lines of the count files as twelve trimmed fields, bound by position."""
+    rows = _read_count_files(spark, folder, count_files.by_position)
+    return rows.select("line_id", "file_name", (F.col("outcome") == "malformed").alias("malformed"), *FIELDS)
+
+
+def read_count_files_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """The data lines of the count files as twelve fields, bound by each file's own header."""
+    return _read_count_files(spark, folder, count_files.by_header).select("line_id", "file_name", "outcome", *FIELDS)
+
+
+def import_count_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Import every count file as a gated run of its own. One row per file, with its totals and sheets."""
+    store = Store.trial(spark, folder, gated.MASTER_TABLES)
+    return folder_import.import_folder(store, _restored_count_files(spark, folder), TRIAL)
+
+
+def load_product_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the old system's converted products into the product crosswalk. One row per exported line."""
+    store = Store.trial(spark, folder, ["product_crosswalk"])
+    return _load_export(store, _archive(spark, folder, "legacy_products"), legacy_exports.PRODUCTS)
+
+
+def load_party_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the old system's customers and suppliers into the party crosswalk. One row per exported line."""
+    return _load_export(Store.trial(spark, folder), _archive(spark, folder, "legacy_parties"), legacy_exports.PARTIES)
+
+
+def upsert_product_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """The product crosswalk with one current target per code pair, after merging the export into it."""
+    store = Store.trial(spark, folder, ["product_crosswalk"])
+    return crosswalks.upsert_products(store, _archive(spark, folder, "legacy_products"), TRIAL)
+
+
+def _archive(spark: SparkSession, folder: str, delivery: str) -> DataFrame:
+    return TableFolder(spark, folder).read("file_lines").where(F.col("folder") == delivery).drop("folder")
+
+
+def _restored_count_files(spark: SparkSession, folder: str) -> str:
+    target = f"{new_folder(spark, 'delivery')}/counts"
+    lines.restore_files(_archive(spark, folder, "counts"), target)
+    return target
+
+
+def _read_count_files(spark: SparkSession, folder: str, reader: count_files.Reader) -> DataFrame:
+    store = Store.trial(spark, folder)
+    rows, line_ids = concurrently(
+        spark,
+        lambda: folder_import.receive(store, _restored_count_files(spark, folder), reader, TRIAL),
+        lambda: lines.archive_row_ids(_archive(spark, folder, "counts")),
+    )
+    return rows.join(line_ids, "row_id")
+
+
+def _load_export(store: Store, archive: DataFrame, export: legacy_exports.Export) -> DataFrame:
+    loaded = crosswalks.load_export(store, archive, export, TRIAL)
+    return loaded.select("line_id", "outcome", *TABLES[export.crosswalk])
