@@ -27,11 +27,6 @@ def empty_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*PLACEHOLDERS), text).otherwise("")
 
 
-def is_digits(text: Column) -> Column:
-    """Whether ``text`` is one or more ASCII digits; false for null."""
-    return text.isNotNull() & text.rlike(r"\A[0-9]++\z")
-
-
 def only_digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
@@ -41,11 +36,6 @@ def plain_number(text: Column) -> Column:
     return null_if_empty(F.regexp_extract(text, r"\A(?>0*(?=[0-9]))([0-9]++)\z", 1))
 
 
-def as_id(text: Column) -> Column:
-    """The id that a text of digits spells; null for any other text and beyond 64 bits."""
-    return F.when(is_digits(text), text.try_cast("bigint"))
-
-
 def words(capitals: Column) -> Column:
     """The words of an upper-case text, without accents, whether these are composed or follow as marks."""
     accented = [chr(code) for code in range(ord("À"), ord("Ý") + 1) if unicodedata.decomposition(chr(code))]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.functions.rules import Rule, all_messages
+from stocktally.operators.stages import end_stage
 from stocktally.schemas import COUNT_REQUIRED, COUNT_WIDTHS, TABLES
 
 MESSAGE_SEPARATOR = " | "
@@ -18,9 +19,8 @@ def apply_gates(rows: DataFrame, gates: Gates) -> DataFrame:
     verdicts = {gate: f"_gate_{gate}" for gate in sorted(gates)}
     checked = rows.withColumns({verdicts[gate]: all_messages(gates[gate], MESSAGE_SEPARATOR) for gate in gates})
     first_failed = F.coalesce(*(F.when(F.col(verdict).isNotNull(), gate) for gate, verdict in verdicts.items()))
-    return checked.withColumns(
-        {"failed_gate": first_failed, "error_description": F.coalesce(*verdicts.values())}
-    ).drop(*verdicts.values())
+    judged = checked.withColumns({"failed_gate": first_failed, "error_description": F.coalesce(*verdicts.values())})
+    return end_stage(judged.drop(*verdicts.values()), "judged")
 
 
 def passed(gate: int) -> Column:

@@ -13,9 +13,10 @@ def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: s
     Spark broadcasts ``other`` if it measures small enough and shuffles otherwise. It splits an oversized
     shuffle partition only if both sides come straight from a shuffle and nothing later relies on the join's
     partitioning. Neither holds for a plain join next to a ``groupBy`` or another join on the same keys, and
-    nearly every lookup here is one. Joining on the keys' hash as well gives the join shuffles of its own.
+    nearly every lookup here is one. So both sides get one more key, which is always 0 though the optimizer
+    cannot tell. No other operator is partitioned by it, and the join has its shuffles to itself.
     """
-    route = F.hash(*keys).alias("_route")
+    route = (F.hash(keys[0]) % 1).alias("_route")
     return rows.select("*", route).join(other.select("*", route), [*keys, "_route"], how).drop("_route")
 
 

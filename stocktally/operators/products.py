@@ -54,11 +54,11 @@ def verified_index(variants: DataFrame, box_barcodes: DataFrame, crosswalk: Data
     return flag_matches(index, variants.where(F.col("lot_flag") == "T"), VARIANT, "lot_controlled")
 
 
-def with_variant(rows: DataFrame, index: DataFrame, lenient: bool = False) -> DataFrame:
-    """Add the row's key as ``key1`` and ``key2``, and what ``index`` has for it; null on a miss.
+def with_key(rows: DataFrame, lenient: bool = False) -> DataFrame:
+    """Add ``key1`` and ``key2``, the key fields of the row's mode; an unused one is empty.
 
-    Legacy codes compare exactly. All other keys compare as numbers and must be all digits, unless
-    ``lenient`` is set, which ignores their other characters.
+    Legacy codes stay as they are. All other keys are numbers without leading zeros, and null unless they are
+    all digits; ``lenient`` ignores their other characters instead.
     """
     mode = F.col("key_mode")
 
@@ -66,9 +66,14 @@ def with_variant(rows: DataFrame, index: DataFrame, lenient: bool = False) -> Da
         fields = {name: F.col(keys[position]) for name, keys in MODE_KEYS.items() if position < len(keys)}
         legacy_code, sent = fields.pop("CCO"), choose(mode, fields)
         number = plain_number(only_digits(sent) if lenient else sent)
-        return F.when(mode == "CCO", legacy_code).when(mode.isin(*fields), number).otherwise("")
+        return F.coalesce(number, F.when(mode == "CCO", legacy_code).when(~mode.isin(*fields), ""))
 
-    return balanced_join(rows.withColumns({"key1": key(0), "key2": key(1)}), index, KEY)
+    return rows.withColumns({"key1": key(0), "key2": key(1)})
+
+
+def with_variant(keyed: DataFrame, index: DataFrame) -> DataFrame:
+    """Add what ``index`` has for the rows of `with_key`, or nulls."""
+    return balanced_join(keyed, index, KEY)
 
 
 def mapping_note() -> Column:

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.functions.text import as_id, only_digits
+from stocktally.functions.text import null_if_empty, only_digits, plain_number
 from stocktally.operators.combinations import missing_combinations
 from stocktally.operators.joins import flag_matches
 from stocktally.schemas import SITE
 
+_SITES = ("company", "location")
+
 
 def valid_sites(locations: DataFrame, companies: DataFrame) -> DataFrame:
     """Each location with its owner, known or not, and each ownerless location with every company."""
@@ -22,13 +24,12 @@ def valid_sites(locations: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def with_strict_site(rows: DataFrame, companies: DataFrame, locations: DataFrame) -> DataFrame:
-    """Add ``company_id`` and ``location_id`` for codes that are all digits, null where nothing is found.
+    """Add ``company_id`` and ``location_id``, null where nothing is found.
 
-    A location is found only for a known company, which must own it unless it has no owner.
+    ``company_number`` and ``location_number`` are null unless the code is all digits. A location is found only
+    for a known company, which must own it unless it has no owner.
     """
-    named = rows.withColumns(
-        {"company_id": as_id(F.col("company_text")), "location_id": as_id(F.col("location_text"))}
-    )
+    named = rows.withColumns({f"{site}_number": plain_number(F.col(f"{site}_text")) for site in _SITES})
     found = _confirm_site(named, companies, locations, F.col("owner_company_id").isNull())
     return found.withColumn("location_id", F.when(F.col("company_id").isNotNull(), F.col("location_id")))
 
@@ -38,17 +39,14 @@ def with_lenient_site(rows: DataFrame, companies: DataFrame, locations: DataFram
 
     A location whose owner is null or 0 is shared, and is found even if the company is not.
     """
-    named = rows.withColumns(
-        {
-            "company_id": as_id(only_digits(F.col("company_text"))),
-            "location_id": as_id(only_digits(F.col("location_text"))),
-        }
-    )
-    return _confirm_site(named, companies, locations, F.coalesce("owner_company_id", F.lit(0)) == 0)
+    digits = {f"{site}_number": null_if_empty(only_digits(F.col(f"{site}_text"))) for site in _SITES}
+    is_shared = F.coalesce("owner_company_id", F.lit(0)) == 0
+    return _confirm_site(rows.withColumns(digits), companies, locations, is_shared)
 
 
 def _confirm_site(rows: DataFrame, companies: DataFrame, locations: DataFrame, is_shared: Column) -> DataFrame:
     """Blank an unknown company, and a location that is neither shared nor owned by the confirmed company."""
+    rows = rows.withColumns({f"{site}_id": F.col(f"{site}_number").try_cast("bigint") for site in _SITES})
     rows = flag_matches(rows, companies, ["company_id"], "_known")
     rows = rows.withColumn("company_id", F.when(F.col("_known"), F.col("company_id")))
     rows = flag_matches(rows, locations.where(is_shared), ["location_id"], "_shared")

@@ -12,6 +12,7 @@ from stocktally.functions.rules import Rule, all_messages
 from stocktally.operators import costs, fields, products, sites
 from stocktally.operators.gates import with_violations
 from stocktally.operators.numbering import greatest, number_lines
+from stocktally.operators.stages import end_stage
 from stocktally.plans.runs import ImportResult, Run
 from stocktally.schemas import COST, FIELDS, MODES, SITE, VARIANT
 from stocktally.session import concurrently
@@ -38,14 +39,15 @@ def stage(rows: DataFrame) -> DataFrame:
 def with_variant(staged: DataFrame, tables: Tables) -> DataFrame:
     """Add the ids of the row's variant and a ``mapping_note`` on how they were found."""
     index = products.trusting_index(*map(tables.read, ["product_variants", "box_barcodes", "product_crosswalk"]))
-    return products.with_variant(staged, index, lenient=True).withColumn("mapping_note", products.mapping_note())
+    mapped = products.with_variant(products.with_key(staged, lenient=True), index)
+    return mapped.withColumn("mapping_note", products.mapping_note())
 
 
 def resolve(rows: DataFrame, tables: Tables) -> DataFrame:
     """Stage the rows and add their variant, their site and their typed values."""
-    mapped = with_variant(stage(rows), tables)
+    mapped = end_stage(with_variant(stage(rows), tables), "mapped")
     placed = sites.with_lenient_site(mapped, tables.read("companies"), tables.read("stock_locations"))
-    return fields.with_exact_values(placed)
+    return end_stage(fields.with_exact_values(placed), "parsed")
 
 
 def with_errors(resolved: DataFrame) -> DataFrame:

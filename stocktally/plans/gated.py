@@ -17,15 +17,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktally import wording
 from stocktally.functions.rules import Rule
-from stocktally.functions.text import is_digits
 from stocktally.operators import costs, fields, products, sites
 from stocktally.operators.gates import Gates, apply_gates, passed
 from stocktally.operators.numbering import number_lines
+from stocktally.operators.stages import end_stage
 from stocktally.plans import environment, run_log
 from stocktally.plans.runs import ImportResult, Run
 from stocktally.schemas import AMOUNT_LIMIT, CODE_WIDTH, FIELDS, MODE_KEYS, MODES, SITE_DAY
@@ -66,15 +66,11 @@ def product_index(tables: Tables) -> DataFrame:
 def validation_gates() -> Gates:
     """Gates 1 to 3, which need no product data."""
     mode = F.col("key_mode")
-    key_rules = []
-    for numeric_mode in ("CPD", "CPE", "CBA"):
-        for field in MODE_KEYS[numeric_mode]:
-            broken = (mode == numeric_mode) & ~is_digits(F.col(field))
-            if field in MODE_KEYS["CCO"]:
-                broken |= (mode == "CCO") & (F.col(field).isNull() | (F.length(field) > CODE_WIDTH))
-            key_rules.append(Rule(broken, INVALID[field]))
     return {
-        1: [Rule(~is_digits(F.col(field)), INVALID[field]) for field in ("company_text", "location_text")],
+        1: [
+            Rule(F.col("company_number").isNull(), INVALID["company_text"]),
+            Rule(F.col("location_number").isNull(), INVALID["location_text"]),
+        ],
         2: [
             Rule(mode.isNull() | ~mode.isin(MODES), INVALID["key_mode"]),
             Rule(F.col("company_id").isNull(), INVALID["company_text"]),
@@ -84,7 +80,11 @@ def validation_gates() -> Gates:
             Rule(F.col("count_date").isNull(), INVALID["date_text"]),
             Rule(F.col("lot_text").isNotNull(), wording.LOT_GIVEN),
         ],
-        3: key_rules,
+        3: [
+            Rule((mode == name) & _is_bad_key(name, F.col(key)), INVALID[field])
+            for name, key_fields in MODE_KEYS.items()
+            for key, field in zip(("key1", "key2"), key_fields)
+        ],
     }
 
 
@@ -119,7 +119,8 @@ def unresolved_rows(rows: DataFrame, tables: Tables) -> DataFrame:
 def judge(rows: DataFrame, lookups: Lookups, gates: Gates | None = None) -> DataFrame:
     """Every input row, cleaned, with its values, ids and cost, and its ``failed_gate`` or null."""
     rows = products.with_variant(_read_rows(rows, lookups.companies, lookups.locations), lookups.products)
-    return apply_gates(costs.with_managerial_cost(rows, lookups.costs), gates or import_gates())
+    costed = end_stage(costs.with_managerial_cost(rows, lookups.costs), "resolved")
+    return apply_gates(costed, gates or import_gates())
 
 
 def write_log(commit: Commit, judged: DataFrame, run: Run, first_sheet_id: int = 1) -> DataFrame:
@@ -154,5 +155,9 @@ def run_import(store: Store, rows: DataFrame, run: Run, first_sheet_id: int = 1)
 
 
 def _read_rows(rows: DataFrame, companies: DataFrame, locations: DataFrame) -> DataFrame:
-    cleaned = fields.clean_fields(fields.bind_fields(rows))
-    return sites.with_strict_site(fields.with_noisy_values(cleaned), companies, locations)
+    parsed = products.with_key(fields.with_noisy_values(fields.clean_fields(fields.bind_fields(rows))))
+    return sites.with_strict_site(end_stage(parsed, "parsed"), companies, locations)
+
+
+def _is_bad_key(mode: str, key: Column) -> Column:
+    return key.isNull() | (F.length(key) > CODE_WIDTH) if mode == "CCO" else key.isNull()

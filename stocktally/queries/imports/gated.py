@@ -59,8 +59,8 @@ def barcode_index(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_products_gated(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's variant, whatever its other faults, and whether that is lot-controlled."""
     index = gated.product_index(TableFolder(spark, folder))
-    resolved = products.with_variant(fields.clean_fields(count_rows(spark, folder)), index)
-    return resolved.select("row_id", *VARIANT, "lot_controlled")
+    keyed = products.with_key(fields.clean_fields(count_rows(spark, folder)))
+    return products.with_variant(keyed, index).select("row_id", *VARIANT, "lot_controlled")
 
 
 def catalog_costs(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,8 @@ SETTINGS = {
     # Joins leave it to adaptive execution to broadcast a small side and to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # An import generates more than the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building a plan severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from stocktally.sources.filesystem import OwnFolder, SharedPath
+from stocktally.sources.filesystem import OwnFolder, SharedPath, escape_glob
 from stocktally.sources.tables import no_rows
 
 FORMAT = {
@@ -67,4 +67,4 @@ def read_report(spark: SparkSession, path: str, schema: StructType, headings: Ma
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # With a null marker that no value equals, a quoted empty field stays empty and only a bare one is null.
-    return spark.read.schema(schema).options(**FORMAT, multiLine=True, nullValue=uuid4().hex).csv(path)
+    return spark.read.schema(schema).options(**FORMAT, multiLine=True, nullValue=uuid4().hex).csv(escape_glob(path))

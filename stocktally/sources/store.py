@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stocktally import schemas
-from stocktally.sources.filesystem import SharedPath
+from stocktally.sources.filesystem import SharedPath, escape_glob
 from stocktally.sources.scratch import new_folder
 from stocktally.sources.tables import TableFolder, UnreadableTable, no_rows
 
@@ -95,7 +95,7 @@ class Store:
         return target.publish_text(json.dumps(state))
 
     def _state(self) -> dict:
-        latest = SharedPath(self.spark, f"{self.root}/_versions/[0-9]*.json").last_match()
+        latest = SharedPath(self.spark, f"{escape_glob(self.root)}/_versions/[0-9]*.json").last_match()
         if latest is None:
             return {"version": 0, "tables": {}, "marks": {}}
         return json.loads(SharedPath(self.spark, latest).read_text())
@@ -109,7 +109,7 @@ class Store:
     def _paths(self, table: dict, parts: Iterable[str] | None = None) -> list[str]:
         wanted = set(table["parts"] if parts is None else parts)
         paths = [path for part, path in table["parts"].items() if part in wanted]
-        return [path if ":/" in path else f"{self.root}/{path}" for path in paths]
+        return [escape_glob(path if ":/" in path else f"{self.root}/{path}") for path in paths]
 
 
 class Commit:
@@ -163,7 +163,7 @@ class Commit:
         path = f"{name}/{label}-{uuid4().hex}"
         folder = f"{self._store.root}/{path}"
         rows.write.parquet(folder)
-        return self._store.spark.read.schema(rows.schema).parquet(folder), path
+        return self._store.spark.read.schema(rows.schema).parquet(escape_glob(folder)), path
 
     def _table(self, name: str) -> dict | None:
         return self.changes["tables"].get(name) or self.base["tables"].get(name)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stocktally import schemas
-from stocktally.sources.filesystem import SharedPath
+from stocktally.sources.filesystem import SharedPath, escape_glob
 
 # A Parquet table below this size has too few row groups to keep even a small cluster busy.
 FEW_SPLITS_BYTES = 64 * 2**20
@@ -54,7 +54,7 @@ class TableFolder:
         return SharedPath(self.spark, self.path(name)).exists()
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(name)).parquet(self.path(name))
+        return self.spark.read.schema(schemas.ddl(name)).parquet(escape_glob(self.path(name)))
 
     def read_spread(self, name: str) -> DataFrame:
         """Read a table that is about to be parsed, dealing it out to all cores if it is too small to split."""
@@ -64,7 +64,7 @@ class TableFolder:
         return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])
 
     def stored_columns(self, name: str) -> list[str]:
-        return self.spark.read.parquet(self.path(name)).columns
+        return self.spark.read.parquet(escape_glob(self.path(name))).columns
 
 
 class Catalog:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stocktally.functions.dates import MICROS_PER_DAY, utc_day
-from stocktally.functions.text import as_id, cleaned, trimmed
+from stocktally.functions.text import cleaned, plain_number, trimmed
 from stocktally.operators.fields import with_noisy_values
 from stocktally.operators.joins import balanced_join
 from stocktally.schemas import FIELDS, MODES
@@ -65,7 +65,7 @@ def delivery_spans(rows: DataFrame, store: Store) -> DataStreamWriter:
     """
     store.create("delivery_spans")
     code = trimmed(F.col("company_text"))
-    named = rows.withColumn("company_id", F.when(F.length(code) <= COMPANY_DIGITS, as_id(code)))
+    named = rows.withColumn("company_id", F.when(F.length(code) <= COMPANY_DIGITS, plain_number(code).cast("bigint")))
     spans = (
         named.dropna(subset="company_id")
         .groupBy("company_id", utc_day(F.col("received_at")).alias("received_day"), "file_name")
