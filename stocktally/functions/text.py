@@ -36,9 +36,9 @@ def plain_number(text: Column) -> Column:
     return null_if_empty(F.regexp_extract(text, r"\A(?>0*(?=[0-9]))([0-9]++)\z", 1))
 
 
-def words(capitals: Column) -> Column:
-    """The words of an upper-case text, without accents, whether these are composed or follow as marks."""
+def words(capitals: Column, stem_letters: int | None = None) -> Column:
+    """All words of an upper-case text, or their stems, without accents, be they composed or separate marks."""
     accented = [chr(code) for code in range(ord("À"), ord("Ý") + 1) if unicodedata.decomposition(chr(code))]
     bare = [unicodedata.normalize("NFD", letter)[0] for letter in accented]
     plain = F.translate(F.regexp_replace(capitals, r"\p{M}", ""), "".join(accented), "".join(bare))
-    return F.regexp_extract_all(plain, F.lit(r"[^\s\p{Z}]+"), 0)
+    return F.regexp_extract_all(plain, F.lit(rf"(?U)(\S{{1,{stem_letters or ''}}})\S*"), 1)

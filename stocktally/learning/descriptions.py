@@ -63,17 +63,14 @@ def _phrases(rows: DataFrame) -> DataFrame:
 
     Besides the short runs there are all stems together and, ranking above that, the exact text.
     """
-    stems, length = F.col("_stems"), F.array_size("_stems")
-
-    def phrase(span, *content):
-        return F.struct(F.xxhash64(*content).alias("phrase"), span.alias("span"))
-
-    def runs_of(span: int):
-        runs = F.transform(stems, lambda _, start: phrase(F.lit(span), F.slice(stems, start + 1, span)))
-        return F.slice(runs, 1, F.greatest(length - span + 1, F.lit(0)))
-
-    whole = F.array(phrase(length, stems), phrase(length + 1, F.lit(0), "description"))
-    every = F.array_distinct(F.concat(whole, *(runs_of(span) for span in range(1, LONGEST_PHRASE + 1))))
-    stemmed = rows.withColumn("_stems", F.transform(words(F.col("description")), lambda w: F.left(w, F.lit(STEM_LETTERS))))
-    spans = stemmed.select(*rows.columns, F.greatest(length, F.lit(1)).alias("_words"), F.inline(every))
-    return spans.withColumn("coverage", F.least(F.col("span") / F.col("_words"), F.lit(1.0))).drop("_words")
+    stems, start, span = F.col("_stems"), F.col("_start"), F.col("span")
+    length = F.array_size(stems)
+    short_spans = F.sequence(F.lit(1), F.least(length - start, F.lit(LONGEST_PHRASE)))
+    spans = F.when(start == 0, F.array_union(short_spans, F.array(length, length + 1))).otherwise(short_spans)
+    runs = (
+        rows.withColumn("_stems", words(F.col("description"), STEM_LETTERS))
+        .select("*", F.posexplode(stems).alias("_start", "_stem"))
+        .withColumn("span", F.explode(spans))
+    )
+    phrase = F.when(span > length, F.xxhash64(span, "description")).otherwise(F.xxhash64(F.slice(stems, start + 1, span)))
+    return runs.select(*rows.columns, phrase.alias("phrase"), span, (F.least(span, length) / length).alias("coverage"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.functions.rules import Rule, all_messages
+from stocktally.functions.rules import Rule, all_messages, any_of, choose
 from stocktally.operators.stages import end_stage
 from stocktally.schemas import COUNT_REQUIRED, COUNT_WIDTHS, TABLES
 
@@ -16,11 +16,11 @@ Gates = dict[int, Sequence[Rule]]
 
 def apply_gates(rows: DataFrame, gates: Gates) -> DataFrame:
     """Add ``failed_gate``, the first gate with a broken rule, and all its messages as ``error_description``."""
-    verdicts = {gate: f"_gate_{gate}" for gate in sorted(gates)}
-    checked = rows.withColumns({verdicts[gate]: all_messages(gates[gate], MESSAGE_SEPARATOR) for gate in gates})
-    first_failed = F.coalesce(*(F.when(F.col(verdict).isNotNull(), gate) for gate, verdict in verdicts.items()))
-    judged = checked.withColumns({"failed_gate": first_failed, "error_description": F.coalesce(*verdicts.values())})
-    return end_stage(judged.drop(*verdicts.values()), "judged")
+    ordered = sorted(gates.items())
+    first_failed = F.coalesce(*(F.when(any_of(rule.broken for rule in rules), gate) for gate, rules in ordered))
+    messages = {gate: F.concat_ws(MESSAGE_SEPARATOR, *(F.when(*rule) for rule in rules)) for gate, rules in ordered}
+    judged = rows.withColumn("failed_gate", first_failed)
+    return end_stage(judged.withColumn("error_description", choose(F.col("failed_gate"), messages)), "judged")
 
 
 def passed(gate: int) -> Column:

@@ -119,8 +119,7 @@ def unresolved_rows(rows: DataFrame, tables: Tables) -> DataFrame:
 def judge(rows: DataFrame, lookups: Lookups, gates: Gates | None = None) -> DataFrame:
     """Every input row, cleaned, with its values, ids and cost, and its ``failed_gate`` or null."""
     rows = products.with_variant(_read_rows(rows, lookups.companies, lookups.locations), lookups.products)
-    costed = end_stage(costs.with_managerial_cost(rows, lookups.costs), "resolved")
-    return apply_gates(costed, gates or import_gates())
+    return apply_gates(costs.with_managerial_cost(rows, lookups.costs), gates or import_gates())
 
 
 def write_log(commit: Commit, judged: DataFrame, run: Run, first_sheet_id: int = 1) -> DataFrame:
@@ -155,8 +154,9 @@ def run_import(store: Store, rows: DataFrame, run: Run, first_sheet_id: int = 1)
 
 
 def _read_rows(rows: DataFrame, companies: DataFrame, locations: DataFrame) -> DataFrame:
-    parsed = products.with_key(fields.with_noisy_values(fields.clean_fields(fields.bind_fields(rows))))
-    return sites.with_strict_site(end_stage(parsed, "parsed"), companies, locations)
+    cleaned = end_stage(fields.clean_fields(fields.bind_fields(rows)), "cleaned")
+    parsed = end_stage(fields.with_noisy_values(cleaned), "parsed")
+    return end_stage(sites.with_strict_site(products.with_key(parsed), companies, locations), "placed")
 
 
 def _is_bad_key(mode: str, key: Column) -> Column:
