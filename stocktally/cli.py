@@ -5,6 +5,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,14 @@ from stocktally.streaming.batches import arriving, catch_up
 
 Arguments = argparse.Namespace
 
+# The imports by the name of their rules, each with the way it reads files.
+IMPORTS = {
+    "gated": (count_files.by_position, gated.run_import),
+    "decimal-commas": (count_files.by_position, partial(gated.run_import, decimal_comma=True)),
+    "lots": (count_files.by_position, lots.run_import),
+    "accumulating": (count_files.by_header, accumulating.run_import),
+}
+
 # Upkeep jobs by name. Each returns the rows that it added or changed.
 UPKEEP: dict[str, Callable[[Store, Run], DataFrame]] = {
     "seed": lambda store, run: backfills.seed(store),
@@ -85,10 +94,9 @@ def import_file(store: Store, run: Run, arguments: Arguments) -> None:
     """Import a count file, or a folder of them, as one run that replaces the count table."""
     require(store, arguments.needs)
     store.create(*environment.CROSSWALKS)
-    reader = count_files.by_header if arguments.rules == "accumulating" else count_files.by_position
-    rows = folder_import.receive(store, arguments.input, reader, run).where(F.col("outcome") == "ok")
-    job = {"gated": gated.run_import, "accumulating": accumulating.run_import, "lots": lots.run_import}
-    result = job[arguments.rules](store, rows, run)
+    reader, job = IMPORTS[arguments.rules]
+    rows = folder_import.receive(store, arguments.input, reader, run)
+    result = job(store, rows.where(F.col("outcome") == "ok"), run)
     print(f"quarantined lines: {store.read(folder_import.QUARANTINE, [run.id]).count()}")
     result.summary.show(truncate=False)
     _list_reports(result.reports)
@@ -180,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     add("prepare", prepare)
     sub = add("import", import_file, [name for name in gated.MASTER_TABLES if name not in environment.CROSSWALKS])
     sub.add_argument("input")
-    sub.add_argument("--rules", choices=["gated", "accumulating", "lots"], default="gated")
+    sub.add_argument("--rules", choices=IMPORTS, default="gated")
     add("import-folder", import_folder, gated.MASTER_TABLES).add_argument("input")
     add("merge", merge, [*gated.MASTER_TABLES, "stock_counts"]).add_argument("input")
     add("audit", audit, [*audits.INPUT_TABLES, "price_policies"])

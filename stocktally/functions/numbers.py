@@ -25,6 +25,11 @@ def noisy_amount(text: Column, scale: int) -> Column:
     return null_if_empty(F.regexp_extract(kept, leading, 1)).cast(amount_type(scale))
 
 
+def comma_as_point(text: Column) -> Column:
+    """``1.234,5`` as ``1234.5``. A text without a comma stays as it is."""
+    return F.when(text.contains(","), F.translate(text, ",.", ".")).otherwise(text)
+
+
 def numeral(text: Column) -> Column:
     """``text`` as a numeral like ``-1.5E2``, reading a comma as the point; empty if blank, null if no number."""
     spelled = F.translate(F.trim(text), ",e", ".E")

@@ -72,5 +72,6 @@ def _phrases(rows: DataFrame) -> DataFrame:
         .select("*", F.posexplode(stems).alias("_start", "_stem"))
         .withColumn("span", F.explode(spans))
     )
-    phrase = F.when(span > length, F.xxhash64(span, "description")).otherwise(F.xxhash64(F.slice(stems, start + 1, span)))
+    run = F.slice(stems, start + 1, span)
+    phrase = F.when(span > length, F.xxhash64(span, "description")).otherwise(F.xxhash64(run))
     return runs.select(*rows.columns, phrase.alias("phrase"), span, (F.least(span, length) / length).alias("coverage"))

@@ -36,15 +36,19 @@ def blank_missing_fields(rows: DataFrame) -> DataFrame:
     return rows.withColumns({field: text.empty_if_missing(F.col(field)) for field in FIELDS})
 
 
-def with_noisy_values(rows: DataFrame) -> DataFrame:
+def with_noisy_values(rows: DataFrame, decimal_comma: bool = False) -> DataFrame:
     """Add ``quantity``, ``input_cost``, ``comma_warning`` and ``count_date``, ignoring stray characters.
 
-    A decimal comma is such a character, which makes ``1,5`` fifteen; ``comma_warning`` marks these rows.
+    Unless ``decimal_comma`` is set, a comma is such a character, which makes ``1,5`` fifteen. Either way
+    ``comma_warning`` marks the rows that have one.
     """
+    quantity, cost = F.col("quantity_text"), F.col("cost_text")
+    if decimal_comma:
+        quantity, cost = numbers.comma_as_point(quantity), numbers.comma_as_point(cost)
     return rows.withColumns(
         {
-            "quantity": numbers.noisy_amount(F.col("quantity_text"), 3),
-            "input_cost": numbers.noisy_amount(F.col("cost_text"), 6),
+            "quantity": numbers.noisy_amount(quantity, 3),
+            "input_cost": numbers.noisy_amount(cost, 6),
             "comma_warning": F.concat_ws("", "quantity_text", "cost_text").contains(","),
             "count_date": dates.noisy_date(F.col("date_text")),
         }

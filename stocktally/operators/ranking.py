@@ -36,7 +36,7 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> tu
 def running_totals(
     rows: DataFrame, order: Sequence[str | Column], amounts: Mapping[str, Column], group: Sequence[str] = ()
 ) -> DataFrame:
-    """Add up amounts in ``order``, which must be unique within each group.
+    """Add up amounts in ``order``, which must be unique within each group. Group keys may not be null.
 
     For each entry of ``amounts`` this adds the column ``<name>``, the sum up to and including the row, and
     ``<name>_total``, the sum over the row's group. The running total of 1 is the row's rank.
@@ -51,6 +51,7 @@ def running_totals(
         F.min("_table").alias("_table"), *(F.sum(amount).alias(name) for name, amount in amounts.items())
     )
     # A group has at most one piece per slice, so these windows stay small however large the group is.
+    # Without groups, the constant column makes the whole table one.
     whole = Window.partitionBy("_table", *group)
     earlier = whole.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = pieces.select(

@@ -133,13 +133,14 @@ def run_import(store: Store, rows: DataFrame, run: Run, sheet_id: int = 1) -> Im
             staging = commit.replace(staging_table(run), stamped)
         good = F.col("errors").isNull()
         constants = {"user_id": F.lit(IMPORT_USER_ID), "count_description": F.lit(wording.CONVERTED_COUNT)}
-        _, reports = concurrently(
+        _, summary, reports = concurrently(
             store.spark,
             lambda: commit.replace("stock_counts", staging.where(good).withColumns(constants)),
+            lambda: commit.append("run_counters", counters(staging).withColumns(run.stamp()), run.id),
             lambda: write_reports(staging, store.reports, run),
         )
     loaded = (F.when(good, F.col(name)).alias(name) for name in ["sheet_id", *_VALUES])
-    return ImportResult(staging.select("row_id", "errors", "line_no", *loaded), counters(staging), reports)
+    return ImportResult(staging.select("row_id", "errors", "line_no", *loaded), summary, reports)
 
 
 def append_unchecked(store: Store, rows: DataFrame, run: Run) -> DataFrame:

@@ -85,17 +85,20 @@ def find(tables: Tables, audits: Sequence[str] = AUDITS) -> DataFrame:
     if "unknown_lot" in audits:
         found = flag_matches(found, tables.read("product_lots"), ["variant_id", "lot_id"], "_registered")
     found = found.withColumn("audit", each_message(rules(F.col("_registered"))))
-    on_value = F.col("audit").isin(*VALUE_AUDITS)
-    if set(audits).isdisjoint(VALUE_AUDITS):
-        return found.select("audit", *audit_columns(audits[0]))
-
-    for table, site in (("companies", "company"), ("stock_locations", "location")):
-        names = tables.read(table).select(F.col(f"{site}_id").alias("_id"), f"{site}_name", F.lit(1).alias("_hit"))
-        found = balanced_join(found.withColumn("_id", F.when(on_value, F.col(f"{site}_id"))), names, ["_id"])
-        found = found.where(~on_value | F.col("_hit").isNotNull()).drop("_id", "_hit")
-    blanked = {column: F.when(on_value, F.col(column)) for column in _VALUE_ONLY}
-    blanked |= {column: F.when(~on_value, F.col(column)) for column in _LOT_ONLY}
-    return found.withColumns(blanked).select("audit", *FINDING_COLUMNS)
+    if set(audits) & set(VALUE_AUDITS):
+        found = _with_name(found, tables.read("companies"), "company")
+        found = _with_name(found, tables.read("stock_locations"), "location")
+    fillers = {column: [audit for audit in audits if column in audit_columns(audit)] for column in FINDING_COLUMNS}
+    filled = (F.when(F.col("audit").isin(by), F.col(column)).alias(column) for column, by in fillers.items() if by)
+    return found.select("audit", *filled)
+
+
+def _with_name(found: DataFrame, register: DataFrame, kind: str) -> DataFrame:
+    """Combine the findings of the value audits with each row of their company or location; others pass as they are."""
+    needs_name, key = F.col("audit").isin(*VALUE_AUDITS), F.col(f"{kind}_id")
+    names = register.select(key.alias("_id"), f"{kind}_name", F.lit(True).alias("_named"))
+    named = balanced_join(found.withColumn("_id", F.when(needs_name, key)), names, ["_id"])
+    return named.where(~needs_name | F.col("_named")).drop("_id", "_named")
 
 
 def flag_lines(counts: DataFrame, tables: Tables) -> DataFrame:

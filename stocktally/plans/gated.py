@@ -97,14 +97,18 @@ def import_gates() -> Gates:
     }
 
 
+def validate(rows: DataFrame, tables: Tables) -> DataFrame:
+    """Every input row, cleaned, with its values and site, and the verdict of gates 1 to 3."""
+    return apply_gates(_read_rows(rows, tables.read("companies"), tables.read("stock_locations")), validation_gates())
+
+
 def dry_run(store: Store, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply gates 1 to 3 only, and return the passing and the failing rows.
+    """Validate the rows without importing any, and return the passing and the failing ones.
 
     They are written in one pass, as the parts 'passing' and 'failing' of the table ``validated_counts``.
     """
-    checked = apply_gates(_read_rows(rows, store.read("companies"), store.read("stock_locations")), validation_gates())
     verdict = F.when(passed(3), "passing").otherwise("failing").alias("verdict")
-    verdicts = checked.select("row_id", "file_name", *FIELDS, "failed_gate", "error_description", verdict)
+    verdicts = validate(rows, store).select("row_id", "file_name", *FIELDS, "failed_gate", "error_description", verdict)
     with store.commit() as commit:
         commit.replace_parts("validated_counts", verdicts, "verdict", ["passing", "failing"])
     return store.read("validated_counts", ["passing"]), store.read("validated_counts", ["failing"])
@@ -112,14 +116,15 @@ def dry_run(store: Store, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def unresolved_rows(rows: DataFrame, tables: Tables) -> DataFrame:
     """The rows that fail gate 4: they are valid, but their key leads to no variant."""
-    checked = apply_gates(_read_rows(rows, tables.read("companies"), tables.read("stock_locations")), validation_gates())
-    return products.with_variant(checked, product_index(tables)).where(passed(3) & F.col("product_id").isNull())
+    valid = validate(rows, tables).where(passed(3))
+    return products.with_variant(valid, product_index(tables)).where(F.col("product_id").isNull())
 
 
-def judge(rows: DataFrame, lookups: Lookups, gates: Gates | None = None) -> DataFrame:
+def judge(rows: DataFrame, lookups: Lookups, gates: Gates | None = None, decimal_comma: bool = False) -> DataFrame:
     """Every input row, cleaned, with its values, ids and cost, and its ``failed_gate`` or null."""
-    rows = products.with_variant(_read_rows(rows, lookups.companies, lookups.locations), lookups.products)
-    return apply_gates(costs.with_managerial_cost(rows, lookups.costs), gates or import_gates())
+    keyed = _read_rows(rows, lookups.companies, lookups.locations, decimal_comma)
+    costed = costs.with_managerial_cost(products.with_variant(keyed, lookups.products), lookups.costs)
+    return apply_gates(costed, gates or import_gates())
 
 
 def write_log(commit: Commit, judged: DataFrame, run: Run, first_sheet_id: int = 1) -> DataFrame:
@@ -130,32 +135,34 @@ def write_log(commit: Commit, judged: DataFrame, run: Run, first_sheet_id: int =
         return commit.append(run_log.TABLE, numbered, run.id)
 
 
-def finish(store: Store, log: DataFrame, run: Run, load: Callable[[], object]) -> ImportResult:
-    """Run ``load``, which puts the log's good rows into the count table, while writing the two reports."""
-    _, rejected, cost_changed = concurrently(
+def finish(store: Store, commit: Commit, log: DataFrame, run: Run, load: Callable[[], object]) -> ImportResult:
+    """Write the run's summary and its two reports while ``load`` changes the stock tables."""
+    _, summary, rejected, cost_changed = concurrently(
         store.spark,
         load,
+        lambda: commit.append("run_summaries", run_log.status_summary(log).withColumns(run.stamp()), run.id),
         lambda: run_log.report_rejected(log, store.reports, run),
         lambda: run_log.report_cost_changed(log, store.reports, run),
     )
-    reports = {"rejected": rejected, "cost_changed": cost_changed}
-    return ImportResult(run_log.outcomes(log), run_log.status_summary(log), reports)
+    return ImportResult(run_log.outcomes(log), summary, {"rejected": rejected, "cost_changed": cost_changed})
 
 
-def run_import(store: Store, rows: DataFrame, run: Run, first_sheet_id: int = 1) -> ImportResult:
+def run_import(
+    store: Store, rows: DataFrame, run: Run, first_sheet_id: int = 1, decimal_comma: bool = False
+) -> ImportResult:
     """Replace the store's count table with the good ones among ``rows``, and log and report all of them.
 
     The log and the new table are published together, so a stop leaves the old table whole.
     """
     store.create(*environment.CROSSWALKS)
     with store.commit() as commit:
-        log = write_log(commit, judge(rows, Lookups.read(store)), run, first_sheet_id)
-        return finish(store, log, run, lambda: commit.replace("stock_counts", run_log.loaded_rows(log)))
+        log = write_log(commit, judge(rows, Lookups.read(store), decimal_comma=decimal_comma), run, first_sheet_id)
+        return finish(store, commit, log, run, lambda: commit.replace("stock_counts", run_log.loaded_rows(log)))
 
 
-def _read_rows(rows: DataFrame, companies: DataFrame, locations: DataFrame) -> DataFrame:
+def _read_rows(rows: DataFrame, companies: DataFrame, locations: DataFrame, decimal_comma: bool = False) -> DataFrame:
     cleaned = end_stage(fields.clean_fields(fields.bind_fields(rows)), "cleaned")
-    parsed = end_stage(fields.with_noisy_values(cleaned), "parsed")
+    parsed = end_stage(fields.with_noisy_values(cleaned, decimal_comma), "parsed")
     return end_stage(sites.with_strict_site(products.with_key(parsed), companies, locations), "placed")
 
 

@@ -66,7 +66,7 @@ def run_import(store: Store, rows: DataFrame, run: Run) -> ImportResult:
         failed = F.col("failed_gate").isNotNull()
         counts = _with_lot_action(outcomes.where(~failed), store.read("product_lots"))
         written = commit.replace("stock_counts", counts, keep=["row_id", "failed_gate", "action"])
-        result = gated.finish(store, log, run, lambda: _register(store, commit, written))
+        result = gated.finish(store, commit, log, run, lambda: _register(store, commit, written))
     columns = ["row_id", "failed_gate", *run_log.LOADED_COLUMNS]
     loaded = written.select(*columns, "lot_id", F.col("action").alias("lot_action"))
     everything = loaded.unionByName(outcomes.where(failed).select(*columns), allowMissingColumns=True)

@@ -28,7 +28,7 @@ def merge_recounts(store: Store, rows: DataFrame, run: Run) -> DataFrame:
             log = gated.write_log(commit, gated.judge(rows, gated.Lookups.read(store)), run, last_sheet_id + 1)
             new = run_log.loaded_rows(log).withColumn("processed_flag", F.lit("F"))
             merged = union_all([not_matching(old, new, [*SITE_DAY, "processed_flag"]), new])
-            gated.finish(store, log, run, lambda: commit.replace("stock_counts", merged))
+            gated.finish(store, commit, log, run, lambda: commit.replace("stock_counts", merged))
             commit.mark(mark, last_sheet_id)
     origin = F.when(F.col("sheet_id") > last_sheet_id, "new").otherwise("kept")
     return store.read("stock_counts").select(origin.alias("origin"), "*")

@@ -11,7 +11,10 @@ ranked AS (
     WINDOW w AS (PARTITION BY company_id ORDER BY stock_value DESC, product_id, variant_id)
 )
 SELECT * EXCLUDE (held, total),
-    CASE WHEN 5 * (held - stock_value) < 4 * total THEN 'A' WHEN 20 * (held - stock_value) < 19 * total THEN 'B' ELSE 'C' END
-        AS abc_class,
+    CASE
+        WHEN 5 * (held - stock_value) < 4 * total THEN 'A'
+        WHEN 20 * (held - stock_value) < 19 * total THEN 'B'
+        ELSE 'C'
+    END AS abc_class,
     held::DOUBLE / total::DOUBLE AS cumulative_share
 FROM ranked

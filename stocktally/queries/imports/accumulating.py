@@ -85,4 +85,4 @@ def append_with_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
-    return accumulating.stage(count_rows(spark, folder))
+    return accumulating.stage(TableFolder(spark, folder).read("raw_counts"))

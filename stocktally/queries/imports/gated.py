@@ -6,7 +6,7 @@ from stocktally.operators import costs, fields, products, sites
 from stocktally.operators.gates import passed
 from stocktally.plans import gated, run_log
 from stocktally.queries import TRIAL
-from stocktally.schemas import FIELDS, SERIES, VARIANT
+from stocktally.schemas import FIELDS, SERIES, SITE, VARIANT
 from stocktally.sources.scratch import new_folder
 from stocktally.sources.store import Store
 from stocktally.sources.tables import TableFolder
@@ -26,14 +26,20 @@ def import_gated(spark: SparkSession, folder: str) -> DataFrame:
     return gated.run_import(store, count_rows(spark, folder), TRIAL).outcomes
 
 
+def import_with_decimal_commas(spark: SparkSession, folder: str) -> DataFrame:
+    """The same import for senders who write 1.234,5, which the usual rules would misread."""
+    store = Store.trial(spark, folder, gated.MASTER_TABLES)
+    return gated.run_import(store, count_rows(spark, folder), TRIAL, decimal_comma=True).outcomes
+
+
 def clean_count_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve fields trimmed and in upper case, with empty text and the word NULL as null."""
-    return fields.clean_fields(count_rows(spark, folder)).select("row_id", *FIELDS)
+    return fields.clean_fields(TableFolder(spark, folder).read("raw_counts")).select("row_id", *FIELDS)
 
 
 def parse_values_gated(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's quantity, cost and date, and a warning where a comma may have changed a number."""
-    parsed = fields.with_noisy_values(count_rows(spark, folder))
+    parsed = fields.with_noisy_values(TableFolder(spark, folder).read("raw_counts"))
     return parsed.select("row_id", "quantity", "input_cost", "comma_warning", "count_date")
 
 
@@ -43,6 +49,13 @@ def expand_locations(spark: SparkSession, folder: str) -> DataFrame:
     return sites.valid_sites(tables.read("stock_locations"), tables.read("companies"))
 
 
+def resolve_sites_gated(spark: SparkSession, folder: str) -> DataFrame:
+    """Each row's company, if it is known, and its location, if that company may use it."""
+    tables = TableFolder(spark, folder)
+    cleaned = fields.clean_fields(tables.read("raw_counts"))
+    return sites.with_strict_site(cleaned, *map(tables.read, ["companies", "stock_locations"])).select("row_id", *SITE)
+
+
 def validate_count_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's first failed validation gate, if any, with all messages of that gate."""
     store = Store.trial(spark, folder, ["companies", "stock_locations"])
@@ -58,9 +71,9 @@ def barcode_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_products_gated(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's variant, whatever its other faults, and whether that is lot-controlled."""
-    index = gated.product_index(TableFolder(spark, folder))
-    keyed = products.with_key(fields.clean_fields(count_rows(spark, folder)))
-    return products.with_variant(keyed, index).select("row_id", *VARIANT, "lot_controlled")
+    tables = TableFolder(spark, folder)
+    keyed = products.with_key(fields.clean_fields(tables.read("raw_counts")))
+    return products.with_variant(keyed, gated.product_index(tables)).select("row_id", *VARIANT, "lot_controlled")
 
 
 def catalog_costs(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,6 +97,11 @@ def run_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return run_log.status_summary(_written_log(spark, folder))
 
 
+def sheet_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The sheets that the import opens, each with its lines, quantity and value."""
+    return run_log.sheet_totals(run_log.loaded_rows(_written_log(spark, folder)))
+
+
 def report_rejected_gated(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report of rejected rows and read it back."""
     entries = run_log.log_entries(judged_rows(spark, folder), TRIAL)

@@ -28,6 +28,7 @@ MODES = list(MODE_KEYS)
 CODE_WIDTH = 100
 LOG_WIDTH = 100
 LOT_WIDTH = 30
+LONGEST_ID = len(str(2**63 - 1))
 
 # Quantities and costs of the count table have at most nine digits before the point.
 WHOLE_DIGITS = 9

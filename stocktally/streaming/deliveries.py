@@ -69,7 +69,11 @@ def delivery_spans(rows: DataFrame, store: Store) -> DataStreamWriter:
     spans = (
         named.dropna(subset="company_id")
         .groupBy("company_id", utc_day(F.col("received_at")).alias("received_day"), "file_name")
-        .agg(F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("row_count"))
+        .agg(
+            F.min("received_at").alias("first_at"),
+            F.max("received_at").alias("last_at"),
+            F.count("*").alias("row_count"),
+        )
     )
     writer = into_store(spans, store, "delivery_spans", lambda commit, batch, _: commit.append("delivery_spans", batch))
     return writer.outputMode("update")

@@ -84,7 +84,9 @@ def awkward_tables() -> dict[str, list]:
         "product_crosswalk": [(code, pick([code, code, "A", None]), *loose_variant()) for code in [*CODES, None] * 3],
         "stock_balances": [balance() for _ in range(80)],
         "companies": [(1, 'A;"B"'), (1, "A again"), (2, None), (3, ""), (3, "")],
-        "stock_locations": [(1, 1, " x"), (1, 2, None), (2, None, "y"), (2, 1, "y"), (3, 0, ""), (4, 77, "z"), (7, 3, "")],
+        "stock_locations": [
+            (1, 1, " x"), (1, 2, None), (2, None, "y"), (2, 1, "y"), (3, 0, ""), (4, 77, "z"), (7, 3, ""),
+        ],
     }
 
 
@@ -114,7 +116,7 @@ def _awkward_fields(pick) -> list[dict]:
 
 
 def _raw_counts(pick) -> list[dict]:
-    delays = [timedelta(0), timedelta(days=1), timedelta(days=2, microseconds=1), timedelta(days=-25000), timedelta(days=9)]
+    delays = [timedelta(days) for days in (0, 1, 9, -25000)] + [timedelta(days=2, microseconds=1)]
     rows = [
         row | {"file_name": pick(FILE_NAMES), "received_at": DAY_ONE + pick(delays)} for row in _awkward_fields(pick)
     ]
@@ -141,7 +143,8 @@ def _file_lines(pick) -> list[tuple]:
         HEADER_LINE, f"\ufeff{good}", count_line(description='"a;b"'), count_line(description='"a"b'),
         count_line(description=' "a"'), count_line(cost_text='"open'), count_line(description='"' + 'a""' * 9000 + '"'),
     ]
-    codes = ["'OLD-1'", "'OLD-2'", "'NEW'", "'a,b'", "'it''s'", "''", "", f"'{'📦' * 100}'", f"'{'C' * 101}'", "bare", "'a'b'"]
+    codes = ["'OLD-1'", "'OLD-2'", "'NEW'", "'a,b'", "'it''s'", "''", "", "bare", "'a'b'"]
+    codes += [f"'{'📦' * 100}'", f"'{'C' * 101}'"]
     ids = ["1", "1", "10", "10", "007", "", "9" * 18, "9" * 19, "-1", " 1"]
     flags = ["'T'"] * 8 + ["'J'", "'D'", "'F'", "'t'", "", "T", "'T'\r", "'T',"]
     lines = [

@@ -23,6 +23,12 @@ from stocktally.wording import HEADERS
 RUN = Run(datetime(2025, 5, 1))
 LATER_RUN = Run(datetime(2025, 6, 2, 3, 4, 5))
 HEADER_LINE = ";".join(HEADERS.values())
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "date": pa.date32(),
+    "timestamp_ltz": pa.timestamp("us", "UTC"),
+}
 
 INPUT_TABLES = [
     "raw_counts", "file_lines", "stock_counts", "products", "product_variants", "box_barcodes", "product_lots",
@@ -87,12 +93,11 @@ def write_table(path: Path, table: str, rows: list) -> None:
     """Write rows, given as dictionaries or tuples, as one Parquet file of a declared table."""
     kinds = schemas.TABLES[table]
     rows = [row if isinstance(row, dict) else dict(zip(kinds, row, strict=True)) for row in rows]
-    simple = {"bigint": pa.int64(), "string": pa.string(), "date": pa.date32(), "timestamp_ltz": pa.timestamp("us", "UTC")}
     columns = {}
     for name, kind in kinds.items():
         values = [row.get(name) for row in rows]
-        if kind in simple:
-            columns[name] = pa.array(values, simple[kind])
+        if kind in ARROW_TYPES:
+            columns[name] = pa.array(values, ARROW_TYPES[kind])
         else:
             exact = [None if value is None else Decimal(str(value)) for value in values]
             columns[name] = pa.array(exact, pa.decimal128(*map(int, kind[len("decimal(") : -1].split(","))))

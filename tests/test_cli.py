@@ -3,8 +3,10 @@
 import pytest
 
 from stocktally.cli import main
+from stocktally.plans import audits, gated
 from stocktally.queries.files.database import embedded_database_url
 from stocktally.sources.store import Store
+from stocktally.sources.tables import require
 from tests.support import HEADER_LINE, assert_same_rows, count_line, raw_count, tuples
 
 
@@ -51,6 +53,7 @@ def test_setting_up_a_store_and_copying_it_through_a_database(stocktally, store,
     (tmp_path / "export.txt").write_bytes(b"'A',1,1,'T'\r\n'A',2,2,'T'\r\n")
     url = embedded_database_url(store.spark)
     assert stocktally("prepare") == stocktally("upkeep", "seed") == 0
+    require(store, [*gated.MASTER_TABLES, *audits.INPUT_TABLES, "stock_balances"])
     assert stocktally("load-crosswalk", "products", tmp_path / "export.txt") == 0
     loaded = store.read("product_crosswalk")
     assert stocktally("push", url, "product_crosswalk") == stocktally("merge-crosswalk", tmp_path / "export.txt") == 0

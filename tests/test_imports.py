@@ -60,7 +60,6 @@ WORKED_ROWS = [
 ]
 
 GOOD_BAD_GOOD = [raw_count(1), raw_count(2, quantity_text="0", description='a;"b"'), raw_count(9, cost_text="")]
-IMPORTS = pytest.mark.parametrize("run_import", [gated.run_import, accumulating.run_import], ids=["gated", "accumulating"])
 
 
 def test_hand_worked_rows(spark, make_folder):
@@ -92,8 +91,11 @@ def test_gated_import_leaves_table_log_reports_and_summary(make_store):
     assert report_text(result.reports["rejected"].path) == (
         f'{HEADER_LINE};Error_Description\r\nCPD;1;10;;;"A;""B""";2024-02-29;1;1;;0;2.5;Dado em Quantidade invalido\r\n'
     )
-    assert report_text(result.reports["cost_changed"].path).startswith(f"{HEADER_LINE};Custo_Unitario_Novo;Observacao\r\n")
-    assert result.summary.first()["summary"] == "Error 1   /   Success 2"
+    assert report_text(result.reports["cost_changed"].path).splitlines() == [
+        f"{HEADER_LINE};Custo_Unitario_Novo;Observacao",
+        "CPD;1;10;;;;2024-02-29;1;1;;5;;4.000000;Produto sem custo, assumiu o custo do cadastro",
+    ]
+    assert tuples(store.read("run_summaries"), "run_id", "summary") == [(RUN.id, "Error 1   /   Success 2")] * 2
 
 
 def test_gated_import_creates_absent_crosswalks_and_writes_no_empty_report(spark, make_folder):
@@ -130,10 +132,10 @@ def test_accumulating_import_binds_header_names_and_leaves_staging_table_and_rep
         "CODIGO_PRODUTO;CODIGO_PRODUTO_DERIVADO;CODIGO_PRODUTO_EXTERNO;DESCRICAO;DATA_BALANCO;EMPRESA;LOCAL_ESTOQUE;"
         "LOTE;QUANTIDADE;CUSTO_UNITARIO;OBSERVACAO\r\n"
     )
-    assert tuples(result.summary) == [(3, 3, 0, 0, 0, 0)]
+    assert tuples(result.summary) == tuples(store.read("run_counters")) == [(3, 3, 0, 0, 0, 0, RUN.id, RUN.time)]
 
 
-@IMPORTS
+@pytest.mark.parametrize("run_import", [gated.run_import, accumulating.run_import], ids=["gated", "accumulating"])
 def test_stopped_import_leaves_the_old_table_and_reruns_agree(make_store, run_import):
     store = make_store(raw_counts=GOOD_BAD_GOOD, stock_counts=[stock_count()])
     old = store.read("stock_counts")
@@ -158,7 +160,8 @@ def test_append_uses_one_new_sheet_and_defaults_and_diverts_refused_rows(make_st
         (8, 1, "F", None),
         (8, 2, "F", 5),
     ]
-    assert tuples(store.read("refused_counts"), "company_text", "violations") == [("9", "location_id,company_id,lot_id")]
+    refused = store.read("refused_counts")
+    assert tuples(refused, "company_text", "violations") == [("9", "location_id,company_id,lot_id")]
 
 
 def test_merge_survives_a_stop_and_applies_a_run_once(make_store):
@@ -168,8 +171,8 @@ def test_merge_survives_a_stop_and_applies_a_run_once(make_store):
         merges.merge_recounts(store, store.read("raw_counts"), RUN)
     assert store.read("stock_counts").count() == 3
     for _ in range(2):
-        merged = merges.merge_recounts(store, store.read("raw_counts"), RUN)
-        assert tuples(merged, "origin", "sheet_id", "line_no") == [("kept", 7, 2), ("kept", 7, 3), ("new", 8, 1), ("new", 8, 2)]
+        merged = tuples(merges.merge_recounts(store, store.read("raw_counts"), RUN), "origin", "sheet_id", "line_no")
+        assert merged == [("kept", 7, 2), ("kept", 7, 3), ("new", 8, 1), ("new", 8, 2)]
 
 
 def test_import_with_lots_leaves_nothing_for_the_lot_audits(make_store):

@@ -143,7 +143,8 @@ def test_similar_names_in_crowded_buckets_and_large_groups(spark, make_folder):
     random = Random(2)
     stem = "Stainless steel countersunk wood screw, zinc plated, box of 100, ref "
     names = [stem + "".join(random.choices("abcdefghjk", k=random.randint(5, 14))) for _ in range(400)]
-    assert_similar_names(spark, make_folder(products=list(enumerate(names + ["Generic item"] * 300 + ["generic items"]))))
+    names += ["Generic item"] * 300 + ["generic items"]
+    assert_similar_names(spark, make_folder(products=list(enumerate(names))))
 
 
 def test_unit_costs_know_the_median_and_are_always_positive(spark, folder):

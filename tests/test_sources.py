@@ -52,7 +52,8 @@ def test_appended_rows_take_defaults_and_must_fit(spark, store):
         commit.append("numbers", spark.range(1))
         with pytest.raises(ValueError, match="do not fit"):
             commit.append("numbers", spark.range(1).toDF("other"))
-    assert tuples(store.read("stock_counts"), "processed_flag", "quantity", "unit_cost", "lot_id") == [("F", 0, 0, None)]
+    counts = store.read("stock_counts")
+    assert tuples(counts, "processed_flag", "quantity", "unit_cost", "lot_id") == [("F", 0, 0, None)]
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):

@@ -1,6 +1,7 @@
 """Each stream gets its rows shuffled and in several files, is stopped twice, and must still end right."""
 
 from collections.abc import Callable
+from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
@@ -74,7 +75,7 @@ def test_first_sightings_in_one_batch(spark, folder):
 
 
 def test_import_stream(run_with_stops, folders):
-    store = run_with_stops("raw_counts", lambda rows, store: imports.import_counts(rows, store, RUN), gated.MASTER_TABLES)
+    store = run_with_stops("raw_counts", partial(imports.import_counts, run=RUN), gated.MASTER_TABLES)
     log = run_log.read_log(store, RUN)
     assert_stream_import(run_log.outcomes(log), folders["awkward"])
     loaded = run_log.LOADED_COLUMNS

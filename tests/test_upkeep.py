@@ -21,7 +21,8 @@ def export(*texts: str) -> list[tuple]:
 
 def test_audits_write_ordered_reports_only_where_there_are_findings(make_store):
     soap, cheese = {"product_id": 3, "variant_id": 30}, {"product_id": 2, "variant_id": 20}
-    store = make_store(stock_counts=[stock_count(unit_cost=0, **cheese), stock_count(**soap), stock_count(unit_cost=None)])
+    counts = [stock_count(unit_cost=0, **cheese), stock_count(**soap), stock_count(unit_cost=None)]
+    store = make_store(stock_counts=counts)
     reports = audits.run_audits(store, store.reports, RUN).reports
     assert [audit for audit, report in reports.items() if not report.path] == ["unknown_lot", "unexpected_lot"]
     assert reports["missing_lot"].path.endswith("/missing_lot_20250501000000")
@@ -47,7 +48,8 @@ def test_supplier_audit_finds_each_kind_of_fault(spark, make_store):
     store = make_store()
     links = spark.sql("FROM VALUES (1, 5), (1, 5), (2, 6), (3, 5), (4, 5), (9, 5) links(product_id, supplier_id)")
     suppliers = spark.sql("SELECT 5 AS supplier_id")
-    findings = catalog_audits.supplier_findings(links, store.read("products"), store.read("product_variants"), suppliers)
+    products, variants = store.read("products"), store.read("product_variants")
+    findings = catalog_audits.supplier_findings(links, products, variants, suppliers)
     assert tuples(findings, "audit", "product_id") == [
         ("inactive_product", 3),
         ("no_supplier", 2),
@@ -128,7 +130,8 @@ def test_repaired_lots_need_no_more_repair(make_store):
 
 
 def test_posting_counts_sets_incomplete_balances_aside_and_settles(make_store):
-    store = make_store(stock_counts=[stock_count(), stock_count(location_id=2)], stock_balances=[(1, 10, 1, 1, None), (None, 10, 1, 1, DAY)])
+    balances = [(1, 10, 1, 1, None), (None, 10, 1, 1, DAY)]
+    store = make_store(stock_counts=[stock_count(), stock_count(location_id=2)], stock_balances=balances)
     with stopped_while_writing("stock_balances"):
         merges.post_counts_to_balances(store)
     assert tuples(merges.post_counts_to_balances(store), "action") == [("inserted",), ("updated",)]
@@ -162,5 +165,6 @@ def test_merging_an_export_sets_losers_aside_and_settles(make_store):
 def test_a_later_allocation_continues_after_the_first(make_store):
     store = make_store(raw_counts=[raw_count(n, key_mode="CCO", product_code=code) for n, code in enumerate("ZYX")])
     rows = store.read("raw_counts")
-    assert tuples(crosswalks.allocate_ids(store, rows.where("row_id < 2"))) == [("Y", "10", 31, -1), ("Z", "10", 32, -2)]
+    first = crosswalks.allocate_ids(store, rows.where("row_id < 2"))
+    assert tuples(first) == [("Y", "10", 31, -1), ("Z", "10", 32, -2)]
     assert tuples(crosswalks.allocate_ids(store, rows)) == [("X", "10", 33, -3)]
