@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.operators.joins import balanced_join, matching
+from stocktally.operators.stages import spread
 from stocktally.sources.scratch import materialize
 
 THRESHOLD = Fraction(4, 5)
@@ -59,7 +60,7 @@ def _candidates(names: DataFrame) -> DataFrame:
 
 
 def _band_buckets(names: DataFrame) -> DataFrame:
-    trigrams = _spread(names, "name_id").select("name_id", F.explode("trigrams").alias("trigram"))
+    trigrams = spread(names, "name_id").select("name_id", F.explode("trigrams").alias("trigram"))
     banded = trigrams.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
     hashed = banded.withColumn("hash", F.xxhash64("band", "trigram"))
     minima = [F.min(F.xxhash64("hash", F.lit(row))) for row in range(HASHES_PER_BAND)]
@@ -99,12 +100,7 @@ def _join_in_tiles(rows: DataFrame, members: DataFrame, key: str, size: str) ->
     tiles = F.ceil(F.col(size) / TILE_ROWS)
     dealt = members.withColumn("tile", F.pmod(F.xxhash64(*members.columns), tiles)).drop(size)
     repeated = rows.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return _spread(repeated, key, "tile").join(dealt, [key, "tile"]).drop("tile")
-
-
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition few rows that cause much work. Left to itself, Spark would pack them into few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return spread(repeated, key, "tile").join(dealt, [key, "tile"]).drop("tile")
 
 
 def _other(rows: DataFrame) -> DataFrame:

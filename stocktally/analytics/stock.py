@@ -3,6 +3,8 @@
 A series is one variant at one site. Windows over a series see one row per day, so the calendar bounds them.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from stocktally.operators.joins import union_all
 from stocktally.operators.ranking import running_totals
 from stocktally.schemas import COST, SERIES, SITE, VARIANT
 
-# The percentage of a company's stock value at which each class ends.
-CLASS_LIMITS = {"A": 80, "B": 95}
+# The share of a company's stock value at which each class ends.
+CLASS_LIMITS = {"A": Fraction(80, 100), "B": Fraction(95, 100)}
 
 
 def latest_counts(counts: DataFrame) -> DataFrame:
@@ -45,9 +47,11 @@ def abc_classes(counts: DataFrame) -> DataFrame:
     values = latest_counts(counts).groupBy("company_id", *VARIANT).agg(F.sum(value).alias("stock_value"))
     amounts = {"value_rank": F.lit(1), "held": value}
     ranked = running_totals(values.where(value > 0), [value.desc(), *VARIANT], amounts, group=["company_id"])
-    # Spare digits keep Spark from rounding the products below.
-    own, held, total = (F.col(name).cast("decimal(33,9)") for name in ("stock_value", "held", "held_total"))
-    classes = [F.when((held - own) * 100 < total * limit, name) for name, limit in CLASS_LIMITS.items()]
+    # With three digits to spare, Spark computes the difference and the products below without rounding.
+    exact = "decimal(35,9)"
+    held, total = F.col("held").cast(exact), F.col("held_total").cast(exact)
+    before = (held - value.cast(exact)).cast(exact)
+    classes = [F.when(before * end.denominator < total * end.numerator, name) for name, end in CLASS_LIMITS.items()]
     return ranked.select(
         *values.columns,
         "value_rank",

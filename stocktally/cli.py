@@ -30,12 +30,13 @@ from stocktally.plans.runs import Run
 from stocktally.session import build_session
 from stocktally.sources import count_files, legacy_exports
 from stocktally.sources.database import Database
+from stocktally.sources.filesystem import SharedPath
 from stocktally.sources.lines import read_lines
 from stocktally.sources.reports import Report, write_report
 from stocktally.sources.store import ConflictingCommit, Store
 from stocktally.sources.tables import Catalog, TableFolder, UnreadableTable, require
 from stocktally.streaming import counts, deliveries, imports
-from stocktally.streaming.batches import arriving, catch_up
+from stocktally.streaming.batches import arriving, catch_up, with_state_on_disk
 
 Arguments = argparse.Namespace
 
@@ -72,14 +73,20 @@ STREAMS = {
 EXPORTS = {"products": legacy_exports.PRODUCTS, "parties": legacy_exports.PARTIES}
 
 
+class UnusableInput(Exception):
+    """The input is missing or holds nothing to work on."""
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     store = Store(build_session(arguments.master), arguments.store)
     try:
+        if "input" in arguments and not SharedPath(store.spark, arguments.input).exists():
+            raise UnusableInput(f"{arguments.input} does not exist")
         if arguments.tables:
             _attach_missing(store, TableFolder(store.spark, arguments.tables), arguments.needs)
         arguments.command(store, Run(arguments.run_time), arguments)
-    except (UnreadableTable, ConflictingCommit, ConnectionError) as error:
+    except (UnusableInput, UnreadableTable, ConflictingCommit, ConnectionError) as error:
         print(f"stocktally: {error}", file=sys.stderr)
         return 1
     return 0
@@ -95,9 +102,7 @@ def import_file(store: Store, run: Run, arguments: Arguments) -> None:
     require(store, arguments.needs)
     store.create(*environment.CROSSWALKS)
     reader, job = IMPORTS[arguments.rules]
-    rows = folder_import.receive(store, arguments.input, reader, run)
-    result = job(store, rows.where(F.col("outcome") == "ok"), run)
-    print(f"quarantined lines: {store.read(folder_import.QUARANTINE, [run.id]).count()}")
+    result = job(store, _count_rows(store, run, arguments.input, reader), run)
     result.summary.show(truncate=False)
     _list_reports(result.reports)
 
@@ -110,8 +115,7 @@ def import_folder(store: Store, run: Run, arguments: Arguments) -> None:
 def merge(store: Store, run: Run, arguments: Arguments) -> None:
     """Import recounts in place of the unprocessed counts of the same site and day."""
     require(store, arguments.needs)
-    rows = folder_import.receive(store, arguments.input, count_files.by_position, run)
-    merges.merge_recounts(store, rows.where(F.col("outcome") == "ok"), run)
+    merges.merge_recounts(store, _count_rows(store, run, arguments.input, count_files.by_position), run)
     run_log.status_summary(run_log.read_log(store, run)).show(truncate=False)
 
 
@@ -142,7 +146,7 @@ def merge_crosswalk(store: Store, run: Run, arguments: Arguments) -> None:
 def stream(store: Store, run: Run, arguments: Arguments) -> None:
     """Process the Parquet files that have landed in a folder since the stream last ran."""
     table, job = STREAMS[arguments.job]
-    writer = job(arriving(store.spark, table, arguments.input), store, run)
+    writer = job(arriving(with_state_on_disk(store.spark), table, arguments.input), store, run)
     if arguments.follow:
         writer.start().awaitTermination()
     else:
@@ -215,6 +219,15 @@ def _attach_missing(store: Store, folder: TableFolder, needed: Sequence[str]) ->
     store.attach(folder, missing)
 
 
+def _count_rows(store: Store, run: Run, path: str, reader: count_files.Reader) -> DataFrame:
+    """The readable lines of the input. Input without any is surely the wrong file, and must not empty the table."""
+    rows = folder_import.receive(store, path, reader, run).where(F.col("outcome") == "ok")
+    print(f"quarantined lines: {store.read(folder_import.QUARANTINE, [run.id]).count()}")
+    if rows.isEmpty():
+        raise UnusableInput(f"{path} holds no readable count line")
+    return rows
+
+
 def _export_lines(store: Store, arguments: Arguments) -> DataFrame:
     text = without_carriage_return(F.col("line_text")).alias("line_text")
     return read_lines(store.spark, arguments.input).select(F.col("row_id").alias("line_id"), "file_name", text)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktally.operators.joins import balanced_join
 from stocktally.operators.ranking import number_rows
+from stocktally.operators.stages import spread
 
 # Options are rows of a few ids, so this many take some megabytes at most.
 BROADCAST_OPTIONS = 100_000
@@ -41,4 +42,4 @@ def missing_combinations(members: DataFrame, options: DataFrame, existing: DataF
         .where("_wanted")
     )
     unset = F.col("_held").bitwiseAND(F.col("_bit")) == 0
-    return balanced_join(masks, bits, ["_word"], "inner").where(unset).select(*member, *option)
+    return balanced_join(spread(masks, *member), bits, ["_word"], "inner").where(unset).select(*member, *option)

@@ -64,7 +64,7 @@ def running_totals(
     for name, amount in amounts.items():
         kind = _addable_type(dict(pieces.dtypes)[name])
         totals[name] = F.coalesce(F.col(name), F.lit(0)).cast(kind) + F.sum(amount).over(within).cast(kind)
-    return sliced.join(carried, piece).withColumns(totals).drop("_slice", "_table")
+    return sliced.join(carried, piece, "left").withColumns(totals).drop("_slice", "_table")
 
 
 def _addable_type(sum_type: str) -> str:

@@ -1,4 +1,4 @@
-"""Keeping long chains of expressions fast."""
+"""Helping Spark where it would misjudge how much work a stage is."""
 
 from itertools import count
 
@@ -17,3 +17,8 @@ def end_stage(rows: DataFrame, name: str) -> DataFrame:
     unused columns are still pruned through it. Listeners get its row count under ``name``.
     """
     return rows.observe(f"{name}_{next(_serial)}", F.count(F.lit(1)).alias("rows"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply. Going by their present size, Spark would use too few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

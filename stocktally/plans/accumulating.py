@@ -43,9 +43,9 @@ def with_variant(staged: DataFrame, tables: Tables) -> DataFrame:
     return mapped.withColumn("mapping_note", products.mapping_note())
 
 
-def resolve(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Stage the rows and add their variant, their site and their typed values."""
-    mapped = end_stage(with_variant(stage(rows), tables), "mapped")
+def resolve(staged: DataFrame, tables: Tables) -> DataFrame:
+    """Add each row's variant, its site and its typed values."""
+    mapped = end_stage(with_variant(staged, tables), "mapped")
     placed = sites.with_lenient_site(mapped, tables.read("companies"), tables.read("stock_locations"))
     return end_stage(fields.with_exact_values(placed), "parsed")
 
@@ -76,7 +76,7 @@ def with_errors(resolved: DataFrame) -> DataFrame:
 def judge(rows: DataFrame, tables: Tables) -> DataFrame:
     """Every input row with its values, notes and messages. ``errors`` is null on the rows that can load."""
     catalog = costs.catalog_costs(tables.read("price_policies"))
-    checked = with_errors(costs.with_invoice_cost(resolve(rows, tables), catalog))
+    checked = with_errors(costs.with_invoice_cost(resolve(stage(rows), tables), catalog))
     refused = F.when((F.col("quantity_state") == "too_large") | F.col("cost_too_large"), wording.CONSTRAINT)
     verdicts = {name: F.coalesce(name, refused) for name in ("errors", "error_description")}
     return checked.withColumns({**verdicts, "unit_cost": F.col("unit_cost").cast(COST)}).select(
@@ -149,9 +149,9 @@ def append_unchecked(store: Store, rows: DataFrame, run: Run) -> DataFrame:
     Refused rows go to the table ``refused_counts``. Returns ``appended`` and ``violations`` for each
     ``row_id``. A rerun of the same run replaces what it appended before.
     """
-    offered = resolve(rows, store).withColumns(
-        {"lot_id": F.col("lot_text"), "unit_cost": F.col("input_cost"), "count_description": F.col("description")}
-    )
+    bound = fields.bind_fields(rows)
+    mapped = bound.withColumns({"lot_id": F.col("lot_text"), "count_description": F.col("description")})
+    offered = resolve(fields.blank_missing_fields(mapped), store).withColumnRenamed("input_cost", "unit_cost")
     overflowed = {
         "quantity": F.col("quantity_state") == "too_large",
         "unit_cost": F.col("cost_state") == "too_large",

@@ -21,12 +21,19 @@ from stocktally.sources.scratch import materialize
 from stocktally.sources.tables import Tables, require
 from stocktally.wording import AUDIT_HEADINGS
 
-INPUT_TABLES = ["stock_counts", "product_variants", "product_lots", "companies", "stock_locations"]
-
 VALUE_AUDITS = ("inactive_product", "missing_cost")
 LOT_AUDITS = ("unknown_lot", "missing_lot", "unexpected_lot")
 AUDITS = VALUE_AUDITS + LOT_AUDITS
 
+# The tables that are read, each with the audits that need it.
+INPUT_TABLES = {
+    "stock_counts": AUDITS,
+    "product_variants": AUDITS,
+    "product_lots": ("unknown_lot",),
+    "companies": VALUE_AUDITS,
+    "stock_locations": VALUE_AUDITS,
+}
+
 FINDING_COLUMNS = [
     *VARIANT, "short_name", "lot_flag", "quantity", "unit_cost", "company_id", "company_name", "location_id",
     "location_name", "sheet_id", "lot_id",
@@ -117,20 +124,21 @@ def flag_lines(counts: DataFrame, tables: Tables) -> DataFrame:
     return rows.select(*counts.columns, *flags)
 
 
-def report(findings: DataFrame, audit: str, folder: str, run: Run) -> Report:
-    """Write one audit's findings with its own columns, unless it has none."""
-    rows = findings.where(F.col("audit") == audit).select(*audit_columns(audit))
-    # Sorting by the further columns too lets a much counted variant span several files.
-    rows = rows.orderBy(*rows.columns) if audit in VALUE_AUDITS else rows
-    return write_report(rows, folder, f"{audit}_{run.id}", AUDIT_HEADINGS)
+def run_audits(tables: Tables, folder: str, run: Run, audits: Sequence[str] = AUDITS) -> AuditResult:
+    """Run the audits, and write a report with its own columns into ``folder`` for each that has findings."""
+    require(tables, (table for table, users in INPUT_TABLES.items() if set(users) & set(audits)))
+    found = find(tables, audits)
+    findings = materialize(found, partition_by="audit").select(*found.columns)
 
+    def report(audit: str) -> Report:
+        rows = findings.where(F.col("audit") == audit)
+        if audit in VALUE_AUDITS:
+            # Sorting by a row's place in the stored findings too lets a much counted variant span several tasks.
+            rows = rows.withColumn("_place", F.monotonically_increasing_id()).orderBy(*VARIANT, "_place")
+        return write_report(rows.select(*audit_columns(audit)), folder, f"{audit}_{run.id}", AUDIT_HEADINGS)
 
-def run_audits(tables: Tables, folder: str, run: Run) -> AuditResult:
-    """Run all five audits, and write a report into ``folder`` for each that has findings."""
-    require(tables, INPUT_TABLES)
-    findings = materialize(find(tables), partition_by="audit").select("audit", *FINDING_COLUMNS)
-    reports = concurrently(findings.sparkSession, *(partial(report, findings, a, folder, run) for a in AUDITS))
-    return AuditResult(findings, dict(zip(AUDITS, reports)))
+    reports = concurrently(findings.sparkSession, *(partial(report, audit) for audit in audits))
+    return AuditResult(findings, dict(zip(audits, reports)))
 
 
 def findings_per_site(findings: DataFrame) -> DataFrame:

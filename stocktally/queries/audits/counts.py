@@ -45,5 +45,5 @@ def sheet_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _audit(spark: SparkSession, folder: str, audit: str) -> DataFrame:
-    findings = audits.find(TableFolder(spark, folder), [audit])
-    return audits.report(findings, audit, new_folder(spark, "reports"), TRIAL).rows
+    result = audits.run_audits(TableFolder(spark, folder), new_folder(spark, "reports"), TRIAL, [audit])
+    return result.findings.drop("audit")

@@ -1 +1 @@
-"""Reading count files and legacy exports, and refreshing a database table."""
+"""Loading legacy exports, and refreshing a database table."""

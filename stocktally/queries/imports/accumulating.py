@@ -50,14 +50,14 @@ def resolve_products_accumulating(spark: SparkSession, folder: str) -> DataFrame
 def impute_costs_accumulating(spark: SparkSession, folder: str) -> DataFrame:
     """The final cost of each row whose cost is a number or blank, and where the cost came from."""
     tables = TableFolder(spark, folder)
-    readable = accumulating.resolve(count_rows(spark, folder), tables).where(F.col("cost_state") != "invalid")
+    readable = accumulating.resolve(_staged(spark, folder), tables).where(F.col("cost_state") != "invalid")
     priced = costs.with_invoice_cost(readable, costs.catalog_costs(tables.read("price_policies")))
     return priced.select("row_id", "unit_cost", "cost_source", "note")
 
 
 def accumulate_errors(spark: SparkSession, folder: str) -> DataFrame:
     """All messages of each row, their number and the step of the first."""
-    checked = accumulating.with_errors(accumulating.resolve(count_rows(spark, folder), TableFolder(spark, folder)))
+    checked = accumulating.with_errors(accumulating.resolve(_staged(spark, folder), TableFolder(spark, folder)))
     return checked.select("row_id", "step_name", "error_description", "error_count")
 
 

@@ -7,7 +7,7 @@ from stocktally.queries import TRIAL
 from stocktally.sources.store import Store
 from stocktally.sources.tables import TableFolder
 from stocktally.streaming import counts, deliveries, imports
-from stocktally.streaming.batches import arriving, catch_up
+from stocktally.streaming.batches import arriving, catch_up, with_state_on_disk
 
 
 def stream_import_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +27,7 @@ def stream_daily_intake(spark: SparkSession, folder: str) -> DataFrame:
 def stream_drop_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct count row once, without double scans and resent content."""
     store = Store.trial(spark, folder)
-    catch_up(deliveries.first_sightings(_stream(spark, folder, "raw_counts"), store))
+    catch_up(deliveries.first_sightings(_stream(with_state_on_disk(spark), folder, "raw_counts"), store))
     return store.read("first_sightings")
 
 

@@ -23,6 +23,8 @@ from stocktally.sources.filesystem import SharedPath, escape_glob
 from stocktally.sources.scratch import new_folder
 from stocktally.sources.tables import TableFolder, UnreadableTable, no_rows
 
+_NO_VERSION = json.dumps({"version": 0, "tables": {}, "marks": {}})
+
 
 class ConflictingCommit(Exception):
     """Another job changed the same table first. Nothing was published, so the job can simply be rerun."""
@@ -35,6 +37,7 @@ class Store:
         self.spark = spark
         self.root = str(SharedPath(spark, root))
         self.reports = f"{self.root}/reports"
+        self._seen = ""
 
     @classmethod
     def trial(cls, spark: SparkSession, folder: str, tables: Iterable[str] = ()) -> Store:
@@ -91,14 +94,21 @@ class Store:
                     raise ConflictingCommit(f"{name} in {self.root} was changed by another job")
                 state[kind][name] = value
         state["version"] += 1
-        target = SharedPath(self.spark, f"{self.root}/_versions/{state['version']:010d}.json")
-        return target.publish_text(json.dumps(state))
+        return self._version_file(state["version"]).publish_text(json.dumps(state))
 
     def _state(self) -> dict:
-        latest = SharedPath(self.spark, f"{escape_glob(self.root)}/_versions/[0-9]*.json").last_match()
-        if latest is None:
-            return {"version": 0, "tables": {}, "marks": {}}
-        return json.loads(SharedPath(self.spark, latest).read_text())
+        """The latest version. The folder is listed only at first; after that the next numbers are tried."""
+        if not self._seen:
+            latest = SharedPath(self.spark, f"{escape_glob(self.root)}/_versions/[0-9]*.json").last_match()
+            self._seen = SharedPath(self.spark, latest).read_text() if latest else _NO_VERSION
+        state = json.loads(self._seen)
+        while (newer := self._version_file(state["version"] + 1)).exists():
+            self._seen = text = newer.read_text()
+            state = json.loads(text)
+        return state
+
+    def _version_file(self, version: int) -> SharedPath:
+        return SharedPath(self.spark, f"{self.root}/_versions/{version:010d}.json")
 
     def _table(self, name: str) -> dict:
         table = self._state()["tables"].get(name)

@@ -12,7 +12,7 @@ from stocktally.functions.text import cleaned, plain_number, trimmed
 from stocktally.operators.fields import with_noisy_values
 from stocktally.operators.joins import balanced_join
 from stocktally.schemas import FIELDS, MODES
-from stocktally.sources.store import Store
+from stocktally.sources.store import Commit, Store
 from stocktally.streaming.batches import into_store
 
 LATE_AFTER_DAYS = 7
@@ -62,30 +62,28 @@ def delivery_spans(rows: DataFrame, store: Store) -> DataStreamWriter:
     """Keep the table ``delivery_spans``, from which `delivery_sessions` is read.
 
     Rows of one day are less than 24 hours apart, so each company's rows reduce to one span per file and day.
+    Sessions are formed from the spans on reading, so a late file that unites two needs no correction.
     """
     store.create("delivery_spans")
     code = trimmed(F.col("company_text"))
     named = rows.withColumn("company_id", F.when(F.length(code) <= COMPANY_DIGITS, plain_number(code).cast("bigint")))
-    spans = (
-        named.dropna(subset="company_id")
-        .groupBy("company_id", utc_day(F.col("received_at")).alias("received_day"), "file_name")
-        .agg(
+    arrivals = named.dropna(subset="company_id").withColumn("received_day", utc_day(F.col("received_at")))
+
+    def write(commit: Commit, batch: DataFrame, _: int) -> None:
+        spans = batch.groupBy("company_id", "received_day", "file_name").agg(
             F.min("received_at").alias("first_at"),
             F.max("received_at").alias("last_at"),
             F.count("*").alias("row_count"),
         )
-    )
-    writer = into_store(spans, store, "delivery_spans", lambda commit, batch, _: commit.append("delivery_spans", batch))
-    return writer.outputMode("update")
+        commit.append("delivery_spans", spans)
+
+    return into_store(arrivals.drop("row_id", *FIELDS), store, "delivery_spans", write)
 
 
 def delivery_sessions(spans: DataFrame) -> DataFrame:
     """Each company's deliveries in sessions that end with a pause of more than 24 hours."""
     company_day = ["company_id", "received_day"]
     bounds = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-    # A span that grew was appended again, and its last version has the most rows.
-    spans = spans.groupBy(*company_day, "file_name").agg(*bounds, F.max("row_count").alias("row_count"))
-
     by_day = Window.partitionBy("company_id").orderBy("received_day")
     pause = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(by_day))
     days = spans.groupBy(*company_day).agg(*bounds).withColumn("_opens", pause > MICROS_PER_DAY)

@@ -7,7 +7,7 @@ from stocktally.plans import audits, gated
 from stocktally.queries.files.database import embedded_database_url
 from stocktally.sources.store import Store
 from stocktally.sources.tables import require
-from tests.support import HEADER_LINE, assert_same_rows, count_line, raw_count, tuples
+from tests.support import HEADER_LINE, assert_same_rows, count_line, raw_count, stock_count, tuples
 
 
 @pytest.fixture
@@ -34,6 +34,14 @@ def test_missing_master_table_stops_the_import_before_any_write(stocktally, coun
     assert not (tmp_path / "store").exists()
 
 
+def test_a_wrong_file_leaves_the_count_table_alone(stocktally, store, make_folder, count_file):
+    count_file.write_text("Name;Price\nRice;2\n")
+    tables = make_folder(stock_counts=[stock_count()])
+    assert stocktally("import", count_file, "--rules", "accumulating", "--tables", tables) == 1
+    assert stocktally("import", count_file.with_name("absent.csv")) == 1
+    assert store.read("stock_counts").count() == 1
+
+
 def test_import_folder_then_merge_and_audit(stocktally, store, make_folder, count_file, capsys):
     assert stocktally("import-folder", count_file.parent, "--tables", make_folder()) == 0
     assert stocktally("merge", count_file) == 0

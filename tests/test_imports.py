@@ -151,14 +151,14 @@ def test_stopped_import_leaves_the_old_table_and_reruns_agree(make_store, run_im
 
 
 def test_append_uses_one_new_sheet_and_defaults_and_diverts_refused_rows(make_store):
-    rows = [raw_count(1, quantity_text=""), raw_count(2, company_text="9", lot_text="L" * 31), raw_count(3)]
-    store = make_store(raw_counts=rows, stock_counts=[stock_count()])
+    rows = [raw_count(1, quantity_text="", lot_text="N/A"), raw_count(2, company_text="9", lot_text="L" * 31)]
+    store = make_store(raw_counts=[*rows, raw_count(3)], stock_counts=[stock_count()])
     for _ in range(2):
         accumulating.append_unchecked(store, store.read("raw_counts"), RUN)
-    assert tuples(store.read("stock_counts"), "sheet_id", "line_no", "processed_flag", "quantity") == [
-        (7, 1, "F", 3),
-        (8, 1, "F", None),
-        (8, 2, "F", 5),
+    assert tuples(store.read("stock_counts"), "sheet_id", "line_no", "processed_flag", "quantity", "lot_id") == [
+        (7, 1, "F", 3, None),
+        (8, 1, "F", None, "N/A"),
+        (8, 2, "F", 5, None),
     ]
     refused = store.read("refused_counts")
     assert tuples(refused, "company_text", "violations") == [("9", "location_id,company_id,lot_id")]

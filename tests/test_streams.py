@@ -13,7 +13,7 @@ from stocktally.queries.streams.catch_up import stream_drop_repeats, stream_impo
 from stocktally.schemas import FIELDS, SITE_DAY
 from stocktally.sources.store import Store
 from stocktally.streaming import counts, deliveries, imports
-from stocktally.streaming.batches import arriving, catch_up
+from stocktally.streaming.batches import arriving, catch_up, with_state_on_disk
 from tests.support import RUN, assert_same_rows, sql, tuples
 
 
@@ -35,7 +35,7 @@ def run_with_stops(spark, folders, tmp_path, monkeypatch):
             raise InterruptedError("stopped by the test")
 
         def resume() -> None:
-            catch_up(job(arriving(spark, table, str(tmp_path), files_per_batch=1), store))
+            catch_up(job(arriving(with_state_on_disk(spark), table, str(tmp_path), files_per_batch=1), store))
 
         monkeypatch.setattr(Store, "_publish", publish_or_stop)
         for part in (0, 1):

@@ -36,6 +36,13 @@ def test_audits_write_ordered_reports_only_where_there_are_findings(make_store):
     ]
 
 
+def test_audit_reports_give_back_their_findings_exactly(spark, folders, tmp_path):
+    result = audits.run_audits(TableFolder(spark, folders["awkward"]), str(tmp_path), RUN)
+    for audit, report in result.reports.items():
+        assert report.path
+        assert_same_rows(report.rows, result.findings.where(f"audit = '{audit}'").select(audits.audit_columns(audit)))
+
+
 def test_audits_write_nothing_if_a_table_is_damaged(spark, make_folder, tmp_path):
     folder = make_folder()
     Path(folder, "product_lots.parquet").write_text("not a table")
