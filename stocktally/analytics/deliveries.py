@@ -75,8 +75,8 @@ def _all_equal(rows: DataFrame, copies: DataFrame) -> bool:
 def frequent_barcodes(rows: DataFrame, share: float = 0.002) -> DataFrame:
     """Every barcode that is on at least ``share`` of the rows with a barcode, and none on under half of that.
 
-    One pass fills a frequent-items sketch of fixed size, so the many rare barcodes are never shuffled. The
-    sketch errs by at most 3.5 rows per tracked item, which is below a quarter of ``share``.
+    One pass fills a frequent-items sketch of fixed size, so the many rare barcodes are never shuffled. Its
+    error, as a share of the rows, is at most 3.5 divided by the items it tracks: under a quarter of ``share``.
     """
     barcodes = rows.select(F.ltrim(only_digits(F.col("barcode_text")), F.lit("0")).alias("barcode"))
     reported, tracked = round(2 / share), round(16 / share)

@@ -7,7 +7,7 @@ names' rarest trigrams, which loses no similar pair (Chaudhuri, Ganti and Kaushi
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.operators.joins import balanced_join, matching
@@ -35,10 +35,10 @@ def similar_products(products: DataFrame) -> DataFrame:
         .withColumn("trigrams", trigrams)
     )
     itself = names.where(F.col("size") > 1).select("name_id", F.col("name_id").alias("other_name_id"))
-    similar = _verified(_candidates(names).unionByName(itself), names.drop("name"))
+    similar = materialize(_verified(_candidates(names).unionByName(itself), names.drop("name")))
 
     bearers = balanced_join(named, names.drop("trigrams"), ["name"], "inner").drop("name")
-    pairs = _join_in_tiles(similar, bearers, "name_id", "size")
+    pairs = materialize(_join_in_tiles(similar, bearers, "name_id", "size"))
     pairs = _join_in_tiles(pairs, _other(bearers), "other_name_id", "other_size")
     one, other = F.col("product_id"), F.col("other_product_id")
     return pairs.where((F.col("name_id") != F.col("other_name_id")) | (one < other)).select(
@@ -60,7 +60,8 @@ def _candidates(names: DataFrame) -> DataFrame:
 
 
 def _band_buckets(names: DataFrame) -> DataFrame:
-    trigrams = spread(names, "name_id").select("name_id", F.explode("trigrams").alias("trigram"))
+    names = spread(names, ["name_id"], _total(names, F.array_size("trigrams")) * BANDS)
+    trigrams = names.select("name_id", F.explode("trigrams").alias("trigram"))
     banded = trigrams.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
     hashed = banded.withColumn("hash", F.xxhash64("band", "trigram"))
     minima = [F.min(F.xxhash64("hash", F.lit(row))) for row in range(HASHES_PER_BAND)]
@@ -100,7 +101,11 @@ def _join_in_tiles(rows: DataFrame, members: DataFrame, key: str, size: str) ->
     tiles = F.ceil(F.col(size) / TILE_ROWS)
     dealt = members.withColumn("tile", F.pmod(F.xxhash64(*members.columns), tiles)).drop(size)
     repeated = rows.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return spread(repeated, key, "tile").join(dealt, [key, "tile"]).drop("tile")
+    return spread(repeated, [key, "tile"], _total(rows, F.col(size))).join(dealt, [key, "tile"]).drop("tile")
+
+
+def _total(rows: DataFrame, amount: Column) -> int:
+    return rows.agg(F.sum(amount)).first()[0] or 0
 
 
 def _other(rows: DataFrame) -> DataFrame:

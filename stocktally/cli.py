@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally import schemas
+from stocktally.analytics import by_name
 from stocktally.functions.delimited import without_carriage_return
 from stocktally.plans import (
     accumulating,
@@ -127,6 +128,12 @@ def audit(store: Store, run: Run, arguments: Arguments) -> None:
     _list_reports(reports | {"prices_and_costs": write_report(findings, store.reports, f"prices_and_costs_{run.id}")})
 
 
+def analyse(store: Store, run: Run, arguments: Arguments) -> None:
+    """Write a report for each of the named analyses."""
+    for name in arguments.names:
+        _list_reports({name: write_report(by_name.analyse(store, name), store.reports, f"{name}_{run.id}")})
+
+
 def upkeep(store: Store, run: Run, arguments: Arguments) -> None:
     """Complete or repair the stock tables."""
     UPKEEP[arguments.job](store, run).show(truncate=False)
@@ -196,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     add("import-folder", import_folder, gated.MASTER_TABLES).add_argument("input")
     add("merge", merge, [*gated.MASTER_TABLES, "stock_counts"]).add_argument("input")
     add("audit", audit, [*audits.INPUT_TABLES, "price_policies"])
+    add("analyse", analyse).add_argument("names", nargs="+", choices=by_name.ANALYSES)
     add("upkeep", upkeep).add_argument("job", choices=UPKEEP)
     sub = add("load-crosswalk", load_crosswalk)
     sub.add_argument("export", choices=EXPORTS)

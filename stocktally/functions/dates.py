@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from stocktally.functions.numbers import quotient
+
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -24,5 +26,6 @@ def slashed_date(text: Column) -> Column:
 
 def utc_day(moment: Column) -> Column:
     """The day in UTC on which a timestamp falls."""
-    micros, day = F.unix_micros(moment), F.lit(MICROS_PER_DAY)
-    return F.date_from_unix_date(F.call_function("div", micros - F.pmod(micros, day), day).cast("int"))
+    micros = F.unix_micros(moment)
+    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date(quotient(midnight, MICROS_PER_DAY).cast("int"))

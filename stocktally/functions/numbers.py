@@ -65,6 +65,11 @@ def numeral_amount(spelled: Column, digits: Column, scale: int) -> Column:
     return F.when(fits, (units * F.lit(Decimal(1).scaleb(-scale))).cast(amount_type(scale)))
 
 
+def quotient(dividend: Column, divisor: int) -> Column:
+    """Whole-number division, without the detour through floating point that ``/`` takes."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def first_positive(columns: Iterable[str]) -> Column:
     """The first of the columns that is above zero, or null."""
     return F.coalesce(*(F.when(F.col(column) > 0, F.col(column)) for column in columns))

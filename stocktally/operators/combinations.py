@@ -42,4 +42,5 @@ def missing_combinations(members: DataFrame, options: DataFrame, existing: DataF
         .where("_wanted")
     )
     unset = F.col("_held").bitwiseAND(F.col("_bit")) == 0
-    return balanced_join(spread(masks, *member), bits, ["_word"], "inner").where(unset).select(*member, *option)
+    masks = spread(masks, member, members.count() * option_count)
+    return balanced_join(masks, bits, ["_word"], "inner").where(unset).select(*member, *option)

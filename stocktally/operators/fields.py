@@ -10,8 +10,8 @@ from stocktally.wording import HEADERS
 FIELD_BY_NAME = {name.upper(): field for field, header in HEADERS.items() for name in (field, header)}
 
 
-def bind_fields(rows: DataFrame) -> DataFrame:
-    """Pick ``row_id``, ``file_name`` and the twelve fields, as text, by their own or their header names.
+def bind_fields(rows: DataFrame, *carried: str) -> DataFrame:
+    """Pick ``row_id``, ``carried``, ``file_name`` and the twelve fields, as text, by their own or header names.
 
     Names may come in any order and case. A field that ``rows`` lacks is null, and so is a missing file name.
     """
@@ -19,6 +19,7 @@ def bind_fields(rows: DataFrame) -> DataFrame:
     present = bound.columns
     return bound.select(
         "row_id",
+        *carried,
         *(
             (F.col(column) if column in present else F.lit(None)).cast("string").alias(column)
             for column in ["file_name", *FIELDS]

@@ -9,8 +9,8 @@ from stocktally.operators.joins import balanced_join
 from stocktally.operators.ranking import number_rows, running_totals
 from stocktally.schemas import SITE_DAY, VARIANT
 
-# Rows are numbered in blocks of 2**16 row ids. Row ids are unique, so no window is ever larger than that.
-BLOCK_BITS = 16
+# Rows are numbered in blocks of 2**13 row ids. Row ids are unique, so no window is ever larger than that.
+BLOCK_BITS = 13
 
 
 def number_lines(
@@ -23,29 +23,31 @@ def number_lines(
     Rows that fail ``only`` get neither number. ``rows`` is read twice, the first time only for its keys, so
     it should be a stored table.
     """
-    sheet = F.struct(*sheet_keys) if sheet_keys else F.lit(True)
-    keyed = rows.withColumns(
-        {"_sheet": sheet if only is None else F.when(only, sheet), "_block": F.shiftright("row_id", BLOCK_BITS)}
-    )
-    block = ["_sheet", "_block"]
-    # Besides its blocks, each sheet gets one row without a block, which sorts first and opens the sheet.
-    sizes = keyed.where(F.col("_sheet").isNotNull()).groupingSets([block, ["_sheet"]], *block).count()
-    opens_sheet = F.col("_block").isNull()
-    amounts = {"sheet_id": opens_sheet.cast("int"), "_last": F.when(~opens_sheet, F.col("count")).otherwise(0)}
-    starts = (
-        running_totals(sizes, block, amounts)
-        .where(~opens_sheet)
-        .select(*block, "sheet_id", (F.col("_last") - F.col("count")).alias("line_no"))
-    )
+    numbered = F.lit(True) if only is None else only
+    sheet = {"_numbered": numbered, **{f"_{key}": F.when(numbered, F.col(key)) for key in sheet_keys}}
+    keyed = rows.withColumns({"_block": F.shiftright("row_id", BLOCK_BITS), **sheet})
+    starts = _block_starts(keyed.where("_numbered"), list(sheet))
     if restart_by:
-        starts = starts.withColumn("_series", F.col("_sheet")[restart_by])
-        firsts = starts.groupBy("_series").agg(F.min("line_no").alias("_first"))
-        restarted = (F.col("line_no") - F.col("_first")).alias("line_no")
-        starts = balanced_join(starts, firsts, ["_series"]).select(*block, "sheet_id", restarted)
+        firsts = starts.groupBy(f"_{restart_by}").agg(F.min("line_no").alias("_first"))
+        restarted = balanced_join(starts, firsts, [f"_{restart_by}"])
+        starts = restarted.withColumn("line_no", F.col("line_no") - F.col("_first")).drop("_first")
+    # The join and the window share one shuffle.
+    block = ["_block", *sheet]
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy("row_id"))
     return keyed.join(starts, block, "left").withColumn("line_no", F.col("line_no") + in_block).drop(*block)
 
 
+def _block_starts(keyed: DataFrame, sheet: list[str]) -> DataFrame:
+    """Per sheet and block, the ``sheet_id`` and the last ``line_no`` before the block."""
+    block, size = [*sheet, "_block"], F.col("count")
+    # Besides its blocks, each sheet gets one row without a block, which sorts first and opens the sheet.
+    sizes = keyed.groupingSets([block, sheet], *block).count()
+    opens_sheet = F.col("_block").isNull()
+    amounts = {"sheet_id": opens_sheet.cast("int"), "_end": F.when(~opens_sheet, size).otherwise(0)}
+    blocks = running_totals(sizes, block, amounts).where(~opens_sheet)
+    return blocks.select(*block, "sheet_id", (F.col("_end") - size).alias("line_no"))
+
+
 def greatest(rows: DataFrame, column: str) -> int:
     """The greatest id in ``column``, or 0 if there is none."""
     return rows.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]

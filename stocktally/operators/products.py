@@ -73,7 +73,8 @@ def with_key(rows: DataFrame, lenient: bool = False) -> DataFrame:
 
 def with_variant(keyed: DataFrame, index: DataFrame) -> DataFrame:
     """Add what ``index`` has for the rows of `with_key`, or nulls."""
-    return balanced_join(keyed, index, KEY)
+    # A sort-merge join is quickest if its first key already tells most rows apart.
+    return balanced_join(keyed, index, ["key1", "key2", "key_mode"])
 
 
 def mapping_note() -> Column:

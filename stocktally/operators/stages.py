@@ -1,10 +1,13 @@
 """Helping Spark where it would misjudge how much work a stage is."""
 
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_WORTH_A_TASK = 200_000
+
 _serial = count(1)
 
 
@@ -19,6 +22,8 @@ def end_stage(rows: DataFrame, name: str) -> DataFrame:
     return rows.observe(f"{name}_{next(_serial)}", F.count(F.lit(1)).alias("rows"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to multiply. Going by their present size, Spark would use too few tasks."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+def spread(rows: DataFrame, keys: Sequence[str], expected_rows: int) -> DataFrame:
+    """Partition rows that are about to multiply to ``expected_rows``; Spark would go by their present size."""
+    spark = rows.sparkSession
+    tasks = max(expected_rows // ROWS_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(min(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)

@@ -31,9 +31,9 @@ def staging_table(run: Run) -> str:
     return f"staging_{run.id}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, *carried: str) -> DataFrame:
     """The fields bound by name, with missing values as empty text and nothing else changed."""
-    return fields.blank_missing_fields(fields.bind_fields(rows))
+    return fields.blank_missing_fields(fields.bind_fields(rows, *carried))
 
 
 def with_variant(staged: DataFrame, tables: Tables) -> DataFrame:
@@ -73,14 +73,16 @@ def with_errors(resolved: DataFrame) -> DataFrame:
     )
 
 
-def judge(rows: DataFrame, tables: Tables) -> DataFrame:
+def judge(rows: DataFrame, tables: Tables, *carried: str) -> DataFrame:
     """Every input row with its values, notes and messages. ``errors`` is null on the rows that can load."""
     catalog = costs.catalog_costs(tables.read("price_policies"))
-    checked = with_errors(costs.with_invoice_cost(resolve(stage(rows), tables), catalog))
+    costed = costs.with_invoice_cost(resolve(stage(rows, *carried), tables), catalog)
+    checked = end_stage(with_errors(costed), "judged")
     refused = F.when((F.col("quantity_state") == "too_large") | F.col("cost_too_large"), wording.CONSTRAINT)
     verdicts = {name: F.coalesce(name, refused) for name in ("errors", "error_description")}
     return checked.withColumns({**verdicts, "unit_cost": F.col("unit_cost").cast(COST)}).select(
         "row_id",
+        *carried,
         "file_name",
         *FIELDS,
         *_VALUES,
@@ -128,8 +130,8 @@ def run_import(store: Store, rows: DataFrame, run: Run, sheet_id: int = 1) -> Im
     """
     with store.commit() as commit:
         with scratch_scope():
-            numbered = number_lines(materialize(judge(rows, store)))
-            stamped = numbered.withColumns({"sheet_id": F.lit(sheet_id).cast("bigint"), **run.stamp()})
+            judged = judge(number_lines(rows), store, "line_no")
+            stamped = judged.withColumns({"sheet_id": F.lit(sheet_id).cast("bigint"), **run.stamp()})
             staging = commit.replace(staging_table(run), stamped)
         good = F.col("errors").isNull()
         constants = {"user_id": F.lit(IMPORT_USER_ID), "count_description": F.lit(wording.CONVERTED_COUNT)}

@@ -161,9 +161,10 @@ def run_import(
 
 
 def _read_rows(rows: DataFrame, companies: DataFrame, locations: DataFrame, decimal_comma: bool = False) -> DataFrame:
-    cleaned = end_stage(fields.clean_fields(fields.bind_fields(rows)), "cleaned")
-    parsed = end_stage(fields.with_noisy_values(cleaned, decimal_comma), "parsed")
-    return end_stage(sites.with_strict_site(products.with_key(parsed), companies, locations), "placed")
+    # Cleaning changes no value, so the values are read first and fields that nobody looks at are never cleaned.
+    parsed = end_stage(fields.with_noisy_values(fields.bind_fields(rows), decimal_comma), "parsed")
+    cleaned = end_stage(fields.clean_fields(parsed), "cleaned")
+    return end_stage(sites.with_strict_site(products.with_key(cleaned), companies, locations), "placed")
 
 
 def _is_bad_key(mode: str, key: Column) -> Column:

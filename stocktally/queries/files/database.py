@@ -26,10 +26,11 @@ def database_refresh_and_extract(spark: SparkSession, folder: str) -> DataFrame:
     """
     database = Database(spark, spark.conf.get(URL_SETTING, None) or embedded_database_url(spark))
     table = spark.conf.get(TABLE_SETTING, "trial_stock_counts")
-    counts = TableFolder(spark, folder).read_spread("stock_counts")
+    counts = TableFolder(spark, folder).read("stock_counts")
     database.refresh(table, counts)
     database.refresh(table, counts)
-    return conform(database.query(f"SELECT * FROM {table}", split_by="line_no"), "stock_counts").select(*EXTRACTED)
+    extracted = database.query(f"SELECT * FROM {table}", split_by=["sheet_id", "line_no"])
+    return conform(extracted, "stock_counts").select(*EXTRACTED)
 
 
 def embedded_database_url(spark: SparkSession) -> str:

@@ -17,7 +17,7 @@ from stocktally.sources.tables import TableFolder
 def import_accumulating(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole import. One row per input row: the checks it failed, or its values as loaded."""
     store = Store.trial(spark, folder, MASTER_TABLES)
-    return accumulating.run_import(store, count_rows(spark, folder), TRIAL).outcomes
+    return accumulating.run_import(store, TableFolder(spark, folder).read("raw_counts"), TRIAL).outcomes
 
 
 def stage_count_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +72,8 @@ def reports_accumulating(spark: SparkSession, folder: str) -> DataFrame:
     target = new_folder(spark, "reports")
     with scratch_scope():
         judged = accumulating.judge(count_rows(spark, folder), TableFolder(spark, folder))
-        reported = judged.select(*accumulating.REPORT_FIELDS, "errors", "error_description", "cost_note")
+        notes = ["errors", "error_description", "cost_note"]
+        reported = judged.select(*accumulating.REPORT_FIELDS, *notes).dropna(how="all", subset=notes)
         reports = accumulating.write_reports(materialize(reported), target, TRIAL)
     first, second = (report.rows.select(F.lit(name).alias("report"), "*") for name, report in reports.items())
     return first.unionByName(second)

@@ -13,7 +13,7 @@ from stocktally.sources.tables import TableFolder
 
 
 def count_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return TableFolder(spark, folder).read_spread("raw_counts")
+    return TableFolder(spark, folder).count_rows()
 
 
 def judged_rows(spark: SparkSession, folder: str) -> DataFrame:

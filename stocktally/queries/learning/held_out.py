@@ -24,7 +24,7 @@ def learn_unit_costs(spark: SparkSession, folder: str) -> DataFrame:
 def learn_product_from_description(spark: SparkSession, folder: str) -> DataFrame:
     """The suggested product of each described row that is unresolved or came after the training rows."""
     tables = TableFolder(spark, folder)
-    keyed = products.with_key(fields.clean_fields(tables.read_spread("raw_counts")))
+    keyed = products.with_key(fields.clean_fields(tables.count_rows()))
     resolved = products.with_variant(keyed, gated.product_index(tables))
     early = F.col("received_at") < F.lit(DESCRIPTIONS_TRAINED_UNTIL).cast("timestamp_ltz")
     is_training = (early & F.col("product_id").isNotNull()).alias("is_training")

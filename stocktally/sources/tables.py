@@ -56,12 +56,12 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(name)).parquet(escape_glob(self.path(name)))
 
-    def read_spread(self, name: str) -> DataFrame:
-        """Read a table that is about to be parsed, dealing it out to all cores if it is too small to split."""
-        rows = self.read(name)
-        if SharedPath(self.spark, self.path(name)).size() >= FEW_SPLITS_BYTES:
+    def count_rows(self) -> DataFrame:
+        """The table ``raw_counts`` for a job that parses it: dealt out to all cores if it is too small to split."""
+        rows = self.read("raw_counts")
+        if SharedPath(self.spark, self.path("raw_counts")).size() >= FEW_SPLITS_BYTES:
             return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, rows.columns[0])
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, "row_id")
 
     def stored_columns(self, name: str) -> list[str]:
         return self.spark.read.parquet(escape_glob(self.path(name))).columns

@@ -7,7 +7,7 @@ from stocktally.plans import audits, gated
 from stocktally.queries.files.database import embedded_database_url
 from stocktally.sources.store import Store
 from stocktally.sources.tables import require
-from tests.support import HEADER_LINE, assert_same_rows, count_line, raw_count, stock_count, tuples
+from tests.support import HEADER_LINE, assert_same_rows, count_line, raw_count, report_text, stock_count, tuples
 
 
 @pytest.fixture
@@ -70,6 +70,11 @@ def test_setting_up_a_store_and_copying_it_through_a_database(stocktally, store,
     assert_same_rows(store.read("product_crosswalk"), loaded)
 
 
+def test_analysis_is_written_as_a_report(stocktally, store, make_folder):
+    assert stocktally("analyse", "valuation", "--tables", make_folder(stock_counts=[stock_count()])) == 0
+    assert "total;;;1;0;6.000000000\r\n" in report_text(f"{store.reports}/valuation_20250501083000")
+
+
 def test_stream_catches_up(stocktally, store, make_folder):
     landed = f"{make_folder(raw_counts=[raw_count(1), raw_count(2)])}/raw_counts.parquet"
     assert stocktally("stream", "first-sightings", landed) == 0

@@ -89,6 +89,15 @@ def test_first_sightings(run_with_stops, folders):
     assert_first_sightings(store.read("first_sightings"), folders["awkward"])
 
 
+def test_a_stream_whose_checkpoint_is_behind_the_store_stops_instead_of_skipping_rows(spark, folders):
+    store = Store.trial(spark, folders["awkward"])
+    with store.commit() as commit:
+        commit.mark("last batch of stream delivery_spans", 5)
+    rows = arriving(spark, "raw_counts", f"{folders['awkward']}/raw_counts.parquet")
+    with pytest.raises(Exception, match="behind the store"):
+        catch_up(deliveries.delivery_spans(rows, store))
+
+
 def test_daily_intake(run_with_stops, folders):
     store = run_with_stops("raw_counts", deliveries.daily_intake)
     assert_same_rows(store.read("daily_intake"), sql(folders["awkward"], equivalent_sql("stream_daily_intake")))
