@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stocktally.functions.text import cleaned, words
 from stocktally.operators.joins import balanced_join, union_all
+from stocktally.operators.stages import end_stage
 from stocktally.sources.scratch import materialize
 
 STEM_LETTERS = 5
@@ -67,11 +68,8 @@ def _phrases(rows: DataFrame) -> DataFrame:
     length = F.array_size(stems)
     short_spans = F.sequence(F.lit(1), F.least(length - start, F.lit(LONGEST_PHRASE)))
     spans = F.when(start == 0, F.array_union(short_spans, F.array(length, length + 1))).otherwise(short_spans)
-    runs = (
-        rows.withColumn("_stems", words(F.col("description"), STEM_LETTERS))
-        .select("*", F.posexplode(stems).alias("_start", "_stem"))
-        .withColumn("span", F.explode(spans))
-    )
+    stemmed = end_stage(rows.withColumn("_stems", words(F.col("description"), STEM_LETTERS)), "stemmed")
+    runs = stemmed.select("*", F.posexplode(stems).alias("_start", "_stem")).withColumn("span", F.explode(spans))
     run = F.slice(stems, start + 1, span)
     phrase = F.when(span > length, F.xxhash64(span, "description")).otherwise(F.xxhash64(run))
     return runs.select(*rows.columns, phrase.alias("phrase"), span, (F.least(span, length) / length).alias("coverage"))
