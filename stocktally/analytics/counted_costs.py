@@ -1,4 +1,4 @@
-"""Judging the unit costs in the count table, against the catalog and against each other."""
+"""Checking the unit costs in the count table, against the catalog and against each other."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -19,8 +19,8 @@ def apply_gates(rows: DataFrame, gates: Gates) -> DataFrame:
     ordered = sorted(gates.items())
     first_failed = F.coalesce(*(F.when(any_of(rule.broken for rule in rules), gate) for gate, rules in ordered))
     messages = {gate: F.concat_ws(MESSAGE_SEPARATOR, *(F.when(*rule) for rule in rules)) for gate, rules in ordered}
-    judged = rows.withColumn("failed_gate", first_failed)
-    return end_stage(judged.withColumn("error_description", choose(F.col("failed_gate"), messages)), "judged")
+    assessed = rows.withColumn("failed_gate", first_failed)
+    return end_stage(assessed.withColumn("error_description", choose(F.col("failed_gate"), messages)), "assessed")
 
 
 def passed(gate: int) -> Column:

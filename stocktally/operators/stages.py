@@ -1,4 +1,4 @@
-"""Helping Spark where it would misjudge how much work a stage is."""
+"""Helping Spark where it would misestimate how much work a stage is."""
 
 from collections.abc import Sequence
 from itertools import count

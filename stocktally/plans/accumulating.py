@@ -73,14 +73,14 @@ def with_errors(resolved: DataFrame) -> DataFrame:
     )
 
 
-def judge(rows: DataFrame, tables: Tables, *carried: str) -> DataFrame:
+def assess(rows: DataFrame, tables: Tables, *carried: str) -> DataFrame:
     """Every input row with its values, notes and messages. ``errors`` is null on the rows that can load."""
     catalog = costs.catalog_costs(tables.read("price_policies"))
     costed = costs.with_invoice_cost(resolve(stage(rows, *carried), tables), catalog)
-    checked = end_stage(with_errors(costed), "judged")
+    checked = end_stage(with_errors(costed), "assessed")
     refused = F.when((F.col("quantity_state") == "too_large") | F.col("cost_too_large"), wording.CONSTRAINT)
-    verdicts = {name: F.coalesce(name, refused) for name in ("errors", "error_description")}
-    return checked.withColumns({**verdicts, "unit_cost": F.col("unit_cost").cast(COST)}).select(
+    faults = {name: F.coalesce(name, refused) for name in ("errors", "error_description")}
+    return checked.withColumns({**faults, "unit_cost": F.col("unit_cost").cast(COST)}).select(
         "row_id",
         *carried,
         "file_name",
@@ -105,7 +105,7 @@ def counters(rows: DataFrame) -> DataFrame:
     )
 
 
-def write_reports(judged: DataFrame, folder: str, run: Run) -> dict[str, Report]:
+def write_reports(assessed: DataFrame, folder: str, run: Run) -> dict[str, Report]:
     """Write the rows not imported and the loaded rows whose cost was changed; either report may be empty."""
     failed = F.col("errors").isNotNull()
 
@@ -115,9 +115,9 @@ def write_reports(judged: DataFrame, folder: str, run: Run) -> dict[str, Report]
 
     return dict(
         concurrently(
-            judged.sparkSession,
-            lambda: write("not_imported", judged.where(failed), "error_description"),
-            lambda: write("cost_changed", judged.where(~failed & F.col("cost_note").isNotNull()), "cost_note"),
+            assessed.sparkSession,
+            lambda: write("not_imported", assessed.where(failed), "error_description"),
+            lambda: write("cost_changed", assessed.where(~failed & F.col("cost_note").isNotNull()), "cost_note"),
         )
     )
 
@@ -130,8 +130,8 @@ def run_import(store: Store, rows: DataFrame, run: Run, sheet_id: int = 1) -> Im
     """
     with store.commit() as commit:
         with scratch_scope():
-            judged = judge(number_lines(rows), store, "line_no")
-            stamped = judged.withColumns({"sheet_id": F.lit(sheet_id).cast("bigint"), **run.stamp()})
+            assessed = assess(number_lines(rows), store, "line_no")
+            stamped = assessed.withColumns({"sheet_id": F.lit(sheet_id).cast("bigint"), **run.stamp()})
             staging = commit.replace(staging_table(run), stamped)
         good = F.col("errors").isNull()
         constants = {"user_id": F.lit(IMPORT_USER_ID), "count_description": F.lit(wording.CONVERTED_COUNT)}

@@ -55,7 +55,7 @@ class Lookups:
         return cls(tables.read("companies"), tables.read("stock_locations"), product_index(tables), catalog)
 
     def materialized(self) -> Lookups:
-        """The same lookups built once, for a job that judges many batches."""
+        """The same lookups built once, for a job that assesses many batches."""
         return Lookups(self.companies, self.locations, materialize(self.products), materialize(self.costs))
 
 
@@ -89,7 +89,7 @@ def validation_gates() -> Gates:
 
 
 def import_gates() -> Gates:
-    """All six gates. Callers may add, change or remove rules and pass the result to `judge`."""
+    """All six gates. Callers may add, change or remove rules and pass the result to `assess`."""
     return validation_gates() | {
         4: [Rule(F.col("product_id").isNull(), wording.PRODUCT_UNKNOWN)],
         5: [Rule(F.col("lot_controlled"), wording.LOT_CONTROLLED)],
@@ -98,7 +98,7 @@ def import_gates() -> Gates:
 
 
 def validate(rows: DataFrame, tables: Tables) -> DataFrame:
-    """Every input row, cleaned, with its values and site, and the verdict of gates 1 to 3."""
+    """Every input row, cleaned, with its values and site, and the result of gates 1 to 3."""
     return apply_gates(_read_rows(rows, tables.read("companies"), tables.read("stock_locations")), validation_gates())
 
 
@@ -107,10 +107,10 @@ def dry_run(store: Store, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     They are written in one pass, as the parts 'passing' and 'failing' of the table ``validated_counts``.
     """
-    verdict = F.when(passed(3), "passing").otherwise("failing").alias("verdict")
-    verdicts = validate(rows, store).select("row_id", "file_name", *FIELDS, "failed_gate", "error_description", verdict)
+    result = F.when(passed(3), "passing").otherwise("failing").alias("result")
+    results = validate(rows, store).select("row_id", "file_name", *FIELDS, "failed_gate", "error_description", result)
     with store.commit() as commit:
-        commit.replace_parts("validated_counts", verdicts, "verdict", ["passing", "failing"])
+        commit.replace_parts("validated_counts", results, "result", ["passing", "failing"])
     return store.read("validated_counts", ["passing"]), store.read("validated_counts", ["failing"])
 
 
@@ -120,17 +120,17 @@ def unresolved_rows(rows: DataFrame, tables: Tables) -> DataFrame:
     return products.with_variant(valid, product_index(tables)).where(F.col("product_id").isNull())
 
 
-def judge(rows: DataFrame, lookups: Lookups, gates: Gates | None = None, decimal_comma: bool = False) -> DataFrame:
+def assess(rows: DataFrame, lookups: Lookups, gates: Gates | None = None, decimal_comma: bool = False) -> DataFrame:
     """Every input row, cleaned, with its values, ids and cost, and its ``failed_gate`` or null."""
     keyed = _read_rows(rows, lookups.companies, lookups.locations, decimal_comma)
     costed = costs.with_managerial_cost(products.with_variant(keyed, lookups.products), lookups.costs)
     return apply_gates(costed, gates or import_gates())
 
 
-def write_log(commit: Commit, judged: DataFrame, run: Run, first_sheet_id: int = 1) -> DataFrame:
+def write_log(commit: Commit, assessed: DataFrame, run: Run, first_sheet_id: int = 1) -> DataFrame:
     """Give the rows past gate 5 a sheet per site and date and a line number, and write the run's log."""
     with scratch_scope():
-        numbered = number_lines(materialize(run_log.log_entries(judged, run)), SITE_DAY, passed(5))
+        numbered = number_lines(materialize(run_log.log_entries(assessed, run)), SITE_DAY, passed(5))
         numbered = numbered.withColumn("sheet_id", F.col("sheet_id") + (first_sheet_id - 1))
         return commit.append(run_log.TABLE, numbered, run.id)
 
@@ -156,7 +156,7 @@ def run_import(
     """
     store.create(*environment.CROSSWALKS)
     with store.commit() as commit:
-        log = write_log(commit, judge(rows, Lookups.read(store), decimal_comma=decimal_comma), run, first_sheet_id)
+        log = write_log(commit, assess(rows, Lookups.read(store), decimal_comma=decimal_comma), run, first_sheet_id)
         return finish(store, commit, log, run, lambda: commit.replace("stock_counts", run_log.loaded_rows(log)))
 
 

@@ -61,7 +61,7 @@ def run_import(store: Store, rows: DataFrame, run: Run) -> ImportResult:
     gates[2] = [rule for rule in gates[2] if rule.message != wording.LOT_GIVEN]
     gates[5] = [Rule(F.col("lot_controlled") & (F.length("lot_text") > LOT_WIDTH), wording.INVALID["lot_text"])]
     with store.commit() as commit:
-        log = gated.write_log(commit, gated.judge(rows, gated.Lookups.read(store), gates), run)
+        log = gated.write_log(commit, gated.assess(rows, gated.Lookups.read(store), gates), run)
         outcomes = run_log.outcomes(log.withColumn("lot_id", F.col("lot_text")), "lot_id", "lot_controlled")
         failed = F.col("failed_gate").isNotNull()
         counts = _with_lot_action(outcomes.where(~failed), store.read("product_lots"))

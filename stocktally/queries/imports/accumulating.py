@@ -71,9 +71,9 @@ def reports_accumulating(spark: SparkSession, folder: str) -> DataFrame:
     """Write the reports of rows not imported and of changed costs, and read both back."""
     target = new_folder(spark, "reports")
     with scratch_scope():
-        judged = accumulating.judge(count_rows(spark, folder), TableFolder(spark, folder))
+        assessed = accumulating.assess(count_rows(spark, folder), TableFolder(spark, folder))
         notes = ["errors", "error_description", "cost_note"]
-        reported = judged.select(*accumulating.REPORT_FIELDS, *notes).dropna(how="all", subset=notes)
+        reported = assessed.select(*accumulating.REPORT_FIELDS, *notes).dropna(how="all", subset=notes)
         reports = accumulating.write_reports(materialize(reported), target, TRIAL)
     first, second = (report.rows.select(F.lit(name).alias("report"), "*") for name, report in reports.items())
     return first.unionByName(second)

@@ -16,8 +16,8 @@ def count_rows(spark: SparkSession, folder: str) -> DataFrame:
     return TableFolder(spark, folder).count_rows()
 
 
-def judged_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return gated.judge(count_rows(spark, folder), gated.Lookups.read(TableFolder(spark, folder)))
+def assessed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return gated.assess(count_rows(spark, folder), gated.Lookups.read(TableFolder(spark, folder)))
 
 
 def import_gated(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +83,7 @@ def catalog_costs(spark: SparkSession, folder: str) -> DataFrame:
 
 def impute_costs_gated(spark: SparkSession, folder: str) -> DataFrame:
     """The final cost of each row whose product was found, and where the cost came from."""
-    return judged_rows(spark, folder).where(passed(4)).select("row_id", "unit_cost", "cost_source", "note")
+    return assessed_rows(spark, folder).where(passed(4)).select("row_id", "unit_cost", "cost_source", "note")
 
 
 def write_run_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,18 +104,18 @@ def sheet_control_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_rejected_gated(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report of rejected rows and read it back."""
-    entries = run_log.log_entries(judged_rows(spark, folder), TRIAL)
+    entries = run_log.log_entries(assessed_rows(spark, folder), TRIAL)
     return run_log.report_rejected(entries, new_folder(spark, "reports"), TRIAL).rows
 
 
 def report_cost_changed_gated(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report of loaded rows whose cost was filled in, and read it back."""
-    entries = run_log.log_entries(judged_rows(spark, folder), TRIAL)
+    entries = run_log.log_entries(assessed_rows(spark, folder), TRIAL)
     return run_log.report_cost_changed(entries, new_folder(spark, "reports"), TRIAL).rows
 
 
 def _written_log(spark: SparkSession, folder: str) -> DataFrame:
     store = Store.trial(spark, folder)
     with store.commit() as commit:
-        gated.write_log(commit, judged_rows(spark, folder), TRIAL)
+        gated.write_log(commit, assessed_rows(spark, folder), TRIAL)
     return run_log.read_log(store, TRIAL)

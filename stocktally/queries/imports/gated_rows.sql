@@ -16,7 +16,7 @@ WITH costed AS (
     JOIN $resolve_products_gated USING (row_id)
     LEFT JOIN $catalog_costs USING (product_id, variant_id, company_id)
 ),
-judged AS (
+assessed AS (
     SELECT *,
         coalesce(invalid_at, CASE
             WHEN product_id IS NULL THEN 4 WHEN lot_controlled THEN 5 WHEN unit_cost >= 1000000000 THEN 6
@@ -35,4 +35,4 @@ SELECT *,
         AS sheet_id,
     if(numbered, row_number() OVER (PARTITION BY numbered ORDER BY company_id, location_id, count_date, row_id), NULL)
         AS line_no
-FROM judged
+FROM assessed

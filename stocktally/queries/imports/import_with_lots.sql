@@ -1,6 +1,6 @@
 WITH without_lots AS (SELECT * REPLACE (NULL::VARCHAR AS lot_text) FROM raw_counts),
 lots AS (SELECT row_id, lot_text AS lot FROM $clean_count_rows),
-judged AS (
+assessed AS (
     SELECT * EXCLUDE (failed_gate, sheet_id, line_no),
         CASE
             WHEN failed_gate <= 4 THEN failed_gate
@@ -12,7 +12,7 @@ judged AS (
 numbered AS (
     SELECT *, dense_rank() OVER (ORDER BY company_id, location_id, count_date) AS sheet_id,
         row_number() OVER (ORDER BY company_id, location_id, count_date, row_id) AS line_no
-    FROM judged
+    FROM assessed
     WHERE coalesce(failed_gate, 6) = 6
 )
 SELECT row_id, failed_gate, sheet_id, line_no, company_id, location_id, product_id, variant_id, count_date, quantity,
@@ -28,4 +28,4 @@ SELECT row_id, failed_gate, sheet_id, line_no, company_id, location_id, product_
 FROM numbered j
 WHERE failed_gate IS NULL
 UNION ALL BY NAME
-SELECT row_id, failed_gate FROM judged WHERE failed_gate IS NOT NULL
+SELECT row_id, failed_gate FROM assessed WHERE failed_gate IS NOT NULL

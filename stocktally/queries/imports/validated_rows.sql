@@ -1,4 +1,4 @@
--- Every cleaned row with its values, its site and the verdict of gates 1 to 3.
+-- Every cleaned row with its values, its site and the result of gates 1 to 3.
 WITH numbered AS (
     SELECT *,
         CASE WHEN company_text SIMILAR TO '[0-9]+' THEN try_cast(company_text AS BIGINT) END AS company,

@@ -8,27 +8,34 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Joins leave it to adaptive execution to broadcast a small side and to split hot keys.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Count rows compress so well that by default two million of one barcode would still share a task.
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     # An import generates more than the 100 classes that Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression slows down building a plan severalfold.
+    # Recording the Python call site of every column expression triples the calls that build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Count rows compress so well that, by Spark's defaults, two million of one barcode would still share a task.
+SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("stocktally").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start or reuse a tuned session. Without ``master``, the one given to ``spark-submit`` applies."""
+    builder = SparkSession.builder.appName("stocktally").config(map={**START_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Make a session split hot keys sooner. Settings that it already has stay as they are."""
+    for key, value in SKEW_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

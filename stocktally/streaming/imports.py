@@ -32,7 +32,7 @@ def import_counts(rows: DataFrame, store: Store, run: Run) -> DataStreamWriter:
     lookups = gated.Lookups.read(store).materialized()
 
     def write(commit: Commit, batch: DataFrame, number: int) -> None:
-        entries = materialize(run_log.log_entries(gated.judge(batch, lookups), run))
+        entries = materialize(run_log.log_entries(gated.assess(batch, lookups), run))
         sheets, lines, line_count = concurrently(
             store.spark,
             lambda: _open_sheets(store, commit, entries.where(passed(5))),

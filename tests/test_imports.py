@@ -65,8 +65,8 @@ GOOD_BAD_GOOD = [raw_count(1), raw_count(2, quantity_text="0", description='a;"b
 def test_hand_worked_rows(spark, make_folder):
     tables = TableFolder(spark, make_folder(raw_counts=[raw_count(n, **case[0]) for n, case in enumerate(WORKED_ROWS)]))
     rows = tables.read("raw_counts")
-    by_gated = gated.judge(rows, gated.Lookups.read(tables)).orderBy("row_id").collect()
-    by_accumulating = accumulating.judge(rows, tables).orderBy("row_id").collect()
+    by_gated = gated.assess(rows, gated.Lookups.read(tables)).orderBy("row_id").collect()
+    by_accumulating = accumulating.assess(rows, tables).orderBy("row_id").collect()
     assert WORKED_ROWS == [
         (change, column, one["failed_gate"] or str(one[column]), other["errors"] or str(other[column]))
         for (change, column, *_), one, other in zip(WORKED_ROWS, by_gated, by_accumulating, strict=True)
@@ -108,8 +108,8 @@ def test_gated_import_creates_absent_crosswalks_and_writes_no_empty_report(spark
 
 def test_log_keeps_earlier_runs_and_holds_a_rerun_once(make_store):
     store = make_store(raw_counts=GOOD_BAD_GOOD)
-    judged = gated.judge(store.read("raw_counts"), gated.Lookups.read(store))
-    for rows, run in ((judged, RUN), (judged.limit(1), LATER_RUN), (judged, RUN)):
+    assessed = gated.assess(store.read("raw_counts"), gated.Lookups.read(store))
+    for rows, run in ((assessed, RUN), (assessed.limit(1), LATER_RUN), (assessed, RUN)):
         with store.commit() as commit:
             gated.write_log(commit, rows, run)
     assert tuples(store.read("run_log").groupBy("run_id").count()) == [(RUN.id, 3), (LATER_RUN.id, 1)]

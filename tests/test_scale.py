@@ -54,8 +54,8 @@ def test_hot_key_of_a_lookup_is_split_where_a_plain_join_is_not(spark, capsys):
 def test_plans_have_no_cross_join_single_partition_or_python(make_store, capsys):
     store = make_store(raw_counts=[raw_count(1)])
     rows = store.read("raw_counts")
-    gated.judge(rows, gated.Lookups.read(store)).explain()
-    accumulating.judge(rows, store).explain()
+    gated.assess(rows, gated.Lookups.read(store)).explain()
+    accumulating.assess(rows, store).explain()
     number_lines(rows, ["file_name"]).explain()
     audits.find(store).explain()
     backfills.missing_balances(store).explain()
