@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktally.functions.text import lower
 from stocktally.operators.joins import balanced_join, matching
 from stocktally.operators.stages import spread
 from stocktally.sources.scratch import materialize
@@ -26,7 +27,7 @@ TILE_ROWS = 256
 
 def similar_products(products: DataFrame) -> DataFrame:
     """Pairs of ``product_id`` and a greater ``other_product_id`` with their ``similarity`` of 0.8 or more."""
-    plain = F.trim(F.regexp_replace(F.lower(F.min("product_name")), " +", " "))
+    plain = F.trim(F.regexp_replace(lower(F.min("product_name")), " +", " "))
     named = products.groupBy("product_id").agg(plain.alias("name")).where(F.length("name") >= 3)
     trigrams = F.array_distinct(F.regexp_extract_all("name", F.lit("(?s)(?=(...))."), 1))
     names = materialize(
@@ -101,7 +102,8 @@ def _join_in_tiles(rows: DataFrame, members: DataFrame, key: str, size: str) ->
     tiles = F.ceil(F.col(size) / TILE_ROWS)
     dealt = members.withColumn("tile", F.pmod(F.xxhash64(*members.columns), tiles)).drop(size)
     repeated = rows.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    return spread(repeated, [key, "tile"], _total(rows, F.col(size))).join(dealt, [key, "tile"]).drop("tile")
+    tile, pairs = [key, "tile"], _total(rows, F.col(size))
+    return spread(repeated, tile, pairs).join(spread(dealt, tile, pairs), tile).drop("tile")
 
 
 def _total(rows: DataFrame, amount: Column) -> int:

@@ -13,13 +13,22 @@ def trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(" \t\r\n"))
 
 
+def upper(text: Column) -> Column:
+    """Upper case by the Unicode rules alone. Without a collation, Spark follows the JVM's locale."""
+    return F.collate(F.upper(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
+def lower(text: Column) -> Column:
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def null_if_empty(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
 def cleaned(text: Column) -> Column:
     """``text`` trimmed and in upper case, or null if that leaves nothing or the word NULL."""
-    return F.nullif(null_if_empty(F.upper(trimmed(text))), F.lit("NULL"))
+    return F.nullif(null_if_empty(upper(trimmed(text))), F.lit("NULL"))
 
 
 def empty_if_missing(text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.functions.text import words
+from stocktally.functions.text import upper, words
 from stocktally.operators.costs import DEFAULT_COST
 from stocktally.operators.joins import union_all
 from stocktally.operators.ranking import running_totals
@@ -34,7 +34,7 @@ def median_costs(counts: DataFrame) -> DataFrame:
 
 def estimate_costs(products: DataFrame, counts: DataFrame, folds: int = 5, features: int = 2**16) -> DataFrame:
     """Each product with its ``known_cost``, if any, and an ``estimated_cost`` that is always positive."""
-    names = products.groupBy("product_id").agg(words(F.upper(F.min("product_name"))).alias("words"))
+    names = products.groupBy("product_id").agg(words(upper(F.min("product_name"))).alias("words"))
     examples = names.join(median_costs(counts), "product_id", "left").withColumns(
         {"label": F.log("known_cost"), "fold": F.pmod(F.xxhash64("product_id"), F.lit(folds))}
     )

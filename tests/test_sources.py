@@ -76,8 +76,15 @@ def test_a_report_never_replaces_an_earlier_one(spark, store):
     assert second.path == f"{first.path}_2"
 
 
-def test_cleaning_uses_full_unicode_case_rules(spark):
-    assert spark.range(1).select(cleaned(F.lit(" straße ﬁ\t"))).first()[0] == "STRASSE FI"
+def test_cleaning_uses_full_unicode_case_rules_in_any_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales("tr"))
+    try:
+        text = spark.range(1).select(cleaned(F.lit(" straße ﬁ feijão\t")).alias("text"))
+        assert (text.dtypes, text.first()[0]) == ([("text", "string")], "STRASSE FI FEIJÃO")
+    finally:
+        locales.setDefault(usual)
 
 
 def test_catalog_tables_are_conformed_and_checked(spark):
