@@ -1,4 +1,4 @@
-"""Every job as a function of a session and a folder of Parquet tables, returning a DataFrame.
+"""The jobs on tables, each as a function of a session and a folder of Parquet tables that returns a DataFrame.
 
 These are trial runs: the folder is only read, and whatever a job writes goes to a scratch store in the
 shared checkpoint folder. They are the quickest way to see what a job would do to a set of tables. Where SQL
