@@ -1,7 +1,7 @@
 """Near-duplicate documents by an exact Jaccard join of their word n-grams.
 
 1. Screening drops the documents that have too many shingles of their own to resemble any other.
-2. Equal sets are reduced to one, and the rest are put into one global order, rare shingles first.
+2. The other sets are put into one global order, rare shingles first, and equal ones are reduced to one.
 3. Two similar sets share a shingle near the front of both (Xiao et al., WWW 2008). By those shingles, `linkage`
    deals the sets into tiles, and `prefix_tree` joins each tile.
 """
@@ -15,22 +15,23 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from stocktally.llm.arrays import batches_of, binary_column, bucket_of, raw_bytes, run_offsets, text_slices
+from stocktally.llm.arrays import binary_column, bucket_of, map_rows, offsets_of, raw_bytes, run_offsets, text_slices
 from stocktally.llm.corpus import bucket_count, texts_of
-from stocktally.llm.linkage import link_items
+from stocktally.llm.counting import BLOCK_SCHEMA, add_up_blocks, count_into_blocks
+from stocktally.llm.linkage import link_items, shared_keys
 from stocktally.llm.prefix_tree import link_similar_sets
 from stocktally.llm.steps import stored, stored_step
 from stocktally.llm.words import shingle_sets, split_words
 from stocktally.operators.joins import balanced_join
 
-# The shingles of this much text, at most four million, are screened together.
-SCREEN_BUCKET_BYTES = 8 * 2**20
+# The shingles of this much text, at most four million, are counted together.
+BUCKET_BYTES = 8 * 2**20
 
 _SETS = pa.schema(
-    {"doc_id": pa.int64(), "n_shingles": pa.int64(), "digest": pa.binary(), "shingles": pa.list_(pa.int64())}
+    {"doc_id": pa.int64(), "n_shingles": pa.int64(), **dict.fromkeys(["digest", "shingles", "frequencies"], pa.binary())}
 )
+_FRONTS = pa.schema({"item": pa.int64(), "front": pa.list_(pa.int64()), "leading": pa.int64()})
 
 
 @stored_step
@@ -43,48 +44,69 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 75, bl
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
-    sets = _screened_sets(texts_of(docs), width, percent)
-    candidates = sets.where("digest is not null").select("doc_id", "digest")
+    sets = _ordered_sets(texts_of(docs), width, percent)
+    candidates = sets.where("digest is not null")
     firsts = stored(candidates.groupBy("digest").agg(F.min("doc_id").alias("item")))
-    distinct_sets = sets.select(F.col("doc_id").alias("item"), F.col("n_shingles").alias("size"), "shingles")
-    items = _in_global_order(distinct_sets.where(F.size("shingles") > 0).join(firsts, "item", "left_semi"), percent)
-    roots = link_items(items, _prefixes(items, percent), partial(link_similar_sets, percent=percent), block_size)
+    items = candidates.select(F.col("doc_id").alias("item"), "n_shingles", "shingles", "frequencies")
+    shared = _shared_prefixes(items, firsts, percent)
+    roots = link_items(items, shared, partial(link_similar_sets, percent=percent), block_size)
 
     components = firsts.join(roots, "item", "left").select("digest", F.coalesce("root", "item").alias("root"))
-    members = balanced_join(candidates, components, ["digest"])
+    members = balanced_join(candidates.select("doc_id", "digest"), components, ["digest"])
     everyone = sets.select("doc_id", "n_shingles").join(members, "doc_id", "left")
     return everyone.select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
 
 @stored_step
-def _screened_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Every document's number of shingles, and its set with a digest if enough of it may occur elsewhere."""
-
-    def sets(batch: pa.RecordBatch) -> Iterator[tuple]:
-        shingles, offsets = shingle_sets(split_words(batch["text"]), width)
-        own_sets = np.split(shingles.view(np.int64), offsets[1:-1])
-        for doc_id, lone, own in zip(batch["doc_id"].to_pylist(), batch["lone"].to_pylist(), own_sets):
-            if len(own) and 100 * (len(own) - (lone or 0)) >= percent * len(own):
-                yield doc_id, len(own), blake2b(own, digest_size=16).digest(), own
-            else:
-                yield doc_id, len(own), None, own[:0]
+def _ordered_sets(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each document's ``n_shingles``, and if enough of them occur elsewhere, a ``digest`` of its set.
+
+    Such a set also has, packed, those of its ``shingles`` that occur elsewhere, in order, and their ``frequencies``.
+    """
+
+    def order(slices: Iterable[tuple]) -> Iterator[tuple]:
+        for _, doc_ids, sizes, offsets, shingles, frequencies in slices:
+            shingles = np.frombuffer(shingles, np.uint64)
+            frequencies = np.frombuffer(frequencies or b"", np.uint32)[np.unique(shingles, return_inverse=True)[1]]
+            for doc_id, size, start, stop in zip(doc_ids.tolist(), sizes.tolist(), offsets, offsets[1:]):
+                own, counts = shingles[start:stop], frequencies[start:stop]
+                ranking = np.argsort(counts, kind="stable")[np.count_nonzero(counts == 1) :]
+                if size and 100 * len(ranking) >= percent * size:
+                    digest = blake2b(own, digest_size=16).digest()
+                    yield doc_id, size, digest, own[ranking].tobytes(), counts[ranking].tobytes()
+                else:
+                    yield doc_id, size, None, None, None
+
+    buckets = bucket_count(texts, BUCKET_BYTES)
+    slices = _screened_slices(texts, width, percent, buckets)
+    return map_rows(slices.join(_frequencies(slices, buckets), "slice", "left"), order, _SETS)
+
+
+@stored_step
+def _screened_slices(texts: DataFrame, width: int, percent: int, buckets: int) -> DataFrame:
+    """One row for each slice of texts: its documents, their numbers of shingles, and the sets that pass, packed."""
 
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            yield from batches_of(sets(batch), _SETS)
+            shingles, offsets = shingle_sets(split_words(batch["text"]), width)
+            doc_ids, sizes = batch["doc_id"].to_numpy(), np.diff(offsets)
+            passes = 100 * (sizes - batch["lone"].fill_null(0).to_numpy()) >= percent * sizes
+            packed = shingles[np.repeat(passes, sizes)].tobytes()
+            row = [doc_ids[0], doc_ids, sizes, offsets_of(sizes * passes), packed]
+            yield pa.record_batch([pa.array([value]) for value in row], ["slice", "ids", "sizes", "offsets", "shingles"])
 
-    return texts.join(_lone_shingles(texts, width), "doc_id", "left").mapInArrow(screen, from_arrow_schema(_SETS))
+    schema = "slice long, ids array<long>, sizes array<long>, offsets array<long>, shingles binary"
+    return texts.join(_lone_shingles(texts, width, buckets), "doc_id", "left").mapInArrow(screen, schema)
 
 
 @stored_step
-def _lone_shingles(texts: DataFrame, width: int) -> DataFrame:
+def _lone_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
     """``doc_id`` and ``lone``, a lower bound on the number of its shingles that no other document has.
 
     This is the one shuffle of all shingles, so they travel in packed blocks, as a bucket and 32 more bits. If two
     collide, they only fail to count as lone. A slice sends each shingle once, which keeps common ones from
     swelling a bucket.
     """
-    buckets = bucket_count(texts, SCREEN_BUCKET_BYTES)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -110,24 +132,35 @@ def _lone_shingles(texts: DataFrame, width: int) -> DataFrame:
 
 
 @stored_step
-def _in_global_order(sets: DataFrame, percent: int) -> DataFrame:
-    """``item``, ``size``, the ``shingles`` that other sets have too, rare ones first, and their ``frequencies``."""
-    entries = stored(sets).select("item", "size", F.explode("shingles").alias("shingle"))
-    counts = entries.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    shared = stored(balanced_join(entries, stored(counts.where("frequency > 1")), ["shingle"], "inner"))
-    ordered = F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("ordered")
-    regrouped = shared.repartition("item").groupBy("item", "size").agg(ordered)
-    return regrouped.where(F.size("ordered").cast("long") * 100 >= percent * F.col("size")).select(
-        "item", "size", F.col("ordered.shingle").alias("shingles"), F.col("ordered.frequency").alias("frequencies")
-    )
-
-
-def _prefixes(items: DataFrame, percent: int) -> DataFrame:
+def _frequencies(slices: DataFrame, buckets: int) -> DataFrame:
+    """For each slice, packed in the order of its distinct shingles: how many of all screened sets have each one."""
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, shingles in zip(*batch.columns):
+                blocks = count_into_blocks(np.frombuffer(shingles.as_py(), np.uint64), buckets)
+                yield blocks.append_column("slice", pa.repeat(name, len(blocks)))
+
+    def answer(blocks: pa.Table) -> pa.Table:
+        totals = add_up_blocks(blocks)
+        counts = np.minimum(totals.counts, 2**32 - 1).astype(np.uint32)[totals.places]
+        return blocks.select(["slice", "bucket"]).append_column("counts", binary_column(counts, totals.block_offsets))
+
+    questions = slices.select("slice", "shingles").mapInArrow(ask, f"{BLOCK_SCHEMA}, slice long")
+    answers = questions.groupBy("bucket").applyInArrow(answer, "slice long, bucket long, counts binary")
+    return answers.groupBy("slice").agg(F.expr("listagg(counts) within group (order by bucket) as frequencies"))
+
+
+@stored_step
+def _shared_prefixes(items: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
     """The shingles that can be a set's first in common with a similar one. They lead if that one can be larger."""
-    spare = F.size("shingles") - F.expr(f"({percent} * size + 99) div 100")
-    spare_if_smaller = F.size("shingles") - F.expr(f"({2 * percent} * size + {99 + percent}) div {100 + percent}")
-    fronts = items.select(
-        "item", spare_if_smaller.alias("spare"), F.slice("shingles", 1, (spare + 1).cast("int")).alias("front")
-    )
-    keys = fronts.select("item", "spare", F.posexplode("front").alias("place", "key"))
-    return keys.select("item", "key", (F.col("place") <= F.col("spare")).alias("leads"))
+
+    def fronts(sets: Iterable[tuple]) -> Iterator[tuple]:
+        for item, size, shingles in sets:
+            shingles = np.frombuffer(shingles, np.int64)
+            least_overlap, least_with_larger = -(-percent * size // 100), -(-2 * percent * size // (100 + percent))
+            yield item, shingles[: len(shingles) - least_overlap + 1], len(shingles) - least_with_larger + 1
+
+    chosen = stored(map_rows(items.drop("frequencies"), fronts, _FRONTS).join(wanted, "item", "left_semi"))
+    keys = chosen.select("item", "leading", F.posexplode("front").alias("place", "key"))
+    return shared_keys(keys.select("item", "key", (F.col("place") < F.col("leading")).alias("leads")))

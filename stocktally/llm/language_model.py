@@ -15,20 +15,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.llm.arrays import (
-    binary_column,
-    bucket_of,
-    list_column,
-    map_rows,
-    mix,
-    offsets_of,
-    ranges,
-    raw_bytes,
-    run_offsets,
-    text_slices,
-)
+from stocktally.llm.arrays import binary_column, bucket_of, list_column, map_rows, mix, offsets_of, ranges, text_slices
 from stocktally.llm.bloom import block_of, blocks_for, mask_of, may_hold
 from stocktally.llm.corpus import bucket_count, texts_of
+from stocktally.llm.counting import BLOCK_SCHEMA, add_up_blocks, count_into_blocks
 from stocktally.llm.steps import broadcast_for_step, stored, stored_step
 from stocktally.llm.words import Words, ngrams, split_words
 from stocktally.operators.joins import balanced_join, union_all
@@ -179,24 +169,17 @@ def _token_ngrams(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
 def _count_ngrams(
     texts: DataFrame, width: int, buckets: int, finish: Callable[[int, np.ndarray, np.ndarray], pa.Table], schema: str
 ) -> DataFrame:
-    """Call ``finish`` with each bucket, its distinct n-grams and their counts. Slices send partial counts, packed."""
+    """Call ``finish`` with each bucket, its distinct n-grams and their counts."""
 
     def count_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ordered = np.sort(_token_ngrams(split_words(batch["text"]), width)[0])
-            runs = run_offsets(ordered)
-            grams, counts = ordered[runs[:-1]], np.diff(runs).astype(np.uint32)
-            targets = bucket_of(grams, buckets)
-            blocks = run_offsets(targets)
-            columns = [targets[blocks[:-1]], binary_column(grams, blocks), binary_column(counts, blocks)]
-            yield pa.record_batch(columns, ["bucket", "grams", "counts"])
+            yield count_into_blocks(_token_ngrams(split_words(batch["text"]), width)[0], buckets)
 
     def add_up(key: tuple, blocks: pa.Table) -> pa.Table:
-        grams, counts = (raw_bytes(blocks[name].combine_chunks())[0] for name in ("grams", "counts"))
-        places, distinct = pd.factorize(grams.view(np.uint64))
-        return finish(key[0].as_py(), distinct, np.bincount(places, counts.view(np.uint32)).astype(np.int64))
+        totals = add_up_blocks(blocks)
+        return finish(key[0].as_py(), totals.hashes, totals.counts)
 
-    dealt = texts.mapInArrow(count_slices, "bucket long, grams binary, counts binary")
+    dealt = texts.mapInArrow(count_slices, BLOCK_SCHEMA)
     return dealt.groupBy("bucket").applyInArrow(add_up, schema)
 
 

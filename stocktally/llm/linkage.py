@@ -27,19 +27,27 @@ def unite(labels: np.ndarray, one: int, other: int) -> None:
 
 
 @stored_step
-def link_items(items: DataFrame, keys: DataFrame, linker: Linker, block_size: int = 256) -> DataFrame:
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """The rows whose key can link anything, each with the lowest item of its key as ``pivot``.
+
+    ``keys`` has a long ``item``, ``key`` and ``leads``. Any two linked items must share a key that leads for at
+    least one of them.
+    """
+    useful = (F.count("*") > 1) & F.bool_or("leads")
+    pivots = keys.groupBy("key").agg(F.min("item").alias("pivot"), useful.alias("useful")).where("useful")
+    return balanced_join(keys, stored(pivots.drop("useful")), ["key"], "inner")
+
+
+@stored_step
+def link_items(items: DataFrame, shared: DataFrame, linker: Linker, block_size: int = 256) -> DataFrame:
     """``item`` and ``root``, the lowest item of its component. Items without links may be missing.
 
-    ``items`` has a unique long ``item`` and whatever ``linker`` needs. ``keys`` has ``item``, ``key`` and ``leads``,
-    and any two linked items must share a key that leads for at least one of them.
+    ``items`` has a unique ``item`` and whatever ``linker`` needs, and ``shared`` comes from `shared_keys`.
 
     The first pass compares each item with one block of those that have the same lowest neighbour, and with that
     neighbour. In linear time, this gives most of a large group of near copies one label. The second pass is
     exhaustive, but only for the keys that still span labels. No task holds more than two blocks of items.
     """
-    shared = _shared_keys(keys)
-    items = stored(items.join(shared.select("item").distinct(), "item", "left_semi"))
-
     nearest = stored(shared.groupBy("item").agg(F.min("pivot").alias("pivot")))
     first_links = _compare(_pivot_tiles(nearest, block_size), items, linker)
     lowered = first_links.groupBy(F.col("node").alias("item")).agg(F.min("other").alias("label"))
@@ -50,14 +58,6 @@ def link_items(items: DataFrame, keys: DataFrame, linker: Linker, block_size: in
     return balanced_join(labels, roots, ["label"]).select("item", F.coalesce("root", "label").alias("root"))
 
 
-@stored_step
-def _shared_keys(keys: DataFrame) -> DataFrame:
-    """The keys that can link anything, each with its lowest item as ``pivot``."""
-    useful = (F.count("*") > 1) & F.bool_or("leads")
-    pivots = keys.groupBy("key").agg(F.min("item").alias("pivot"), useful.alias("useful")).where("useful")
-    return balanced_join(keys, pivots.drop("useful"), ["key"], "inner")
-
-
 @stored_step
 def _mixed_groups(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """The items of all keys that span labels. Keys with the same lowest label form one group, named ``pivot``."""

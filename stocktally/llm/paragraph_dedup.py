@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
+from hashlib import blake2b
 from math import ceil, log
 
 import numpy as np
@@ -23,8 +24,8 @@ from stocktally.llm.arrays import (
     winnow,
 )
 from stocktally.llm.corpus import texts_of, unique_documents
-from stocktally.llm.linkage import link_items, unite
-from stocktally.llm.spans import cut_spans, merge_spans
+from stocktally.llm.linkage import link_items, shared_keys, unite
+from stocktally.llm.spans import cut_spans, merge_spans, with_span_bytes
 from stocktally.llm.steps import stored, stored_step
 from stocktally.llm.words import Words, ngrams, split_words
 from stocktally.operators.joins import balanced_join
@@ -80,16 +81,18 @@ def repeated_paragraphs(docs: DataFrame, settings: Paragraphs = Paragraphs()) ->
     Likeness joins paragraphs into components. The first of each, by document and position, stays, and ``kept_in``
     is its document. All others are ``removed``, unless they overlap it. Null and short texts have no paragraphs.
     """
-    paragraphs = _paragraphs(texts_of(docs), settings)
+    texts = texts_of(docs)
+    paragraphs = _paragraphs(texts, settings)
     place = F.struct("doc_id", "start", "end")
     copies = paragraphs.groupBy("digest").agg(
         F.min("item").alias("item"), F.min(place).alias("first"), F.count("*").alias("members")
     )
     copies = stored(copies)
-    # Banding needs no texts, so they are shuffled only once, for the paragraphs that collide.
     banded = paragraphs.select("item", "bands").join(copies, "item", "left_semi")
-    keys = banded.select("item", F.explode("bands").alias("key"), F.lit(True).alias("leads"))
-    roots = link_items(paragraphs.select("item", "bands", "text"), keys, partial(_link_alike, settings=settings))
+    shared = shared_keys(banded.select("item", F.explode("bands").alias("key"), F.lit(True).alias("leads")))
+    colliding = paragraphs.drop("digest").join(shared.select("item").distinct(), "item", "left_semi")
+    items = stored(with_span_bytes(colliding, texts).select("item", "bands", "bytes"))
+    roots = link_items(items, shared, partial(_link_alike, settings=settings))
 
     classes = stored(copies.join(roots, "item", "left").withColumn("root", F.coalesce("root", "item")))
     components = classes.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("members").alias("size"))
@@ -101,7 +104,7 @@ def repeated_paragraphs(docs: DataFrame, settings: Paragraphs = Paragraphs()) ->
 
 @stored_step
 def _paragraphs(texts: DataFrame, settings: Paragraphs) -> DataFrame:
-    """Each paragraph's place, ``text``, its ``digest``, the keys of its ``bands`` and a unique ``item``."""
+    """Each paragraph's place, the ``digest`` of its bytes, the keys of its ``bands`` and a unique ``item``."""
     bands, rows = tune_bands(settings.percent / 100, settings.recall)
 
     def cut_and_sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,18 +116,19 @@ def _paragraphs(texts: DataFrame, settings: Paragraphs) -> DataFrame:
             counts = stop - first - settings.width + 1
             shingles = ngrams(words.hashes, settings.width)[ranges(first, counts)]
             keys = _band_keys(shingles, offsets_of(counts), bands, rows)
+            digests = [blake2b(data[start:end], digest_size=16).digest() for start, end in zip(starts, ends)]
             columns = {
                 "doc_id": batch["doc_id"].take(owners),
                 "start": (starts - bounds[owners]).astype(np.int32),
                 "end": (ends - bounds[owners]).astype(np.int32),
-                "text": pa.array([data[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary()),
+                "digest": pa.array(digests, pa.binary()),
                 "bands": list_column(keys.ravel().view(np.int64), bands * np.arange(len(keys) + 1)),
             }
             yield pa.record_batch(columns)
 
     marked = texts.join(_pasted_passages(texts, settings), "doc_id", "left")
-    signed = marked.mapInArrow(cut_and_sign, "doc_id long, start int, end int, text binary, bands array<long>")
-    return signed.withColumns({"digest": F.unhex(F.md5("text")), "item": F.monotonically_increasing_id()})
+    signed = marked.mapInArrow(cut_and_sign, "doc_id long, start int, end int, digest binary, bands array<long>")
+    return signed.withColumn("item", F.monotonically_increasing_id())
 
 
 def _word_spans(data: np.ndarray, words: Words, passages: pa.ListArray, min_words: int) -> np.ndarray:

@@ -22,21 +22,18 @@ class Node(NamedTuple):
 
 
 def link_similar_sets(
-    labels: np.ndarray,
-    sizes: Sequence[int],
-    shingles: Sequence[np.ndarray],
-    frequencies: Sequence[np.ndarray],
-    percent: int,
+    labels: np.ndarray, sizes: Sequence[int], shingles: Sequence[bytes], frequencies: Sequence[bytes], percent: int
 ) -> None:
     """Unite the labels of all sets whose intersection is at least ``percent`` percent of their union.
 
-    Each set is ordered by frequency and then by shingle. Shingles that no other set has are left out of it and
-    only count towards its size, so that near copies share long paths.
+    Each set is packed as 64-bit shingles and their 32-bit frequencies, ordered by frequency and then by shingle.
+    Shingles that no other set has are left out and only count towards its size, so near copies share long paths.
     """
-    distinct, first_seen, places = np.unique(np.concatenate(shingles), return_index=True, return_inverse=True)
+    flat, counts = np.frombuffer(b"".join(shingles), np.uint64), np.frombuffer(b"".join(frequencies), np.uint32)
+    distinct, first_seen, places = np.unique(flat, return_index=True, return_inverse=True)
     ranks = np.empty(len(distinct), np.int64)
-    ranks[np.argsort(np.concatenate(frequencies)[first_seen], kind="stable")] = np.arange(len(distinct))
-    paths = np.split(ranks[places], offsets_of([len(own) for own in shingles])[1:-1])
+    ranks[np.argsort(counts[first_seen], kind="stable")] = np.arange(len(distinct))
+    paths = np.split(ranks[places], offsets_of([len(own) // 8 for own in shingles])[1:-1])
 
     order = sorted(range(len(paths)), key=lambda index: paths[index].astype(">u4").tobytes())
     tree = PrefixTree([paths[index] for index in order], [sizes[index] for index in order], len(distinct))

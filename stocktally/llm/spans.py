@@ -16,6 +16,16 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return marked.groupBy(*keys, "run").agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("run")
 
 
+def with_span_bytes(spans: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each span's UTF-8 ``bytes``. A text meets all its spans at once, so it is not copied for each."""
+    listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*spans.drop("doc_id").columns)).alias("spans"))
+
+    def filled(data: Column) -> Column:
+        return F.transform("spans", lambda at: at.withField("bytes", F.substring(data, at.start + 1, at.end - at.start)))
+
+    return texts.join(listed, "doc_id").select("doc_id", F.inline(let(F.col("text").cast("binary"), filled)))
+
+
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """Cut spans of UTF-8 bytes out of documents with unique ids. Adds or replaces these columns:
 

@@ -15,13 +15,13 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.llm.arrays import GOLDEN, eight_bytes, map_rows, span_hashes, winnow
-from stocktally.llm.corpus import let, texts_of, unique_documents
+from stocktally.llm.corpus import texts_of, unique_documents
 from stocktally.llm.difference_cover import longest_matches
-from stocktally.llm.spans import cut_spans, merge_spans
+from stocktally.llm.spans import cut_spans, merge_spans, with_span_bytes
 from stocktally.llm.steps import stored, stored_step
 from stocktally.operators.joins import balanced_join, union_all
 
@@ -166,7 +166,7 @@ def _compare_rims(pieces: DataFrame, texts: DataFrame, min_bytes: int, group_siz
         return rows.select("anchor", "part", *columns).repartition("anchor", "part").sortWithinPartitions("anchor", "part")
 
     filled = _pieces_in_doubt(pieces, texts, group_size).withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
-    compared = stored(map_rows(by_part(filled, "parts", "doc_id", "start", "text"), compare_pieces, _COMPARED))
+    compared = stored(map_rows(by_part(filled, "parts", "doc_id", "start", "bytes"), compare_pieces, _COMPARED))
     witnesses = by_part(compared.where("witnesses is not null"), "witnesses")
     within_parts = compared.where("witnesses is null").select(*_SPAN)
     return union_all([within_parts, map_rows(witnesses, compare_witnesses, pa.schema(_SPAN))])
@@ -174,17 +174,12 @@ def _compare_rims(pieces: DataFrame, texts: DataFrame, min_bytes: int, group_siz
 
 @stored_step
 def _pieces_in_doubt(pieces: DataFrame, texts: DataFrame, group_size: int) -> DataFrame:
-    """All pieces of the anchors in doubt, each with its ``text`` and the number of its anchor's ``parts``."""
+    """All pieces of the anchors in doubt, each with its ``bytes`` and the number of its anchor's ``parts``."""
     anchors = pieces.groupBy("anchor").agg(
         F.bool_or("in_doubt").alias("in_doubt"), F.ceil(F.count("*") / group_size).alias("parts")
     )
-    chosen = balanced_join(pieces, anchors.where("in_doubt").drop("in_doubt"), ["anchor"], "inner")
-    listed = chosen.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "parts", "start", "end")).alias("pieces"))
-
-    def with_text(text: Column) -> Column:
-        return F.transform("pieces", lambda at: at.withField("text", F.substring(text, at.start + 1, at.end - at.start)))
-
-    return texts.join(listed, "doc_id").select("doc_id", F.inline(let(F.col("text"), with_text)))
+    chosen = balanced_join(pieces, anchors.where("in_doubt"), ["anchor"], "inner")
+    return with_span_bytes(chosen.drop("in_doubt"), texts)
 
 
 def _repeated_windows(pieces: Iterable[tuple], min_bytes: int) -> tuple[Iterator[tuple], Iterator[tuple]]:

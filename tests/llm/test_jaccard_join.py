@@ -6,7 +6,7 @@ import pytest
 
 from stocktally.llm import queries
 from stocktally.llm.jaccard_join import near_duplicate_groups
-from stocktally.llm.linkage import link_items, unite
+from stocktally.llm.linkage import link_items, shared_keys, unite
 from stocktally.llm.prefix_tree import link_similar_sets
 from tests.llm.support import ODD_TEXTS, components, documents, edited, prose, shingles, similar, untidy, words
 from tests.support import tuples
@@ -49,8 +49,8 @@ def test_prefix_tree_finds_the_components_of_all_pairs(percent):
         ordered = [np.array(sorted((counts[member], member) for member in own)) for own in sets]
         sets = [own | {(index, lone) for lone in range(rng.randint(0, 1))} for index, own in enumerate(sets)]
         labels = np.arange(len(sets))
-        columns = [len(own) for own in sets], [own[:, 1] for own in ordered], [own[:, 0] for own in ordered]
-        link_similar_sets(labels, *columns, percent)
+        packed = [(own[:, 1].tobytes(), own[:, 0].astype(np.uint32).tobytes()) for own in ordered]
+        link_similar_sets(labels, [len(own) for own in sets], *zip(*packed), percent)
         assert labels.tolist() == components(sets, lambda one, other: similar(one, other, percent))
 
 
@@ -65,6 +65,7 @@ def test_a_key_on_most_items_costs_linear_work_in_bounded_tiles(spark):
             unite(labels, index, kinds.index(kind))
 
     items = spark.range(3000).selectExpr("id as item", "id % 1000 = 999 as kind")
-    roots = link_items(items, items.selectExpr("item", "0 as key", "true as leads"), link_equal, block_size=25)
+    keys = shared_keys(items.selectExpr("item", "0 as key", "true as leads"))
+    roots = link_items(items, keys, link_equal, block_size=25)
     assert Counter(root for _, root in tuples(roots)) == {0: 2997, 999: 3}
     assert seen.value < 3 * 3000
