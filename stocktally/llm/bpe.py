@@ -207,9 +207,10 @@ def _require_plain_byte_level(spec: dict) -> None:
     extras = [
         spec["normalizer"],
         splitter.get("add_prefix_space"),
+        not splitter.get("use_regex", True),
         *map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]),
         *(token[flag] for token in spec["added_tokens"] for flag in ["single_word", "lstrip", "rstrip"]),
         *(re.search(r"\s", token["content"]) for token in spec["added_tokens"]),
     ]
-    if (model["type"], splitter.get("type"), splitter.get("use_regex", True)) != ("BPE", "ByteLevel", True) or any(extras):
+    if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
         raise ValueError("the tokenizer must be a byte-level BPE without a normalizer or further options")

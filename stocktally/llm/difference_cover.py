@@ -97,9 +97,8 @@ def _merge_order(suffixes: pa.Table) -> np.ndarray:
     Sampled ones compare by rank. An unsampled one reaches sampled positions together with one of phase 1 after
     one step, and with one of phase 2 after two. It goes behind the last sampled suffix that precedes it.
     """
-    phase, symbol, second, rank, second_rank, third_rank, doc_id, position = (
-        suffixes[name].to_numpy() for name in ["phase", "symbol", "second", "rank", "second_rank", "third_rank", *_SUFFIX]
-    )
+    names = ["phase", "symbol", "second", "rank", "second_rank", "third_rank", *_SUFFIX]
+    phase, symbol, second, rank, second_rank, third_rank, doc_id, position = (suffixes[n].to_numpy() for n in names)
     unsampled, place = phase == 0, rank.copy()
     for sampled_phase, keys in [(1, [symbol, second_rank]), (2, [symbol, second, third_rank])]:
         rows = np.flatnonzero(unsampled | (phase == sampled_phase))

@@ -28,9 +28,8 @@ from stocktally.operators.joins import balanced_join
 # The shingles of this much text, at most four million, are counted together.
 BUCKET_BYTES = 8 * 2**20
 
-_SETS = pa.schema(
-    {"doc_id": pa.int64(), "n_shingles": pa.int64(), **dict.fromkeys(["digest", "shingles", "frequencies"], pa.binary())}
-)
+_PACKED = dict.fromkeys(["digest", "shingles", "frequencies"], pa.binary())
+_SETS = pa.schema({"doc_id": pa.int64(), "n_shingles": pa.int64(), **_PACKED})
 _FRONTS = pa.schema({"item": pa.int64(), "front": pa.list_(pa.int64()), "leading": pa.int64()})
 
 
@@ -91,9 +90,14 @@ def _screened_slices(texts: DataFrame, width: int, percent: int, buckets: int) -
             shingles, offsets = shingle_sets(split_words(batch["text"]), width)
             doc_ids, sizes = batch["doc_id"].to_numpy(), np.diff(offsets)
             passes = 100 * (sizes - batch["lone"].fill_null(0).to_numpy()) >= percent * sizes
-            packed = shingles[np.repeat(passes, sizes)].tobytes()
-            row = [doc_ids[0], doc_ids, sizes, offsets_of(sizes * passes), packed]
-            yield pa.record_batch([pa.array([value]) for value in row], ["slice", "ids", "sizes", "offsets", "shingles"])
+            row = {
+                "slice": doc_ids[0],
+                "ids": doc_ids,
+                "sizes": sizes,
+                "offsets": offsets_of(sizes * passes),
+                "shingles": shingles[np.repeat(passes, sizes)].tobytes(),
+            }
+            yield pa.RecordBatch.from_pylist([row])
 
     schema = "slice long, ids array<long>, sizes array<long>, offsets array<long>, shingles binary"
     return texts.join(_lone_shingles(texts, width, buckets), "doc_id", "left").mapInArrow(screen, schema)

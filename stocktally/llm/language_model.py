@@ -124,9 +124,13 @@ def unigram_scores(docs: DataFrame, training_docs: DataFrame, broadcast_words: i
         for batch in text_slices(batches):
             grams, offsets = _token_ngrams(split_words(batch["text"]), 1)
             places = index.get_indexer(grams.view(np.int64))
-            rare = list_column(grams[places < 0].view(np.int64), offsets_of(places < 0)[offsets])
-            weight = np.add.reduceat(weights[places], offsets[:-1])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "weight": weight, "rare": rare})
+            columns = {
+                "doc_id": batch["doc_id"],
+                "n_tokens": np.diff(offsets),
+                "weight": np.add.reduceat(weights[places], offsets[:-1]),
+                "rare": list_column(grams[places < 0].view(np.int64), offsets_of(places < 0)[offsets]),
+            }
+            yield pa.record_batch(columns)
 
     with broadcast_for_step(spark, [column.to_numpy() for column in commonest.columns]) as common:
         schema = "doc_id long, n_tokens long, weight double, rare array<long>"

@@ -115,7 +115,7 @@ def _range(start: Column, end: Column) -> Column:
 
 
 def _compare(tiles: DataFrame, items: DataFrame, linker: Linker) -> DataFrame:
-    """Run the linker on each tile. A label that it lowers is linked to its new value, so links never outnumber items."""
+    """Run the linker on each tile, and link each label that it lowers to its new value: one link per item at most."""
 
     def links(rows: Iterable[tuple]) -> Iterator[tuple[int, int]]:
         for _, tile in groupby(rows, key=lambda row: row[: len(_TILE)]):

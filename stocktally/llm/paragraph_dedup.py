@@ -196,8 +196,9 @@ def _pasted_passages(texts: DataFrame, settings: Paragraphs) -> DataFrame:
 
     sources = windows.groupBy("mark").agg(F.min(F.struct("doc_id", "start")).alias("first"))
     traced = balanced_join(windows, sources, ["mark"]).selectExpr(
-        "doc_id", "first.doc_id as source", "first.start - start as shift", "start", f"start + {settings.min_words} as end"
+        "*", "first.doc_id as source", "first.start - start as shift", f"start + {settings.min_words} as end"
     )
     runs = merge_spans(traced.where("doc_id != source or shift != 0"), ["doc_id", "source", "shift"])
-    both_ends = runs.selectExpr("stack(2, doc_id, start, end, source, start + shift, end + shift) as (doc_id, start, end)")
+    both_ends = runs.selectExpr("stack(2, doc_id, start, end, source, start + shift, end + shift)")
+    both_ends = both_ends.toDF("doc_id", "start", "end")
     return both_ends.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("passages"))

@@ -21,7 +21,7 @@ def with_span_bytes(spans: DataFrame, texts: DataFrame) -> DataFrame:
     listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*spans.drop("doc_id").columns)).alias("spans"))
 
     def filled(data: Column) -> Column:
-        return F.transform("spans", lambda at: at.withField("bytes", F.substring(data, at.start + 1, at.end - at.start)))
+        return F.transform("spans", lambda span: span.withField("bytes", _part(data, span.start, span.end)))
 
     return texts.join(listed, "doc_id").select("doc_id", F.inline(let(F.col("text").cast("binary"), filled)))
 
@@ -48,11 +48,15 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return docs.drop("removed_spans").join(per_document, "doc_id", "left").withColumns(columns)
 
 
+def _part(data: Column, start: Column, end: Column) -> Column:
+    return F.substring(data, start + 1, end - start)
+
+
 def _between(data: Column, spans: Column, whole_characters: bool) -> Column:
     def piece(start: Column, end: Column) -> Column:
         if whole_characters:
             start, end = _character_border(data, start, 1), _character_border(data, end, -1)
-        return F.substring(data, start + 1, end - start).cast("string")
+        return _part(data, start, end).cast("string")
 
     starts, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.length(data))
     return F.array_join(F.zip_with(starts, ends, piece), "")

@@ -163,9 +163,11 @@ def _compare_rims(pieces: DataFrame, texts: DataFrame, min_bytes: int, group_siz
                 yield doc_id, start, start + min_bytes
 
     def by_part(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.select("anchor", "part", *columns).repartition("anchor", "part").sortWithinPartitions("anchor", "part")
+        group = ["anchor", "part"]
+        return rows.select(*group, *columns).repartition(*group).sortWithinPartitions(*group)
 
-    filled = _pieces_in_doubt(pieces, texts, group_size).withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
+    filled = _pieces_in_doubt(pieces, texts, group_size)
+    filled = filled.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
     compared = stored(map_rows(by_part(filled, "parts", "doc_id", "start", "bytes"), compare_pieces, _COMPARED))
     witnesses = by_part(compared.where("witnesses is not null"), "witnesses")
     within_parts = compared.where("witnesses is null").select(*_SPAN)

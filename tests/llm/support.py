@@ -48,7 +48,7 @@ def edited(rng: random.Random, text: str, changes: int) -> str:
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     """The texts numbered from 0, with further columns that are named like those of the operators."""
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
-    clashing = ["size", "count", "start", "end", "item", "root", "score", "quality", "removed_spans", "n_removed", "row"]
+    clashing = "size count start end item root score quality removed_spans n_removed row".split()
     return docs.selectExpr("*", *(f"'extra' as {name}" for name in clashing))
 
 

@@ -39,7 +39,8 @@ def test_edited_copies_are_caught_in_any_blocks_and_nothing_else(spark, rng):
 
 
 def test_an_empty_benchmark_leaves_all_documents_clean(spark):
-    flagged = flag_contaminated(documents(spark, ["a b c", None]), spark.createDataFrame([], "item_id long, text string"))
+    no_items = spark.createDataFrame([], "item_id long, text string")
+    flagged = flag_contaminated(documents(spark, ["a b c", None]), no_items)
     assert tuples(flagged) == [(0, False, 0, None, 0.0), (1, False, 0, None, 0.0)]
 
 

@@ -82,7 +82,11 @@ def test_spellings_of_a_url_become_one(spark):
 
 
 def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
-    rules = [UrlRule("allow", "com"), UrlRule("block", "example.com", "/en/"), UrlRule("allow", "www.example.com", "/en/")]
+    rules = [
+        UrlRule("allow", "com"),
+        UrlRule("block", "example.com", "/en/"),
+        UrlRule("allow", "www.example.com", "/en/"),
+    ]
     cases = {
         "http://A.Example.COM/en/1?x#y": ("a.example.com", "/en/1", "example.com/en/", "block", False),
         "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", "allow", False),

@@ -64,6 +64,7 @@ def test_the_model_beats_its_baseline_on_held_out_documents(spark, data_dir):
     docs = pq.read_table(folder / "documents.parquet").sort_by("doc_id").to_pylist()
     training = [doc["text"] for doc in docs if crc32(str(doc["doc_id"]).encode()) % 5 != 1]
     rows = queries.language_model_scores(spark, str(folder)).orderBy("doc_id").collect()
-    assert [(row.n_tokens, row.n_known, row.base_score) for row in rows] == baseline([doc["text"] for doc in docs], training)
+    expected = baseline([doc["text"] for doc in docs], training)
+    assert [(row.n_tokens, row.n_known, row.base_score) for row in rows] == expected
     assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in rows if not row.held_out)}
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

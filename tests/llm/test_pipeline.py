@@ -14,7 +14,8 @@ from tests.support import tuples
 
 
 def write_texts(path, id_column: str, texts: list[str]) -> None:
-    pq.write_table(pa.table({id_column: pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())}), path)
+    columns = {id_column: pa.array(range(len(texts)), pa.int64()), "text": pa.array(texts, pa.string())}
+    pq.write_table(pa.table(columns), path)
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, rng, tmp_path):

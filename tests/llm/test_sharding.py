@@ -27,7 +27,8 @@ def test_copies_come_together_and_a_group_beyond_one_shard_is_split(spark, rng):
     texts = [*ODD_TEXTS, *[hot] * 200, *[prose(rng, 20) for _ in range(15)] * 3, *(prose(rng, 20) for _ in range(350))]
     docs = untidy(documents(spark, texts))
     rows = assign_shards(docs, equal_text_links(docs), 6).collect()
-    assert sorted((row.doc_id, row.size) for row in rows) == [(n, len((t or "").encode()) + 1) for n, t in enumerate(texts)]
+    sizes = [len((text or "").encode()) + 1 for text in texts]
+    assert sorted((row.doc_id, row.size) for row in rows) == list(enumerate(sizes))
     assert_balanced(rows, 6)
     assert [text for text, shards in shards_by_text(rows, texts).items() if len(shards) > 1] == [hot]
 

@@ -31,9 +31,10 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple[list[tuple[i
 def test_removed_bytes_equal_brute_force(spark, rng, length):
     passage, base, twice = (prose(rng, length) for _ in range(3))
     exact, short, halves = ("".join(rng.choices("0123456789", k=size)) for size in (length, length - 1, length))
+    excerpts = [passage[rng.randrange(length) :][: rng.randrange(2 * length)] for _ in range(60)]
     texts = [
         *ODD_TEXTS,
-        *(f"{prose(rng, 9)}{passage[rng.randrange(length) :][: rng.randrange(2 * length)]}{rng.random()}" for _ in range(60)),
+        *(f"{prose(rng, 9)}{excerpt}{rng.random()}" for excerpt in excerpts),
         *(edited(rng, base, rng.randint(0, 6)) for _ in range(12)),
         *("".join(rng.choices("ab", k=600)) for _ in range(8)),
         *[f"<{exact}>", f"({exact})", f"<{short}>", f"({short})", halves[:10], halves[10:], halves],
@@ -66,7 +67,8 @@ def test_suffixes_in_many_buckets_find_their_longest_match(spark, rng, depth):
         prefixes[doc_id, position] = [tuple(run[:size]) for size in range(1, run.index(None) + 1)]
     counts = Counter(prefix for own in prefixes.values() for prefix in own)
     expected = [(*suffix, sum(counts[prefix] > 1 for prefix in own)) for suffix, own in prefixes.items()]
-    text = spark.createDataFrame([(*at, symbol) for at, symbol in symbols.items()], "doc_id long, position int, symbol long")
+    rows = [(*at, symbol) for at, symbol in symbols.items()]
+    text = spark.createDataFrame(rows, "doc_id long, position int, symbol long")
     assert tuples(longest_matches(text, depth, bucket_rows=6)) == expected
 
 

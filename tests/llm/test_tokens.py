@@ -18,7 +18,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, untidy
 from tests.support import tuples
 
 FRAGMENTS = [*" \n\t\r\x85\xa0\u2003\u3000\x1c'sAé\u0301Σ1.漢😀", "  ", "'ll", "the", "aaa", "<|endoftext|>", "<|"]
-TEXTS = strategies.lists(strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join) | strategies.text(), min_size=1)
+TEXTS = strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join) | strategies.text()
 
 
 def library(name: str) -> Tokenizer:
@@ -46,7 +46,7 @@ def test_any_text_gets_the_ids_of_the_library(kind, name):
     encoder = kind(tokenizer.to_str())
 
     @settings(max_examples=300, deadline=None, database=None)
-    @given(TEXTS)
+    @given(strategies.lists(TEXTS, min_size=1))
     def compare(texts):
         assert ragged(*encoder.encode(pa.array(texts))) == library_ids(tokenizer, texts)
 
@@ -55,7 +55,7 @@ def test_any_text_gets_the_ids_of_the_library(kind, name):
 
 def test_words_glued_from_the_vocabulary_get_the_ids_of_the_library():
     tokenizer, rng = library(queries.BYTE_TOKENIZER), random.Random(1)
-    texts = [tokenizer.decode(rng.choices(range(rng.choice([500, 50_000])), k=4)).replace(" ", "") for _ in range(20_000)]
+    texts = [tokenizer.decode(rng.choices(range(ids), k=4)).replace(" ", "") for ids in [500, 50_000] * 10_000]
     texts += [letter * count for letter in "a=-.0" for count in range(1, 140)]
     assert ragged(*bpe.BytePairTokenizer(tokenizer.to_str()).encode(pa.array(texts))) == library_ids(tokenizer, texts)
 
@@ -82,7 +82,8 @@ def test_every_row_is_encoded_and_decodes_to_its_text(spark, rng):
     docs = untidy(documents(spark, [*ODD_TEXTS, prose(rng, 30_000), "x" * 50_000]))
     path, rows = tokenizer_path(queries.BYTE_TOKENIZER), docs.collect()
     encoded = bpe.encode(docs, path)
-    assert [row.ids for row in encoded.collect()] == library_ids(library(queries.BYTE_TOKENIZER), [row.text for row in rows])
+    expected = library_ids(library(queries.BYTE_TOKENIZER), [row.text for row in rows])
+    assert [row.ids for row in encoded.collect()] == expected
     assert bpe.decode(encoded, path).collect() == [(row.doc_id, row.text or "") for row in rows]
 
 
