@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktally.functions.numbers import quotient
 from stocktally.operators.costs import OUTLIER_FACTOR, catalog_costs
 from stocktally.operators.joins import balanced_join, union_all
 from stocktally.schemas import POLICY_KEY, VARIANT
 from stocktally.sources.scratch import materialize
 
 MILLIONTHS = 10**6
+# A squared cost has up to 30 digits. It is added up as two halves, so that no sum exceeds a decimal's 38.
+HALF = 10**15
 
 
 def cost_outliers(counts: DataFrame, policies: DataFrame) -> DataFrame:
@@ -31,52 +34,60 @@ def cost_outliers(counts: DataFrame, policies: DataFrame) -> DataFrame:
 def trimmed_costs(counts: DataFrame, max_trims: int = 10) -> DataFrame:
     """Each variant's mean cost after repeatedly discarding costs more than 2.5 deviations from the mean.
 
-    What a variant keeps is always a range of its costs, so only one row of statistics per variant is carried
-    from pass to pass, and a variant drops out as soon as its least and greatest cost are within the limit.
+    The counts are read once, and reduced to the distinct costs of each variant. Only the variants that still
+    have an outlier are carried into the next pass.
     """
-    cost = F.col("cost")
-    costs = counts.where(F.col("unit_cost") > 0).select(
-        *VARIANT, (F.col("unit_cost") * MILLIONTHS).cast("decimal(15,0)").alias("cost")
-    )
-    statistics, settled = _statistics(costs, F.count("*")), []
+    cost = (F.col("unit_cost") * MILLIONTHS).cast("bigint").alias("cost")
+    tallies = counts.where(F.col("unit_cost") > 0).groupBy(*VARIANT, cost).agg(F.count("*").alias("rows"))
+    kept, settled = tallies.withColumn("cost_rows", F.lit(None).cast("bigint")), []
     for trims in range(max_trims + 1):
-        statistics = materialize(statistics.withColumn("rounds", F.lit(trims)))
+        kept = materialize(kept)
+        statistics = materialize(_statistics(kept).withColumn("rounds", F.lit(trims)))
         goes_on = F.col("has_outliers") & F.lit(trims < max_trims)
         settled.append(statistics.where(~goes_on))
         if statistics.where(goes_on).isEmpty():
             break
-        kept = balanced_join(costs, statistics.where(goes_on), VARIANT, "inner").where(
-            cost.between(F.col("least"), F.col("greatest")) & ~_is_outlier(cost)
-        )
-        statistics = _statistics(kept, F.max("cost_rows"))
-    mean = F.col("total").cast("double") / F.col("kept_rows") / MILLIONTHS
+        unsettled = balanced_join(kept.drop("cost_rows"), statistics.where(goes_on), VARIANT, "inner")
+        kept = unsettled.where(~_is_outlier(F.col("cost"))).select(kept.columns)
+    mean = (F.col("centre") + F.col("excess").cast("double") / F.col("kept_rows")) / MILLIONTHS
     return union_all(settled).select(*VARIANT, "cost_rows", "kept_rows", "rounds", mean.alias("reference_cost"))
 
 
-def _statistics(costs: DataFrame, cost_rows: Column) -> DataFrame:
-    cost = F.col("cost")
-    moments = costs.groupBy(*VARIANT).agg(
-        cost_rows.alias("cost_rows"),
-        F.count("*").alias("kept_rows"),
-        F.min(cost).alias("least"),
-        F.max(cost).alias("greatest"),
-        F.sum(cost.cast("decimal(20,0)")).alias("total"),
-        F.try_sum(cost * cost).alias("squares"),
-        F.stddev_pop(cost).alias("deviation"),
-    )
-    # n times the sum of squares less the squared sum is n² times the variance; null if it overflows.
-    spread = F.try_multiply("kept_rows", "squares") - F.try_multiply("total", "total")
-    return moments.withColumn("limit", F.try_multiply(spread, F.lit(25))).withColumn(
-        "has_outliers", _is_outlier(F.col("least")) | _is_outlier(F.col("greatest"))
+def _statistics(tallies: DataFrame) -> DataFrame:
+    """Whole numbers about ``centre``, the mean rounded down: the deviations' sum ``excess``, and their squares."""
+    total, size = F.sum(_wide(F.col("cost")) * F.col("rows")), F.sum("rows")
+    centres = tallies.groupBy(*VARIANT).agg(quotient(total, size).alias("centre"))
+    deviation, high, low = _deviation(F.col("cost"))
+    sums = {"excess": deviation, "squares_high": high, "squares_low": low}
+    moments = balanced_join(tallies, centres, VARIANT).groupBy(*VARIANT, "centre").agg(
+        F.coalesce(F.max("cost_rows"), size).alias("cost_rows"),
+        size.alias("kept_rows"),
+        F.min("cost").alias("least"),
+        F.max("cost").alias("greatest"),
+        *(F.sum(term * F.col("rows")).alias(name) for name, term in sums.items()),
     )
+    return moments.withColumn("has_outliers", _is_outlier(F.col("least")) | _is_outlier(F.col("greatest")))
 
 
 def _is_outlier(cost: Column) -> Column:
-    """Whether (2n(cost - mean))² > 25n² variance: in whole numbers, so that a cost on the limit stays.
+    """Whether a cost is more than 2.5 deviations off, in whole numbers, so that one on the limit always stays.
 
-    Only where that needs more than 38 digits does floating point decide.
+    With n rows, a deviation d, their sum e and their squares' sum q, that is 4(nd - e)² > 25(nq - e²), or
+    25q - 4nd² + 8de < 29e²/n.
     """
-    rows = F.col("kept_rows")
-    distance = F.abs(cost * rows - F.col("total")) * 2
-    exactly = F.try_multiply(distance, distance) > F.col("limit")
-    return F.coalesce(exactly, distance.cast("double") > F.col("deviation") * rows * (5 + 1e-12))
+    size, excess = F.col("kept_rows"), F.col("excess")
+    deviation, high, low = _deviation(cost)
+    bound = quotient(excess * excess * 29 + size - 1, size)
+    upper = F.col("squares_high") * 25 - high * size * 4
+    lower = F.col("squares_low") * 25 - low * size * 4 + deviation * excess * 8 - bound
+    return upper + quotient(lower - F.pmod(lower, F.lit(HALF)), HALF) < 0
+
+
+def _deviation(cost: Column) -> tuple[Column, Column, Column]:
+    """A cost's distance from the centre, and the upper and the lower half of its square."""
+    deviation = _wide(cost - F.col("centre"))
+    return deviation, _wide(quotient(deviation * deviation, HALF)), deviation * deviation % HALF
+
+
+def _wide(number: Column) -> Column:
+    return number.cast("decimal(18,0)")

@@ -5,11 +5,14 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktally.functions.numbers import quotient
 from stocktally.functions.text import only_digits
 from stocktally.operators.joins import balanced_join, first_per_key, union_all
 from stocktally.schemas import FIELDS, LOG_WIDTH
 from stocktally.sources.scratch import materialize
 
+SKETCHES_PER_MERGE = 64
+
 
 def profile_fields(rows: DataFrame) -> DataFrame:
     """Per field, the missing, blank, distinct and overlong values and the commonest one, in a single scan."""
@@ -75,14 +78,20 @@ def _all_equal(rows: DataFrame, copies: DataFrame) -> bool:
 def frequent_barcodes(rows: DataFrame, share: float = 0.002) -> DataFrame:
     """Every barcode that is on at least ``share`` of the rows with a barcode, and none on under half of that.
 
-    One pass fills a frequent-items sketch of fixed size, so the many rare barcodes are never shuffled. Its
-    error, as a share of the rows, is at most 3.5 divided by the items it tracks: under a quarter of ``share``.
+    Each task fills a frequent-items sketch of fixed size, so the many rare barcodes are never shuffled. The
+    sketches are merged in small groups, whose estimates are then added up. The error, as a share of the rows, is
+    at most 3.5 over the items tracked plus 1 over the items passed on: under a quarter of ``share``.
     """
-    barcodes = rows.select(F.ltrim(only_digits(F.col("barcode_text")), F.lit("0")).alias("barcode"))
-    reported, tracked = round(2 / share), round(16 / share)
-    sketch = barcodes.where(F.col("barcode") != "").agg(
-        F.call_function("approx_top_k", F.col("barcode"), F.lit(reported), F.lit(tracked)).alias("top"),
-        F.count("*").alias("total_rows"),
+    barcode = F.ltrim(only_digits(F.col("barcode_text")), F.lit("0")).alias("barcode")
+    barcodes = rows.select(barcode).where(F.col("barcode") != "")
+    passed_on, tracked = round(12 / share), round(24 / share)
+    groups = barcodes.withColumn("_group", quotient(F.spark_partition_id(), SKETCHES_PER_MERGE)).groupBy("_group")
+    top = F.call_function("approx_top_k", F.col("barcode"), F.lit(passed_on), F.lit(tracked))
+    merged = materialize(groups.agg(top.alias("top"), F.count("*").alias("rows")))
+    total_rows = merged.agg(F.sum("rows")).first()[0] or 0
+    return (
+        merged.select(F.inline("top").alias("barcode", "rows"))
+        .groupBy("barcode")
+        .agg(F.sum("rows").alias("estimated_rows"), F.lit(total_rows).cast("bigint").alias("total_rows"))
+        .where(F.col("estimated_rows") >= total_rows * 0.75 * share)
     )
-    estimates = sketch.select(F.inline("top").alias("barcode", "estimated_rows"), "total_rows")
-    return estimates.where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))

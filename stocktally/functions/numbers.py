@@ -25,9 +25,19 @@ def noisy_amount(text: Column, scale: int) -> Column:
     return null_if_empty(F.regexp_extract(kept, leading, 1)).cast(amount_type(scale))
 
 
-def comma_as_point(text: Column) -> Column:
-    """``1.234,5`` as ``1234.5``. A text without a comma stays as it is."""
-    return F.when(text.contains(","), F.translate(text, ",.", ".")).otherwise(text)
+def decimal_comma_amount(text: Column, scale: int) -> Column:
+    """Like `noisy_amount`, but for senders who write ``1.234,5``. Null for what cannot be read with certainty.
+
+    A comma is the decimal mark, and points may group the thousands before it. A point that cannot be grouping
+    thousands, as in ``12.50``, is a decimal mark too. Words around the number are ignored. So ``1.234``, which
+    could be either, is null, and so are ``1,234.50`` and ``1e3``.
+    """
+    number = F.regexp_extract(F.coalesce(text, F.lit("")), r"(?s)\A[^0-9.,-]*+(.*[0-9])", 1)
+    thousands = r"[1-9][0-9]{0,2}(?:\.[0-9]{3})"
+    plain = F.when(number.rlike(rf"\A(?:-|(?!{thousands}\z)[0-9]*+(?:\.[0-9]++)?\z)"), number).when(
+        number.rlike(rf"\A(?:(?:{thousands}++|[0-9]*+),[0-9]++|{thousands}{{2,}}+)\z"), F.translate(number, ",.", ".")
+    )
+    return F.when(plain.isNotNull(), noisy_amount(plain, scale))
 
 
 def numeral(text: Column) -> Column:
@@ -65,7 +75,7 @@ def numeral_amount(spelled: Column, digits: Column, scale: int) -> Column:
     return F.when(fits, (units * F.lit(Decimal(1).scaleb(-scale))).cast(amount_type(scale)))
 
 
-def quotient(dividend: Column, divisor: int) -> Column:
+def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division, without the detour through floating point that ``/`` takes."""
     return F.call_function("div", dividend, F.lit(divisor))
 

@@ -1,5 +1,7 @@
 """Preparing the twelve text fields of count rows and reading typed values from them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,9 @@ def bind_fields(rows: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def clean_fields(rows: DataFrame) -> DataFrame:
-    """Trim and upper-case every field, and turn empty text and the word NULL into null."""
-    return rows.withColumns({field: text.cleaned(F.col(field)) for field in FIELDS})
+def clean_fields(rows: DataFrame, names: Iterable[str] = FIELDS) -> DataFrame:
+    """Trim and upper-case the fields, and turn empty text and the word NULL into null."""
+    return rows.withColumns({field: text.cleaned(F.col(field)) for field in names})
 
 
 def blank_missing_fields(rows: DataFrame) -> DataFrame:
@@ -43,13 +45,11 @@ def with_noisy_values(rows: DataFrame, decimal_comma: bool = False) -> DataFrame
     Unless ``decimal_comma`` is set, a comma is such a character, which makes ``1,5`` fifteen. Either way
     ``comma_warning`` marks the rows that have one.
     """
-    quantity, cost = F.col("quantity_text"), F.col("cost_text")
-    if decimal_comma:
-        quantity, cost = numbers.comma_as_point(quantity), numbers.comma_as_point(cost)
+    amount = numbers.decimal_comma_amount if decimal_comma else numbers.noisy_amount
     return rows.withColumns(
         {
-            "quantity": numbers.noisy_amount(quantity, 3),
-            "input_cost": numbers.noisy_amount(cost, 6),
+            "quantity": amount(F.col("quantity_text"), 3),
+            "input_cost": amount(F.col("cost_text"), 6),
             "comma_warning": F.concat_ws("", "quantity_text", "cost_text").contains(","),
             "count_date": dates.noisy_date(F.col("date_text")),
         }
