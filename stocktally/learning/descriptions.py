@@ -1,8 +1,9 @@
 """Suggesting the product of a count row from its description, for rows whose key leads nowhere.
 
 People drop accents, abbreviate words and run out of room, but keep the words in order. So the model learns
-which product each phrase stands for, a phrase being a run of word stems anywhere in a text. A description
-gets the product of its longest known phrase.
+which product each phrase stands for, a phrase being a run of whole words anywhere in a text. A description gets
+the product of the phrase that is surest of it and covers most of it; a phrase that many products share is sure of
+none. For abbreviations, every run also counts with its words cut short, but for less.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,9 @@ from stocktally.operators.stages import end_stage
 from stocktally.sources.scratch import materialize
 
 STEM_LETTERS = 5
-LONGEST_PHRASE = 5
+STEM_WEIGHT = 0.9
+# Every length up to this is tried as a phrase, and beyond it every doubled length and the whole text.
+DENSE_SPANS = 6
 
 # A registered name outvotes a single count row, whose description may belong to other goods.
 NAME_VOTES = 2
@@ -52,24 +55,27 @@ def suggest_products(rows: DataFrame, phrases: DataFrame) -> DataFrame:
     The score is the phrase's confidence times the share of the description's words that it covers.
     """
     known = balanced_join(_phrases(rows.select("description").distinct()), phrases, ["phrase"], "inner")
-    best = F.max(F.struct("span", "confidence", "product_id", "coverage"))
+    best = F.max(F.struct((F.col("confidence") * F.col("coverage")).alias("score"), "product_id"))
     suggestions = known.groupBy("description").agg(
-        best["product_id"].alias("suggested_product_id"), (best["confidence"] * best["coverage"]).alias("score")
+        best["product_id"].alias("suggested_product_id"), best["score"].alias("score")
     )
     return balanced_join(rows, materialize(suggestions), ["description"])
 
 
 def _phrases(rows: DataFrame) -> DataFrame:
-    """One row per phrase of each description, hashed, with the number and share of words that it spans.
-
-    Besides the short runs there are all stems together and, ranking above that, the exact text.
-    """
-    stems, start, span = F.col("_stems"), F.col("_start"), F.col("span")
-    length = F.array_size(stems)
-    short_spans = F.sequence(F.lit(1), F.least(length - start, F.lit(LONGEST_PHRASE)))
-    spans = F.when(start == 0, F.array_union(short_spans, F.array(length, length + 1))).otherwise(short_spans)
-    stemmed = end_stage(rows.withColumn("_stems", words(F.col("description"), STEM_LETTERS)), "stemmed")
-    runs = stemmed.select("*", F.posexplode(stems).alias("_start", "_stem")).withColumn("span", F.explode(spans))
-    run = F.slice(stems, start + 1, span)
-    phrase = F.when(span > length, F.xxhash64(span, "description")).otherwise(F.xxhash64(run))
-    return runs.select(*rows.columns, phrase.alias("phrase"), span, (F.least(span, length) / length).alias("coverage"))
+    """One row per phrase of each description, hashed, with the share of its words that it covers."""
+    description, start, span = F.col("description"), F.col("_start"), F.col("_span")
+    spellings = [
+        F.struct(words(description, letters).alias("_words"), F.lit(weight).alias("_weight"))
+        for letters, weight in [(None, 1.0), (STEM_LETTERS, STEM_WEIGHT)]
+    ]
+    spelled = end_stage(rows.select("*", F.inline(F.array(*spellings))), "spelled")
+    length = F.array_size("_words")
+    lengths = F.lit([*range(1, DENSE_SPANS), *(DENSE_SPANS << doublings for doublings in range(28))])
+    spans = F.array_append(F.filter(lengths, lambda each: each < length), length)
+    runs = spelled.where(length > 0).withColumn("_span", F.explode(spans))
+    return runs.withColumn("_start", F.explode(F.sequence(F.lit(1), length - span + 1))).select(
+        *rows.columns,
+        F.xxhash64("_weight", F.slice("_words", start, span)).alias("phrase"),
+        (F.col("_weight") * span / length).alias("coverage"),
+    )
