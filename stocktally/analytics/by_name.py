@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from stocktally.analytics import counted_costs, deliveries, master_data, sheets, similar_names, stock
 from stocktally.learning import unit_costs
 from stocktally.sources.tables import Tables, require
+from stocktally.streaming import counts
 
 # Each function with the tables that it takes, in order.
 ANALYSES = {
@@ -26,6 +27,8 @@ ANALYSES = {
     "ambiguous-keys": (master_data.ambiguous_keys, ["product_variants", "box_barcodes", "product_crosswalk"]),
     "duplicate-variants": (master_data.duplicate_variants, ["product_variants", "box_barcodes"]),
     "similar-names": (similar_names.similar_products, ["products"]),
+    "latest-counts": (counts.latest_day, [counts.LATEST_COUNTS]),
+    "sheet-findings": (counts.per_sheet, [counts.SHEET_FINDINGS]),
 }
 
 

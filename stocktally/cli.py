@@ -10,18 +10,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from stocktally import schemas
 from stocktally.analytics import by_name
 from stocktally.functions.delimited import without_carriage_return
+from stocktally.operators import products
 from stocktally.plans import (
     accumulating,
     audits,
     backfills,
     catalog_audits,
+    closing,
     crosswalks,
     environment,
     folder_import,
+    follow_up,
     gated,
     lots,
     merges,
@@ -34,9 +38,10 @@ from stocktally.sources.database import Database
 from stocktally.sources.filesystem import SharedPath
 from stocktally.sources.lines import read_lines
 from stocktally.sources.reports import Report, write_report
+from stocktally.sources.scratch import materialize
 from stocktally.sources.store import ConflictingCommit, Store
 from stocktally.sources.tables import Catalog, TableFolder, UnreadableTable, require
-from stocktally.streaming import counts, deliveries, imports
+from stocktally.streaming import counts, deliveries, imports, landing
 from stocktally.streaming.batches import arriving, catch_up, with_state_on_disk
 
 Arguments = argparse.Namespace
@@ -82,12 +87,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     store = Store(build_session(arguments.master), arguments.store)
     try:
-        if "input" in arguments and not SharedPath(store.spark, arguments.input).exists():
+        if getattr(arguments, "input", None) and not SharedPath(store.spark, arguments.input).exists():
             raise UnusableInput(f"{arguments.input} does not exist")
         if arguments.tables:
             _attach_missing(store, TableFolder(store.spark, arguments.tables), arguments.needs)
         arguments.command(store, Run(arguments.run_time), arguments)
-    except (UnusableInput, UnreadableTable, ConflictingCommit, ConnectionError) as error:
+    except (UnusableInput, UnreadableTable, follow_up.UnusableRun, ConflictingCommit, ConnectionError) as error:
         print(f"stocktally: {error}", file=sys.stderr)
         return 1
     return 0
@@ -99,15 +104,61 @@ def prepare(store: Store, run: Run, arguments: Arguments) -> None:
 
 
 def import_file(store: Store, run: Run, arguments: Arguments) -> None:
-    """Import a count file, or a folder of them, as one run that replaces the count table."""
+    """Import a count file, a folder of them or the landed rows, as one run that replaces the count table."""
     require(store, arguments.needs)
     store.create(*environment.CROSSWALKS)
     reader, job = IMPORTS[arguments.rules]
-    result = job(store, _count_rows(store, run, arguments.input, reader), run)
+    first_sheet_id = environment.last_sheet_id(store) + 1 if arguments.continue_sheets else 1
+    result = job(store, _count_rows(store, run, arguments.input, reader), run, first_sheet_id)
     result.summary.show(truncate=False)
     _list_reports(result.reports)
 
 
+def land(store: Store, run: Run, arguments: Arguments) -> None:
+    """Append the count files that have landed in a folder to the table raw_counts, and account for each."""
+    _run_stream(landing.land_files(store, arguments.input), arguments)
+    store.read(landing.LEDGER).orderBy(F.desc("received_at"), "file_name").show(truncate=False)
+
+
+def validate(store: Store, run: Run, arguments: Arguments) -> None:
+    """Report the count rows that an import would reject even before it looks for their products."""
+    require(store, arguments.needs)
+    _, failing = gated.dry_run(store, _count_rows(store, run, arguments.input, count_files.by_position))
+    _report(store, run, invalid_rows=failing)
+
+
+def preview(store: Store, run: Run, arguments: Arguments) -> None:
+    """Report what an import would change in the count table, and what it would reject from each file."""
+    require(store, arguments.needs)
+    rows = _count_rows(store, run, arguments.input, count_files.by_position)
+    assessed = gated.assess(rows, gated.Lookups.read(store))
+    changes = follow_up.preview_refresh(store.read("stock_counts"), assessed)
+    _report(store, run, preview=changes, reject_reasons=follow_up.reject_reasons_by_file(assessed))
+
+
+def worklist(store: Store, run: Run, arguments: Arguments) -> None:
+    """Report the product keys that an import cannot find, and the barcodes that may have been meant."""
+    require(store, arguments.needs)
+    rows = _count_rows(store, run, arguments.input, count_files.by_position)
+    unresolved = materialize(gated.unresolved_rows(rows, store))
+    barcodes = products.barcode_index(store.read("product_variants"), store.read("box_barcodes"))
+    corrections = follow_up.barcode_corrections(unresolved, barcodes)
+    _report(store, run, unresolved_keys=follow_up.unresolved_keys(unresolved), barcode_corrections=corrections)
+
+
+def retry(store: Store, run: Run, arguments: Arguments) -> None:
+    """Complete the master data, and add the rows of an earlier run whose product can now be found."""
+    require(store, arguments.needs)
+    follow_up.complete_master_data(store, _export_lines(store, arguments) if arguments.input else None, run)
+    run_log.status_summary(follow_up.load_recovered(store, Run(arguments.earlier), run)).show(truncate=False)
+
+
+def close(store: Store, run: Run, arguments: Arguments) -> None:
+    """Close the open counts, and book the changes in stock quantity and value."""
+    require(store, arguments.needs)
+    closing.close_counts(store, run).groupBy("outcome").count().show()
+
+
 def import_folder(store: Store, run: Run, arguments: Arguments) -> None:
     """Append each unfinished file of a folder to the count table, as a gated run of its own."""
     folder_import.import_folder(store, arguments.input, run).orderBy(F.desc("file_name")).show(truncate=False)
@@ -121,17 +172,19 @@ def merge(store: Store, run: Run, arguments: Arguments) -> None:
 
 
 def audit(store: Store, run: Run, arguments: Arguments) -> None:
-    """Audit the count table and the catalog costs, and write a report for each audit with findings."""
-    require(store, arguments.needs)
-    reports = audits.run_audits(store, store.reports, run).reports
-    findings = catalog_audits.cost_findings(*map(store.read, ["price_policies", "product_variants", "companies"]))
-    _list_reports(reports | {"prices_and_costs": write_report(findings, store.reports, f"prices_and_costs_{run.id}")})
+    """Audit the counts, the prices and costs and the suppliers, and write a report for each audit with findings."""
+    _list_reports(audits.run_audits(store, store.reports, run).reports)
+    for name, (_, inputs) in catalog_audits.AUDITS.items():
+        if missing := [table for table in inputs if not store.has(table)]:
+            print(f"{name}: skipped for lack of {', '.join(missing)}")
+        else:
+            _list_reports({name: catalog_audits.run_audit(store, name, store.reports, run)})
 
 
 def analyse(store: Store, run: Run, arguments: Arguments) -> None:
     """Write a report for each of the named analyses."""
     for name in arguments.names:
-        _list_reports({name: write_report(by_name.analyse(store, name), store.reports, f"{name}_{run.id}")})
+        _report(store, run, **{name: by_name.analyse(store, name)})
 
 
 def upkeep(store: Store, run: Run, arguments: Arguments) -> None:
@@ -151,13 +204,12 @@ def merge_crosswalk(store: Store, run: Run, arguments: Arguments) -> None:
 
 
 def stream(store: Store, run: Run, arguments: Arguments) -> None:
-    """Process the Parquet files that have landed in a folder since the stream last ran."""
+    """Process the Parquet files of a folder, or the landed rows, that are new since the stream last ran."""
     table, job = STREAMS[arguments.job]
-    writer = job(arriving(with_state_on_disk(store.spark), table, arguments.input), store, run)
-    if arguments.follow:
-        writer.start().awaitTermination()
-    else:
-        catch_up(writer)
+    if arguments.input is None and not (table == "raw_counts" and store.has(landing.LEDGER)):
+        raise UnusableInput(f"name a folder of Parquet files with rows of {table}")
+    rows = arriving(with_state_on_disk(store.spark), table, arguments.input or landing.feed_folder(store))
+    _run_stream(job(rows, store, run), arguments)
 
 
 def pull(store: Store, run: Run, arguments: Arguments) -> None:
@@ -198,11 +250,20 @@ def _parser() -> argparse.ArgumentParser:
 
     add("prepare", prepare)
     sub = add("import", import_file, [name for name in gated.MASTER_TABLES if name not in environment.CROSSWALKS])
-    sub.add_argument("input")
+    count_input = {"nargs": "?", "help": "a count file or a folder of them (default: the table raw_counts)"}
+    sub.add_argument("input", **count_input)
     sub.add_argument("--rules", choices=IMPORTS, default="gated")
+    sub.add_argument("--continue-sheets", action="store_true", help="number sheets on from earlier runs, not from 1")
+    add("validate", validate, ["companies", "stock_locations"]).add_argument("input", **count_input)
+    add("preview", preview, [*gated.MASTER_TABLES, "stock_counts"]).add_argument("input", **count_input)
+    add("worklist", worklist, gated.MASTER_TABLES).add_argument("input", **count_input)
+    sub = add("retry", retry, [*gated.MASTER_TABLES, "products"])
+    sub.add_argument("earlier", type=datetime.fromisoformat, help="the run time of the import to retry")
+    sub.add_argument("--export", dest="input", help="a product export to load into the crosswalk first")
+    add("close", close, closing.INPUT_TABLES)
     add("import-folder", import_folder, gated.MASTER_TABLES).add_argument("input")
-    add("merge", merge, [*gated.MASTER_TABLES, "stock_counts"]).add_argument("input")
-    add("audit", audit, [*audits.INPUT_TABLES, "price_policies"])
+    add("merge", merge, [*gated.MASTER_TABLES, "stock_counts"]).add_argument("input", **count_input)
+    add("audit", audit, list(audits.INPUT_TABLES))
     add("analyse", analyse).add_argument("names", nargs="+", choices=by_name.ANALYSES)
     add("upkeep", upkeep).add_argument("job", choices=UPKEEP)
     sub = add("load-crosswalk", load_crosswalk)
@@ -211,8 +272,12 @@ def _parser() -> argparse.ArgumentParser:
     add("merge-crosswalk", merge_crosswalk, ["product_crosswalk"]).add_argument("input")
     sub = add("stream", stream)
     sub.add_argument("job", choices=STREAMS)
+    sub.add_argument("input", nargs="?")
+    follow = {"action": "store_true", "help": "keep waiting for further files"}
+    sub.add_argument("--follow", **follow)
+    sub = add("land", land)
     sub.add_argument("input")
-    sub.add_argument("--follow", action="store_true", help="keep waiting for further files")
+    sub.add_argument("--follow", **follow)
     for name, command, place in (("pull", pull, "source"), ("push", push, "url")):
         sub = add(name, command)
         sub.add_argument(place)
@@ -227,12 +292,15 @@ def _attach_missing(store: Store, folder: TableFolder, needed: Sequence[str]) ->
     store.attach(folder, missing)
 
 
-def _count_rows(store: Store, run: Run, path: str, reader: count_files.Reader) -> DataFrame:
+def _count_rows(store: Store, run: Run, path: str | None, reader: count_files.Reader) -> DataFrame:
     """The readable lines of the input. Input without any is surely the wrong file, and must not empty the table."""
-    rows = folder_import.receive(store, path, reader, run).where(F.col("outcome") == "ok")
-    print(f"quarantined lines: {store.read(folder_import.QUARANTINE, [run.id]).count()}")
+    if path is None:
+        rows = store.read("raw_counts")
+    else:
+        rows = folder_import.receive(store, path, reader, run).where(F.col("outcome") == "ok")
+        print(f"quarantined lines: {store.read(folder_import.QUARANTINE, [run.id]).count()}")
     if rows.isEmpty():
-        raise UnusableInput(f"{path} holds no readable count line")
+        raise UnusableInput(f"{path or 'raw_counts'} holds no readable count line")
     return rows
 
 
@@ -245,6 +313,17 @@ def _database(store: Store, url: str, arguments: Arguments) -> Database:
     return Database(store.spark, url, json.loads(arguments.properties.read_text()) if arguments.properties else {})
 
 
+def _run_stream(writer: DataStreamWriter, arguments: Arguments) -> None:
+    if arguments.follow:
+        writer.start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
+def _report(store: Store, run: Run, **findings: DataFrame) -> None:
+    _list_reports({name: write_report(rows, store.reports, f"{name}_{run.id}") for name, rows in findings.items()})
+
+
 def _list_reports(reports: dict[str, Report]) -> None:
     for name, report in reports.items():
         print(f"{name}: {report.path or 'nothing to report'}")

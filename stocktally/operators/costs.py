@@ -7,7 +7,7 @@ from stocktally import wording
 from stocktally.functions.numbers import amount_type, first_positive
 from stocktally.functions.rules import choose
 from stocktally.operators.joins import balanced_join
-from stocktally.schemas import AMOUNT_LIMIT, POLICY_KEY
+from stocktally.schemas import AMOUNT_LIMIT, POLICY_KEY, VARIANT
 
 # The two orders in which the costs of a price policy are tried.
 PRIORITIES = {
@@ -27,17 +27,22 @@ def catalog_costs(policies: DataFrame) -> DataFrame:
     )
 
 
-def with_managerial_cost(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``unit_cost``, ``cost_source`` and ``note``: the row's own cost, else the catalog's, else 1."""
-    own, offer, source = F.col("input_cost"), F.col("managerial_first"), F.col("cost_source")
-    priced = balanced_join(rows, catalog.select(*POLICY_KEY, offer), POLICY_KEY).withColumn(
-        "cost_source", F.when(own > 0, "input").when(offer > 0, "catalog").otherwise("default")
-    )
+def with_offers(index: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``offers``, the variant's managerial-first cost by company, so that count rows need no join to get it."""
+    entries = F.collect_list(F.struct("company_id", "managerial_first"))
+    usable = catalog.where(F.col("company_id").isNotNull() & (F.col("managerial_first") > 0))
+    return balanced_join(index, usable.groupBy(*VARIANT).agg(F.map_from_entries(entries).alias("offers")), VARIANT)
+
+
+def with_managerial_cost(rows: DataFrame) -> DataFrame:
+    """Add ``unit_cost``, ``cost_source`` and ``note``: the row's own cost, else its company's in ``offers``, else 1."""
+    own, offer, source = F.col("input_cost"), F.try_element_at("offers", "company_id"), F.col("cost_source")
+    priced = rows.withColumn("cost_source", F.when(own > 0, "input").when(offer > 0, "catalog").otherwise("default"))
     costs = {"input": own, "catalog": F.floor(offer, 6), "default": DEFAULT_COST}
     notes = {"catalog": wording.COST_FROM_CATALOG, "default": wording.COST_BY_DEFAULT}
     return priced.withColumns(
         {"unit_cost": choose(source, costs).cast("decimal(30,6)"), "note": choose(source, notes)}
-    ).drop("managerial_first")
+    ).drop("offers")
 
 
 def with_invoice_cost(rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -20,11 +20,13 @@ def number_lines(
 
     Sheets are the distinct ``sheet_keys`` in ascending order; without keys there is one. Lines run by sheet
     and ``row_id``, and restart only with each value of ``restart_by``, which must be the first sheet key.
-    Rows that fail ``only`` get neither number. ``rows`` is read twice, the first time only for its keys, so
-    it should be a stored table.
+    Row ids need be unique only within such a value. Rows that fail ``only`` get neither number. ``rows`` is read
+    twice, the first time only for its keys, so it should be a stored table.
     """
     numbered = F.lit(True) if only is None else only
     sheet = {"_numbered": numbered, **{f"_{key}": F.when(numbered, F.col(key)) for key in sheet_keys}}
+    if restart_by:
+        sheet[f"_{restart_by}"] = F.col(restart_by)
     keyed = rows.withColumns({"_block": F.shiftright("row_id", BLOCK_BITS), **sheet})
     starts = _block_starts(keyed.where("_numbered"), list(sheet))
     if restart_by:

@@ -13,10 +13,11 @@ from stocktally.operators import costs, fields, products, sites
 from stocktally.operators.gates import with_violations
 from stocktally.operators.numbering import greatest, number_lines
 from stocktally.operators.stages import end_stage
+from stocktally.plans import environment
 from stocktally.plans.runs import ImportResult, Run
 from stocktally.schemas import COST, FIELDS, MODES, SITE, VARIANT
 from stocktally.session import concurrently
-from stocktally.sources.reports import Report, write_report
+from stocktally.sources.reports import Draft, draft_report, publish_with
 from stocktally.sources.scratch import materialize, scratch_scope
 from stocktally.sources.store import Store
 from stocktally.sources.tables import Tables
@@ -105,13 +106,13 @@ def counters(rows: DataFrame) -> DataFrame:
     )
 
 
-def write_reports(assessed: DataFrame, folder: str, run: Run) -> dict[str, Report]:
+def draft_reports(assessed: DataFrame, folder: str, run: Run) -> dict[str, Draft]:
     """Write the rows not imported and the loaded rows whose cost was changed; either report may be empty."""
     failed = F.col("errors").isNotNull()
 
-    def write(name: str, rows: DataFrame, note: str) -> tuple[str, Report]:
+    def write(name: str, rows: DataFrame, note: str) -> tuple[str, Draft]:
         lines = rows.select(*REPORT_FIELDS, F.col(note).alias("note"))
-        return name, write_report(lines, folder, f"{name}_{run.id}", _HEADINGS, keep_empty=True)
+        return name, draft_report(lines, folder, f"{name}_{run.id}", _HEADINGS, keep_empty=True)
 
     return dict(
         concurrently(
@@ -135,12 +136,14 @@ def run_import(store: Store, rows: DataFrame, run: Run, sheet_id: int = 1) -> Im
             staging = commit.replace(staging_table(run), stamped)
         good = F.col("errors").isNull()
         constants = {"user_id": F.lit(IMPORT_USER_ID), "count_description": F.lit(wording.CONVERTED_COUNT)}
-        _, summary, reports = concurrently(
+        *_, summary, drafts = concurrently(
             store.spark,
+            lambda: environment.record_sheets(store, commit, staging),
             lambda: commit.replace("stock_counts", staging.where(good).withColumns(constants)),
             lambda: commit.append("run_counters", counters(staging).withColumns(run.stamp()), run.id),
-            lambda: write_reports(staging, store.reports, run),
+            lambda: draft_reports(staging, store.reports, run),
         )
+        reports = publish_with(commit, drafts)
     loaded = (F.when(good, F.col(name)).alias(name) for name in ["sheet_id", *_VALUES])
     return ImportResult(staging.select("row_id", "errors", "line_no", *loaded), summary, reports)
 

@@ -1,20 +1,25 @@
-"""Audits of the catalog: costs per company, and the links between products and suppliers."""
+"""Audits of the catalog: prices and costs per company, and the links between products and suppliers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.functions.numbers import first_positive
-from stocktally.functions.rules import Rule, each_message
-from stocktally.operators.combinations import missing_combinations
+from stocktally.functions.rules import Rule, any_null, each_message
 from stocktally.operators.costs import OUTLIER_FACTOR, PRIORITIES
 from stocktally.operators.joins import balanced_join, flag_matches, not_matching, union_all
+from stocktally.plans.runs import Run
 from stocktally.schemas import AMOUNT_LIMIT, POLICY_KEY, VARIANT
+from stocktally.sources.reports import Report, write_report
+from stocktally.sources.tables import Tables
 
 
-def cost_findings(policies: DataFrame, variants: DataFrame, companies: DataFrame) -> DataFrame:
-    """What would make an import take a wrong cost from the catalog: one row per audit, variant and company.
+def cost_findings(policies: DataFrame, prices: DataFrame, variants: DataFrame, companies: DataFrame) -> DataFrame:
+    """Missing, unusable and implausible costs and selling prices: one row per audit, variant and company.
 
-    - ``missing_policy``: an active variant has no policy at a company.
+    - ``missing_policy``: an active variant has a selling price at a company, but no policy.
+    - ``no_positive_price``: an active variant has no selling price above zero there.
+    - ``conflicting_prices``: repeated price rows differ.
+    - ``price_not_above_cost`` and ``price_far_above_cost``: it sells without a margin, or at five times its cost.
     - ``no_positive_cost``: an active variant's policy has no cost above zero.
     - ``negative_cost``: one of the four costs is below zero.
     - ``cost_too_large``: one of them would not fit the count table.
@@ -22,19 +27,22 @@ def cost_findings(policies: DataFrame, variants: DataFrame, companies: DataFrame
     - ``costs_far_apart``: the greatest cost of the policy is at least five times its least positive one.
     - ``unlike_other_companies``: the cost is five times above or below the variant's median over three or
       more companies.
-    - ``unknown_variant`` and ``unknown_company``: the policy belongs to nothing in the master data.
+    - ``unknown_variant`` and ``unknown_company``: the rows belong to nothing in the master data.
 
-    ``catalog_cost`` is the cost that the gated import would take, and ``typical_cost`` that median.
+    ``catalog_cost`` is the cost that the gated import would take, ``typical_cost`` that median, and
+    ``selling_price`` the greatest price.
     """
     order = PRIORITIES["managerial_first"]
     positives = [F.when(F.col(column) > 0, F.col(column)) for column in order]
-    keys = policies.groupBy(*POLICY_KEY).agg(
-        F.count("*").alias("policy_rows"),
+    keys = union_all([policies.withColumn("_costs", F.struct(*order)), prices]).groupBy(*POLICY_KEY).agg(
+        F.count("_costs").alias("policy_rows"),
+        F.max("selling_price").alias("selling_price"),
+        F.min("selling_price").alias("_least_price"),
         F.max(first_positive(order)).alias("catalog_cost"),
         F.min(F.least(*order)).alias("_least"),
         F.min(F.least(*positives)).alias("_least_positive"),
         F.max(F.greatest(*order)).alias("_greatest"),
-        (F.min(F.struct(*order)) != F.max(F.struct(*order))).alias("_conflicting"),
+        (F.min("_costs") != F.max("_costs")).alias("_conflicting"),
     )
     cost, typical = F.col("catalog_cost").cast("double"), F.col("typical_cost")
     active, listed = F.col("inactive_flag") == "F", F.lit(1).alias("_listed")
@@ -48,8 +56,14 @@ def cost_findings(policies: DataFrame, variants: DataFrame, companies: DataFrame
         )
     )
     keys = flag_matches(balanced_join(keys, per_variant, VARIANT), companies, ["company_id"], "_company_known")
+    price, has_policy = F.col("selling_price"), F.col("policy_rows") > 0
     rules = [
-        Rule(F.col("_active") & cost.isNull(), "no_positive_cost"),
+        Rule(F.col("_active") & ~has_policy & (price > 0), "missing_policy"),
+        Rule(F.col("_active") & (price.isNull() | (price <= 0)), "no_positive_price"),
+        Rule(F.col("_least_price") < price, "conflicting_prices"),
+        Rule((price > 0) & (price <= F.col("catalog_cost")), "price_not_above_cost"),
+        Rule(price >= F.col("catalog_cost") * OUTLIER_FACTOR, "price_far_above_cost"),
+        Rule(F.col("_active") & has_policy & cost.isNull(), "no_positive_cost"),
         Rule(F.col("_least") < 0, "negative_cost"),
         Rule(F.col("_greatest") >= AMOUNT_LIMIT, "cost_too_large"),
         Rule(F.col("_conflicting"), "conflicting_policies"),
@@ -58,18 +72,18 @@ def cost_findings(policies: DataFrame, variants: DataFrame, companies: DataFrame
         Rule(F.col("_listed") == 0, "unknown_variant"),
         Rule(~F.col("_company_known"), "unknown_company"),
     ]
-    found = keys.select(each_message(rules).alias("audit"), *POLICY_KEY, "policy_rows", "catalog_cost", typical)
-    missing = missing_combinations(variants.where(active).select(*VARIANT), companies.select("company_id"), policies)
-    return union_all([found, missing.withColumns({"audit": F.lit("missing_policy"), "policy_rows": F.lit(0)})])
+    return keys.select(each_message(rules).alias("audit"), *POLICY_KEY, "policy_rows", "catalog_cost", typical, price)
 
 
 def supplier_findings(links: DataFrame, products: DataFrame, variants: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Faults in ``links``, rows of ``product_id`` and ``supplier_id``: one row per audit, product and supplier.
 
-    - ``no_supplier``: a product with an active variant has no link to a known supplier.
+    - ``no_supplier``: a product with an active variant has no link to a known supplier that is not inactive.
+    - ``incomplete_link``: the link lacks an id.
     - ``unknown_product`` and ``unknown_supplier``: the link names something that is not registered.
     - ``no_variant``: the linked product has no variant, so nothing delivered could be booked.
     - ``inactive_product``: all variants of the linked product are inactive.
+    - ``inactive_supplier``: all rows of the linked supplier say that it is inactive.
     - ``repeated_link``: the link is there more than once.
     """
     flag = F.col("inactive_flag")
@@ -79,16 +93,35 @@ def supplier_findings(links: DataFrame, products: DataFrame, variants: DataFrame
     names = products.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
     catalog = balanced_join(names, states, ["product_id"])
     pairs = links.groupBy("product_id", "supplier_id").agg(F.count("*").alias("link_rows"))
-    pairs = flag_matches(pairs, suppliers, ["supplier_id"], "_supplier_known")
+    register = suppliers.groupBy("supplier_id").agg(F.bool_and(flag.eqNullSafe("T")).alias("_supplier_inactive"))
+    pairs = balanced_join(pairs, register, ["supplier_id"])
     known = F.col("product_name").isNotNull()
     rules = [
-        Rule(~known, "unknown_product"),
-        Rule(~F.col("_supplier_known"), "unknown_supplier"),
+        Rule(any_null(["product_id", "supplier_id"]), "incomplete_link"),
+        Rule(F.col("product_id").isNotNull() & ~known, "unknown_product"),
+        Rule(F.col("supplier_id").isNotNull() & F.col("_supplier_inactive").isNull(), "unknown_supplier"),
         Rule(known & F.col("_all_inactive").isNull(), "no_variant"),
         Rule(F.col("_all_inactive"), "inactive_product"),
+        Rule(F.col("_supplier_inactive"), "inactive_supplier"),
         Rule(F.col("link_rows") > 1, "repeated_link"),
     ]
     found = balanced_join(pairs, catalog, ["product_id"]).withColumn("audit", each_message(rules))
-    unsupplied = not_matching(catalog.where("_active"), pairs.where("_supplier_known"), ["product_id"])
+    unsupplied = not_matching(catalog.where("_active"), pairs.where(~F.col("_supplier_inactive")), ["product_id"])
     unsupplied = unsupplied.withColumns({"audit": F.lit("no_supplier"), "link_rows": F.lit(0)})
     return union_all([found, unsupplied]).select("audit", "product_id", "product_name", "supplier_id", "link_rows")
+
+
+# Each audit with the tables that it takes, in order.
+AUDITS = {
+    "prices_and_costs": (cost_findings, ["price_policies", "selling_prices", "product_variants", "companies"]),
+    "product_suppliers": (
+        supplier_findings,
+        ["product_suppliers", "products", "product_variants", "supplier_register"],
+    ),
+}
+
+
+def run_audit(tables: Tables, name: str, folder: str, run: Run) -> Report:
+    """Write the findings of one of `AUDITS` as a report, unless there are none."""
+    find, inputs = AUDITS[name]
+    return write_report(find(*map(tables.read, inputs)), folder, f"{name}_{run.id}")

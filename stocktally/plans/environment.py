@@ -1,15 +1,18 @@
 """Setting a store up for a first import, and the id counters that last between runs."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.operators.joins import union_all
+from stocktally.operators.numbering import greatest
 from stocktally.sources.store import Commit, Store
 from stocktally.sources.tables import inline_rows
 
 CROSSWALKS = ["product_crosswalk", "party_crosswalk"]
+SHEET_COUNTER = "last sheet id drawn"
 
 
 class Counter(NamedTuple):
@@ -39,6 +42,24 @@ def write_counters(store: Store, commit: Commit, counters: dict[str, Counter]) -
     commit.replace("id_counters", inline_rows(store.spark, "id_counters", rows))
 
 
+def last_sheet_id(store: Store, recorded_parts: Iterable[str] = ()) -> int:
+    """The greatest sheet id that any run has drawn, even for rows that are gone, or that the count table holds.
+
+    Parts of that table that are known to have gone through `record_sheets` need not be read.
+    """
+    drawn = store.mark(SHEET_COUNTER, 0)
+    if not store.has("stock_counts"):
+        return drawn
+    others = store.read("stock_counts", set(store.parts("stock_counts")) - set(recorded_parts))
+    return max(drawn, greatest(others, "sheet_id"))
+
+
+def record_sheets(store: Store, commit: Commit, log: DataFrame) -> None:
+    """Move the lasting counter past the sheet ids of a run's log."""
+    drawn = greatest(log.select(F.col("sheet_id").cast("bigint")), "sheet_id")
+    commit.mark(SHEET_COUNTER, max(store.mark(SHEET_COUNTER, 0), drawn))
+
+
 def prepare(store: Store) -> DataFrame:
     """Create absent crosswalks and counters, keep existing ones, and empty the count table.
 

@@ -28,8 +28,9 @@ from stocktally.operators.numbering import number_lines
 from stocktally.operators.stages import end_stage
 from stocktally.plans import environment, run_log
 from stocktally.plans.runs import ImportResult, Run
-from stocktally.schemas import AMOUNT_LIMIT, CODE_WIDTH, FIELDS, MODE_KEYS, MODES, SITE_DAY
+from stocktally.schemas import AMOUNT_LIMIT, CODE_WIDTH, FIELDS, LOG_WIDTH, MODE_KEYS, MODES, SITE_DAY
 from stocktally.session import concurrently
+from stocktally.sources.reports import publish_with
 from stocktally.sources.scratch import materialize, scratch_scope
 from stocktally.sources.store import Commit, Store
 from stocktally.sources.tables import Tables
@@ -38,6 +39,7 @@ from stocktally.wording import INVALID
 MASTER_TABLES = [
     "companies", "stock_locations", "product_variants", "box_barcodes", "product_crosswalk", "price_policies",
 ]
+_KEY_FIELDS = {"key_mode"}.union(*MODE_KEYS.values())
 
 
 @dataclass(frozen=True)
@@ -47,16 +49,16 @@ class Lookups:
     companies: DataFrame
     locations: DataFrame
     products: DataFrame
-    costs: DataFrame
 
     @classmethod
     def read(cls, tables: Tables) -> Lookups:
         catalog = costs.catalog_costs(tables.read("price_policies"))
-        return cls(tables.read("companies"), tables.read("stock_locations"), product_index(tables), catalog)
+        index = costs.with_offers(product_index(tables), catalog)
+        return cls(tables.read("companies"), tables.read("stock_locations"), index)
 
     def materialized(self) -> Lookups:
         """The same lookups built once, for a job that assesses many batches."""
-        return Lookups(self.companies, self.locations, materialize(self.products), materialize(self.costs))
+        return Lookups(self.companies, self.locations, materialize(self.products))
 
 
 def product_index(tables: Tables) -> DataFrame:
@@ -99,7 +101,8 @@ def import_gates() -> Gates:
 
 def validate(rows: DataFrame, tables: Tables) -> DataFrame:
     """Every input row, cleaned, with its values and site, and the result of gates 1 to 3."""
-    return apply_gates(_read_rows(rows, tables.read("companies"), tables.read("stock_locations")), validation_gates())
+    placed = _with_values(_with_key(rows), tables.read("companies"), tables.read("stock_locations"))
+    return apply_gates(placed, validation_gates())
 
 
 def dry_run(store: Store, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -121,10 +124,15 @@ def unresolved_rows(rows: DataFrame, tables: Tables) -> DataFrame:
 
 
 def assess(rows: DataFrame, lookups: Lookups, gates: Gates | None = None, decimal_comma: bool = False) -> DataFrame:
-    """Every input row, cleaned, with its values, ids and cost, and its ``failed_gate`` or null."""
-    keyed = _read_rows(rows, lookups.companies, lookups.locations, decimal_comma)
-    costed = costs.with_managerial_cost(products.with_variant(keyed, lookups.products), lookups.costs)
-    return apply_gates(costed, gates or import_gates())
+    """Every input row, cleaned, with its values, ids and cost, and its ``failed_gate`` or null.
+
+    The rows cross one shuffle, to meet their product and its costs. It comes before the parsing, which it spreads
+    over all cores however the input is split, and after descriptions are cut to what the log keeps of them.
+    """
+    keyed = _with_key(rows).withColumn("description", F.substring("description", 1, LOG_WIDTH))
+    found = products.with_variant(keyed, lookups.products.hint("merge"))
+    placed = _with_values(found, lookups.companies, lookups.locations, decimal_comma)
+    return apply_gates(costs.with_managerial_cost(placed), gates or import_gates())
 
 
 def write_log(commit: Commit, assessed: DataFrame, run: Run, first_sheet_id: int = 1) -> DataFrame:
@@ -137,14 +145,16 @@ def write_log(commit: Commit, assessed: DataFrame, run: Run, first_sheet_id: int
 
 def finish(store: Store, commit: Commit, log: DataFrame, run: Run, load: Callable[[], object]) -> ImportResult:
     """Write the run's summary and its two reports while ``load`` changes the stock tables."""
-    _, summary, rejected, cost_changed = concurrently(
+    *_, summary, rejected, cost_changed = concurrently(
         store.spark,
         load,
+        lambda: environment.record_sheets(store, commit, log),
         lambda: commit.append("run_summaries", run_log.status_summary(log).withColumns(run.stamp()), run.id),
-        lambda: run_log.report_rejected(log, store.reports, run),
-        lambda: run_log.report_cost_changed(log, store.reports, run),
+        lambda: run_log.draft_rejected(log, store.reports, run),
+        lambda: run_log.draft_cost_changed(log, store.reports, run),
     )
-    return ImportResult(run_log.outcomes(log), summary, {"rejected": rejected, "cost_changed": cost_changed})
+    reports = publish_with(commit, {"rejected": rejected, "cost_changed": cost_changed})
+    return ImportResult(run_log.outcomes(log), summary, reports)
 
 
 def run_import(
@@ -160,11 +170,16 @@ def run_import(
         return finish(store, commit, log, run, lambda: commit.replace("stock_counts", run_log.loaded_rows(log)))
 
 
-def _read_rows(rows: DataFrame, companies: DataFrame, locations: DataFrame, decimal_comma: bool = False) -> DataFrame:
+def _with_key(rows: DataFrame) -> DataFrame:
+    cleaned = fields.clean_fields(fields.bind_fields(rows), [*_KEY_FIELDS, "description"])
+    return end_stage(products.with_key(cleaned), "keyed")
+
+
+def _with_values(rows: DataFrame, companies: DataFrame, locations: DataFrame, decimal_comma: bool = False) -> DataFrame:
     # Cleaning changes no value, so the values are read first and fields that nobody looks at are never cleaned.
-    parsed = end_stage(fields.with_noisy_values(fields.bind_fields(rows), decimal_comma), "parsed")
-    cleaned = end_stage(fields.clean_fields(parsed), "cleaned")
-    return end_stage(sites.with_strict_site(products.with_key(cleaned), companies, locations), "placed")
+    parsed = end_stage(fields.with_noisy_values(end_stage(rows, "read"), decimal_comma), "parsed")
+    cleaned = end_stage(fields.clean_fields(parsed, set(FIELDS) - {*_KEY_FIELDS, "description"}), "cleaned")
+    return end_stage(sites.with_strict_site(cleaned, companies, locations), "placed")
 
 
 def _is_bad_key(mode: str, key: Column) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stocktally import wording
 from stocktally.functions.rules import Rule
+from stocktally.functions.text import cleaned
 from stocktally.operators.joins import balanced_join, flag_matches, not_matching
 from stocktally.plans import gated, run_log
 from stocktally.plans.runs import ImportResult, Run
@@ -36,13 +37,7 @@ def repair_counts(store: Store) -> DataFrame:
     registered ('register'), and a variant that is not lot-controlled loses its lot ('drop').
     """
     with store.commit() as commit:
-        flags = (
-            store.read("product_variants")
-            .where(F.col("lot_flag").isin("T", "F"))
-            .groupBy(*VARIANT)
-            .agg(F.bool_or(F.col("lot_flag") == "T").alias("lot_controlled"))
-        )
-        counts = balanced_join(store.read("stock_counts"), flags, VARIANT)
+        counts = balanced_join(store.read("stock_counts"), _lot_control(store), VARIANT)
         repaired = _with_lot_action(counts, store.read("product_lots"))
         written = commit.replace("stock_counts", repaired, keep=["action", "old_lot_id"])
         repairs = written.where(F.col("action").isNotNull())
@@ -51,20 +46,25 @@ def repair_counts(store: Store) -> DataFrame:
     return repairs.select("sheet_id", "line_no", *VARIANT, "action", "old_lot_id", new_lot)
 
 
-def run_import(store: Store, rows: DataFrame, run: Run) -> ImportResult:
+def run_import(store: Store, rows: DataFrame, run: Run, first_sheet_id: int = 1) -> ImportResult:
     """The gated import, but with lots put right as in `repair_counts` instead of rejected.
 
-    Gate 2 allows a lot, and gate 5 stops only a lot-controlled variant whose lot is too long for the count
-    table. The outcomes gain ``lot_id`` and ``lot_action``, which is null where the lot was in order.
+    Gate 2 allows a lot, and gate 5 stops only one that would be kept but is too long for the count table. A lot
+    that is registered in another case or padding takes the registered spelling. The outcomes gain ``lot_id`` and
+    ``lot_action``, which is null where the lot was in order or the variant does not say whether it has lots.
     """
     gates = gated.import_gates()
     gates[2] = [rule for rule in gates[2] if rule.message != wording.LOT_GIVEN]
-    gates[5] = [Rule(F.col("lot_controlled") & (F.length("lot_text") > LOT_WIDTH), wording.INVALID["lot_text"])]
+    is_kept = ~F.col("lot_controlled").eqNullSafe(False)
+    gates[5] = [Rule(is_kept & (F.length("lot_text") > LOT_WIDTH), wording.INVALID["lot_text"])]
     with store.commit() as commit:
-        log = gated.write_log(commit, gated.assess(rows, gated.Lookups.read(store), gates), run)
-        outcomes = run_log.outcomes(log.withColumn("lot_id", F.col("lot_text")), "lot_id", "lot_controlled")
+        lookups, lots = gated.Lookups.read(store), store.read("product_lots")
+        index = balanced_join(lookups.products.drop("lot_controlled"), _lot_control(store), VARIANT)
+        assessed = gated.assess(rows, replace(lookups, products=index), gates)
+        log = gated.write_log(commit, assessed, run, first_sheet_id)
+        outcomes = run_log.outcomes(log, "lot_text", "lot_controlled")
         failed = F.col("failed_gate").isNotNull()
-        counts = _with_lot_action(outcomes.where(~failed), store.read("product_lots"))
+        counts = _with_lot_action(_with_registered_spelling(outcomes.where(~failed), lots), lots)
         written = commit.replace("stock_counts", counts, keep=["row_id", "failed_gate", "action"])
         result = gated.finish(store, commit, log, run, lambda: _register(store, commit, written))
     columns = ["row_id", "failed_gate", *run_log.LOADED_COLUMNS]
@@ -73,6 +73,23 @@ def run_import(store: Store, rows: DataFrame, run: Run) -> ImportResult:
     return replace(result, outcomes=everything)
 
 
+def _lot_control(store: Store) -> DataFrame:
+    """``lot_controlled`` for the variants that have a valid flag. For all others it is unknown."""
+    flagged = store.read("product_variants").where(F.col("lot_flag").isin("T", "F"))
+    return flagged.groupBy(*VARIANT).agg(F.bool_or(F.col("lot_flag") == "T").alias("lot_controlled"))
+
+
+def _with_registered_spelling(rows: DataFrame, lots: DataFrame) -> DataFrame:
+    """Add ``lot_id``: the variant's registered lot that the cleaned ``lot_text`` stands for, or else that text."""
+    lot = F.col("lot_id")
+    spellings = (
+        lots.where(F.length(lot) <= LOT_WIDTH)
+        .groupBy(*VARIANT, cleaned(lot).alias("lot_text"))
+        .agg(F.min_by(lot, F.struct(lot != cleaned(lot), lot)).alias("lot_id"))
+    )
+    return balanced_join(rows, spellings, [*VARIANT, "lot_text"]).withColumn("lot_id", F.coalesce(lot, "lot_text"))
+
+
 def _with_lot_action(counts: DataFrame, lots: DataFrame) -> DataFrame:
     """Put ``lot_id`` right by ``lot_controlled``, and add ``action`` and ``old_lot_id``."""
     controlled, lot = F.col("lot_controlled"), F.col("lot_id")

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from stocktally.functions.rules import any_null
 from stocktally.operators.joins import not_matching, union_all
-from stocktally.operators.numbering import greatest
-from stocktally.plans import gated, run_log
+from stocktally.plans import environment, gated, run_log
 from stocktally.plans.runs import Run
 from stocktally.schemas import BALANCE_KEY, SITE_DAY
 from stocktally.session import concurrently
@@ -24,7 +23,7 @@ def merge_recounts(store: Store, rows: DataFrame, run: Run) -> DataFrame:
         last_sheet_id = store.mark(mark)
         if last_sheet_id is None:
             old = store.read("stock_counts")
-            last_sheet_id = greatest(old, "sheet_id")
+            last_sheet_id = environment.last_sheet_id(store)
             log = gated.write_log(commit, gated.assess(rows, gated.Lookups.read(store)), run, last_sheet_id + 1)
             new = run_log.loaded_rows(log).withColumn("processed_flag", F.lit("F"))
             merged = union_all([not_matching(old, new, [*SITE_DAY, "processed_flag"]), new])

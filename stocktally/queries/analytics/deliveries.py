@@ -8,7 +8,7 @@ from stocktally.sources.tables import TableFolder
 
 def profile_count_columns(spark: SparkSession, folder: str) -> DataFrame:
     """One row per raw field: its missing, distinct, overlong and commonest values."""
-    return deliveries.profile_fields(TableFolder(spark, folder).count_rows())
+    return deliveries.profile_fields(TableFolder(spark, folder).read("raw_counts"))
 
 
 def resent_files(spark: SparkSession, folder: str) -> DataFrame:

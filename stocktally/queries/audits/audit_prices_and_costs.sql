@@ -4,17 +4,29 @@ WITH policies AS (
     FROM (SELECT *, [managerial_cost, last_purchase_cost, invoice_cost, replacement_cost] AS costs FROM price_policies)
     GROUP BY product_id, variant_id, company_id
 ),
+prices AS (
+    SELECT product_id, variant_id, company_id, max(selling_price) AS selling_price,
+        count(DISTINCT selling_price) AS price_versions
+    FROM selling_prices
+    GROUP BY ALL
+),
 active AS (SELECT DISTINCT product_id, variant_id, true AS is_active FROM product_variants WHERE inactive_flag = 'F'),
 compared AS (
     SELECT *, nullif(managerial_first, 0) AS catalog_cost,
         if(count(catalog_cost) OVER w >= 3, quantile_disc(catalog_cost::DOUBLE, 0.5) OVER w, NULL) AS typical_cost
     FROM policies JOIN $catalog_costs USING (product_id, variant_id, company_id)
+    FULL JOIN prices USING (product_id, variant_id, company_id)
     LEFT JOIN active USING (product_id, variant_id)
     WINDOW w AS (PARTITION BY product_id, variant_id)
 ),
 found AS (
     SELECT *, unnest([
-        if(is_active AND catalog_cost IS NULL, 'no_positive_cost', NULL),
+        if(is_active AND policy_rows IS NULL AND selling_price > 0, 'missing_policy', NULL),
+        if(is_active AND coalesce(selling_price, 0) <= 0, 'no_positive_price', NULL),
+        if(price_versions > 1, 'conflicting_prices', NULL),
+        if(selling_price > 0 AND selling_price <= catalog_cost, 'price_not_above_cost', NULL),
+        if(selling_price >= 5 * catalog_cost, 'price_far_above_cost', NULL),
+        if(is_active AND policy_rows > 0 AND catalog_cost IS NULL, 'no_positive_cost', NULL),
         if(list_min(costs) < 0, 'negative_cost', NULL),
         if(list_max(costs) >= 1000000000, 'cost_too_large', NULL),
         if(versions > 1, 'conflicting_policies', NULL),
@@ -27,9 +39,7 @@ found AS (
     ]) AS audit
     FROM compared p
 )
-SELECT audit, product_id, variant_id, company_id, policy_rows, catalog_cost, typical_cost
+SELECT audit, product_id, variant_id, company_id, coalesce(policy_rows, 0) AS policy_rows, catalog_cost, typical_cost,
+    selling_price
 FROM found
 WHERE audit IS NOT NULL
-UNION ALL
-SELECT 'missing_policy', product_id, variant_id, company_id, 0, NULL, NULL
-FROM $backfill_price_policies JOIN active USING (product_id, variant_id)

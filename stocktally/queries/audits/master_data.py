@@ -5,16 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from stocktally.analytics import master_data, similar_names
 from stocktally.plans import catalog_audits
 from stocktally.queries import TRIAL
-from stocktally.sources.reports import write_report
 from stocktally.sources.scratch import new_folder
 from stocktally.sources.tables import TableFolder
 
 
 def audit_prices_and_costs(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the report of missing, unusable and implausible catalog costs per company, and read it back."""
-    tables = TableFolder(spark, folder)
-    findings = catalog_audits.cost_findings(*map(tables.read, ["price_policies", "product_variants", "companies"]))
-    return write_report(findings, new_folder(spark, "reports"), f"prices_and_costs_{TRIAL.id}").rows
+    """Write the report of missing, unusable and implausible costs and prices per company, and read it back."""
+    return _reported(spark, folder, "prices_and_costs")
+
+
+def audit_product_suppliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the report of faulty and missing links between products and suppliers, and read it back."""
+    return _reported(spark, folder, "product_suppliers")
 
 
 def ambiguous_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,3 +39,7 @@ def duplicate_variant_groups(spark: SparkSession, folder: str) -> DataFrame:
 def similar_product_names(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products with nearly equal names."""
     return similar_names.similar_products(TableFolder(spark, folder).read("products"))
+
+
+def _reported(spark: SparkSession, folder: str, audit: str) -> DataFrame:
+    return catalog_audits.run_audit(TableFolder(spark, folder), audit, new_folder(spark, "reports"), TRIAL).rows

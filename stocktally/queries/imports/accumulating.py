@@ -74,8 +74,8 @@ def reports_accumulating(spark: SparkSession, folder: str) -> DataFrame:
         assessed = accumulating.assess(count_rows(spark, folder), TableFolder(spark, folder))
         notes = ["errors", "error_description", "cost_note"]
         reported = assessed.select(*accumulating.REPORT_FIELDS, *notes).dropna(how="all", subset=notes)
-        reports = accumulating.write_reports(materialize(reported), target, TRIAL)
-    first, second = (report.rows.select(F.lit(name).alias("report"), "*") for name, report in reports.items())
+        drafts = accumulating.draft_reports(materialize(reported), target, TRIAL)
+    first, second = (publish().rows.select(F.lit(name).alias("report"), "*") for name, publish in drafts.items())
     return first.unionByName(second)
 
 

@@ -13,7 +13,7 @@ from stocktally.sources.tables import TableFolder
 
 
 def count_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return TableFolder(spark, folder).count_rows()
+    return TableFolder(spark, folder).read("raw_counts")
 
 
 def assessed_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,13 +105,13 @@ def sheet_control_totals(spark: SparkSession, folder: str) -> DataFrame:
 def report_rejected_gated(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report of rejected rows and read it back."""
     entries = run_log.log_entries(assessed_rows(spark, folder), TRIAL)
-    return run_log.report_rejected(entries, new_folder(spark, "reports"), TRIAL).rows
+    return run_log.draft_rejected(entries, new_folder(spark, "reports"), TRIAL)().rows
 
 
 def report_cost_changed_gated(spark: SparkSession, folder: str) -> DataFrame:
     """Write the report of loaded rows whose cost was filled in, and read it back."""
     entries = run_log.log_entries(assessed_rows(spark, folder), TRIAL)
-    return run_log.report_cost_changed(entries, new_folder(spark, "reports"), TRIAL).rows
+    return run_log.draft_cost_changed(entries, new_folder(spark, "reports"), TRIAL)().rows
 
 
 def _written_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,14 +42,14 @@ def stream_latest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The latest counted quantity of each variant at each site."""
     store = Store.trial(spark, folder)
     catch_up(counts.latest_counts(_stream(spark, folder, "stock_counts"), store))
-    return store.read("latest_counts")
+    return counts.latest_day(store.read(counts.LATEST_COUNTS))
 
 
 def stream_audit_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The running totals of audit findings per sheet."""
     store = Store.trial(spark, folder, audits.INPUT_TABLES)
     catch_up(counts.audit_lines(_stream(spark, folder, "stock_counts"), store))
-    return store.read("sheet_findings")
+    return counts.per_sheet(store.read(counts.SHEET_FINDINGS))
 
 
 def _stream(spark: SparkSession, folder: str, table: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktally.operators import numbering
-from stocktally.plans import backfills, crosswalks, environment, lots, merges
+from stocktally.plans import backfills, closing, crosswalks, environment, lots, merges
 from stocktally.queries import TRIAL
 from stocktally.schemas import SITE_DAY, VARIANT
 from stocktally.sources.store import Store
@@ -74,3 +74,8 @@ def renumber_count_sheets(spark: SparkSession, folder: str) -> DataFrame:
     old = [*SITE_DAY, "sheet_id", "line_no", *VARIANT]
     renumbered = numbering.renumber_sheets(TableFolder(spark, folder).read("stock_counts").select(*old))
     return renumbered.select("new_line_no", "new_sheet_id", "sheet_rows", *old)
+
+
+def close_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Close the open counts. For each variant and site that had one, the stock before and after."""
+    return closing.close_counts(Store.trial(spark, folder, closing.INPUT_TABLES), TRIAL)

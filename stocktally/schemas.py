@@ -103,6 +103,23 @@ TABLES = {
     },
     "companies": {"company_id": "bigint", "company_name": "string"},
     "stock_locations": {"location_id": "bigint", "owner_company_id": "bigint", "location_name": "string"},
+    "selling_prices": {**dict.fromkeys(POLICY_KEY, "bigint"), "selling_price": "decimal(15,2)"},
+    "supplier_register": {"supplier_id": "bigint", "supplier_name": "string", "inactive_flag": "string"},
+    "product_suppliers": {"product_id": "bigint", "supplier_id": "bigint"},
+    "stock_adjustments": {
+        "run_id": "string",
+        "run_time": "timestamp_ntz",
+        **dict.fromkeys(SERIES, "bigint"),
+        "stock_date": "date",
+        **dict.fromkeys(["quantity_before", "quantity_after"], "decimal(22,3)"),
+        **dict.fromkeys(["value_before", "value_after"], "decimal(38,9)"),
+    },
+    "landed_files": {
+        "file_name": "string",
+        "received_at": "timestamp_ltz",
+        "accepted_lines": "bigint",
+        "refused_lines": "bigint",
+    },
     "run_log": {
         "row_id": "bigint",
         "file_name": "string",
@@ -113,6 +130,7 @@ TABLES = {
         **dict.fromkeys([*SERIES, "count_date", "quantity", "input_cost", "unit_cost", "note"], "string"),
         "lot_controlled": "boolean",
         "comma_warning": "boolean",
+        "uncut_fields": "array<string>",
         "sheet_id": "string",
         "line_no": "string",
     },

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -13,6 +14,16 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+class Entry(NamedTuple):
+    """A file or folder as it is listed."""
+
+    name: str
+    path: str
+    is_folder: bool
+    size: int
+    modified_millis: int
+
+
 class SharedPath:
     """A path on HDFS, an object store or a local disk."""
 
@@ -30,9 +41,17 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def size(self) -> int:
-        """The number of bytes in this file, or in all files below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def entries(self) -> list[Entry]:
+        """All that lies directly in this folder, hidden or not, or else this file itself."""
+        listed = [(status, status.getPath().toString()) for status in self._fs.listStatus(self._path)]
+        return [
+            Entry(path.rpartition("/")[2], path, status.isDirectory(), status.getLen(), status.getModificationTime())
+            for status, path in listed
+        ]
+
+    def copy_to(self, target: SharedPath) -> None:
+        files = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        files.copy(self._fs, self._path, target._fs, target._path, False, self._fs.getConf())
 
     def last_match(self) -> str | None:
         """Read this path as a glob and return the match that sorts last."""

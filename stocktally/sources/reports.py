@@ -4,7 +4,7 @@ A report is a folder of numbered files, each with the heading line, so that no r
 one task. Taken in name order, the files keep the order of the rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import count
 from uuid import uuid4
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from stocktally.sources.filesystem import OwnFolder, SharedPath, escape_glob
+from stocktally.sources.store import Commit
 from stocktally.sources.tables import no_rows
 
 FORMAT = {
@@ -35,6 +36,10 @@ class Report:
     rows: DataFrame
 
 
+# Gives a written report its final name.
+Draft = Callable[[], Report]
+
+
 def write_report(
     rows: DataFrame, folder: str, name: str, headings: Mapping[str, str] | None = None, keep_empty: bool = False
 ) -> Report:
@@ -43,17 +48,35 @@ def write_report(
     ``headings`` gives the heading of each column that is not to be headed by its name. An earlier report of
     the same name stays, and the new one gets a number after its name.
     """
+    return draft_report(rows, folder, name, headings, keep_empty)()
+
+
+def draft_report(
+    rows: DataFrame, folder: str, name: str, headings: Mapping[str, str] | None = None, keep_empty: bool = False
+) -> Draft:
+    """Like `write_report`, but the report gets its name only when the result is called."""
     spark, headings = rows.sparkSession, headings or {}
     headed = rows.toDF(*(headings.get(column, column) for column in rows.columns))
     draft = OwnFolder(spark, folder, "draft")
     headed.write.mode("append").options(**FORMAT).csv(str(draft))
     if not keep_empty and _read(spark, str(draft), headed.schema).isEmpty():
         draft.remove()
-        return Report(None, no_rows(spark, rows.schema))
-    for attempt in count(1):
-        path = f"{folder}/{name}" if attempt == 1 else f"{folder}/{name}_{attempt}"
-        if draft.rename(SharedPath(spark, path)):
-            return Report(path, read_report(spark, path, rows.schema, headings))
+        return lambda: Report(None, no_rows(spark, rows.schema))
+
+    def publish() -> Report:
+        for attempt in count(1):
+            path = f"{folder}/{name}" if attempt == 1 else f"{folder}/{name}_{attempt}"
+            if draft.rename(SharedPath(spark, path)):
+                return Report(path, read_report(spark, path, rows.schema, headings))
+
+    return publish
+
+
+def publish_with(commit: Commit, drafts: Mapping[str, Draft]) -> dict[str, Report]:
+    """Publish reports only after the tables that they describe. The result is filled in at that moment."""
+    reports: dict[str, Report] = {}
+    commit.once_published.append(lambda: reports.update({name: publish() for name, publish in drafts.items()}))
+    return reports
 
 
 def read_report(spark: SparkSession, path: str, schema: StructType, headings: Mapping[str, str]) -> DataFrame:

@@ -11,8 +11,9 @@ Readers see all of a job's changes or none, and nothing that was published is ev
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,12 @@ class ConflictingCommit(Exception):
     """Another job changed the same table first. Nothing was published, so the job can simply be rerun."""
 
 
+class WrittenParts(NamedTuple):
+    table: str
+    schema: StructType
+    path_prefix: str
+
+
 class Store:
     """Tables made of named parts, and marks: small values that record how far a job has come."""
 
@@ -85,6 +92,15 @@ class Store:
         yield commit
         while any(commit.changes.values()) and not self._publish(commit):
             continue
+        for action in commit.once_published:
+            action()
+
+    def write_parts(self, name: str, rows: DataFrame, column: str) -> WrittenParts:
+        """Write parts of a table in one pass, for later commits to add. ``column`` names each row's part."""
+        rows = schemas.conform(rows, name, [column]) if name in schemas.TABLES else rows
+        path = f"{name}/parts-{uuid4().hex}"
+        rows.write.partitionBy(column).parquet(f"{self.root}/{path}")
+        return WrittenParts(name, rows.drop(column).schema, f"{path}/{column}=")
 
     def _publish(self, commit: Commit) -> bool:
         state = self._state()
@@ -129,6 +145,7 @@ class Commit:
         self._store = store
         self.base = base
         self.changes: dict[str, dict] = {"tables": {}, "marks": {}}
+        self.once_published: list[Callable[[], object]] = []
 
     def create(self, name: str) -> None:
         """Create a declared table unless it exists."""
@@ -157,12 +174,21 @@ class Commit:
 
     def replace_parts(self, name: str, rows: DataFrame, column: str, parts: Iterable[str]) -> None:
         """Replace the given parts of a table in one pass; ``column`` names each row's part."""
-        path = f"{name}/parts-{uuid4().hex}"
-        rows.write.partitionBy(column).parquet(f"{self._store.root}/{path}")
-        paths = {part: f"{path}/{column}={part}" for part in parts}
-        for part_path in paths.values():
-            SharedPath(self._store.spark, f"{self._store.root}/{part_path}").make_folder()
-        self._add(name, rows.drop(column).schema, paths)
+        written = self._store.write_parts(name, rows, column)
+        for part in parts:
+            self.add_written(written, part, part)
+
+    def add_written(self, written: WrittenParts, value: object, part: str) -> None:
+        """Add the rows that `Store.write_parts` wrote for one value, if any, as the part ``part``."""
+        path = f"{written.path_prefix}{value}"
+        SharedPath(self._store.spark, f"{self._store.root}/{path}").make_folder()
+        self._add(written.table, written.schema, {part: path})
+
+    def drop_parts(self, name: str, parts: Sequence[str]) -> None:
+        """Take parts out of a table. Their files stay, for those who read an earlier version."""
+        table = self._table(name)
+        kept = {part: path for part, path in table["parts"].items() if part not in parts}
+        self._set(name, StructType.fromJson(table["schema"]), kept)
 
     def mark(self, name: str, value) -> None:
         self.changes["marks"][name] = value

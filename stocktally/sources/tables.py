@@ -1,5 +1,6 @@
 """Read the declared tables from a folder of Parquet tables or from the session's catalog."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Protocol
 
@@ -12,9 +13,6 @@ from pyspark.sql.types import StructType
 from stocktally import schemas
 from stocktally.sources.filesystem import SharedPath, escape_glob
 
-# A Parquet table below this size has too few row groups to keep even a small cluster busy.
-FEW_SPLITS_BYTES = 64 * 2**20
-
 
 class Tables(Protocol):
     """Anything that hands out tables by name: a `TableFolder`, a `Catalog`, a `Store` or a `Database`."""
@@ -56,13 +54,6 @@ class TableFolder:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(schemas.ddl(name)).parquet(escape_glob(self.path(name)))
 
-    def count_rows(self) -> DataFrame:
-        """The table ``raw_counts`` for a job that parses it: dealt out to all cores if it is too small to split."""
-        rows = self.read("raw_counts")
-        if SharedPath(self.spark, self.path("raw_counts")).size() >= FEW_SPLITS_BYTES:
-            return rows
-        return rows.repartition(self.spark.sparkContext.defaultParallelism, "row_id")
-
     def stored_columns(self, name: str) -> list[str]:
         return self.spark.read.parquet(escape_glob(self.path(name))).columns
 
@@ -93,3 +84,10 @@ def inline_rows(spark: SparkSession, table: str, rows: Sequence[Mapping[str, obj
         for row in rows
     ]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
+def listed_rows(spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]) -> DataFrame:
+    """Rows of texts and numbers, such as a listing of files, sent to the JVM in one call."""
+    text = json.dumps([dict(zip(columns, row)) for row in rows])
+    kinds = ", ".join(f"{name}: {kind}" for name, kind in columns.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{kinds}>>")))

@@ -1,4 +1,7 @@
-"""Streams over the lines of the count table: the latest count of everything, and running audit totals."""
+"""Streams over the lines of the count table: the latest count of everything, and running audit totals.
+
+Both upsert by appending each batch's own totals, which are merged on reading and whenever parts are compacted.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,39 +9,39 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stocktally.functions.rules import Rule, each_message
 from stocktally.plans import audits
-from stocktally.schemas import SERIES, SITE
+from stocktally.schemas import SERIES, conform
 from stocktally.session import concurrently
 from stocktally.sources.scratch import materialize
 from stocktally.sources.store import Commit, Store
-from stocktally.streaming.batches import into_store, upsert
+from stocktally.streaming.batches import append_compacting, into_store
+
+LATEST_COUNTS = "latest_counts"
+SHEET_FINDINGS = "sheet_findings"
 
 
 def latest_counts(lines: DataFrame, store: Store) -> DataStreamWriter:
-    """Keep the table ``latest_counts``: per variant and site, the rows and quantity of its latest count day."""
-    store.create("latest_counts")
+    """Keep the table ``latest_counts``, which is read through `latest_day`."""
+    store.create(LATEST_COUNTS)
 
     def write(commit: Commit, batch: DataFrame, _: int) -> None:
-        upsert(store, commit, "latest_counts", _latest_day(batch.withColumn("row_count", F.lit(1))), SITE, _latest_day)
+        append_compacting(store, commit, LATEST_COUNTS, latest_day(batch.withColumn("row_count", F.lit(1))), latest_day)
 
     return into_store(lines.select(*SERIES, "count_date", "quantity"), store, "latest_counts", write)
 
 
-def _latest_day(counts: DataFrame) -> DataFrame:
-    days = counts.groupBy(*SERIES, "count_date").agg(*(F.sum(name).alias(name) for name in ("row_count", "quantity")))
+def latest_day(totals: DataFrame) -> DataFrame:
+    """Per variant and site, the rows and quantity of its latest count day."""
+    days = totals.groupBy(*SERIES, "count_date").agg(*(F.sum(name).alias(name) for name in ("row_count", "quantity")))
     latest = days.groupBy(*SERIES).agg(F.max(F.struct("count_date", "row_count", "quantity")).alias("latest"))
-    return latest.select(*SERIES, "latest.*")
+    return conform(latest.select(*SERIES, "latest.*"), LATEST_COUNTS)
 
 
 def audit_lines(lines: DataFrame, store: Store) -> DataStreamWriter:
-    """Append each finding to ``line_findings`` and keep the totals per sheet in ``sheet_findings``.
+    """Append each finding to ``line_findings``, and keep ``sheet_findings``, which is read through `per_sheet`.
 
     Unlike in the batch audits, a line counts once per rule however often the master data repeats a row.
     """
-    store.create("line_findings", "sheet_findings")
-
-    def per_sheet(rows: DataFrame) -> DataFrame:
-        sums = (F.sum(F.col(name).cast("bigint")).alias(name) for name in ("row_count", *audits.AUDITS))
-        return rows.groupBy("sheet_id").agg(*sums)
+    store.create("line_findings", SHEET_FINDINGS)
 
     def write(commit: Commit, batch: DataFrame, _: int) -> None:
         flagged = materialize(audits.flag_lines(batch, store))
@@ -46,9 +49,15 @@ def audit_lines(lines: DataFrame, store: Store) -> DataStreamWriter:
         totals = per_sheet(flagged.withColumn("row_count", F.lit(1)))
         concurrently(
             store.spark,
-            lambda: commit.append("line_findings", findings),
-            lambda: upsert(store, commit, "sheet_findings", totals, ["sheet_id"], per_sheet),
+            lambda: append_compacting(store, commit, "line_findings", findings),
+            lambda: append_compacting(store, commit, SHEET_FINDINGS, totals, per_sheet),
         )
 
     audited = lines.select("sheet_id", "line_no", *SERIES, "lot_id", "unit_cost")
     return into_store(audited, store, "audit_lines", write)
+
+
+def per_sheet(totals: DataFrame) -> DataFrame:
+    """Per sheet, its rows and its findings of each audit."""
+    sums = (F.sum(F.col(name).cast("bigint")).alias(name) for name in ("row_count", *audits.AUDITS))
+    return totals.groupBy("sheet_id").agg(*sums)

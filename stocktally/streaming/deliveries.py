@@ -13,10 +13,11 @@ from stocktally.operators.fields import with_noisy_values
 from stocktally.operators.joins import balanced_join
 from stocktally.schemas import FIELDS, MODES
 from stocktally.sources.store import Commit, Store
-from stocktally.streaming.batches import into_store
+from stocktally.streaming.batches import append_compacting, into_store
 
 LATE_AFTER_DAYS = 7
 COMPANY_DIGITS = 18
+LANES = 4096
 
 
 def daily_intake(rows: DataFrame, store: Store) -> DataStreamWriter:
@@ -42,20 +43,17 @@ def daily_intake(rows: DataFrame, store: Store) -> DataStreamWriter:
 def first_sightings(rows: DataFrame, store: Store) -> DataStreamWriter:
     """Append each distinct combination of the twelve fields once to the table ``first_sightings``.
 
-    This is an aggregation and not ``dropDuplicates``, which would shuffle all copies of a row, such as those
-    of a stuck scanner, to one task. In a stream the current time is that of the batch, so a combination is
-    new exactly if its first and its latest batch are the same.
+    Repeats are dropped twice, first within lanes, so that the copies of one row, such as those of a stuck
+    scanner, are never all sent to one task.
     """
     store.create("first_sightings")
-    seen = (
-        rows.withColumn("_batch", F.current_timestamp())
-        .groupBy(*FIELDS)
-        .agg(F.min("row_id").alias("row_id"), (F.min("_batch") == F.max("_batch")).alias("is_new"))
-    )
-    writer = into_store(
-        seen, store, "first_sightings", lambda commit, batch, _: commit.append("first_sightings", batch.where("is_new"))
-    )
-    return writer.outputMode("update")
+    in_lanes = rows.select(*FIELDS, "row_id", F.pmod(F.xxhash64("row_id"), F.lit(LANES)).alias("_lane"))
+    new = in_lanes.dropDuplicates([*FIELDS, "_lane"]).dropDuplicates(FIELDS)
+
+    def write(commit: Commit, batch: DataFrame, _: int) -> None:
+        append_compacting(store, commit, "first_sightings", batch)
+
+    return into_store(new, store, "first_sightings", write)
 
 
 def delivery_spans(rows: DataFrame, store: Store) -> DataStreamWriter:
@@ -75,7 +73,7 @@ def delivery_spans(rows: DataFrame, store: Store) -> DataStreamWriter:
             F.max("received_at").alias("last_at"),
             F.count("*").alias("row_count"),
         )
-        commit.append("delivery_spans", spans)
+        append_compacting(store, commit, "delivery_spans", spans)
 
     return into_store(arrivals.drop("row_id", *FIELDS), store, "delivery_spans", write)
 

@@ -6,15 +6,15 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stocktally.operators.gates import passed
 from stocktally.operators.joins import balanced_join, not_matching
-from stocktally.operators.numbering import greatest, number_lines
+from stocktally.operators.numbering import number_lines
 from stocktally.operators.ranking import number_rows
-from stocktally.plans import gated, run_log
+from stocktally.plans import environment, gated, run_log
 from stocktally.plans.runs import Run
 from stocktally.schemas import FIELDS, SITE_DAY
 from stocktally.session import concurrently
 from stocktally.sources.scratch import materialize
 from stocktally.sources.store import Commit, Store
-from stocktally.streaming.batches import into_store
+from stocktally.streaming.batches import append_compacting, into_store
 
 SHEETS = "stream_sheets"
 QUARANTINE = "rejected_counts"
@@ -31,7 +31,7 @@ def import_counts(rows: DataFrame, store: Store, run: Run) -> DataStreamWriter:
     store.create(SHEETS, run_log.TABLE, "stock_counts")
     lookups = gated.Lookups.read(store).materialized()
 
-    def write(commit: Commit, batch: DataFrame, number: int) -> None:
+    def write(commit: Commit, batch: DataFrame, _: int) -> None:
         entries = materialize(run_log.log_entries(gated.assess(batch, lookups), run))
         sheets, lines, line_count = concurrently(
             store.spark,
@@ -43,12 +43,13 @@ def import_counts(rows: DataFrame, store: Store, run: Run) -> DataStreamWriter:
         numbered = balanced_join(lines, sheets, SITE_DAY).withColumns(
             {"sheet_id": F.when(passed(5), F.col("sheet_id")), "line_no": F.col("line_no") + lines_before}
         )
-        log = commit.append(run_log.TABLE, numbered, f"{run.id}-batch-{number}")
+        log = append_compacting(store, commit, run_log.TABLE, numbered, prefix=f"{run.id}-batch-")
         rejected = log.where(~passed(6)).select("row_id", "file_name", *FIELDS, "failed_gate", "error_description")
         concurrently(
             store.spark,
-            lambda: commit.append("stock_counts", run_log.loaded_rows(log), f"{OWN_PARTS}{number}"),
-            lambda: commit.append(QUARANTINE, rejected),
+            lambda: append_compacting(store, commit, "stock_counts", run_log.loaded_rows(log), prefix=OWN_PARTS),
+            lambda: append_compacting(store, commit, QUARANTINE, rejected),
+            lambda: environment.record_sheets(store, commit, log),
         )
         commit.mark(LINES_NUMBERED, lines_before + line_count)
 
@@ -58,8 +59,7 @@ def import_counts(rows: DataFrame, store: Store, run: Run) -> DataStreamWriter:
 def _open_sheets(store: Store, commit: Commit, entries: DataFrame) -> DataFrame:
     """Give the sites and days that have no sheet yet the next free ids, and return all sheets."""
     known = store.read(SHEETS)
-    from_others = [part for part in store.parts("stock_counts") if not part.startswith(OWN_PARTS)]
-    in_use = known.select("sheet_id").unionByName(store.read("stock_counts", from_others).select("sheet_id"))
+    own_parts = [part for part in store.parts("stock_counts") if part.startswith(OWN_PARTS)]
     new, _ = number_rows(not_matching(entries.select(*SITE_DAY).distinct(), known, SITE_DAY), SITE_DAY, "sheet_id")
-    new = new.withColumn("sheet_id", F.col("sheet_id") + greatest(in_use, "sheet_id"))
-    return known.unionByName(commit.append(SHEETS, new))
+    new = new.withColumn("sheet_id", F.col("sheet_id") + environment.last_sheet_id(store, own_parts))
+    return known.unionByName(append_compacting(store, commit, SHEETS, new))

@@ -87,6 +87,9 @@ def awkward_tables() -> dict[str, list]:
         "stock_locations": [
             (1, 1, " x"), (1, 2, None), (2, None, "y"), (2, 1, "y"), (3, 0, ""), (4, 77, "z"), (7, 3, ""),
         ],
+        "selling_prices": [(*policy()[:3], pick([None, -1, 0, 1, 4, 20, "9999999999999.99"])) for _ in range(40)],
+        "supplier_register": [(pick(range(5)), pick(TEXTS), pick(FLAGS)) for _ in range(8)] + [(6, None, "T")],
+        "product_suppliers": [(pick([None, *range(10)]), pick([None, *range(7)])) for _ in range(30)],
     }
 
 

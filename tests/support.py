@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stocktally import schemas
 from stocktally.plans.runs import Run
-from stocktally.sources.store import Commit
+from stocktally.sources.store import Commit, Store
 from stocktally.wording import HEADERS
 
 RUN = Run(datetime(2025, 5, 1))
@@ -32,7 +32,8 @@ ARROW_TYPES = {
 
 INPUT_TABLES = [
     "raw_counts", "file_lines", "stock_counts", "products", "product_variants", "box_barcodes", "product_lots",
-    "price_policies", "product_crosswalk", "stock_balances", "companies", "stock_locations",
+    "price_policies", "product_crosswalk", "stock_balances", "companies", "stock_locations", "selling_prices",
+    "supplier_register", "product_suppliers",
 ]
 
 # Rows are tuples in column order. Variant 20 is lot-controlled, 30 is inactive, and product 4 has no variant.
@@ -168,3 +169,18 @@ def stopped_while_writing(table: str, after: int = 0) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Commit, "_write", write_or_stop)
         yield
+
+
+@contextmanager
+def stopped_while_publishing(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the job in the block to be cut off just before it publishes ``table``, once it has ``after`` times."""
+    publish, attempts = Store._publish, count()
+
+    def publish_or_stop(store, commit):
+        if commit.changes["tables"].get(table, {}).get("parts") and next(attempts) >= after:
+            raise InterruptedError("stopped by the test")
+        return publish(store, commit)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(Store, "_publish", publish_or_stop)
+        yield

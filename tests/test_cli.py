@@ -79,3 +79,21 @@ def test_stream_catches_up(stocktally, store, make_folder):
     landed = f"{make_folder(raw_counts=[raw_count(1), raw_count(2)])}/raw_counts.parquet"
     assert stocktally("stream", "first-sightings", landed) == 0
     assert tuples(store.read("first_sightings"), "row_id") == [(1,)]
+
+
+def test_from_landed_files_to_closed_counts(stocktally, store, make_folder, count_file):
+    def later(hour: int, *words: str) -> int:
+        return main([*words, "--store", store.root, "--run-time", f"2025-05-01T{hour}:00:00"])
+
+    count_file.write_text("\n".join([HEADER_LINE, count_line(), count_line(product_code="4", variant_code="4")]))
+    assert stocktally("land", count_file.parent, "--tables", make_folder(stock_counts=[stock_count()])) == 0
+    assert stocktally("validate") == stocktally("preview") == stocktally("worklist") == 0
+    assert "3.000;5.000;changed" in report_text(f"{store.reports}/preview_20250501083000")
+    assert "CPD;4;4;1;1;5.000;1" in report_text(f"{store.reports}/unresolved_keys_20250501083000")
+    assert stocktally("analyse", "resent-files") == stocktally("stream", "delivery-spans") == 0
+    assert tuples(store.read("delivery_spans"), "file_name", "row_count") == [("count.csv", 2)]
+
+    assert stocktally("import", "--continue-sheets") == later(10, "retry", "2025-05-01T08:30:00") == 0
+    assert later(11, "retry", "2020-01-01T00:00:00") == 1
+    assert later(12, "close") == 0
+    assert tuples(store.read("stock_counts"), "sheet_id", "variant_id", "processed_flag") == [(8, 10, "T"), (9, 4, "T")]

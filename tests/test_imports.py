@@ -7,6 +7,8 @@ import pytest
 
 from stocktally import wording
 from stocktally.plans import accumulating, audits, backfills, follow_up, gated, lots, merges, run_log
+from stocktally.plans.runs import Run
+from stocktally.sources.filesystem import SharedPath
 from stocktally.sources.store import Store
 from stocktally.sources.tables import TableFolder
 from tests.support import (
@@ -142,8 +144,10 @@ def test_stopped_import_leaves_the_old_table_and_reruns_agree(make_store, run_im
     with stopped_while_writing("stock_counts"):
         run_import(store, store.read("raw_counts"), RUN)
     assert_same_rows(store.read("stock_counts"), old)
+    assert all(entry.name.startswith("draft-") for entry in SharedPath(store.spark, store.reports).entries())
 
-    run_import(store, store.read("raw_counts"), RUN)
+    reports = run_import(store, store.read("raw_counts"), RUN).reports
+    assert len(reports) == 2 and all(report.path.endswith(RUN.id) for report in reports.values())
     first = store.read("stock_counts")
     run_import(store, store.read("raw_counts"), RUN)
     assert first.count() == 2
@@ -193,3 +197,23 @@ def test_retry_keeps_recovered_rows_apart(make_store):
     follow_up.retry_unresolved(store, unresolved, RUN)
     assert tuples(store.read("recovered_rows"), "product_code", "quantity_text", "variant_id") == [("4", "5", 4)]
     assert tuples(store.read("still_rejected_rows"), "product_code", "outcome") == [("5", "still_unknown")]
+
+
+def test_recovered_rows_load_once_with_uncut_fields_on_sheets_of_their_own(make_store):
+    rows = [
+        raw_count(1),
+        raw_count(2, product_code="0" * 150 + "4", variant_code="4"),
+        raw_count(3, product_code="5", variant_code="5"),
+        raw_count(4, location_text="2", cost_text=None),
+    ]
+    store = make_store(raw_counts=rows, price_policies=[(1, 10, 1, 0, 0, 10**9, 0)])
+    gated.run_import(store, store.read("raw_counts"), RUN)
+    follow_up.complete_master_data(store, None, LATER_RUN)
+    with stopped_while_writing("stock_counts"):
+        follow_up.load_recovered(store, RUN, LATER_RUN)
+    for run in (LATER_RUN, LATER_RUN, Run(datetime(2025, 7, 1))):
+        log = follow_up.load_recovered(store, RUN, run)
+        assert tuples(store.read("stock_counts"), "sheet_id", "line_no", "variant_id") == [(1, 1, 10), (3, 1, 4)]
+    assert tuples(log, "row_id", "failed_gate") == [(3, 4)]
+    with pytest.raises(follow_up.UnusableRun):
+        follow_up.load_recovered(store, RUN, RUN)

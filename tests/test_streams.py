@@ -1,5 +1,6 @@
 """Each stream gets its rows shuffled and in several files, is stopped twice, and must still end right."""
 
+import os
 from collections.abc import Callable
 from functools import partial
 from random import Random
@@ -12,9 +13,18 @@ from stocktally.queries import equivalent_sql
 from stocktally.queries.streams.catch_up import stream_drop_repeats, stream_import_counts
 from stocktally.schemas import FIELDS, SITE_DAY
 from stocktally.sources.store import Store
-from stocktally.streaming import counts, deliveries, imports
+from stocktally.streaming import counts, deliveries, imports, landing
 from stocktally.streaming.batches import arriving, catch_up, with_state_on_disk
-from tests.support import RUN, assert_same_rows, sql, tuples
+from tests.support import (
+    RUN,
+    assert_same_rows,
+    settings,
+    sql,
+    stock_count,
+    stopped_while_publishing,
+    tuples,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -111,11 +121,63 @@ def test_delivery_sessions(run_with_stops, folders):
 
 def test_latest_counts(run_with_stops, folders):
     store = run_with_stops("stock_counts", counts.latest_counts)
-    assert_same_rows(store.read("latest_counts"), sql(folders["awkward"], equivalent_sql("stream_latest_counts")))
+    latest = counts.latest_day(store.read("latest_counts"))
+    assert_same_rows(latest, sql(folders["awkward"], equivalent_sql("stream_latest_counts")))
 
 
 def test_audit_totals_and_findings(run_with_stops, folders):
     store = run_with_stops("stock_counts", counts.audit_lines, audits.INPUT_TABLES)
     totals = sql(folders["awkward"], equivalent_sql("stream_audit_findings"))
-    assert_same_rows(store.read("sheet_findings"), totals)
+    assert_same_rows(counts.per_sheet(store.read("sheet_findings")), totals)
     assert store.read("line_findings").count() == sum(map(sum, tuples(totals, *audits.AUDITS))) > 0
+
+
+def test_small_batches_leave_a_large_table_alone_and_their_parts_stay_few(spark, folders, tmp_path):
+    store = Store.trial(spark, folders["empty"])
+
+    def deliver(names: range, variants: int) -> None:
+        rows = [stock_count(location_id=site, variant_id=number) for site in range(100) for number in range(variants)]
+        for name in names:
+            write_table(tmp_path / f"{name}.parquet", "stock_counts", rows)
+        catch_up(counts.latest_counts(arriving(spark, "stock_counts", str(tmp_path), files_per_batch=1), store))
+
+    deliver(range(1), variants=50)
+    large_part = set(store.read("latest_counts").inputFiles())
+    deliver(range(1, 11), variants=1)
+    assert large_part <= set(store.read("latest_counts").inputFiles()) and len(store.parts("latest_counts")) <= 4
+    assert tuples(counts.latest_day(store.read("latest_counts")).groupBy("row_count").count()) == [(1, 4900), (11, 100)]
+
+
+def test_a_session_with_state_on_disk_keeps_the_other_settings(spark):
+    key = "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
+    with settings(spark, {key: "7m"}):
+        assert with_state_on_disk(spark).conf.get(key) == "7m"
+
+
+def test_landing_accounts_for_every_file_and_survives_a_stop(spark, folders, tmp_path):
+    store = Store.trial(spark, folders["empty"])
+    (tmp_path / "april").mkdir()
+    (tmp_path / "april/x.csv").write_text('Lote;Quantidade\n NULL ;""\nshort\nb;2\n')
+    os.utime(tmp_path / "april/x.csv", (0, 86400))
+    (tmp_path / "bad.csv").write_text("Nome\nRice\n")
+    (tmp_path / "y.csv").write_text("Quantidade;Lote\n3;c\n")
+    with stopped_while_publishing("raw_counts", after=1):
+        catch_up(landing.land_files(store, str(tmp_path), files_per_commit=1))
+    assert tuples(store.read("raw_counts").selectExpr("unix_seconds(received_at)")) == [(86400,)] * 2
+    catch_up(landing.land_files(store, str(tmp_path)))
+
+    (tmp_path / "_late.csv").write_text("Lote\nd\n")
+    (tmp_path / "empty.csv").touch()
+    catch_up(landing.land_files(store, str(tmp_path)))
+    rows = tuples(store.read("raw_counts"), "row_id", "lot_text", "quantity_text")
+    assert [row[1:] for row in rows] == [(" NULL ", None), ("b", "2"), ("c", "3"), ("d", None)]
+    assert len({row[0] for row in rows}) == 4
+    assert tuples(store.read("landed_files"), "file_name", "accepted_lines", "refused_lines") == [
+        ("_late.csv", 1, 0),
+        ("april/x.csv", 2, 1),
+        ("bad.csv", 0, 1),
+        ("empty.csv", 0, 0),
+        ("y.csv", 1, 0),
+    ]
+    assert tuples(store.read("refused_lines"), "line_text") == [("Rice",), ("short",)]
+    assert_same_rows(spark.read.parquet(f"{landing.feed_folder(store)}/*"), store.read("raw_counts"))

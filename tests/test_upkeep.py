@@ -5,12 +5,21 @@ from pathlib import Path
 
 import pytest
 
-from stocktally.plans import audits, backfills, catalog_audits, crosswalks, environment, lots, merges
+from stocktally.plans import audits, backfills, closing, catalog_audits, crosswalks, environment, lots, merges
 from stocktally.schemas import TABLES
 from stocktally.sources import legacy_exports
 from stocktally.sources.store import Store
 from stocktally.sources.tables import TableFolder, UnreadableTable
-from tests.support import RUN, assert_same_rows, raw_count, report_text, stock_count, stopped_while_writing, tuples
+from tests.support import (
+    RUN,
+    assert_same_rows,
+    raw_count,
+    report_text,
+    stock_count,
+    stopped_while_publishing,
+    stopped_while_writing,
+    tuples,
+)
 
 DAY = date(2025, 5, 1)
 
@@ -54,7 +63,7 @@ def test_audits_write_nothing_if_a_table_is_damaged(spark, make_folder, tmp_path
 def test_supplier_audit_finds_each_kind_of_fault(spark, make_store):
     store = make_store()
     links = spark.sql("FROM VALUES (1, 5), (1, 5), (2, 6), (3, 5), (4, 5), (9, 5) links(product_id, supplier_id)")
-    suppliers = spark.sql("SELECT 5 AS supplier_id")
+    suppliers = spark.sql("SELECT 5 AS supplier_id, 'F' AS inactive_flag")
     products, variants = store.read("products"), store.read("product_variants")
     findings = catalog_audits.supplier_findings(links, products, variants, suppliers)
     assert tuples(findings, "audit", "product_id") == [
@@ -120,10 +129,10 @@ def test_resumed_batches_end_like_unbroken_ones(make_store):
     unbroken, resumed = make_store(), make_store()
     batches = backfills.backfill_balances_in_batches(unbroken, DAY, batch_rows=4)
     assert tuples(batches) == [(1, 4, 5, 2, 20, 1, 1), (2, 4, 1, 3, 30, 2, 1), (3, 1, 0, 3, 30, 2, 2)]
-    with stopped_while_writing("stock_balances", after=1):
-        backfills.backfill_balances_in_batches(resumed, DAY, batch_rows=4, batches_per_commit=1)
+    with stopped_while_publishing("stock_balances", after=1):
+        backfills.backfill_balances_in_batches(resumed, DAY, batch_rows=4)
     assert resumed.read("stock_balances").count() == 4
-    assert_same_rows(backfills.backfill_balances_in_batches(resumed, DAY, batch_rows=4, batches_per_commit=1), batches)
+    assert_same_rows(backfills.backfill_balances_in_batches(resumed, DAY, batch_rows=4), batches)
     assert_same_rows(resumed.read("stock_balances"), unbroken.read("stock_balances"))
 
 
@@ -175,3 +184,26 @@ def test_a_later_allocation_continues_after_the_first(make_store):
     first = crosswalks.allocate_ids(store, rows.where("row_id < 2"))
     assert tuples(first) == [("Y", "10", 31, -1), ("Z", "10", 32, -2)]
     assert tuples(crosswalks.allocate_ids(store, rows)) == [("X", "10", 33, -3)]
+
+
+def test_closing_books_each_change_once_and_survives_a_stop(make_store):
+    closed, earlier = {"processed_flag": "T"}, {"count_date": date(2024, 1, 1)}
+    rows = [
+        *[stock_count(**closed, **earlier), stock_count(quantity=5), stock_count(quantity=1, unit_cost=None)],
+        *[stock_count(variant_id=11, **closed), stock_count(variant_id=11, **earlier)],
+        stock_count(variant_id=12, quantity=None),
+        stock_count(variant_id=13, processed_flag="f"),
+        stock_count(variant_id=30),
+    ]
+    store = make_store(stock_counts=rows)
+    with stopped_while_writing("stock_adjustments"):
+        closing.close_counts(store, RUN)
+    assert [row[3:] for row in tuples(closing.close_counts(store, RUN))] == [
+        (10, "posted", date(2024, 2, 29), 3, 6, 6, 10),
+        (11, "no_effect", date(2024, 2, 29), 3, 3, 6, 6),
+        (12, "no_effect", None, 0, 0, 0, 0),
+        (30, "inactive", None, None, None, None, None),
+    ]
+    assert closing.close_counts(store, RUN).isEmpty()
+    assert tuples(store.read("stock_adjustments"), "variant_id", "value_after") == [(10, 10)]
+    assert tuples(store.read("stock_counts").groupBy("processed_flag").count()) == [("T", 7), ("f", 1)]
