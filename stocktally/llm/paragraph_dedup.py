@@ -20,6 +20,7 @@ from stocktally.llm.arrays import (
     offsets_of,
     ranges,
     raw_bytes,
+    run_offsets,
     text_slices,
     winnow,
 )
@@ -39,7 +40,7 @@ class Paragraphs:
 
     A paragraph is a line of at least ``min_words`` words. Text is often pasted without line breaks, so a pasted
     passage is a paragraph too. Its ends are found to within ``seam_words`` words, so that every verbatim passage
-    of ``min_words + seam_words`` words or more gives one.
+    of ``min_words + seam_words`` words or more gives one. Periodic text is cut into windows of ``min_words``.
 
     Two are alike if the Jaccard similarity of their ``width``-word shingles, with A to Z in lower case, is at
     least ``percent`` percent. A pair just at that limit is found with probability ``recall`` or more.
@@ -186,6 +187,7 @@ def _pasted_passages(texts: DataFrame, settings: Paragraphs) -> DataFrame:
                 if stop - first >= settings.min_words:
                     own = marks[first : stop - settings.min_words + 1]
                     starts, _ = winnow(own, min(settings.seam_words + 1, len(own)))
+                    starts = starts[_once_per_window(starts, own[starts], settings.min_words)]
                     yield doc_id, starts.astype(np.int32), own[starts].view(np.int64)
 
     schema = "doc_id long, start array<int>, mark array<long>"
@@ -202,3 +204,12 @@ def _pasted_passages(texts: DataFrame, settings: Paragraphs) -> DataFrame:
     both_ends = runs.selectExpr("stack(2, doc_id, start, end, source, start + shift, end + shift)")
     both_ends = both_ends.toDF("doc_id", "start", "end")
     return both_ends.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("passages"))
+
+
+def _once_per_window(starts: np.ndarray, marks: np.ndarray, window: int) -> np.ndarray | slice:
+    """Which samples to keep: periodic text samples the same window every few words, and once per window is enough."""
+    runs = run_offsets(marks)
+    if len(runs) > len(marks):
+        return slice(None)
+    run_starts = np.repeat(starts[runs[:-1]], np.diff(runs))
+    return run_offsets(starts - (starts - run_starts) % window)[:-1]

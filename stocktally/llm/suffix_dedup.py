@@ -129,17 +129,21 @@ def _pieces(
     for start, end in proven:
         covered[start:end] = True
     covered = covered.tobytes()
+    # Periodic text has the same anchor every few bytes. Those share a piece, or each would carry a whole window.
+    by_anchor = defaultdict(list)
     for start, stop, anchor in zip(firsts[positions].tolist(), stops.tolist(), symbols[positions].tolist()):
         if start < stop:
-            end = stop - 1 + min_bytes
-            yield start, end, anchor, covered.find(0, start, end) >= 0
+            own, end = by_anchor[anchor], stop - 1 + min_bytes
+            own.append((own.pop()[0] if own and end - own[-1][0] <= 2 * min_bytes else start, end))
+    for anchor, own in by_anchor.items():
+        yield from ((start, end, anchor, covered.find(0, start, end) >= 0) for start, end in own)
 
 
 @stored_step
 def _compare_rims(pieces: DataFrame, texts: DataFrame, min_bytes: int, group_size: int) -> DataFrame:
     """The repeated windows among all those that have the anchor of a piece in doubt.
 
-    The pieces of a frequent anchor are split into parts by document. Each part finds its own repeats, and then
+    The pieces of a frequent anchor are split into parts by their place. Each part finds its own repeats, and then
     deals one witness of each distinct window to the parts again, this time by the window's digest.
     """
 
@@ -197,7 +201,7 @@ def _repeated_windows(pieces: Iterable[tuple], min_bytes: int) -> tuple[Iterator
             if first is not here or len(copies) > 1:
                 repeated[text].add(offset)
                 repeated[first[0]].add(first[1])
-    # All windows of a piece hold its anchor, so the repeated ones form one span.
+    # A piece is at most two windows long, so its repeated windows form one span.
     spans = (
         (doc_id, start + min(offsets), start + max(offsets) + min_bytes)
         for text, offsets in repeated.items()

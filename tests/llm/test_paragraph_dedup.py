@@ -30,10 +30,12 @@ def test_later_copies_go_wherever_they_stand_and_all_else_stays(spark, rng):
     ]
     own_line = prose(rng, 45)
     lined = [f"intro\n{edited(rng, line, 2).replace('k', 'K')}\n{notice}", f"{own_line}\nthen\n{own_line}"]
+    lined.append(" ".join(["spam"] * 200_000))
     hosts = [(f"{prose(rng, 80)} before{number}", f"after{number} {prose(rng, 80)}") for number in range(30)]
     texts = untouched + lined + [f"{before} {' '.join(passage)} {after}" for before, after in hosts]
     cut = remove_repeated_paragraphs(untidy(documents(spark, texts)))
     kept = [text for _, text in tuples(cut, "doc_id", "kept_text")]
-    assert kept[:-30] == [*untouched, f"intro\n\n{notice}", f"{own_line}\nthen\n"]
+    assert kept[:-31] == [*untouched, f"intro\n\n{notice}", f"{own_line}\nthen\n"]
+    assert kept[-31].split() == ["spam"] * 80
     for text, (before, after) in zip(kept[-30:], hosts):
         assert text.startswith(before) and text.endswith(after) and len(set(text.split()) & set(passage)) <= 11

@@ -38,6 +38,7 @@ def test_removed_bytes_equal_brute_force(spark, rng, length):
         *(edited(rng, base, rng.randint(0, 6)) for _ in range(12)),
         *("".join(rng.choices("ab", k=600)) for _ in range(8)),
         *[f"<{exact}>", f"({exact})", f"<{short}>", f"({short})", halves[:10], halves[10:], halves],
+        *["-" * 20_000, "|" + "=-" * length, "".join(f"<tr><td>{row % 50}</td></tr>" for row in range(90))],
         *["z" * length, "y" * (length + 1), "é😀x" * length, f"{twice} and {twice}", prose(rng, 30_000)],
     ]
     docs = documents(spark, texts)
