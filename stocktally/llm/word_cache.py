@@ -62,6 +62,8 @@ class WordCache:
         ids = self._ids.take(places).take(words.indices)
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget_half()
+        # The cache's arrays are replaced by larger ones, whose old memory Arrow would otherwise hold on to.
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)].astype(np.int64)
 
     def _places(self, distinct: pa.Array) -> np.ndarray:
