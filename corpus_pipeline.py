@@ -3,8 +3,12 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All stages but
 the last return the columns that they were given. Every stage leaves out rows without a ``doc_id``, keeps the one
 with the greatest text of several rows with the same id, and reads a null text as empty.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from stocktally.llm.queries import BYTE_TOKENIZER
 from stocktally.llm.steps import stored
 from stocktally.llm.suffix_dedup import remove_repeats
 from stocktally.llm.word_cache import tokenizer_path
+from stocktally.session import build_session
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return docs.join(unwanted, docs["doc_id"] == unwanted["doc_id"], "left_anti")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token ids, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
