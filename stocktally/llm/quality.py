@@ -44,7 +44,8 @@ THRESHOLDS = (
     Threshold("symbols", "n_symbols", "n_words", most=0.1),
     Threshold("capitals", "n_capitals", "word_chars", most=0.4),
     Threshold("stop_words", "n_stop_words", "n_words", least=0.02),
-    Threshold("repeated_lines", "n_dup_lines", "n_lines", most=0.3),
+    Threshold("repeated_lines", "n_dup_lines", "n_lines", most=0.5),
+    Threshold("repeated_line_text", "dup_line_bytes", "line_bytes", most=0.25),
     Threshold("line_length", "n_words", "n_lines", least=3),
 )
 
@@ -55,7 +56,8 @@ def judge_quality(
     """Add or replace the struct ``quality``, without a shuffle or a user function. Its fields are:
 
     - ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_capitals`` and ``n_stop_words``.
-    - ``n_lines`` (lines with a word) and ``n_dup_lines`` (those equal to an earlier one).
+    - ``n_lines`` (lines with a word) and ``n_dup_lines`` (those equal to an earlier one), and their sizes
+      ``line_bytes`` and ``dup_line_bytes``.
     - ``n_repeat_words``: the words inside three-word windows that the text has more than once.
     - ``failed``: the names of the thresholds missed, and ``kept``: whether there are none.
 
@@ -103,11 +105,17 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "line_bytes": _total_bytes(lines),
+        "dup_line_bytes": _total_bytes(lines) - _total_bytes(F.array_distinct(lines)),
         "n_repeat_words": F.when(F.size(words) > 3, _repeated_words(words)).otherwise(0),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
 
+def _total_bytes(texts: Column) -> Column:
+    return F.octet_length(F.array_join(texts, ""))
+
+
 def _repeated_words(words: Column) -> Column:
     """Sort the three-word windows by hash, take those with an equal neighbour, and measure what they cover."""
 

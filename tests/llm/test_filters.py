@@ -36,6 +36,7 @@ def test_each_threshold_rejects_its_own_kind_of_junk(spark, rng):
     unique = [f"word{number}" for number in range(100)]
     cases = {
         " ".join(["the", *unique[:49]]): [],
+        f"our shop\n{prose(rng, 80)}\nour shop": [],
         " ".join(["the", *unique[:48]]): ["length"],
         " ".join(["the", "of", *unique[:48], *unique[50:75] * 2]): [],
         " ".join(["the", "of", *unique[:47], *unique[50:75] * 2]): ["repeated_words"],
@@ -43,14 +44,15 @@ def test_each_threshold_rejects_its_own_kind_of_junk(spark, rng):
         " | ".join(prose(rng, 3) for _ in range(40)): ["symbols"],
         prose(rng, 80).upper(): ["capitals"],
         " ".join(unique): ["stop_words"],
-        prose(rng, 200) + "\nsee more" * 3: ["repeated_lines"],
+        prose(rng, 200) + "\nsee more" * 4: ["repeated_lines"],
+        prose(rng, 100) + f"\n{'-' * 500}" * 2: ["word_length", "repeated_line_text"],
         "\n".join(["the", *unique[:49]]): ["line_length"],
         "": ["length"],
         None: ["length"],
     }
     docs = documents(spark, cases)
     assert {row.text: row.quality.failed for row in judge_quality(docs).collect()} == cases
-    assert keep_good_documents(docs).collect() == docs.where("doc_id in (0, 2)").collect()
+    assert keep_good_documents(docs).collect() == docs.where("doc_id in (0, 1, 3)").collect()
 
 
 def test_thresholds_can_be_replaced(spark, rng):
