@@ -84,21 +84,20 @@ def score(
         with broadcast_for_step(spark, _load_part(model, held)) as part:
             probe = partial(_probe_batches, part=part, held=held, buckets=model.buckets)
             probed.append(stored(texts.mapInArrow(probe, "doc_id long, levels binary")))
-    order, openings, mass = model.order, model.texts, _smoothed_mass(model.tokens, model.vocabulary)
+    shape, openings, mass = (len(probed), -1, model.order), model.texts, _smoothed_mass(model.tokens, model.vocabulary)
 
     def smooth(rows: Iterable[tuple]) -> Iterator[tuple]:
         for doc_id, parts in rows:
-            levels = np.frombuffer(parts, np.uint8).reshape(part_count, -1, order).max(axis=0)
+            levels = np.frombuffer(parts, np.uint8).reshape(shape).max(axis=0)
             counts = _COUNT_AT_LEVEL[levels[:, 0]]
             chances = (counts + 0.5) / mass
-            for width in range(1, order):
+            for longer in levels.T[1:]:
                 contexts = np.concatenate([[openings], counts[:-1]])
                 # No n-gram is more frequent than its two ends, which undoes most false hits.
-                counts = np.minimum(np.minimum(counts, contexts), _COUNT_AT_LEVEL[levels[:, width]])
+                counts = np.minimum(np.minimum(counts, contexts), _COUNT_AT_LEVEL[longer])
                 chances += trust * (counts - contexts * chances) / (contexts + prior)
             yield doc_id, len(levels), np.log10(np.minimum(chances, 1)).sum()
 
-    part_count = len(probed)
     return map_rows(union_all(probed).groupBy("doc_id").agg(F.listagg("levels")), smooth, _SCORES)
 
 
@@ -204,29 +203,33 @@ def _build_segment(bucket: int, grams: np.ndarray, counts: np.ndarray, min_count
     return pa.table(summary | {"bits": [bits.tobytes()]})
 
 
-def _load_part(model: BloomModel, held: range) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each width, the segments of some buckets as a ragged array of blocks."""
-    rows = model.segments.where(F.col("bucket").between(held[0], held[-1])).select("width", "bucket", "bits").toArrow()
-    segments = [[np.zeros(1, np.uint64)] * len(held) for _ in range(model.order)]
-    for width, bucket, bits in zip(rows["width"].to_pylist(), rows["bucket"].to_pylist(), rows["bits"]):
-        segments[width - 1][bucket - held.start] = np.frombuffer(bits.as_buffer(), np.uint64)
-    return [(np.concatenate(own), offsets_of([len(segment) for segment in own])) for own in segments]
+def _load_part(model: BloomModel, held: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The blocks of some buckets' segments, and by width and bucket where each segment starts and its size."""
+    # Block 0 is empty, and stands for every segment without n-grams.
+    blocks, starts = bytearray(8), np.zeros((model.order, len(held)), np.int64)
+    sizes = np.ones_like(starts)
+    for segment in model.segments.where(F.col("bucket").between(held[0], held[-1])).toLocalIterator():
+        place = segment.width - 1, segment.bucket - held.start
+        starts[place], sizes[place] = len(blocks) // 8, len(segment.bits) // 8
+        blocks += segment.bits
+    return np.frombuffer(blocks, np.uint64), starts, sizes
 
 
 def _probe_batches(
     batches: Iterable[pa.RecordBatch], part: Broadcast, held: range, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """For each token and width one byte: the n-gram's level if this part holds its bucket, and else 0."""
+    blocks, *directory = part.value
     for batch in text_slices(batches):
         words, columns = split_words(batch["text"]), []
-        for width, (bits, segment_offsets) in enumerate(part.value, 1):
+        for width, (starts, sizes) in enumerate(zip(*directory), 1):
             grams, offsets = _token_ngrams(words, width)
             places, grams = pd.factorize(grams)
-            segments, sizes = bucket_of(grams, buckets) - held.start, np.diff(segment_offsets)
-            alive, levels = np.flatnonzero((segments >= 0) & (segments < len(held))), np.zeros(len(grams), np.uint8)
+            segments, levels = bucket_of(grams, buckets) - held.start, np.zeros(len(grams), np.uint8)
+            alive = np.flatnonzero((segments >= 0) & (segments < len(held)))
             for level in range(1, MAX_LEVEL + 1):
                 keys, own = _level_keys(grams[alive], level), segments[alive]
-                alive = alive[may_hold(bits[segment_offsets[own] + block_of(keys, sizes[own])], keys)]
+                alive = alive[may_hold(blocks[starts[own] + block_of(keys, sizes[own])], keys)]
                 if not len(alive):
                     break
                 levels[alive] = level
