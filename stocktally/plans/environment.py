@@ -47,11 +47,10 @@ def last_sheet_id(store: Store, recorded_parts: Iterable[str] = ()) -> int:
 
     Parts of that table that are known to have gone through `record_sheets` need not be read.
     """
-    drawn = store.mark(SHEET_COUNTER, 0)
-    if not store.has("stock_counts"):
-        return drawn
-    others = store.read("stock_counts", set(store.parts("stock_counts")) - set(recorded_parts))
-    return max(drawn, greatest(others, "sheet_id"))
+    held = 0
+    if store.has("stock_counts"):
+        held = greatest(store.read("stock_counts", set(store.parts("stock_counts")) - set(recorded_parts)), "sheet_id")
+    return max(held, store.mark(SHEET_COUNTER, held))
 
 
 def record_sheets(store: Store, commit: Commit, log: DataFrame) -> None:

@@ -134,7 +134,7 @@ class Store:
 
     def _paths(self, table: dict, parts: Iterable[str] | None = None) -> list[str]:
         wanted = set(table["parts"] if parts is None else parts)
-        paths = [path for part, path in table["parts"].items() if part in wanted]
+        paths = [path for part, entry in table["parts"].items() if part in wanted for path in _folders(entry)]
         return [escape_glob(path if ":/" in path else f"{self.root}/{path}") for path in paths]
 
 
@@ -175,14 +175,14 @@ class Commit:
     def replace_parts(self, name: str, rows: DataFrame, column: str, parts: Iterable[str]) -> None:
         """Replace the given parts of a table in one pass; ``column`` names each row's part."""
         written = self._store.write_parts(name, rows, column)
-        for part in parts:
-            self.add_written(written, part, part)
+        paths = {part: f"{written.path_prefix}{part}" for part in parts}
+        for path in paths.values():
+            SharedPath(self._store.spark, f"{self._store.root}/{path}").make_folder()
+        self._add(name, written.schema, paths)
 
-    def add_written(self, written: WrittenParts, value: object, part: str) -> None:
-        """Add the rows that `Store.write_parts` wrote for one value, if any, as the part ``part``."""
-        path = f"{written.path_prefix}{value}"
-        SharedPath(self._store.spark, f"{self._store.root}/{path}").make_folder()
-        self._add(written.table, written.schema, {part: path})
+    def add_numbered(self, written: WrittenParts, first: int, last: int, part: str) -> None:
+        """Let ``part`` hold what `Store.write_parts` wrote for these numbers: one entry, however many they are."""
+        self._add(written.table, written.schema, {part: [written.path_prefix, first, last]})
 
     def drop_parts(self, name: str, parts: Sequence[str]) -> None:
         """Take parts out of a table. Their files stay, for those who read an earlier version."""
@@ -204,11 +204,19 @@ class Commit:
     def _table(self, name: str) -> dict | None:
         return self.changes["tables"].get(name) or self.base["tables"].get(name)
 
-    def _add(self, name: str, schema: StructType, parts: dict[str, str]) -> None:
+    def _add(self, name: str, schema: StructType, parts: dict[str, str | list]) -> None:
         table = self._table(name)
         if table and StructType.fromJson(table["schema"]).simpleString() != schema.simpleString():
             raise ValueError(f"rows of type {schema.simpleString()} do not fit table {name}")
         self._set(name, schema, {**(table["parts"] if table else {}), **parts})
 
-    def _set(self, name: str, schema: StructType, parts: dict[str, str]) -> None:
+    def _set(self, name: str, schema: StructType, parts: dict[str, str | list]) -> None:
         self.changes["tables"][name] = {"schema": schema.jsonValue(), "parts": parts}
+
+
+def _folders(entry: str | list) -> list[str]:
+    """A part is one folder, or the numbered folders of `Commit.add_numbered`."""
+    if isinstance(entry, str):
+        return [entry]
+    prefix, first, last = entry
+    return [f"{prefix}{number}" for number in range(first, last + 1)]
