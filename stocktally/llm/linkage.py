@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stocktally.llm.arrays import map_rows
 from stocktally.llm.steps import stored, stored_step
 from stocktally.operators.components import connected_components
-from stocktally.operators.joins import balanced_join
+from stocktally.operators.joins import balanced_join, matching
 
 # Gets an array of labels and one tuple per further column of the items, and calls `unite` for linked items.
 Linker = Callable[..., None]
@@ -44,20 +44,36 @@ def link_items(items: DataFrame, shared: DataFrame, linker: Linker, block_size:
 
     ``items`` has a unique ``item`` and whatever ``linker`` needs, and ``shared`` comes from `shared_keys`.
 
-    The first pass compares each item with one block of those that have the same lowest neighbour, and with that
-    neighbour. In linear time, this gives most of a large group of near copies one label. The second pass is
-    exhaustive, but only for the keys that still span labels. No task holds more than two blocks of items.
+    A first pass gives most of a large group of near copies one label in linear time. The second pass is
+    exhaustive, but only for the keys that still span labels. No task holds more than about two blocks of items.
     """
-    nearest = stored(shared.groupBy("item").agg(F.min("pivot").alias("pivot")))
-    first_links = _compare(_pivot_tiles(nearest, block_size), items, linker)
-    lowered = first_links.groupBy(F.col("node").alias("item")).agg(F.min("other").alias("label"))
-    labels = stored(nearest.join(lowered, "item", "left").select("item", F.coalesce("label", "item").alias("label")))
-
+    labels = _quick_labels(items, shared, linker, block_size)
     tiles = _exhaustive_tiles(_mixed_groups(shared, labels), block_size)
     roots = connected_components(_compare(tiles, items, linker)).withColumnRenamed("node", "label")
     return balanced_join(labels, roots, ["label"]).select("item", F.coalesce("root", "label").alias("root"))
 
 
+def _quick_labels(items: DataFrame, shared: DataFrame, linker: Linker, block_size: int) -> DataFrame:
+    """Each item with a ``label``: itself or a lower item of its component.
+
+    Items with the same lowest neighbour form a group, which is compared block by block, each block together with
+    that neighbour. If a group has several blocks, those items that gave others their label meet again in the same way.
+    """
+    members = stored(shared.groupBy("item").agg(F.min("pivot").alias("pivot")))
+    labels = members.select("item", F.col("item").alias("label"))
+    while True:
+        members = members.where("item != pivot")
+        groups = members.groupBy("pivot").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+        links = _compare(_pivot_tiles(members, groups), items, linker)
+        lowered = stored(links.groupBy(F.col("node").alias("label")).agg(F.min("other").alias("lower")))
+        labels = balanced_join(labels, lowered, ["label"]).select("item", F.coalesce("lower", "label").alias("label"))
+        large = groups.where("blocks > 1")
+        if large.count() == 0:
+            return stored(labels)
+        winners = matching(members, lowered.select(F.col("lower").alias("item")), ["item"])
+        members = stored(matching(winners, large, ["pivot"]))
+
+
 @stored_step
 def _mixed_groups(shared: DataFrame, labels: DataFrame) -> DataFrame:
     """The items of all keys that span labels. Keys with the same lowest label form one group, named ``pivot``."""
@@ -67,9 +83,7 @@ def _mixed_groups(shared: DataFrame, labels: DataFrame) -> DataFrame:
     return mixed.groupBy("pivot", "item", "label").agg(F.bool_or("leads").alias("leads"))
 
 
-def _pivot_tiles(nearest: DataFrame, block_size: int) -> DataFrame:
-    followers = nearest.where("item != pivot")
-    groups = followers.groupBy("pivot").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+def _pivot_tiles(followers: DataFrame, groups: DataFrame) -> DataFrame:
     dealt = balanced_join(followers, groups, ["pivot"]).select("pivot", "item", F.pmod(F.xxhash64("item"), "blocks"))
     pivots = groups.select("pivot", "pivot", F.explode(_range(F.lit(0), F.col("blocks"))))
     members = dealt.union(pivots).toDF("pivot", "item", "block")

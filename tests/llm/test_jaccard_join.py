@@ -54,7 +54,7 @@ def test_prefix_tree_finds_the_components_of_all_pairs(percent):
         assert labels.tolist() == components(sets, lambda one, other: similar(one, other, percent))
 
 
-def test_a_key_on_most_items_costs_linear_work_in_bounded_tiles(spark):
+def test_a_large_group_costs_linear_work_in_bounded_tiles_even_if_its_first_item_is_a_stranger(spark):
     seen = spark.sparkContext.accumulator(0)
 
     def link_equal(labels, kinds):
@@ -64,8 +64,8 @@ def test_a_key_on_most_items_costs_linear_work_in_bounded_tiles(spark):
         for index, kind in enumerate(kinds):
             unite(labels, index, kinds.index(kind))
 
-    items = spark.range(3000).selectExpr("id as item", "id % 1000 = 999 as kind")
+    items = spark.range(3000).selectExpr("id as item", "id % 1000 = 0 as kind")
     keys = shared_keys(items.selectExpr("item", "0 as key", "true as leads"))
     roots = link_items(items, keys, link_equal, block_size=25)
-    assert Counter(root for _, root in tuples(roots)) == {0: 2997, 999: 3}
+    assert Counter(root for _, root in tuples(roots)) == {0: 3, 1: 2997}
     assert seen.value < 3 * 3000
