@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stocktally.llm.arrays import (
     GOLDEN,
@@ -29,9 +30,11 @@ from stocktally.llm.linkage import link_items, shared_keys, unite
 from stocktally.llm.spans import cut_spans, merge_spans, with_span_bytes
 from stocktally.llm.steps import stored, stored_step
 from stocktally.llm.words import Words, ngrams, split_words
-from stocktally.operators.joins import balanced_join
+from stocktally.operators.joins import balanced_join, union_all
 
-_SAMPLES = pa.schema({"doc_id": pa.int64(), "start": pa.list_(pa.int32()), "mark": pa.list_(pa.int64())})
+_PLACE = ["doc_id", "start", "end"]
+_INTS = pa.list_(pa.int32())
+_SAMPLES = pa.schema({"doc_id": pa.int64(), "start": _INTS, "end": _INTS, "mark": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -83,12 +86,13 @@ def repeated_paragraphs(docs: DataFrame, settings: Paragraphs = Paragraphs()) ->
     is its document. All others are ``removed``, unless they overlap it. Null and short texts have no paragraphs.
     """
     texts = texts_of(docs)
-    paragraphs = _paragraphs(texts, settings)
-    place = F.struct("doc_id", "start", "end")
-    copies = paragraphs.groupBy("digest").agg(
-        F.min("item").alias("item"), F.min(place).alias("first"), F.count("*").alias("members")
-    )
-    copies = stored(copies)
+    passages = _pasted_passages(texts, settings)
+    paragraphs = _paragraphs(texts, passages, settings)
+    origins = stored(passages.join(paragraphs, _PLACE).select("digest", "origin.*").distinct())
+    members = union_all([paragraphs.drop("bands"), origins])
+    totals = F.min("item").alias("item"), F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("members")
+    copies = stored(members.groupBy("digest").agg(*totals))
+
     banded = paragraphs.select("item", "bands").join(copies, "item", "left_semi")
     shared = shared_keys(banded.select("item", F.explode("bands").alias("key"), F.lit(True).alias("leads")))
     colliding = paragraphs.drop("digest").join(shared.select("item").distinct(), "item", "left_semi")
@@ -98,20 +102,20 @@ def repeated_paragraphs(docs: DataFrame, settings: Paragraphs = Paragraphs()) ->
     classes = stored(copies.join(roots, "item", "left").withColumn("root", F.coalesce("root", "item")))
     components = classes.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("members").alias("size"))
     keepers = balanced_join(classes, components.where("size > 1"), ["root"], "inner").select("digest", "keeper")
-    repeats = balanced_join(paragraphs.select("digest", "doc_id", "start", "end"), keepers, ["digest"], "inner")
+    repeats = balanced_join(members.drop("item"), keepers, ["digest"], "inner")
     removed = F.expr("doc_id != keeper.doc_id or start >= keeper.end").alias("removed")
-    return repeats.select("doc_id", "start", "end", F.col("keeper.doc_id").alias("kept_in"), removed)
+    return repeats.select(*_PLACE, F.col("keeper.doc_id").alias("kept_in"), removed).distinct()
 
 
 @stored_step
-def _paragraphs(texts: DataFrame, settings: Paragraphs) -> DataFrame:
+def _paragraphs(texts: DataFrame, passages: DataFrame, settings: Paragraphs) -> DataFrame:
     """Each paragraph's place, the ``digest`` of its bytes, the keys of its ``bands`` and a unique ``item``."""
     bands, rows = tune_bands(settings.percent / 100, settings.recall)
 
     def cut_and_sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             (data, bounds), words = raw_bytes(batch["text"]), split_words(batch["text"])
-            first, stop = _word_spans(data, words, batch["passages"], settings.min_words)
+            first, stop = _word_spans(batch, words, settings.min_words)
             starts, ends = words.starts[first], words.ends[stop - 1]
             owners = np.searchsorted(words.offsets, first, "right") - 1
             counts = stop - first - settings.width + 1
@@ -127,16 +131,18 @@ def _paragraphs(texts: DataFrame, settings: Paragraphs) -> DataFrame:
             }
             yield pa.record_batch(columns)
 
-    marked = texts.join(_pasted_passages(texts, settings), "doc_id", "left")
+    listed = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("passages"))
+    marked = texts.join(listed, "doc_id", "left")
     signed = marked.mapInArrow(cut_and_sign, "doc_id long, start int, end int, digest binary, bands array<long>")
     return signed.withColumn("item", F.monotonically_increasing_id())
 
 
-def _word_spans(data: np.ndarray, words: Words, passages: pa.ListArray, min_words: int) -> np.ndarray:
+def _word_spans(batch: pa.RecordBatch, words: Words, min_words: int) -> np.ndarray:
     """The first word and the word after the last of each distinct long line and passage of a batch."""
+    (data, bounds), passages = raw_bytes(batch["text"]), batch["passages"]
     breaks = np.union1d(words.offsets, np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))))
-    shifts = np.repeat(words.offsets[:-1], pc.list_value_length(passages).fill_null(0).to_numpy())
-    pasted = [shifts + column.to_numpy() for column in passages.flatten().flatten()]
+    shifts = np.repeat(bounds[:-1], pc.list_value_length(passages).fill_null(0).to_numpy())
+    pasted = [np.searchsorted(words.starts, shifts + ends.to_numpy()) for ends in passages.flatten().flatten()]
     spans = np.unique(np.concatenate([[breaks[:-1], breaks[1:]], pasted], axis=1), axis=1)
     return spans[:, spans[1] - spans[0] >= min_words]
 
@@ -171,7 +177,7 @@ def _link_alike(labels: np.ndarray, bands: Sequence[np.ndarray], texts: Sequence
 
 @stored_step
 def _pasted_passages(texts: DataFrame, settings: Paragraphs) -> DataFrame:
-    """``doc_id`` and its ``passages``, as spans of words: where text was pasted in, and where it came from.
+    """Each place where text was pasted in, with the place that it came from as ``origin``.
 
     Windows of ``min_words`` words are sampled by their content. A passage is a run of sampled windows whose first
     occurrences in the corpus follow each other in the same way.
@@ -183,27 +189,27 @@ def _pasted_passages(texts: DataFrame, settings: Paragraphs) -> DataFrame:
             words = split_words(batch["text"])
             sums = np.cumsum(np.insert(ngrams(words.hashes, settings.width), 0, 0))
             marks = mix(sums[shingles_per_window:] - sums[:-shingles_per_window])
-            for doc_id, first, stop in zip(batch["doc_id"].to_pylist(), words.offsets, words.offsets[1:]):
+            rows = zip(batch["doc_id"].to_pylist(), raw_bytes(batch["text"])[1], words.offsets, words.offsets[1:])
+            for doc_id, base, first, stop in rows:
                 if stop - first >= settings.min_words:
                     own = marks[first : stop - settings.min_words + 1]
                     starts, _ = winnow(own, min(settings.seam_words + 1, len(own)))
                     starts = starts[_once_per_window(starts, own[starts], settings.min_words)]
-                    yield doc_id, starts.astype(np.int32), own[starts].view(np.int64)
+                    place = words.starts[first + starts], words.ends[first + starts + settings.min_words - 1]
+                    yield doc_id, *(np.array(place) - base).astype(np.int32), own[starts].view(np.int64)
 
-    schema = "doc_id long, start array<int>, mark array<long>"
-    sampled = stored(texts.mapInArrow(lambda batches: batches_of(samples(batches), _SAMPLES), schema))
-    windows = sampled.select("doc_id", F.inline(F.arrays_zip("start", "mark")))
+    sampled = texts.mapInArrow(lambda batches: batches_of(samples(batches), _SAMPLES), from_arrow_schema(_SAMPLES))
+    windows = stored(sampled).select("doc_id", F.inline(F.arrays_zip("start", "end", "mark")))
     repeated_marks = stored(windows.groupBy("mark").count().where("count > 1").select("mark"))
     windows = stored(balanced_join(windows, repeated_marks, ["mark"], "left_semi"))
 
-    sources = windows.groupBy("mark").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    sources = windows.groupBy("mark").agg(F.min(F.struct(*_PLACE)).alias("first"))
     traced = balanced_join(windows, sources, ["mark"]).selectExpr(
-        "*", "first.doc_id as source", "first.start - start as shift", f"start + {settings.min_words} as end"
+        *_PLACE, "first.doc_id as source", "first.start - start as shift", "first.end - end as end_shift"
     )
-    runs = merge_spans(traced.where("doc_id != source or shift != 0"), ["doc_id", "source", "shift"])
-    both_ends = runs.selectExpr("stack(2, doc_id, start, end, source, start + shift, end + shift)")
-    both_ends = both_ends.toDF("doc_id", "start", "end")
-    return both_ends.distinct().groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("passages"))
+    runs = merge_spans(traced.where("doc_id != source or shift != 0"), ["doc_id", "source", "shift", "end_shift"])
+    origin = "struct(source as doc_id, start + shift as start, end + end_shift as end) as origin"
+    return runs.selectExpr(*_PLACE, origin)
 
 
 def _once_per_window(starts: np.ndarray, marks: np.ndarray, window: int) -> np.ndarray | slice:
