@@ -51,7 +51,9 @@ class SharedPath:
 
     def copy_to(self, target: SharedPath) -> None:
         files = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
-        files.copy(self._fs, self._path, target._fs, target._path, False, self._fs.getConf())
+        # The local file system's layer of checksums cannot open a name with a colon.
+        source = self._fs.getRaw() if str(self).startswith("file:") else self._fs
+        files.copy(source, self._path, target._fs, target._path, False, self._fs.getConf())
 
     def last_match(self) -> str | None:
         """Read this path as a glob and return the match that sorts last."""

@@ -206,7 +206,8 @@ class Commit:
 
     def _add(self, name: str, schema: StructType, parts: dict[str, str | list]) -> None:
         table = self._table(name)
-        if table and StructType.fromJson(table["schema"]).simpleString() != schema.simpleString():
+        # Rows may bring new columns, which the earlier parts then read as null.
+        if table and not _typed_columns(StructType.fromJson(table["schema"])) <= _typed_columns(schema):
             raise ValueError(f"rows of type {schema.simpleString()} do not fit table {name}")
         self._set(name, schema, {**(table["parts"] if table else {}), **parts})
 
@@ -214,6 +215,10 @@ class Commit:
         self.changes["tables"][name] = {"schema": schema.jsonValue(), "parts": parts}
 
 
+def _typed_columns(schema: StructType) -> set[str]:
+    return {field.simpleString() for field in schema}
+
+
 def _folders(entry: str | list) -> list[str]:
     """A part is one folder, or the numbered folders of `Commit.add_numbered`."""
     if isinstance(entry, str):
