@@ -100,7 +100,9 @@ def _screened_slices(texts: DataFrame, width: int, percent: int, buckets: int) -
             yield pa.RecordBatch.from_pylist([row])
 
     schema = "slice long, ids array<long>, sizes array<long>, offsets array<long>, shingles binary"
-    return texts.join(_lone_shingles(texts, width, buckets), "doc_id", "left").mapInArrow(screen, schema)
+    # Nearly every document has a row here, so it is never a table to broadcast.
+    lone = _lone_shingles(texts, width, buckets).hint("shuffle_hash")
+    return texts.join(lone, "doc_id", "left").mapInArrow(screen, schema)
 
 
 @stored_step

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocktally.llm.corpus import let, text_or_empty
+from stocktally.llm.sparse_join import sparse_join
+from stocktally.llm.steps import stored
 
 
 def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,11 +21,12 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
 def with_span_bytes(spans: DataFrame, texts: DataFrame) -> DataFrame:
     """Add each span's UTF-8 ``bytes``. A text meets all its spans at once, so it is not copied for each."""
     listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct(*spans.drop("doc_id").columns)).alias("spans"))
+    text = F.col("text").cast("binary")
 
     def filled(data: Column) -> Column:
         return F.transform("spans", lambda span: span.withField("bytes", _part(data, span.start, span.end)))
 
-    return texts.join(listed, "doc_id").select("doc_id", F.inline(let(F.col("text").cast("binary"), filled)))
+    return sparse_join(texts, stored(listed), "doc_id", "inner").select("doc_id", F.inline(let(text, filled)))
 
 
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
         "kept_bytes": F.when(untouched, data).otherwise(kept_bytes),
         "kept_text": F.when(untouched, F.col("text")).otherwise(kept_text),
     }
-    return docs.drop("removed_spans").join(per_document, "doc_id", "left").withColumns(columns)
+    return sparse_join(docs.drop("removed_spans"), stored(per_document), "doc_id", "left").withColumns(columns)
 
 
 def _part(data: Column, start: Column, end: Column) -> Column:

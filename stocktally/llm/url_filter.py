@@ -1,17 +1,14 @@
-"""URL filters: a few rules for hosts and paths, and a block list of any length behind a Bloom filter."""
+"""URL filters: a few rules for hosts and paths, and a block list of any length behind a blocked Bloom filter."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 from typing import Literal, NamedTuple
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.llm.bloom import block_of, blocks_for, mask_of, may_hold
+from stocktally.llm.sparse_join import MAX_FILTER_BYTES, sparse_join
 from stocktally.llm.steps import stored
-from stocktally.operators.joins import balanced_join
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 
@@ -41,11 +38,7 @@ def canonical_url(url: Column) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame,
-    block_list: DataFrame,
-    rules: Sequence[UrlRule] = (),
-    bits_per_url: int = 16,
-    max_filter_bytes: int = 32 * 2**20,
+    pages: DataFrame, block_list: DataFrame, rules: Sequence[UrlRule] = (), max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> DataFrame:
     """For each row of ``page_id`` and ``url``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``listed``.
 
@@ -59,19 +52,11 @@ def judge_urls(
     """
     url = F.col("url")
     listed = stored(block_list.select(canonical_url(url).alias("canonical")).dropna().distinct())
-    bits = pages.sparkSession.sparkContext.broadcast(_build_filter(listed, bits_per_url, max_filter_bytes))
-
-    @F.arrow_udf("boolean")
-    def in_filter(hashes: pa.Array) -> pa.Array:
-        keys = hashes.to_numpy().view(np.uint64)
-        return pa.array(may_hold(bits.value[block_of(keys, len(bits.value))], keys))
-
     parsed = pages.select(
         "page_id", _host(url).alias("host"), _part(url, 2).alias("path"), canonical_url(url).alias("canonical")
     )
-    suspect = in_filter(F.xxhash64("canonical"))
-    looked_up = balanced_join(parsed.where(suspect), listed.withColumn("listed", F.lit(True)), ["canonical"])
-    rows = looked_up.unionByName(parsed.where(~suspect), allowMissingColumns=True).withColumn("fit", _best_fit(rules))
+    marked = listed.withColumn("listed", F.lit(True)).hint("shuffle_hash")
+    rows = sparse_join(parsed, marked, "canonical", "left", max_filter_bytes).withColumn("fit", _best_fit(rules))
     return rows.select(
         "page_id",
         "host",
@@ -100,19 +85,3 @@ def _best_fit(rules: Sequence[UrlRule]) -> Column:
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
-
-
-def _build_filter(listed: DataFrame, bits_per_url: int, max_bytes: int) -> np.ndarray:
-    blocks = max(min(blocks_for(listed.count(), bits_per_url), max_bytes // 8), 1)
-
-    def bits_to_set(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch[0].to_numpy().view(np.uint64)
-            yield pa.record_batch({"block": block_of(keys, blocks), "mask": mask_of(keys).view(np.int64)})
-
-    masks = listed.select(F.xxhash64("canonical")).mapInArrow(bits_to_set, "block long, mask long")
-    # At most one row per block, however long the list is.
-    merged = masks.groupBy("block").agg(F.bit_or("mask")).toArrow()
-    bits = np.zeros(blocks, np.uint64)
-    bits[merged[0].to_numpy()] = merged[1].to_numpy().view(np.uint64)
-    return bits
