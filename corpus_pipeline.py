@@ -18,6 +18,7 @@ from stocktally.llm.decontamination import find_leaks
 from stocktally.llm.jaccard_join import near_duplicate_groups
 from stocktally.llm.quality import WORD, keep_good_documents
 from stocktally.llm.queries import BYTE_TOKENIZER
+from stocktally.llm.sparse_join import sparse_join
 from stocktally.llm.steps import stored
 from stocktally.llm.suffix_dedup import remove_repeats
 from stocktally.llm.word_cache import tokenizer_path
@@ -76,7 +77,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    return docs.join(unwanted, docs["doc_id"] == unwanted["doc_id"], "left_anti")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return sparse_join(rows, unwanted.select("doc_id"), "doc_id", "left_anti").select("row.*")
 
 
 def main() -> None:
