@@ -69,6 +69,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in bounded_ranges(offsets_of(pc.binary_length(batch["text"]).to_numpy()), SLICE_BYTES):
             yield batch.slice(start, stop - start)
+    # Workers outlive their tasks, and Arrow would keep its freed memory for as long.
+    pa.default_memory_pool().release_unused()
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -4,15 +4,14 @@ A Bloom filter of that table's keys sorts the rows out where they lie. It has a
 many keys lets more rows through to the join, but never changes the result.
 """
 
-from collections.abc import Iterable, Iterator
 from typing import Literal
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.llm.bloom import block_of, blocks_for, mask_of, may_hold
+from stocktally.llm.bloom import BITS_SET_PER_KEY, blocks_for
 from stocktally.operators.joins import union_all
 
 BITS_PER_KEY = 16
@@ -27,28 +26,24 @@ def sparse_join(
     max_filter_bytes: int = MAX_FILTER_BYTES,
 ) -> DataFrame:
     """The same as ``rows.join(other, key, how)``. Both are read more than once, so they should be stored tables."""
-    hashed = F.xxhash64(F.col(key).cast("string"))
-    bits = rows.sparkSession.sparkContext.broadcast(_build_filter(other.select(hashed), max_filter_bytes))
-
-    @F.arrow_udf("boolean")
-    def in_filter(hashes: pa.Array) -> pa.Array:
-        keys = hashes.to_numpy().view(np.uint64)
-        return pa.array(may_hold(bits.value[block_of(keys, len(bits.value))], keys))
-
-    joined = rows.where(in_filter(hashed)).join(other, key, how)
-    return joined if how == "inner" else union_all([joined, rows.where(~in_filter(hashed))])
+    suspect = _may_be_in(other, key, max_filter_bytes)
+    joined = rows.where(suspect).join(other, key, how)
+    return joined if how == "inner" else union_all([joined, rows.where(~suspect)])
 
 
-def _build_filter(hashes: DataFrame, max_bytes: int) -> np.ndarray:
-    blocks = max(min(blocks_for(hashes.count(), BITS_PER_KEY), max_bytes // 8), 1)
-
-    def bits_to_set(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch[0].to_numpy().view(np.uint64)
-            yield pa.record_batch({"block": block_of(keys, blocks), "mask": mask_of(keys).view(np.int64)})
+def _may_be_in(table: DataFrame, key: str, max_bytes: int) -> Column:
+    """Build a blocked Bloom filter of the table's keys, and return a built-in expression that probes it."""
+    blocks = max(min(blocks_for(table.count(), BITS_PER_KEY), max_bytes // 8), 1)
+    hashed = F.xxhash64(F.col(key).cast("string"))
+    block = F.pmod(F.xxhash64(hashed), F.lit(blocks)).cast("int")
+    distances = (F.shiftright(hashed, 6 * probe).bitwiseAND(63).cast("int") for probe in range(BITS_SET_PER_KEY))
+    mask = F.lit(0)
+    for distance in distances:
+        mask = mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), distance))
 
     # At most one row per block, however many keys there are.
-    merged = hashes.mapInArrow(bits_to_set, "block long, mask long").groupBy("block").agg(F.bit_or("mask")).toArrow()
-    bits = np.zeros(blocks, np.uint64)
-    bits[merged[0].to_numpy()] = merged[1].to_numpy().view(np.uint64)
-    return bits
+    filled = table.groupBy(block).agg(F.bit_or(mask)).toArrow()
+    bits = np.zeros(blocks, np.int64)
+    bits[filled[0].to_numpy()] = filled[1].to_numpy()
+    shared_bits = table.sparkSession.createDataFrame(pa.table({"bits": [bits]})).scalar()
+    return F.get(shared_bits, block).bitwiseAND(mask) == mask

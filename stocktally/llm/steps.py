@@ -11,6 +11,13 @@ from stocktally.sources.filesystem import escape_glob
 from stocktally.sources.scratch import new_folder, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send Python a few slices of text at a time, not 64 MB that both sides hold. A given setting stays as it is."""
+    if spark.conf.get(_ARROW_BATCH, None) is None:
+        spark.conf.set(_ARROW_BATCH, "7800k")
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -42,6 +49,7 @@ def broadcast_for_step(spark: SparkSession, value: object) -> Iterator[Broadcast
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/rows"
+    use_small_batches(spark)
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
