@@ -19,7 +19,7 @@ from stocktally.llm.jaccard_join import near_duplicate_groups
 from stocktally.llm.quality import WORD, keep_good_documents
 from stocktally.llm.queries import BYTE_TOKENIZER
 from stocktally.llm.sparse_join import sparse_join
-from stocktally.llm.steps import stored
+from stocktally.llm.steps import stored, use_small_batches
 from stocktally.llm.suffix_dedup import remove_repeats
 from stocktally.llm.word_cache import tokenizer_path
 from stocktally.session import build_session
@@ -55,6 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``ids``, and ``decoded_sha256``, the digest of the text that the ids decode to."""
+    use_small_batches(spark)
     encoded = bpe.encode(unique_documents(docs), tokenizer_path(BYTE_TOKENIZER), with_decoded=True)
     return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
