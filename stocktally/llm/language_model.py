@@ -7,6 +7,7 @@ Probing level after level until one is missing gives the count back: within a fa
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.llm.arrays import binary_column, bucket_of, list_column, map_rows, mix, offsets_of, ranges, text_slices
+from stocktally.llm.arrays import (
+    binary_column,
+    bucket_of,
+    list_column,
+    map_rows,
+    mix,
+    offsets_of,
+    ranges,
+    raw_bytes,
+    text_slices,
+)
 from stocktally.llm.bloom import block_of, blocks_for, mask_of, may_hold
 from stocktally.llm.corpus import bucket_count, texts_of
 from stocktally.llm.counting import BLOCK_SCHEMA, add_up_blocks, count_into_blocks
@@ -32,6 +43,7 @@ _START, _END = 0, 1
 # The count that each level stands for: the geometric middle of its range.
 _COUNT_AT_LEVEL = np.sqrt(2.0 ** np.arange(-1, MAX_LEVEL) * (2.0 ** np.arange(MAX_LEVEL + 1) - 1))
 _SCORES = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), "score": pa.float64()})
+_LEVELS = "doc_id long, levels binary"
 
 
 @dataclass(frozen=True)
@@ -65,7 +77,12 @@ def train(docs: DataFrame, min_counts: Sequence[int] = (1, 1, 2), bits_per_entry
 
 @stored_step
 def score(
-    docs: DataFrame, model: BloomModel, trust: float = 0.4, prior: float = 200, part_bytes: int = 64 * 2**20
+    docs: DataFrame,
+    model: BloomModel,
+    trust: float = 0.4,
+    prior: float = 200,
+    part_bytes: int = 64 * 2**20,
+    max_parts: int = 4,
 ) -> DataFrame:
     """For each document ``doc_id``, ``n_tokens`` and ``score``, the log10 of its probability.
 
@@ -73,22 +90,19 @@ def score(
     ``trust * c / (c + prior)``, where c counts its context, so that every text has a finite score.
 
     The filter is broadcast in parts of at most ``part_bytes`` (or one bucket), and each part takes one scan of the
-    documents. To keep the parts few, train on a reference corpus or with higher ``min_counts``.
+    documents. A filter of more than ``max_parts`` parts is not broadcast: the n-grams are shuffled to their
+    segments instead. The scores are the same either way, and the work stays in proportion to the corpus.
     """
-    spark, texts = docs.sparkSession, texts_of(docs)
+    texts = texts_of(docs)
     sizes = model.segments.groupBy("bucket").agg(F.sum(F.length("bits")).alias("size"))
     per_part = max(part_bytes // (sizes.agg(F.max("size")).first()[0] or 1), 1)
-    probed = []
-    for first in range(0, model.buckets, per_part):
-        held = range(first, min(first + per_part, model.buckets))
-        with broadcast_for_step(spark, _load_part(model, held)) as part:
-            probe = partial(_probe_batches, part=part, held=held, buckets=model.buckets)
-            probed.append(stored(texts.mapInArrow(probe, "doc_id long, levels binary")))
-    shape, openings, mass = (len(probed), -1, model.order), model.texts, _smoothed_mass(model.tokens, model.vocabulary)
+    fits = model.buckets <= max_parts * per_part
+    probed = _probe_by_broadcast(texts, model, per_part) if fits else _probe_by_shuffle(texts, model)
+    order, openings, mass = model.order, model.texts, _smoothed_mass(model.tokens, model.vocabulary)
 
     def smooth(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for doc_id, parts in rows:
-            levels = np.frombuffer(parts, np.uint8).reshape(shape).max(axis=0)
+        for doc_id, found, parts in rows:
+            levels = np.frombuffer(found, np.uint8).reshape(parts, -1, order).max(axis=0)
             counts = _COUNT_AT_LEVEL[levels[:, 0]]
             chances = (counts + 0.5) / mass
             for longer in levels.T[1:]:
@@ -98,7 +112,7 @@ def score(
                 chances += trust * (counts - contexts * chances) / (contexts + prior)
             yield doc_id, len(levels), np.log10(np.minimum(chances, 1)).sum()
 
-    return map_rows(union_all(probed).groupBy("doc_id").agg(F.listagg("levels")), smooth, _SCORES)
+    return map_rows(probed, smooth, _SCORES)
 
 
 @stored_step
@@ -203,6 +217,36 @@ def _build_segment(bucket: int, grams: np.ndarray, counts: np.ndarray, min_count
     return pa.table(summary | {"bits": [bits.tobytes()]})
 
 
+def _levels(grams: np.ndarray, blocks: np.ndarray, starts: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray:
+    """Probe each n-gram's segment, which is ``sizes`` blocks from ``starts`` on, until a level is missing."""
+    starts, sizes = np.broadcast_to(starts, len(grams)), np.broadcast_to(sizes, len(grams))
+    levels, alive = np.zeros(len(grams), np.uint8), np.arange(len(grams))
+    for level in range(1, MAX_LEVEL + 1):
+        keys = _level_keys(grams[alive], level)
+        alive = alive[may_hold(blocks[starts[alive] + block_of(keys, sizes[alive])], keys)]
+        if not len(alive):
+            break
+        levels[alive] = level
+    return levels
+
+
+def _level_rows(doc_ids: pa.Array, by_width: Sequence[np.ndarray], offsets: np.ndarray) -> pa.RecordBatch:
+    """Each document's ``levels``: one byte for each token and width."""
+    levels = binary_column(np.column_stack(by_width).ravel(), offsets * len(by_width))
+    return pa.record_batch({"doc_id": doc_ids, "levels": levels})
+
+
+def _probe_by_broadcast(texts: DataFrame, model: BloomModel, per_part: int) -> DataFrame:
+    """``doc_id``, its ``levels`` by one part of the filter after the other, and the number of those ``parts``."""
+    probed = []
+    for first in range(0, model.buckets, per_part):
+        held = range(first, min(first + per_part, model.buckets))
+        with broadcast_for_step(texts.sparkSession, _load_part(model, held)) as part:
+            probe = partial(_probe_batches, part=part, held=held, buckets=model.buckets)
+            probed.append(stored(texts.mapInArrow(probe, _LEVELS)))
+    return union_all(probed).groupBy("doc_id").agg(F.listagg("levels").alias("levels"), F.count("*").alias("parts"))
+
+
 def _load_part(model: BloomModel, held: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The blocks of some buckets' segments, and by width and bucket where each segment starts and its size."""
     # Block 0 is empty, and stands for every segment without n-grams.
@@ -218,21 +262,70 @@ def _load_part(model: BloomModel, held: range) -> tuple[np.ndarray, np.ndarray,
 def _probe_batches(
     batches: Iterable[pa.RecordBatch], part: Broadcast, held: range, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """For each token and width one byte: the n-gram's level if this part holds its bucket, and else 0."""
+    """An n-gram gets its level if this part holds its bucket, and else 0."""
     blocks, *directory = part.value
     for batch in text_slices(batches):
-        words, columns = split_words(batch["text"]), []
+        words, by_width = split_words(batch["text"]), []
         for width, (starts, sizes) in enumerate(zip(*directory), 1):
             grams, offsets = _token_ngrams(words, width)
             places, grams = pd.factorize(grams)
             segments, levels = bucket_of(grams, buckets) - held.start, np.zeros(len(grams), np.uint8)
-            alive = np.flatnonzero((segments >= 0) & (segments < len(held)))
-            for level in range(1, MAX_LEVEL + 1):
-                keys, own = _level_keys(grams[alive], level), segments[alive]
-                alive = alive[may_hold(blocks[starts[own] + block_of(keys, sizes[own])], keys)]
-                if not len(alive):
-                    break
-                levels[alive] = level
-            columns.append(levels[places])
-        levels = binary_column(np.column_stack(columns).ravel(), offsets * len(columns))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "levels": levels})
+            here = np.flatnonzero((segments >= 0) & (segments < len(held)))
+            levels[here] = _levels(grams[here], blocks, starts[segments[here]], sizes[segments[here]])
+            by_width.append(levels[places])
+        yield _level_rows(batch["doc_id"], by_width, offsets)
+
+
+def _probe_by_shuffle(texts: DataFrame, model: BloomModel) -> DataFrame:
+    """What `_probe_by_broadcast` gives for a single part, but with no task holding more than one segment."""
+    widths = range(1, model.order + 1)
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            lists = [pa.ListArray.from_arrays([0, len(batch)], column) for column in batch.columns]
+            yield pa.record_batch([batch["doc_id"][:1], *lists], ["slice", "ids", "texts"])
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, doc_ids, own_texts, answer in zip(*batch.columns):
+                words, levels, by_width = split_words(own_texts.values), np.frombuffer(answer.as_py(), np.uint8), []
+                for width in widths:
+                    grams, offsets = _token_ngrams(words, width)
+                    asked, places = np.unique(grams, return_inverse=True)
+                    by_width.append(levels[places])
+                    levels = levels[len(asked) :]
+                yield _level_rows(doc_ids.values, by_width, offsets)
+
+    slices = stored(texts.mapInArrow(pack, "slice long, ids array<long>, texts array<string>"))
+    copies = ceil(bucket_count(texts, BUCKET_BYTES) / model.buckets)
+    answers = union_all(stored(_ask_segments(slices, model, width, copies)) for width in widths)
+    ordered = answers.groupBy("slice").agg(F.expr("listagg(levels) within group (order by width, bucket) as levels"))
+    return slices.join(ordered.hint("merge"), "slice").mapInArrow(unpack, _LEVELS).withColumn("parts", F.lit(1))
+
+
+def _ask_segments(slices: DataFrame, model: BloomModel, width: int, copies: int) -> DataFrame:
+    """For each ``slice`` and ``bucket``, the ``levels`` of its distinct n-grams of one ``width``, in their order.
+
+    Each segment is dealt out in so many ``copies``, which share its questions. So a task's load stays the same
+    even if far more text is scored than the model was trained on.
+    """
+    buckets = model.buckets
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, own_texts in zip(*batch.columns):
+                blocks = count_into_blocks(_token_ngrams(split_words(own_texts.values), width)[0], buckets)
+                yield blocks.drop_columns("counts").append_column("slice", pa.repeat(name, len(blocks)))
+
+    def answer(questions: pa.Table, segment: pa.Table) -> pa.Table:
+        blocks = np.frombuffer(segment["bits"][0].as_py() if len(segment) else bytes(8), np.uint64)
+        grams, byte_offsets = raw_bytes(questions["hashes"].combine_chunks())
+        levels = binary_column(_levels(grams.view(np.uint64), blocks, 0, len(blocks)), byte_offsets // 8)
+        return questions.select(["slice", "bucket"]).append_column("levels", levels)
+
+    asked = slices.select("slice", "texts").mapInArrow(ask, "bucket long, hashes binary, slice long")
+    asked = asked.withColumn("copy", F.pmod(F.hash("slice"), F.lit(copies)))
+    copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy")
+    segments = model.segments.where(F.col("width") == width).select("bucket", "bits", copy)
+    met = asked.groupBy("bucket", "copy").cogroup(segments.groupBy("bucket", "copy"))
+    return met.applyInArrow(answer, "slice long, bucket long, levels binary").withColumn("width", F.lit(width))

@@ -24,7 +24,8 @@ def baseline(texts: list[str | None], training: list[str | None]) -> list[tuple]
     return [(len(own), sum(map(bool, own)), pytest.approx(sum(log10((c + 0.5) / mass) for c in own))) for own in seen]
 
 
-def test_a_roomy_filter_in_parts_scores_as_the_quantised_counts_do(spark, rng, monkeypatch):
+@pytest.mark.parametrize("max_parts", [3, 2], ids=["broadcast", "shuffled"])
+def test_a_roomy_filter_in_parts_scores_as_the_quantised_counts_do(spark, rng, monkeypatch, max_parts):
     monkeypatch.setattr(language_model, "BUCKET_BYTES", 3000)
     training = [*ODD_TEXTS, *(" ".join(rng.choices("abcDdef", k=80)) for _ in range(40))]
     texts = [*training, "a b unseen c", prose(rng, 30_000)]
@@ -45,12 +46,25 @@ def test_a_roomy_filter_in_parts_scores_as_the_quantised_counts_do(spark, rng, m
 
     model = language_model.train(untidy(documents(spark, training)), bits_per_entry=4000)
     assert model.buckets == 3
-    assert tuples(language_model.score(untidy(documents(spark, texts)), model, part_bytes=1)) == [
+    assert tuples(language_model.score(untidy(documents(spark, texts)), model, part_bytes=1, max_parts=max_parts)) == [
         (doc_id, len(grams(text, 3)), pytest.approx(sum(map(log_chance, grams(text, 3)))))
         for doc_id, text in enumerate(texts)
     ]
 
 
+@pytest.mark.parametrize(("training_texts", "scored_texts"), [(30, 40), (30, 1), (0, 14), (14, 0)])
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, rng, monkeypatch, training_texts, scored_texts):
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 3000)
+    texts = [*ODD_TEXTS, *(prose(rng, 200) for _ in range(28))]
+    # So few bits give many false hits, which have to be the same too.
+    model = language_model.train(documents(spark, texts[:training_texts]), min_counts=(1, 1), bits_per_entry=4)
+    docs = documents(spark, texts[:scored_texts])
+    expected = tuples(language_model.score(docs, model))
+    monkeypatch.delattr(language_model, "broadcast_for_step")
+    assert len(expected) == scored_texts
+    assert tuples(language_model.score(docs, model, max_parts=0)) == expected
+
+
 @pytest.mark.parametrize("training_texts", [0, 25])
 def test_baseline_is_exact_beyond_the_broadcast_words(spark, rng, training_texts):
     texts = [*ODD_TEXTS, *(prose(rng, 200) for _ in range(20))]
