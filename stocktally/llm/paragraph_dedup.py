@@ -1,63 +1,26 @@
 """Remove repeated and nearly repeated paragraphs, found by MinHash banding and verified exactly."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
 from functools import cache, partial
 from hashlib import blake2b
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from stocktally.llm.arrays import (
-    GOLDEN,
-    batches_of,
-    list_column,
-    mix,
-    offsets_of,
-    ranges,
-    raw_bytes,
-    run_offsets,
-    text_slices,
-    winnow,
-)
+
+from stocktally.llm.arrays import GOLDEN, list_column, mix, offsets_of, ranges, raw_bytes, text_slices
 from stocktally.llm.corpus import texts_of, unique_documents
 from stocktally.llm.linkage import link_items, shared_keys, unite
-from stocktally.llm.spans import cut_spans, merge_spans, with_span_bytes
+from stocktally.llm.passage_matching import Paragraphs
+from stocktally.llm.passages import pasted_passages
+from stocktally.llm.spans import cut_spans, with_span_bytes
 from stocktally.llm.steps import stored, stored_step
 from stocktally.llm.words import Words, ngrams, split_words
 from stocktally.operators.joins import balanced_join, union_all
 
 _PLACE = ["doc_id", "start", "end"]
-_INTS = pa.list_(pa.int32())
-_SAMPLES = pa.schema({"doc_id": pa.int64(), "start": _INTS, "end": _INTS, "mark": pa.list_(pa.int64())})
-
-
-@dataclass(frozen=True)
-class Paragraphs:
-    """What a paragraph is, and when two are alike.
-
-    A paragraph is a line of at least ``min_words`` words. Text is often pasted without line breaks, so a pasted
-    passage is a paragraph too. Its ends are found to within ``seam_words`` words, so that every verbatim passage
-    of ``min_words + seam_words`` words or more gives one. Periodic text is cut into windows of ``min_words``.
-
-    Two are alike if the Jaccard similarity of their ``width``-word shingles, with A to Z in lower case, is at
-    least ``percent`` percent. A pair just at that limit is found with probability ``recall`` or more.
-    """
-
-    min_words: int = 40
-    seam_words: int = 11
-    width: int = 5
-    percent: int = 75
-    recall: float = 0.999
-
-    def __post_init__(self):
-        if not (0 < self.width <= self.min_words and 0 < self.percent < 100 and 0 < self.recall < 1):
-            raise ValueError(f"impossible settings: {self}")
 
 
 def tune_bands(similarity: float, recall: float, max_hashes: int = 64) -> tuple[int, int]:
@@ -82,14 +45,21 @@ def remove_repeated_paragraphs(docs: DataFrame, settings: Paragraphs = Paragraph
 def repeated_paragraphs(docs: DataFrame, settings: Paragraphs = Paragraphs()) -> DataFrame:
     """Each paragraph that is like another: ``doc_id``, its bytes ``start`` to ``end``, ``kept_in`` and ``removed``.
 
-    Likeness joins paragraphs into components. The first of each, by document and position, stays, and ``kept_in``
-    is its document. All others are ``removed``, unless they overlap it. Null and short texts have no paragraphs.
+    Likeness joins lines into components. The first of each, by document and position, stays, and ``kept_in`` is its
+    document. All others are ``removed``. So is a passage that is like an earlier one, whose document is then
+    ``kept_in``. Lines and passages may overlap. Null and short texts have no paragraphs.
     """
     texts = texts_of(docs)
-    passages = _pasted_passages(texts, settings)
-    paragraphs = _paragraphs(texts, passages, settings)
-    origins = stored(passages.join(paragraphs, _PLACE).select("digest", "origin.*").distinct())
-    members = union_all([paragraphs.drop("bands"), origins])
+    passages = pasted_passages(texts, settings)
+    copies = passages.selectExpr(*_PLACE, "origin.doc_id as kept_in", "true as removed")
+    origins = passages.selectExpr("origin.*", "origin.doc_id as kept_in", "false as removed")
+    found = union_all([_repeated_lines(texts, settings), copies, origins])
+    return found.groupBy(*_PLACE).agg(F.min("kept_in").alias("kept_in"), F.bool_or("removed").alias("removed"))
+
+
+def _repeated_lines(texts: DataFrame, settings: Paragraphs) -> DataFrame:
+    paragraphs = _long_lines(texts, settings)
+    members = paragraphs.drop("bands")
     totals = F.min("item").alias("item"), F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("members")
     copies = stored(members.groupBy("digest").agg(*totals))
 
@@ -104,18 +74,18 @@ def repeated_paragraphs(docs: DataFrame, settings: Paragraphs = Paragraphs()) ->
     keepers = balanced_join(classes, components.where("size > 1"), ["root"], "inner").select("digest", "keeper")
     repeats = balanced_join(members.drop("item"), keepers, ["digest"], "inner")
     removed = F.expr("doc_id != keeper.doc_id or start >= keeper.end").alias("removed")
-    return repeats.select(*_PLACE, F.col("keeper.doc_id").alias("kept_in"), removed).distinct()
+    return repeats.select(*_PLACE, F.col("keeper.doc_id").alias("kept_in"), removed)
 
 
 @stored_step
-def _paragraphs(texts: DataFrame, passages: DataFrame, settings: Paragraphs) -> DataFrame:
-    """Each paragraph's place, the ``digest`` of its bytes, the keys of its ``bands`` and a unique ``item``."""
+def _long_lines(texts: DataFrame, settings: Paragraphs) -> DataFrame:
+    """Each long line's place, the ``digest`` of its bytes, the keys of its ``bands`` and a unique ``item``."""
     bands, rows = tune_bands(settings.percent / 100, settings.recall)
 
     def cut_and_sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             (data, bounds), words = raw_bytes(batch["text"]), split_words(batch["text"])
-            first, stop = _word_spans(batch, words, settings.min_words)
+            first, stop = _word_spans(data, words, settings.min_words)
             starts, ends = words.starts[first], words.ends[stop - 1]
             owners = np.searchsorted(words.offsets, first, "right") - 1
             counts = stop - first - settings.width + 1
@@ -131,19 +101,14 @@ def _paragraphs(texts: DataFrame, passages: DataFrame, settings: Paragraphs) ->
             }
             yield pa.record_batch(columns)
 
-    listed = passages.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("passages"))
-    marked = texts.join(listed, "doc_id", "left")
-    signed = marked.mapInArrow(cut_and_sign, "doc_id long, start int, end int, digest binary, bands array<long>")
+    signed = texts.mapInArrow(cut_and_sign, "doc_id long, start int, end int, digest binary, bands array<long>")
     return signed.withColumn("item", F.monotonically_increasing_id())
 
 
-def _word_spans(batch: pa.RecordBatch, words: Words, min_words: int) -> np.ndarray:
-    """The first word and the word after the last of each distinct long line and passage of a batch."""
-    (data, bounds), passages = raw_bytes(batch["text"]), batch["passages"]
+def _word_spans(data: np.ndarray, words: Words, min_words: int) -> np.ndarray:
+    """The first word and the word after the last of each long line of a batch."""
     breaks = np.union1d(words.offsets, np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))))
-    shifts = np.repeat(bounds[:-1], pc.list_value_length(passages).fill_null(0).to_numpy())
-    pasted = [np.searchsorted(words.starts, shifts + ends.to_numpy()) for ends in passages.flatten().flatten()]
-    spans = np.unique(np.concatenate([[breaks[:-1], breaks[1:]], pasted], axis=1), axis=1)
+    spans = np.array([breaks[:-1], breaks[1:]])
     return spans[:, spans[1] - spans[0] >= min_words]
 
 
@@ -173,49 +138,3 @@ def _link_alike(labels: np.ndarray, bands: Sequence[np.ndarray], texts: Sequence
         for other in np.flatnonzero((keys[:one] == keys[one]).any(axis=1) & (labels[:one] != labels[one])).tolist():
             if labels[one] != labels[other] and alike(shingles(one), shingles(other)):
                 unite(labels, one, other)
-
-
-@stored_step
-def _pasted_passages(texts: DataFrame, settings: Paragraphs) -> DataFrame:
-    """Each place where text was pasted in, with the place that it came from as ``origin``.
-
-    Windows of ``min_words`` words are sampled by their content. A passage is a run of sampled windows whose first
-    occurrences in the corpus follow each other in the same way.
-    """
-    shingles_per_window = settings.min_words - settings.width + 1
-
-    def samples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in text_slices(batches):
-            words = split_words(batch["text"])
-            sums = np.cumsum(np.insert(ngrams(words.hashes, settings.width), 0, 0))
-            marks = mix(sums[shingles_per_window:] - sums[:-shingles_per_window])
-            rows = zip(batch["doc_id"].to_pylist(), raw_bytes(batch["text"])[1], words.offsets, words.offsets[1:])
-            for doc_id, base, first, stop in rows:
-                if stop - first >= settings.min_words:
-                    own = marks[first : stop - settings.min_words + 1]
-                    starts, _ = winnow(own, min(settings.seam_words + 1, len(own)))
-                    starts = starts[_once_per_window(starts, own[starts], settings.min_words)]
-                    place = words.starts[first + starts], words.ends[first + starts + settings.min_words - 1]
-                    yield doc_id, *(np.array(place) - base).astype(np.int32), own[starts].view(np.int64)
-
-    sampled = texts.mapInArrow(lambda batches: batches_of(samples(batches), _SAMPLES), from_arrow_schema(_SAMPLES))
-    windows = stored(sampled).select("doc_id", F.inline(F.arrays_zip("start", "end", "mark")))
-    repeated_marks = stored(windows.groupBy("mark").count().where("count > 1").select("mark"))
-    windows = stored(balanced_join(windows, repeated_marks, ["mark"], "left_semi"))
-
-    sources = windows.groupBy("mark").agg(F.min(F.struct(*_PLACE)).alias("first"))
-    traced = balanced_join(windows, sources, ["mark"]).selectExpr(
-        *_PLACE, "first.doc_id as source", "first.start - start as shift", "first.end - end as end_shift"
-    )
-    runs = merge_spans(traced.where("doc_id != source or shift != 0"), ["doc_id", "source", "shift", "end_shift"])
-    origin = "struct(source as doc_id, start + shift as start, end + end_shift as end) as origin"
-    return runs.selectExpr(*_PLACE, origin)
-
-
-def _once_per_window(starts: np.ndarray, marks: np.ndarray, window: int) -> np.ndarray | slice:
-    """Which samples to keep: periodic text samples the same window every few words, and once per window is enough."""
-    runs = run_offsets(marks)
-    if len(runs) > len(marks):
-        return slice(None)
-    run_starts = np.repeat(starts[runs[:-1]], np.diff(runs))
-    return run_offsets(starts - (starts - run_starts) % window)[:-1]

@@ -1,0 +1,125 @@
+"""What makes two passages alike, and finding them in two sequences of shingles. All positions count shingles."""
+
+from bisect import bisect_left
+from collections.abc import Iterator
+from dataclasses import dataclass
+from math import ceil
+
+import numpy as np
+
+from stocktally.llm.arrays import mix, offsets_of
+
+# Start and stop in a copy, then start and stop in its origin.
+Match = tuple[int, int, int, int]
+
+
+@dataclass(frozen=True)
+class Paragraphs:
+    """What a paragraph is, and when two are alike.
+
+    A paragraph is a line of at least ``min_words`` words. Text is also pasted into a line or spread over short ones,
+    so a passage of that length is a paragraph too. It begins and ends with a shingle of its origin, and is ended
+    by ``min_words`` new words in a row. Its seeds are sampled at most ``seam_words`` apart, or closer if need be.
+
+    Two are alike if the Jaccard similarity of their ``width``-word shingles, with A to Z in lower case, is at
+    least ``percent`` percent. A pair of lines just at that limit is found with probability ``recall`` or more.
+    """
+
+    min_words: int = 40
+    seam_words: int = 11
+    width: int = 5
+    percent: int = 75
+    recall: float = 0.999
+
+    def __post_init__(self):
+        if not (0 < self.width <= self.min_words and 0 < self.percent < 100 and 0 < self.recall < 1):
+            raise ValueError(f"impossible settings: {self}")
+
+    @property
+    def min_shingles(self) -> int:
+        return self.min_words - self.width + 1
+
+    @property
+    def sure_run(self) -> int:
+        """So many shingles in a row are common to alike passages, since each break costs both ``width - 1``."""
+        common = 2 * self.percent * self.min_shingles / (100 + self.percent)
+        per_break = max(2 * (self.width - 1), 1) * self.percent / (100 - self.percent)
+        free = int(common / per_break)
+        return min(ceil(max(common, breaks * per_break) / (breaks + 1)) for breaks in (free, free + 1))
+
+
+def windows(shingles: np.ndarray, count: int) -> np.ndarray:
+    """A hash of every ``count`` consecutive shingles."""
+    sums = np.zeros(len(shingles) + 1, np.uint64)
+    np.cumsum(shingles, out=sums[1:])
+    return mix(sums[count:] - sums[:-count])
+
+
+def alike_passages(copy: np.ndarray, origin: np.ndarray, same: bool, settings: Paragraphs) -> list[Match]:
+    """The passages of ``copy`` that are like one of ``origin``; like an earlier one if both are the ``same`` text."""
+    lag = settings.min_words if same else -len(origin)
+    chains = _chains(_equal_runs(copy, origin, lag), settings.min_words + settings.width - 1)
+    found = [match for chain in chains for match in _alike_parts(chain, copy, origin, settings)]
+    return found
+
+
+def _equal_runs(copy: np.ndarray, origin: np.ndarray, lag: int) -> Iterator[Match]:
+    """Cover each value that the origin has ``lag`` or more places earlier with a run, extended to its true ends.
+
+    Of several occurrences, that one counts which best continues the run before.
+    """
+    order = np.argsort(origin, kind="stable")
+    ordered = origin[order]
+    lows = np.minimum(np.searchsorted(ordered, copy), len(origin) - 1)
+    places = np.flatnonzero((ordered[lows] == copy) & (order[lows] <= np.arange(len(copy)) - lag)).tolist()
+    index = shift = 0
+    while index < len(places):
+        place = places[index]
+        sources = order[lows[place] : np.searchsorted(ordered, copy[place], "right")]
+        sources = sources[sources <= place - lag]
+        source = int(sources[np.abs(sources - place - shift).argmin()])
+        start = place - _common_prefix(copy[:place][::-1], origin[:source][::-1])
+        stop, shift = place + _common_prefix(copy[place:], origin[source:]), source - place
+        yield start, stop, start + shift, stop + shift
+        index = bisect_left(places, stop)
+
+
+def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
+    unequal = one[: len(other)] != other[: len(one)]
+    return int(unequal.argmax()) if unequal.any() else len(unequal)
+
+
+def _chains(runs: Iterator[Match], gap: int) -> list[list[Match]]:
+    """Group the runs that lie less than ``gap`` apart in both texts."""
+    chains, live = [], []
+    for run in runs:
+        live = [chain for chain in live if run[0] - chain[-1][1] < gap]
+        near = [chain for chain in live if max(run[2] - chain[-1][3], chain[-1][2] - run[3]) < gap]
+        for chain in near:
+            chain.append(run)
+        if not near:
+            chains.append([run])
+            live.append(chains[-1])
+    return chains
+
+
+def _alike_parts(chain: list[Match], copy: np.ndarray, origin: np.ndarray, settings: Paragraphs) -> Iterator[Match]:
+    """From each run on, the longest part of the chain that is like its origin, if it covers anything new."""
+    starts, stops, lows, highs = np.array(chain).T
+    totals = offsets_of(stops - np.maximum(starts, np.append(0, stops[:-1])))[1:]
+    reached = 0
+    for first, start in enumerate(starts.tolist()):
+        if reached == stops[-1] or stops[-1] - start < settings.min_shingles:
+            continue
+        low, high = np.minimum.accumulate(lows[first:]), np.maximum.accumulate(highs[first:])
+        sizes, common = stops[first:] - start, totals[first:] - totals[first] + stops[first] - start
+        long = np.minimum(sizes, high - low) >= settings.min_shingles
+        aligned = 100 * common >= settings.percent * (sizes + high - low - common)
+        for last in np.flatnonzero(long & aligned & (stops[first:] > reached))[::-1]:
+            stop = int(stops[first + last])
+            one, other = set(copy[start:stop].tolist()), set(origin[low[last] : high[last]].tolist())
+            shared = len(one & other)
+            if 100 * shared >= settings.percent * (len(one) + len(other) - shared):
+                yield start, stop, int(low[last]), int(high[last])
+                reached = stop
+                break

@@ -14,7 +14,6 @@ def test_components_of_lines_equal_brute_force(spark, rng):
     texts = [edited(rng, rng.choice(bases), rng.randint(0, 5)) for _ in range(120)]
     roots = components([shingles(text) for text in texts], similar)
     expected = [(index, root, index != root) for index, root in enumerate(roots) if roots.count(root) > 1]
-    # Sampled this sparsely, a pasted passage is a single window, which is too short to be like any whole line.
     found = repeated_paragraphs(documents(spark, texts), Paragraphs(min_words=20, seam_words=200)).collect()
     whole = [row for row in found if row.end - row.start == len(texts[row.doc_id].encode())]
     assert sorted((row.doc_id, row.kept_in, row.removed) for row in whole) == expected
@@ -35,7 +34,36 @@ def test_later_copies_go_wherever_they_stand_and_all_else_stays(spark, rng):
     texts = untouched + lined + [f"{before} {' '.join(passage)} {after}" for before, after in hosts]
     cut = remove_repeated_paragraphs(untidy(documents(spark, texts)))
     kept = [text for _, text in tuples(cut, "doc_id", "kept_text")]
-    assert kept[:-31] == [*untouched, f"intro\n\n{notice}", f"{own_line}\nthen\n"]
-    assert kept[-31].split() == ["spam"] * 80
+    # The notice stays where it is all that repeats, and goes where it ends a verbatim passage of 45 words.
+    assert kept[:-31] == [*untouched, "intro\n", f"{own_line}\nthen\n"]
+    assert kept[-31].split() == ["spam"] * 40
     for text, (before, after) in zip(kept[-30:], hosts):
-        assert text.startswith(before) and text.endswith(after) and len(set(text.split()) & set(passage)) <= 11
+        assert text == f"{before}  {after}"
+
+
+def kept_words(spark, texts: list[str]) -> list[list[str]]:
+    cut = remove_repeated_paragraphs(documents(spark, texts))
+    return [text.split() for _, text in tuples(cut, "doc_id", "kept_text")]
+
+
+def numbered(stem: str, count: int) -> list[str]:
+    return [f"{stem}_{number}" for number in range(count)]
+
+
+def test_edited_passages_go_from_within_a_line_and_from_short_lines(spark):
+    long, short, quoted = numbered("long", 400), numbered("short", 70), numbered("quoted", 61)
+    changed = [*short[:34], "changed", *short[35:]]
+    staying = [quoted[:39], quoted[22:], quoted, long, short]
+    staying.append([word if place % 15 else "unlike" for place, word in enumerate(short)])
+    going = [
+        changed,
+        [word + "\n" * (place % 8 == 0) for place, word in enumerate([*short[:36], "added", *short[36:]])],
+        short[:32] + short[33:],
+        [word if place % 40 != 20 else "other" for place, word in enumerate(long)],
+        [*quoted[:30], "swapped", *quoted[31:]],
+    ]
+    hosts = [(numbered(f"before{row}", 90), numbered(f"after{row}", 90)) for row in range(len(staying + going))]
+    texts = [" ".join(before + own + after) for own, (before, after) in zip(staying + going, hosts)]
+    kept = kept_words(spark, texts)
+    assert kept[: len(staying)] == [text.split() for text in texts[: len(staying)]]
+    assert kept[len(staying) :] == [before + after for before, after in hosts[len(staying) :]]
