@@ -60,6 +60,12 @@ def alike_passages(copy: np.ndarray, origin: np.ndarray, same: bool, settings: P
     lag = settings.min_words if same else -len(origin)
     chains = _chains(_equal_runs(copy, origin, lag), settings.min_words + settings.width - 1)
     found = [match for chain in chains for match in _alike_parts(chain, copy, origin, settings)]
+    # A shingle that the origin has twice can lead a chain astray, which a whole window cannot.
+    if not any(stop - start == len(copy) for start, stop, *_ in found):
+        size = settings.min_shingles
+        for start, stop, low, high in _equal_runs(windows(copy, size), windows(origin, size), lag):
+            if not any(match[0] <= start and stop + size - 1 <= match[1] for match in found):
+                found.append((start, stop + size - 1, low, high + size - 1))
     return found
 
 

@@ -50,11 +50,11 @@ _FOUND = pa.schema(
 def pasted_passages(texts: DataFrame, settings: Paragraphs) -> DataFrame:
     """``doc_id`` and the bytes ``start`` to ``end`` of each passage, and the place of an earlier one as ``origin``.
 
-    Nearly all copies are settled in linear time by the first region that has one of their anchors. But
+    Nearly all copies are settled in linear time by the first region that has one of their anchors or windows. But
     that may be a mere quotation, so an anchor that is still uncovered then meets all earlier regions that have it.
     """
     regions = _regions(texts, settings)
-    anchor = _anchor_shape(settings)
+    anchor, window = _anchor_shape(settings), (settings.min_shingles, 1)
     anchors = stored(_marks(regions, *anchor, settings))
 
     def uncovered(found: DataFrame, shape: tuple[int, int]) -> DataFrame:
@@ -67,6 +67,9 @@ def pasted_passages(texts: DataFrame, settings: Paragraphs) -> DataFrame:
         return _compare(balanced_join(asked, firsts, ["mark"], "inner"), regions, settings)
 
     found = with_first(uncovered(regions.selectExpr("region", "0 as first", "0 as stop").limit(0), anchor), anchors)
+    asked = uncovered(found, window)
+    held = sparse_join(_marks(regions, *window, settings), stored(asked.select("mark").distinct()), "mark", "inner")
+    found = found.union(with_first(asked, held))
     pairs = _all_pairs(uncovered(found, anchor), anchors, regions, settings)
     return found.union(_compare(pairs, regions, settings)).select(*_PLACE, "origin")
 

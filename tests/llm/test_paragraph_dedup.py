@@ -67,3 +67,15 @@ def test_edited_passages_go_from_within_a_line_and_from_short_lines(spark):
     kept = kept_words(spark, texts)
     assert kept[: len(staying)] == [text.split() for text in texts[: len(staying)]]
     assert kept[len(staying) :] == [before + after for before, after in hosts[len(staying) :]]
+
+
+def test_verbatim_passages_go_to_the_word_from_the_least_length_on(spark):
+    texts, expected = [], []
+    for length in range(38, 64):
+        passage = numbered(f"passage{length}", length)
+        # The first to hold the passage's anchors lacks its last word.
+        for own, left in [(passage[:-1], None), (passage, passage[-1:]), (passage, [])]:
+            before, after = numbered(f"before{len(texts)}", 60), numbered(f"after{len(texts)}", 60)
+            texts.append(" ".join(before + own + after))
+            expected.append(before + (own if left is None or length - len(left) < 40 else left) + after)
+    assert kept_words(spark, texts) == expected
