@@ -58,7 +58,7 @@ class BloomModel:
     vocabulary: int
 
 
-def train(docs: DataFrame, min_counts: Sequence[int] = (1, 1, 2), bits_per_entry: int = 12) -> BloomModel:
+def train(docs: DataFrame, min_counts: Sequence[int] = (1, 1, 1), bits_per_entry: int = 12) -> BloomModel:
     """Count all n-grams of all documents exactly, and store the counts in a filter that grows with them.
 
     Tokens are the words, with A to Z in lower case, and one end; so a null or empty text is a single token.

@@ -33,7 +33,7 @@ def test_a_roomy_filter_in_parts_scores_as_the_quantised_counts_do(spark, rng, m
     singles = [count for gram, count in counts.items() if len(gram) == 1]
 
     def quantised(gram: tuple) -> float:
-        level = counts[gram].bit_length() if counts[gram] >= (1, 1, 2)[len(gram) - 1] else 0
+        level = counts[gram].bit_length()
         return len(training) if gram[-1] is START else sqrt(2 ** (level - 1) * (2**level - 1))
 
     def log_chance(gram: tuple) -> float:
@@ -65,6 +65,13 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, rng, monke
     assert tuples(language_model.score(docs, model, max_parts=0)) == expected
 
 
+def test_a_trigram_seen_once_counts(spark):
+    model = language_model.train(documents(spark, ["a b c z", "d b e z"]), bits_per_entry=4000)
+    # All words and pairs of the two texts are equally frequent.
+    (_, _, seen), (_, _, unseen) = tuples(language_model.score(documents(spark, ["a b c z", "a b e z"]), model))
+    assert seen > unseen
+
+
 @pytest.mark.parametrize("training_texts", [0, 25])
 def test_baseline_is_exact_beyond_the_broadcast_words(spark, rng, training_texts):
     texts = [*ODD_TEXTS, *(prose(rng, 200) for _ in range(20))]
