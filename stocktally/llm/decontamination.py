@@ -34,8 +34,9 @@ class Matching:
     """What counts as a copy of a test item.
 
     An item's seeds are its n-grams of ``seed_words`` words that, by the corpus's word frequencies, would arise
-    by chance less than once in ``2 ** seed_bits`` words; and in any case its ``min_seeds`` rarest ones. Leaks
-    do not wear a seed out, as they would if it were judged by how often it occurs itself.
+    by chance less than once in ``2 ** seed_bits`` words; and in any case its ``min_seeds`` rarest ones. As these
+    may all hold the same word, the item is also cut into ``min_seeds`` parts, or as many as can hold a seed, and
+    each gives its rarest. Leaks do not wear a seed out, as they would if it were judged by how often it occurs itself.
 
     A passage is a copy if it earns ``min_score`` of the points of a verbatim one, but at least those of
     ``min_words`` equal words (or of the whole of a shorter item). Those of ``enough_words`` always suffice.
@@ -140,6 +141,13 @@ def _choose_seeds(words: Words, surprisals: np.ndarray, matching: Matching) -> n
     rarest_first = np.lexsort((-bits, np.repeat(np.arange(len(counts)), counts)))
     chosen = bits >= matching.seed_bits
     chosen[rarest_first[ranges(offsets_of(counts)[:-1], np.minimum(counts, matching.min_seeds))]] = True
+
+    firsts, lengths = np.repeat(words.offsets[:-1], counts), np.repeat(np.diff(words.offsets), counts)
+    parts = np.minimum(lengths // matching.seed_words, matching.min_seeds)
+    begins_in, ends_in = ((starts - firsts + shift) * parts // lengths for shift in (0, matching.seed_words - 1))
+    within = np.flatnonzero((begins_in == ends_in) & (parts > 0))
+    part_ids = (firsts + begins_in)[within]
+    chosen[within[np.lexsort((-bits[within], part_ids))[run_offsets(part_ids)[:-1]]]] = True
     return starts[chosen]
 
 

@@ -38,6 +38,17 @@ def test_edited_copies_are_caught_in_any_blocks_and_nothing_else(spark, rng):
     assert tuples(find_leaks(documents(spark, texts), benchmark, block_bytes=700)) == tuples(leaks)
 
 
+def test_a_copy_that_changes_the_only_rare_word_is_caught(spark, rng):
+    items = [[f"word{row}x{place}" for place in range(length)] for row, length in enumerate([9, 14, 20])]
+    background = " ".join(f"{word} and" for item in items for word in item * 20)
+    texts, rows = [], []
+    for item_id, item in enumerate(items):
+        rows.append((item_id, " ".join([*item[:4], "rarity", *item[5:]])))
+        texts.append(" ".join([prose(rng, 30), *item[:4], "changed", *item[5:], prose(rng, 30)]))
+    leaks = find_leaks(documents(spark, [*texts, background]), spark.createDataFrame(rows, "item_id long, text string"))
+    assert tuples(leaks, "doc_id", "item_id", "points") == [(0, 0, 15), (1, 1, 25), (2, 2, 37)]
+
+
 def test_an_empty_benchmark_leaves_all_documents_clean(spark):
     no_items = spark.createDataFrame([], "item_id long, text string")
     flagged = flag_contaminated(documents(spark, ["a b c", None]), no_items)
