@@ -58,7 +58,7 @@ def windows(shingles: np.ndarray, count: int) -> np.ndarray:
 def alike_passages(copy: np.ndarray, origin: np.ndarray, same: bool, settings: Paragraphs) -> list[Match]:
     """The passages of ``copy`` that are like one of ``origin``; like an earlier one if both are the ``same`` text."""
     lag = settings.min_words if same else -len(origin)
-    chains = _chains(_equal_runs(copy, origin, lag), settings.min_words + settings.width - 1)
+    chains = _chains(_equal_runs(copy, origin, lag), settings)
     found = [match for chain in chains for match in _alike_parts(chain, copy, origin, settings)]
     # A shingle that the origin has twice can lead a chain astray, which a whole window cannot.
     if not any(stop - start == len(copy) for start, stop, *_ in found):
@@ -72,7 +72,7 @@ def alike_passages(copy: np.ndarray, origin: np.ndarray, same: bool, settings: P
 def _equal_runs(copy: np.ndarray, origin: np.ndarray, lag: int) -> Iterator[Match]:
     """Cover each value that the origin has ``lag`` or more places earlier with a run, extended to its true ends.
 
-    Of several occurrences, that one counts which best continues the run before.
+    Of several occurrences, that one counts which best continues the run before, unless the first reaches further.
     """
     order = np.argsort(origin, kind="stable")
     ordered = origin[order]
@@ -83,9 +83,11 @@ def _equal_runs(copy: np.ndarray, origin: np.ndarray, lag: int) -> Iterator[Matc
         place = places[index]
         sources = order[lows[place] : np.searchsorted(ordered, copy[place], "right")]
         sources = sources[sources <= place - lag]
-        source = int(sources[np.abs(sources - place - shift).argmin()])
+        nearest = int(sources[np.abs(sources - place - shift).argmin()])
+        lengths = {source: _common_prefix(copy[place:], origin[source:]) for source in (nearest, int(sources[0]))}
+        source = max(lengths, key=lengths.get)
         start = place - _common_prefix(copy[:place][::-1], origin[:source][::-1])
-        stop, shift = place + _common_prefix(copy[place:], origin[source:]), source - place
+        stop, shift = place + lengths[source], source - place
         yield start, stop, start + shift, stop + shift
         index = bisect_left(places, stop)
 
@@ -95,18 +97,24 @@ def _common_prefix(one: np.ndarray, other: np.ndarray) -> int:
     return int(unequal.argmax()) if unequal.any() else len(unequal)
 
 
-def _chains(runs: Iterator[Match], gap: int) -> list[list[Match]]:
-    """Group the runs that lie less than ``gap`` apart in both texts."""
-    chains, live = [], []
+def _chains(runs: Iterator[Match], settings: Paragraphs) -> list[list[Match]]:
+    """Group the runs that lie close in both texts. Of several chains, a run joins the one furthest above the limit."""
+    gap = settings.min_words + settings.width - 1
+    chains, margins = [], {}
     for run in runs:
-        live = [chain for chain in live if run[0] - chain[-1][1] < gap]
-        near = [chain for chain in live if max(run[2] - chain[-1][3], chain[-1][2] - run[3]) < gap]
-        for chain in near:
-            chain.append(run)
+        start, stop, low, high = run
+        margins = {index: margin for index, margin in margins.items() if start - chains[index][-1][1] < gap}
+        near = {}
+        for index, margin in margins.items():
+            _, last_stop, last_low, last_high = chains[index][-1]
+            if max(low - last_high, last_low - high) < gap:
+                near[index] = margin - settings.percent * (abs(start - last_stop) + abs(low - last_high))
+        index = max(near, key=near.get, default=len(chains))
         if not near:
-            chains.append([run])
-            live.append(chains[-1])
-    return chains
+            chains.append([])
+        chains[index].append(run)
+        margins[index] = max(near.get(index, 0), 0) + (100 - settings.percent) * (stop - start)
+    return [chain for chain in chains if chain[-1][1] - min(chain)[0] >= settings.min_shingles]
 
 
 def _alike_parts(chain: list[Match], copy: np.ndarray, origin: np.ndarray, settings: Paragraphs) -> Iterator[Match]:
@@ -120,12 +128,19 @@ def _alike_parts(chain: list[Match], copy: np.ndarray, origin: np.ndarray, setti
         low, high = np.minimum.accumulate(lows[first:]), np.maximum.accumulate(highs[first:])
         sizes, common = stops[first:] - start, totals[first:] - totals[first] + stops[first] - start
         long = np.minimum(sizes, high - low) >= settings.min_shingles
+        common = np.minimum(common, high - low)
         aligned = 100 * common >= settings.percent * (sizes + high - low - common)
-        for last in np.flatnonzero(long & aligned & (stops[first:] > reached))[::-1]:
-            stop = int(stops[first + last])
-            one, other = set(copy[start:stop].tolist()), set(origin[low[last] : high[last]].tolist())
-            shared = len(one & other)
-            if 100 * shared >= settings.percent * (len(one) + len(other) - shared):
-                yield start, stop, int(low[last]), int(high[last])
-                reached = stop
-                break
+        one, other, either = set(), set(), set()
+        best, part = None, (start, start, low[0], low[0])
+        for last in np.flatnonzero(long & aligned & (stops[first:] > reached)):
+            before, part = part, (start, int(stops[first + last]), int(low[last]), int(high[last]))
+            own = copy[before[1] : part[1]].tolist()
+            theirs = origin[part[2] : before[2]].tolist() + origin[before[3] : part[3]].tolist()
+            one.update(own)
+            other.update(theirs)
+            either.update(own, theirs)
+            if 100 * (len(one) + len(other) - len(either)) >= settings.percent * len(either):
+                best = part
+        if best:
+            yield best
+            reached = best[1]
