@@ -3,25 +3,31 @@
 Where an operator yields texts or ids, these give their digests, by which runs can be compared cheaply.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.llm import bpe, language_model
 from stocktally.llm.corpus import read_table, text_or_empty, texts_of
 from stocktally.llm.decontamination import flag_contaminated
 from stocktally.llm.jaccard_join import near_duplicate_groups
+from stocktally.llm.language_id import identify_languages, train_languages
+from stocktally.llm.lattice import Vocabulary
 from stocktally.llm.paragraph_dedup import remove_repeated_paragraphs
 from stocktally.llm.quality import BASE_THRESHOLDS, judge_quality
 from stocktally.llm.sharding import assign_shards, equal_text_links
 from stocktally.llm.suffix_dedup import remove_repeats
 from stocktally.llm.token_files import read_token_files, write_token_files
+from stocktally.llm.whitening import fit_whitening, whiten
 from stocktally.llm.word_cache import tokenizer_path
 from stocktally.sources.scratch import new_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
 SHARDS = 16
+# Embeddings are read as unsigned fixed-point numbers: so many steps to 1, counted from this zero.
+GRID_STEPS, GRID_ZERO = 64, 1_000_000
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -66,7 +72,7 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from four fifths of the documents, and score all of them by the model and by its unigram baseline."""
     docs = read_table(spark, sf_dir, "documents")
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    held_out = _held_out(5)
     model = language_model.train(docs.where(~held_out))
     scores = language_model.score(docs, model).select("doc_id", "score")
     both = language_model.unigram_scores(docs, docs.where(~held_out)).join(scores, "doc_id")
@@ -99,3 +105,47 @@ def exact_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whiten the embeddings in fixed point: one row for each vector and each of its 32 leading components.
+
+    ``deviation`` is the vector's squared distance from the mean, times ``n`` squared. That is a whole number, by
+    which runs can be compared exactly; it is null if it exceeds 64 bits.
+    """
+
+    def on_grid(entry: Column) -> Column:
+        return F.when(F.abs(entry) < float("inf"), F.floor(GRID_STEPS * entry.cast("double")) + GRID_ZERO)
+
+    def add_square(total: Column, term: Column) -> Column:
+        return F.try_add(total, F.try_multiply(term, term))
+
+    vectors = read_table(spark, sf_dir, "embeddings").withColumn("embedding", F.transform("embedding", on_grid))
+    model = fit_whitening(vectors, components=32)
+    count = F.lit(model.count).cast("long")
+    sums = [model.count * int(whole) + round(model.count * rest) for whole, rest in zip(model.origin, model.offset)]
+    distances = F.zip_with("embedding", F.lit(sums).cast("array<long>"), lambda entry, total: count * entry - total)
+    deviation = F.aggregate(distances, F.lit(0).cast("long"), add_square)
+    shares = F.lit([float(variance / model.total_variance) for variance in model.variances]).cast("array<double>")
+    whitened = whiten(vectors, model).select("vec_id", deviation.alias("deviation"), "whitened")
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and tell the language of all of them."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _held_out(3)
+    models = train_languages(docs.where(~held_out), Vocabulary.from_rank_file(tokenizer_path(LANGUAGE_PIECES)))
+    return identify_languages(docs, models).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _held_out(folds: int) -> Column:
+    """Whether a document lies in the one of so many folds from which nothing is learned."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 1
