@@ -17,6 +17,7 @@ from stocktally.llm.quality import BASE_THRESHOLDS, judge_quality
 from stocktally.llm.sharding import assign_shards, equal_text_links
 from stocktally.llm.suffix_dedup import remove_repeats
 from stocktally.llm.token_files import read_token_files, write_token_files
+from stocktally.llm.url_filter import UrlRule, judge_urls, promoted_urls
 from stocktally.llm.whitening import fit_whitening, whiten
 from stocktally.llm.word_cache import tokenizer_path
 from stocktally.sources.scratch import new_folder
@@ -29,6 +30,16 @@ SHARDS = 16
 # Embeddings are read as unsigned fixed-point numbers: so many steps to 1, counted from this zero.
 GRID_STEPS, GRID_ZERO = 64, 1_000_000
 
+URL_RULES = [
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+]
+# A host with one of these words is taken for a link farm.
+FARM_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
+
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents that share three quarters of their five-word shingles, directly or through others."""
@@ -96,6 +107,12 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Allow or block each page by the rules, and else by a list of all that the crawl's link farms promote."""
+    pages = read_table(spark, sf_dir, "pages")
+    return judge_urls(pages, promoted_urls(pages, FARM_WORDS), URL_RULES)
+
+
 def exact_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove every 400-byte string that occurs twice, and report on what is left of each document."""
     return remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(

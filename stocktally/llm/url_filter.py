@@ -11,6 +11,7 @@ from stocktally.llm.sparse_join import MAX_FILTER_BYTES, sparse_join
 from stocktally.llm.steps import stored
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
+_LINK = r"""(?i)\bhref\s*=\s*["']((?:/|[a-z]+://)[^"']*)"""
 
 # Query parameters that only tell where a visitor came from.
 TRACKING_PARAMETER = r"(?i)^(utm_[a-z]+|gclid|fbclid|ref)="
@@ -37,6 +38,23 @@ def canonical_url(url: Column) -> Column:
     return F.when(_part(url, 1) != "", F.concat_ws("?", F.concat(host, path), query))
 
 
+def promoted_urls(pages: DataFrame, host_words: Sequence[str]) -> DataFrame:
+    """A block list from a crawl: the ``url`` of each page whose host has one of the words, and of all that it links to.
+
+    So the list also names pages that were never fetched, and those on other hosts that a link farm promotes. Links
+    count if they are whole URLs or start with a slash. A null ``html`` has none.
+    """
+    url = F.col("url")
+    site = F.regexp_extract(url, "^.*?://[^/?#]*", 0)
+    links = F.regexp_extract_all(F.coalesce("html", F.lit("")), F.lit(_LINK))
+
+    def whole(link: Column) -> Column:
+        return F.concat(F.when(link.startswith("//"), "http:").when(link.startswith("/"), site).otherwise(""), link)
+
+    farms = pages.where(F.arrays_overlap(F.split(_host(url), "[.-]"), F.lit(list(host_words))))
+    return farms.select(F.explode(F.array_prepend(F.transform(links, whole), url)).alias("url"))
+
+
 def judge_urls(
     pages: DataFrame, block_list: DataFrame, rules: Sequence[UrlRule] = (), max_filter_bytes: int = MAX_FILTER_BYTES
 ) -> DataFrame:
@@ -48,7 +66,7 @@ def judge_urls(
     for ``max_filter_bytes`` makes that join larger but changes no result.
 
     A URL that is null or lacks ``://`` has an empty host and path and is allowed; in the list it is ignored.
-    Repeated pages stay repeated, ids may be null, and other columns are ignored.
+    URLs count whole at any length. Repeated pages stay repeated, ids may be null, and other columns are ignored.
     """
     url = F.col("url")
     listed = stored(block_list.select(canonical_url(url).alias("canonical")).dropna().distinct())

@@ -1,12 +1,14 @@
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stocktally.llm import bloom, queries
 from stocktally.llm.quality import Threshold, judge_quality, keep_good_documents
-from stocktally.llm.url_filter import UrlRule, canonical_url, judge_urls
+from stocktally.llm.url_filter import UrlRule, canonical_url, judge_urls, promoted_urls
 from tests.llm.support import ODD_TEXTS, documents, prose, split, untidy, words
 from tests.support import tuples
 
@@ -108,6 +110,46 @@ def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
     assert Counter(tuples(judged)) == Counter((page_id, *cases[url]) for page_id, url in rows)
 
 
+def test_the_first_of_equally_long_rules_wins_and_long_urls_count_whole(spark):
+    rules = [UrlRule("block", "org", "/ab/"), UrlRule("allow", "b.org", "/a")]
+    long = "http://example.net/" + "x/" * 200_000
+    urls = ["http://b.org/ab/", f"{long}1", f"{long}2"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    judged = tuples(judge_urls(pages, pages.where("page_id = 1"), rules), "page_id", "rule", "verdict")
+    assert judged == [(0, "org/ab/", "block"), (1, None, "block"), (2, None, "allow")]
+
+
+def test_what_a_link_farm_promotes_is_blocked_in_any_spelling(spark):
+    # The pages are made up.
+    links = "<a HREF='HTTPS://www.Shop.example.org:443/deal/?ref=farm'> <a href='//b.example.org'>"
+    links += '<a href="/unfetched">'
+    crawl = [
+        ("http://spam-farm.example.org/1", links),
+        ("http://shop.example.org/deal#top", "<a href='/about'>"),
+        ("http://b.example.org/", None),
+        ("http://shop.example.org/about", ""),
+        ("http://nospam.example.org/", None),
+    ]
+    pages = spark.createDataFrame([(n, *page) for n, page in enumerate(crawl)], "page_id long, url string, html string")
+    listed = promoted_urls(pages, ["spam"])
+    assert ("http://spam-farm.example.org/unfetched",) in tuples(listed)
+    assert tuples(judge_urls(pages, listed), "page_id", "listed") == [(n, n < 3) for n in range(5)]
+
+
+def test_url_query_equals_brute_force(spark, data_dir):
+    folder, expected = data_dir / "sf0.01", []
+    verdicts = dict.fromkeys(["com/", "www.example.com/en/"], "allow")
+    verdicts |= dict.fromkeys(["example.com/en/", "net/es/", "net/fr/"], "block")
+    for page_id, url in tuples(pq.read_table(folder / "pages.parquet"), "page_id", "url"):
+        host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+        labels = host.lower().split(".")
+        places = tuple(".".join(labels[first:]) + path for first in range(len(labels)))
+        rule = max((rule for rule in verdicts for place in places if place.startswith(rule)), key=len, default=None)
+        listed = bool(set(queries.FARM_WORDS) & set(re.split("[.-]", host.lower())))
+        expected.append((page_id, host.lower(), path, rule, verdicts.get(rule, "block" if listed else "allow"), listed))
+    assert tuples(queries.url_verdicts(spark, str(folder))) == expected
+
+
 @pytest.mark.parametrize("max_filter_bytes", [8, 2**20])
 def test_false_hits_of_a_full_filter_block_nothing(spark, max_filter_bytes):
     pages = spark.range(3000, numPartitions=2).selectExpr("id as page_id", "'http://example.org/' || id as url")
