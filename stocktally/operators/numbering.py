@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.operators.joins import balanced_join
 from stocktally.operators.ranking import number_rows, running_totals
 from stocktally.schemas import SITE_DAY, VARIANT
+from stocktally.sources.scratch import materialize
 
-# Rows are numbered in blocks of 2**13 row ids. Row ids are unique, so no window is ever larger than that.
-BLOCK_BITS = 13
+# A block is the 64 row ids that one word has a bit for.
+BLOCK_BITS = 6
 
 
 def number_lines(
@@ -22,6 +23,10 @@ def number_lines(
     and ``row_id``, and restart only with each value of ``restart_by``, which must be the first sheet key.
     Row ids need be unique only within such a value. Rows that fail ``only`` get neither number. ``rows`` is read
     twice, the first time only for its keys, so it should be a stored table.
+
+    The rows themselves are never sorted. Their ids become a bitmap for each sheet and block, with the lines before
+    it, and a row counts the bits up to its own. Spark broadcasts the bitmaps if they measure small enough, and the
+    rows then stay where they are; else they meet in a join in which no key has more than 64 rows.
     """
     numbered = F.lit(True) if only is None else only
     sheet = {"_numbered": numbered, **{f"_{key}": F.when(numbered, F.col(key)) for key in sheet_keys}}
@@ -33,21 +38,21 @@ def number_lines(
         firsts = starts.groupBy(f"_{restart_by}").agg(F.min("line_no").alias("_first"))
         restarted = balanced_join(starts, firsts, [f"_{restart_by}"])
         starts = restarted.withColumn("line_no", F.col("line_no") - F.col("_first")).drop("_first")
-    # The join and the window share one shuffle.
     block = ["_block", *sheet]
-    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("row_id"))
-    return keyed.join(starts, block, "left").withColumn("line_no", F.col("line_no") + in_block).drop(*block)
+    line_no = F.expr("line_no + bit_count(shiftleft(_bits, 63 - int(row_id & 63)))")
+    return keyed.join(materialize(starts), block, "left").withColumn("line_no", line_no).drop(*block, "_bits")
 
 
 def _block_starts(keyed: DataFrame, sheet: list[str]) -> DataFrame:
-    """Per sheet and block, the ``sheet_id`` and the last ``line_no`` before the block."""
+    """Per sheet and block, the ``_bits`` of its row ids, the ``sheet_id`` and the last ``line_no`` before it."""
     block, size = [*sheet, "_block"], F.col("count")
     # Besides its blocks, each sheet gets one row without a block, which sorts first and opens the sheet.
-    sizes = keyed.groupingSets([block, sheet], *block).count()
+    bits = F.expr("bit_or(shiftleft(1L, int(row_id & 63))) as _bits")
+    sizes = keyed.groupingSets([block, sheet], *block).agg(F.count("*").alias("count"), bits)
     opens_sheet = F.col("_block").isNull()
     amounts = {"sheet_id": opens_sheet.cast("int"), "_end": F.when(~opens_sheet, size).otherwise(0)}
     blocks = running_totals(sizes, block, amounts).where(~opens_sheet)
-    return blocks.select(*block, "sheet_id", (F.col("_end") - size).alias("line_no"))
+    return blocks.select(*block, "_bits", "sheet_id", (F.col("_end") - size).alias("line_no"))
 
 
 def greatest(rows: DataFrame, column: str) -> int:

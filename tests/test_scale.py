@@ -99,6 +99,17 @@ def test_lines_match_a_global_window_when_a_sheet_spans_many_blocks(spark):
     assert_same_rows(number_lines(rows, ["site"], good), expected)
 
 
+def test_lines_are_numbered_without_moving_the_rows(spark, capsys):
+    ids = [-(2**63), *range(-130, 130), *range(200, 90_000, 7), 2**63 - 1]
+    rows = spark.createDataFrame(pa.table({"row_id": Random(3).sample(ids, len(ids))}))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        numbered = number_lines(rows)
+        numbered.explain()
+        assert tuples(numbered, "row_id", "line_no") == [(row_id, line) for line, row_id in enumerate(ids, 1)]
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and not [node for node in ("partitioning", "Sort", "Window") if node in plan]
+
+
 def test_renumbering_spreads_a_heap_of_identical_rows(make_store):
     renumbered = renumber_sheets(make_store(stock_counts=[stock_count()] * 4000).read("stock_counts"))
     assert len(renumbered.inputFiles()) > 4
