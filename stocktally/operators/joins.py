@@ -6,6 +6,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocktally.sources.scratch import materialize
+
+# `bucketed_lookup` broadcasts the entries of at most so many keys of at most this length, found in one row of so many.
+HOT_KEYS, HOT_KEY_WIDTH, SAMPLE_EVERY = 2000, 256, 50
+
 
 def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join whose hot keys adaptive execution is always free to split.
@@ -20,6 +25,29 @@ def balanced_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: s
     return rows.select("*", route).join(other.select("*", route), [*keys, "_route"], how).drop("_route")
 
 
+def bucketed_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
+    """A left join to a ``table`` that is bucketed by its unique text ``key``, and is therefore not shuffled.
+
+    Adaptive execution cannot split a hot key of such a join, so that is done here. The commonest keys get their
+    entries by broadcast. Their rows, and those without a key, then pass the join spread out by ``row_id``.
+    Which keys are taken for hot changes no result.
+    """
+    values = table.drop(key).columns
+    entries = table.select(key, F.struct(*values).alias("_entry"))
+    sample = rows.where((F.pmod(F.xxhash64(row_id), F.lit(SAMPLE_EVERY)) == 0) & (F.length(key) <= HOT_KEY_WIDTH))
+    commonest = sample.groupBy(key).count().where("count > 1").orderBy(F.desc("count"), key).limit(HOT_KEYS)
+    commonest = materialize(commonest.select(key, F.lit(True).alias("_is_hot")))
+    found = entries.join(F.broadcast(commonest), key, "left_semi").withColumnRenamed("_entry", "_hot_entry")
+    hot = materialize(commonest.join(F.broadcast(found), key, "left"))
+
+    settled = F.col("_is_hot").isNotNull() | F.col(key).isNull()
+    probe = F.when(settled, F.col(row_id).cast("string")).otherwise(F.col(key))
+    marked = rows.join(F.broadcast(hot), key, "left").withColumn("_probe", probe)
+    joined = marked.join(entries.withColumnRenamed(key, "_probe"), "_probe", "left")
+    entry = F.when(settled, F.col("_hot_entry")).otherwise(F.col("_entry"))
+    return joined.select(*rows.columns, *(entry[name].alias(name) for name in values))
+
+
 def flag_matches(rows: DataFrame, other: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether ``other`` has a row with the same keys."""
     present = other.select(*keys).distinct().withColumn(flag, F.lit(True))

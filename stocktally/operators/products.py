@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from stocktally import wording
 from stocktally.functions.rules import choose
 from stocktally.functions.text import only_digits, plain_number
-from stocktally.operators.joins import balanced_join, first_per_key, flag_matches, matching, union_all
+from stocktally.operators.joins import balanced_join, bucketed_lookup, first_per_key, flag_matches, matching, union_all
 from stocktally.schemas import MODE_KEYS, VARIANT
 
 KEY = ["key_mode", "key1", "key2"]
+LOOKUP_KEY = "lookup_key"
 
 
 def barcode_index(variants: DataFrame, box_barcodes: DataFrame) -> DataFrame:
@@ -71,8 +72,16 @@ def with_key(rows: DataFrame, lenient: bool = False) -> DataFrame:
     return rows.withColumns({"key1": key(0), "key2": key(1)})
 
 
+def lookup_key() -> Column:
+    """The three parts of a key as one text, by which a stored index is bucketed. The length keeps the parts apart."""
+    return F.concat("key_mode", F.lit(":"), F.length("key1").cast("string"), F.lit(":"), "key1", "key2")
+
+
 def with_variant(keyed: DataFrame, index: DataFrame) -> DataFrame:
-    """Add what ``index`` has for the rows of `with_key`, or nulls."""
+    """Add what ``index`` has for the rows of `with_key`, or nulls. A stored index is not shuffled for it."""
+    if LOOKUP_KEY in index.columns:
+        named = keyed.withColumn(LOOKUP_KEY, F.when(F.col("key_mode").isin(*MODE_KEYS), lookup_key()))
+        return bucketed_lookup(named, index.drop(*KEY), LOOKUP_KEY, "row_id").drop(LOOKUP_KEY)
     # A sort-merge join is quickest if its first key already tells most rows apart.
     return balanced_join(keyed, index, ["key1", "key2", "key_mode"])
 

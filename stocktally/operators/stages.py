@@ -1,9 +1,9 @@
-"""Helping Spark where it would misestimate how much work a stage is."""
+"""Helping Spark where it would misestimate how much work a stage is, and counting rows as they pass."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 ROWS_WORTH_A_TASK = 200_000
@@ -22,6 +22,15 @@ def end_stage(rows: DataFrame, name: str) -> DataFrame:
     return rows.observe(f"{name}_{next(_serial)}", F.count(F.lit(1)).alias("rows"))
 
 
+def tallied(rows: DataFrame, aggregates: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds the aggregates once they have been written. It costs no scan.
+
+    Write the rows as they are: only in the last stage of a job does Spark count a repeated task just once.
+    """
+    observation = Observation()
+    return rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())), observation
+
+
 def spread(rows: DataFrame, keys: Sequence[str], expected_rows: int) -> DataFrame:
     """Partition rows that are about to multiply to ``expected_rows``; Spark would go by their present size."""
     spark = rows.sparkSession

@@ -4,7 +4,7 @@ It is more lenient than the gated import about ids, decimal commas and slashes i
 case, padding and stray characters in numbers. It ignores lots.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktally import wording
@@ -12,7 +12,7 @@ from stocktally.functions.rules import Rule, all_messages
 from stocktally.operators import costs, fields, products, sites
 from stocktally.operators.gates import with_violations
 from stocktally.operators.numbering import greatest, number_lines
-from stocktally.operators.stages import end_stage
+from stocktally.operators.stages import end_stage, tallied
 from stocktally.plans import environment
 from stocktally.plans.runs import ImportResult, Run
 from stocktally.schemas import COST, FIELDS, MODES, SITE, VARIANT
@@ -20,7 +20,7 @@ from stocktally.session import concurrently
 from stocktally.sources.reports import Draft, draft_report, publish_with
 from stocktally.sources.scratch import materialize, scratch_scope
 from stocktally.sources.store import Store
-from stocktally.sources.tables import Tables
+from stocktally.sources.tables import Tables, listed_rows
 
 IMPORT_USER_ID = 2
 REPORT_FIELDS = [field for field in FIELDS if field not in ("key_mode", "barcode_text")]
@@ -40,7 +40,8 @@ def stage(rows: DataFrame, *carried: str) -> DataFrame:
 def with_variant(staged: DataFrame, tables: Tables) -> DataFrame:
     """Add the ids of the row's variant and a ``mapping_note`` on how they were found."""
     index = products.trusting_index(*map(tables.read, ["product_variants", "box_barcodes", "product_crosswalk"]))
-    mapped = products.with_variant(products.with_key(staged, lenient=True), index)
+    # As in the gated import, this join's shuffle spreads the parsing over all cores however the input is split.
+    mapped = products.with_variant(products.with_key(staged, lenient=True), index.hint("merge"))
     return mapped.withColumn("mapping_note", products.mapping_note())
 
 
@@ -98,12 +99,16 @@ def assess(rows: DataFrame, tables: Tables, *carried: str) -> DataFrame:
 
 def counters(rows: DataFrame) -> DataFrame:
     """One row that counts all rows, those mapped in each mode, and those with an invalid date."""
+    return rows.agg(*(counter.alias(name) for name, counter in _counters().items()))
+
+
+def _counters() -> dict[str, Column]:
     mapped = F.col("product_id").isNotNull()
-    return rows.agg(
-        F.count("*").alias("total_rows"),
-        *(F.count_if(mapped & (F.col("key_mode") == mode)).alias(f"mapped_{mode.lower()}") for mode in MODES),
-        F.count_if(F.col("count_date").isNull()).alias("invalid_dates"),
-    )
+    return {
+        "total_rows": F.count(F.lit(1)),
+        **{f"mapped_{mode.lower()}": F.count_if(mapped & (F.col("key_mode") == mode)) for mode in MODES},
+        "invalid_dates": F.count_if(F.col("count_date").isNull()),
+    }
 
 
 def draft_reports(assessed: DataFrame, folder: str, run: Run) -> dict[str, Draft]:
@@ -133,14 +138,17 @@ def run_import(store: Store, rows: DataFrame, run: Run, sheet_id: int = 1) -> Im
         with scratch_scope():
             assessed = assess(number_lines(rows), store, "line_no")
             stamped = assessed.withColumns({"sheet_id": F.lit(sheet_id).cast("bigint"), **run.stamp()})
-            staging = commit.replace(staging_table(run), stamped)
+            stamped, tally = tallied(stamped, _counters())
+            staging, totals = commit.replace(staging_table(run), stamped), tally.get
+        environment.record_sheets(store, commit, sheet_id if totals["total_rows"] else None)
+        names = list(_counters())
+        counted = listed_rows(store.spark, [[totals[name] for name in names]], dict.fromkeys(names, "bigint"))
         good = F.col("errors").isNull()
         constants = {"user_id": F.lit(IMPORT_USER_ID), "count_description": F.lit(wording.CONVERTED_COUNT)}
-        *_, summary, drafts = concurrently(
+        _, summary, drafts = concurrently(
             store.spark,
-            lambda: environment.record_sheets(store, commit, staging),
             lambda: commit.replace("stock_counts", staging.where(good).withColumns(constants)),
-            lambda: commit.append("run_counters", counters(staging).withColumns(run.stamp()), run.id),
+            lambda: commit.append("run_counters", counted.withColumns(run.stamp()), run.id),
             lambda: draft_reports(staging, store.reports, run),
         )
         reports = publish_with(commit, drafts)

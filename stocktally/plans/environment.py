@@ -53,10 +53,9 @@ def last_sheet_id(store: Store, recorded_parts: Iterable[str] = ()) -> int:
     return max(held, store.mark(SHEET_COUNTER, held))
 
 
-def record_sheets(store: Store, commit: Commit, log: DataFrame) -> None:
-    """Move the lasting counter past the sheet ids of a run's log."""
-    drawn = greatest(log.select(F.col("sheet_id").cast("bigint")), "sheet_id")
-    commit.mark(SHEET_COUNTER, max(store.mark(SHEET_COUNTER, 0), drawn))
+def record_sheets(store: Store, commit: Commit, last_drawn: int | None) -> None:
+    """Move the lasting counter past the sheet ids of a run, if it drew any."""
+    commit.mark(SHEET_COUNTER, max(store.mark(SHEET_COUNTER, 0), last_drawn or 0))
 
 
 def prepare(store: Store) -> DataFrame:

@@ -26,7 +26,8 @@ from stocktally.operators import costs, fields, products, sites
 from stocktally.operators.gates import Gates, apply_gates, passed
 from stocktally.operators.numbering import number_lines
 from stocktally.operators.stages import end_stage
-from stocktally.plans import environment, run_log
+from stocktally.plans import environment, run_log, stored_index
+from stocktally.plans.run_log import WrittenLog
 from stocktally.plans.runs import ImportResult, Run
 from stocktally.schemas import AMOUNT_LIMIT, CODE_WIDTH, FIELDS, LOG_WIDTH, MODE_KEYS, MODES, SITE_DAY
 from stocktally.session import concurrently
@@ -52,17 +53,21 @@ class Lookups:
 
     @classmethod
     def read(cls, tables: Tables) -> Lookups:
-        catalog = costs.catalog_costs(tables.read("price_policies"))
-        index = costs.with_offers(product_index(tables), catalog)
+        """A store's product index is used if it is up to date. Otherwise one is built for this job."""
+        index = stored_index.current(tables) if isinstance(tables, Store) else None
+        if index is None:
+            index = stored_index.build(tables)
         return cls(tables.read("companies"), tables.read("stock_locations"), index)
 
     def materialized(self) -> Lookups:
         """The same lookups built once, for a job that assesses many batches."""
+        if products.LOOKUP_KEY in self.products.columns:
+            return self
         return Lookups(self.companies, self.locations, materialize(self.products))
 
 
 def product_index(tables: Tables) -> DataFrame:
-    return products.verified_index(*map(tables.read, ["product_variants", "box_barcodes", "product_crosswalk"]))
+    return products.verified_index(*map(tables.read, stored_index.KEY_TABLES))
 
 
 def validation_gates() -> Gates:
@@ -135,26 +140,32 @@ def assess(rows: DataFrame, lookups: Lookups, gates: Gates | None = None, decima
     return apply_gates(costs.with_managerial_cost(placed), gates or import_gates())
 
 
-def write_log(commit: Commit, assessed: DataFrame, run: Run, first_sheet_id: int = 1) -> DataFrame:
+def write_log(commit: Commit, assessed: DataFrame, run: Run, first_sheet_id: int = 1) -> WrittenLog:
     """Give the rows past gate 5 a sheet per site and date and a line number, and write the run's log."""
     with scratch_scope():
         numbered = number_lines(materialize(run_log.log_entries(assessed, run)), SITE_DAY, passed(5))
         numbered = numbered.withColumn("sheet_id", F.col("sheet_id") + (first_sheet_id - 1))
-        return commit.append(run_log.TABLE, numbered, run.id)
+        return run_log.append(commit, numbered, run.id)
 
 
-def finish(store: Store, commit: Commit, log: DataFrame, run: Run, load: Callable[[], object]) -> ImportResult:
+def log_run(store: Store, rows: DataFrame, run: Run) -> DataFrame:
+    """Assess, number and log the rows without loading any, for a target outside the store. Returns the log."""
+    with store.commit() as commit:
+        return write_log(commit, assess(rows, Lookups.read(store)), run).rows
+
+
+def finish(store: Store, commit: Commit, log: WrittenLog, run: Run, load: Callable[[], object]) -> ImportResult:
     """Write the run's summary and its two reports while ``load`` changes the stock tables."""
-    *_, summary, rejected, cost_changed = concurrently(
+    environment.record_sheets(store, commit, log.last_sheet_id)
+    _, summary, rejected, cost_changed = concurrently(
         store.spark,
         load,
-        lambda: environment.record_sheets(store, commit, log),
-        lambda: commit.append("run_summaries", run_log.status_summary(log).withColumns(run.stamp()), run.id),
-        lambda: run_log.draft_rejected(log, store.reports, run),
-        lambda: run_log.draft_cost_changed(log, store.reports, run),
+        lambda: commit.append("run_summaries", log.summary().withColumns(run.stamp()), run.id),
+        lambda: run_log.draft_rejected(log.rows, store.reports, run),
+        lambda: run_log.draft_cost_changed(log.rows, store.reports, run),
     )
     reports = publish_with(commit, {"rejected": rejected, "cost_changed": cost_changed})
-    return ImportResult(run_log.outcomes(log), summary, reports)
+    return ImportResult(run_log.outcomes(log.rows), summary, reports)
 
 
 def run_import(
@@ -167,7 +178,7 @@ def run_import(
     store.create(*environment.CROSSWALKS)
     with store.commit() as commit:
         log = write_log(commit, assess(rows, Lookups.read(store), decimal_comma=decimal_comma), run, first_sheet_id)
-        return finish(store, commit, log, run, lambda: commit.replace("stock_counts", run_log.loaded_rows(log)))
+        return finish(store, commit, log, run, lambda: commit.replace("stock_counts", run_log.loaded_rows(log.rows)))
 
 
 def _with_key(rows: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def run_import(store: Store, rows: DataFrame, run: Run, first_sheet_id: int = 1)
         index = balanced_join(lookups.products.drop("lot_controlled"), _lot_control(store), VARIANT)
         assessed = gated.assess(rows, replace(lookups, products=index), gates)
         log = gated.write_log(commit, assessed, run, first_sheet_id)
-        outcomes = run_log.outcomes(log, "lot_text", "lot_controlled")
+        outcomes = run_log.outcomes(log.rows, "lot_text", "lot_controlled")
         failed = F.col("failed_gate").isNotNull()
         counts = _with_lot_action(_with_registered_spelling(outcomes.where(~failed), lots), lots)
         written = commit.replace("stock_counts", counts, keep=["row_id", "failed_gate", "action"])

@@ -25,7 +25,7 @@ def merge_recounts(store: Store, rows: DataFrame, run: Run) -> DataFrame:
             old = store.read("stock_counts")
             last_sheet_id = environment.last_sheet_id(store)
             log = gated.write_log(commit, gated.assess(rows, gated.Lookups.read(store)), run, last_sheet_id + 1)
-            new = run_log.loaded_rows(log).withColumn("processed_flag", F.lit("F"))
+            new = run_log.loaded_rows(log.rows).withColumn("processed_flag", F.lit("F"))
             merged = union_all([not_matching(old, new, [*SITE_DAY, "processed_flag"]), new])
             gated.finish(store, commit, log, run, lambda: commit.replace("stock_counts", merged))
             commit.mark(mark, last_sheet_id)

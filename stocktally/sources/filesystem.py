@@ -30,7 +30,7 @@ class SharedPath:
     def __init__(self, spark: SparkSession, path: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._spark = spark
+        self.spark = spark
 
     def __str__(self) -> str:
         return self._fs.makeQualified(self._path).toString()
@@ -50,7 +50,7 @@ class SharedPath:
         ]
 
     def copy_to(self, target: SharedPath) -> None:
-        files = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
         # The local file system's layer of checksums cannot open a name with a colon.
         source = self._fs.getRaw() if str(self).startswith("file:") else self._fs
         files.copy(source, self._path, target._fs, target._path, False, self._fs.getConf())
@@ -69,7 +69,7 @@ class SharedPath:
 
     def publish_text(self, text: str) -> bool:
         """Create this file so that it is never seen half written. Returns False if it exists."""
-        draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/.draft-{uuid4().hex}")
+        draft = SharedPath(self.spark, f"{self._path.getParent().toString()}/.draft-{uuid4().hex}")
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())

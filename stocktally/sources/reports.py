@@ -64,14 +64,20 @@ def draft_report(
         return lambda: Report(None, no_rows(spark, rows.schema))
 
     def publish() -> Report:
-        for attempt in count(1):
-            path = f"{folder}/{name}" if attempt == 1 else f"{folder}/{name}_{attempt}"
-            if draft.rename(SharedPath(spark, path)):
-                return Report(path, read_report(spark, path, rows.schema, headings))
+        path = give_name(draft, folder, name)
+        return Report(path, read_report(spark, path, rows.schema, headings))
 
     return publish
 
 
+def give_name(draft: OwnFolder, folder: str, name: str) -> str:
+    """Rename a finished draft, with a number after ``name`` if that is taken. Returns its new path."""
+    for attempt in count(1):
+        path = f"{folder}/{name}" if attempt == 1 else f"{folder}/{name}_{attempt}"
+        if draft.rename(SharedPath(draft.spark, path)):
+            return path
+
+
 def publish_with(commit: Commit, drafts: Mapping[str, Draft]) -> dict[str, Report]:
     """Publish reports only after the tables that they describe. The result is filled in at that moment."""
     reports: dict[str, Report] = {}
@@ -79,15 +85,18 @@ def publish_with(commit: Commit, drafts: Mapping[str, Draft]) -> dict[str, Repor
     return reports
 
 
-def read_report(spark: SparkSession, path: str, schema: StructType, headings: Mapping[str, str]) -> DataFrame:
-    """Read a report back into exactly the rows that were written."""
+def read_report(
+    spark: SparkSession, path: str, schema: StructType, headings: Mapping[str, str], files: str = "*"
+) -> DataFrame:
+    """Read a report, or those of its ``files`` that match a glob, back into exactly the rows that were written."""
     headed = StructType([StructField(headings.get(f.name, f.name), f.dataType) for f in schema])
-    rows = _read(spark, path, headed).toDF(*schema.names)
+    rows = _read(spark, path, headed, files).toDF(*schema.names)
     # The writer gives a line feed inside a value a carriage return too.
     crlf, lf = F.lit("\r\n"), F.lit("\n")
     return rows.withColumns({f.name: F.replace(f.name, crlf, lf) for f in schema if f.dataType == StringType()})
 
 
-def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: StructType, files: str = "*") -> DataFrame:
     # With a null marker that no value equals, a quoted empty field stays empty and only a bare one is null.
-    return spark.read.schema(schema).options(**FORMAT, multiLine=True, nullValue=uuid4().hex).csv(escape_glob(path))
+    reader = spark.read.schema(schema).options(**FORMAT, multiLine=True, nullValue=uuid4().hex, pathGlobFilter=files)
+    return reader.csv(escape_glob(path))

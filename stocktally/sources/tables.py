@@ -58,20 +58,6 @@ class TableFolder:
         return self.spark.read.parquet(escape_glob(self.path(name))).columns
 
 
-class Catalog:
-    """A namespace of the session's catalog that holds the tables under their own names."""
-
-    def __init__(self, spark: SparkSession, namespace: str):
-        self.spark = spark
-        self.namespace = namespace
-
-    def read(self, name: str) -> DataFrame:
-        return schemas.conform(self.spark.table(f"{self.namespace}.{name}"), name)
-
-    def stored_columns(self, name: str) -> list[str]:
-        return self.spark.table(f"{self.namespace}.{name}").columns
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from stocktally.operators.gates import passed
 from stocktally.operators.joins import balanced_join, not_matching
-from stocktally.operators.numbering import number_lines
+from stocktally.operators.numbering import greatest, number_lines
 from stocktally.operators.ranking import number_rows
 from stocktally.plans import environment, gated, run_log
 from stocktally.plans.runs import Run
@@ -49,7 +49,7 @@ def import_counts(rows: DataFrame, store: Store, run: Run) -> DataStreamWriter:
             store.spark,
             lambda: append_compacting(store, commit, "stock_counts", run_log.loaded_rows(log), prefix=OWN_PARTS),
             lambda: append_compacting(store, commit, QUARANTINE, rejected),
-            lambda: environment.record_sheets(store, commit, log),
+            lambda: environment.record_sheets(store, commit, greatest(sheets, "sheet_id")),
         )
         commit.mark(LINES_NUMBERED, lines_before + line_count)
 

@@ -217,3 +217,28 @@ def test_recovered_rows_load_once_with_uncut_fields_on_sheets_of_their_own(make_
     assert tuples(log, "row_id", "failed_gate") == [(3, 4)]
     with pytest.raises(follow_up.UnusableRun):
         follow_up.load_recovered(store, RUN, RUN)
+
+
+def test_totals_are_counted_while_the_log_is_written(make_store, capsys):
+    store = make_store(raw_counts=[*GOOD_BAD_GOOD, raw_count(12, location_text="2")])
+    with store.commit() as commit:
+        log = gated.write_log(commit, gated.assess(store.read("raw_counts"), gated.Lookups.read(store)), RUN, 41)
+    assert (log.statuses, log.last_sheet_id) == ({"Error": 1, "Success": 3}, 42)
+    assert_same_rows(log.summary(), run_log.status_summary(log.rows))
+    log.summary().explain()
+    assert "Scan" not in capsys.readouterr().out
+
+
+def test_a_retry_that_stopped_just_after_its_commit_gets_its_reports_on_the_rerun(make_store, monkeypatch):
+    unknown = [raw_count(n, product_code=code, variant_code=code, cost_text=None) for n, code in enumerate("45")]
+    store = make_store(raw_counts=unknown)
+    gated.log_run(store, store.read("raw_counts"), RUN)
+    follow_up.complete_master_data(store, None, LATER_RUN)
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr("stocktally.sources.reports.give_name")
+        follow_up.load_recovered(store, RUN, LATER_RUN)
+    for _ in range(2):
+        follow_up.load_recovered(store, RUN, LATER_RUN)
+    named = {entry.name for entry in SharedPath(store.spark, store.reports).entries() if "draft" not in entry.name}
+    assert named == {f"rejected_{LATER_RUN.id}", f"cost_changed_{LATER_RUN.id}"}
+    assert store.read("stock_counts").count() == 1

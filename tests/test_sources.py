@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from stocktally.functions.text import cleaned
 from stocktally.queries.files.database import embedded_database_url
 from stocktally.sources import scratch
+from stocktally.sources.catalog import Catalog
 from stocktally.sources.database import Database
 from stocktally.sources.reports import write_report
 from stocktally.sources.store import ConflictingCommit, Store
-from stocktally.sources.tables import Catalog, UnreadableTable, require
+from stocktally.sources.tables import UnreadableTable, require
 from tests.support import tuples
 
 

@@ -181,3 +181,15 @@ def test_landing_accounts_for_every_file_and_survives_a_stop(spark, folders, tmp
     ]
     assert tuples(store.read("refused_lines"), "line_text") == [("Rice",), ("short",)]
     assert_same_rows(spark.read.parquet(f"{landing.feed_folder(store)}/*"), store.read("raw_counts"))
+
+
+def test_a_batch_lands_announced_files_without_listing_the_earlier_ones(spark, folders, tmp_path, monkeypatch):
+    store = Store.trial(spark, folders["empty"])
+    writer = landing.land_files(store, str(tmp_path))
+    monkeypatch.delattr(landing.lines, "list_files")
+    (tmp_path / "may/file_name=a%20b.csv").mkdir(parents=True)
+    (tmp_path / "may/file_name=a%20b.csv/1").write_text("Lote\nfirst\n")
+    (tmp_path / "may/file_name=a%20b.csv/2").write_text("second\n")
+    (tmp_path / "new [1].csv").write_text("Lote\nthird\n")
+    catch_up(writer)
+    assert tuples(store.read("landed_files"), "file_name", "accepted_lines") == [("may/a b.csv", 2), ("new [1].csv", 1)]
