@@ -1,127 +1,156 @@
 """Audits of the catalog: prices and costs per company, and the links between products and suppliers."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktally.functions.numbers import first_positive
-from stocktally.functions.rules import Rule, any_null, each_message
+from stocktally.functions.rules import Rule, each_message
+from stocktally.operators.combinations import missing_combinations
 from stocktally.operators.costs import OUTLIER_FACTOR, PRIORITIES
-from stocktally.operators.joins import balanced_join, flag_matches, not_matching, union_all
+from stocktally.operators.joins import balanced_join, flag_matches, union_all
+from stocktally.plans.audits import AuditResult
 from stocktally.plans.runs import Run
 from stocktally.schemas import AMOUNT_LIMIT, POLICY_KEY, VARIANT
-from stocktally.sources.reports import Report, write_report
-from stocktally.sources.tables import Tables
+from stocktally.session import concurrently
+from stocktally.sources.reports import write_report
+from stocktally.sources.scratch import materialize
+from stocktally.sources.tables import Tables, require
+
+# Each audit with its condition on what is known of a variant at a company.
+PRICE_AUDITS = {
+    "unknown_variant": "not variant_known",
+    "unknown_company": "not company_known",
+    "missing_policy": "not has_policy",
+    "missing_price": "has_policy and not has_price",
+    "unset_cost": "catalog_cost = 0",
+    "unset_price": "has_price and coalesce(selling_price, 0) <= 0",
+    "negative_cost": "least_cost < 0",
+    "negative_price": "least_price < 0",
+    "conflicting_costs": "costs_differ",
+    "conflicting_prices": "prices_differ",
+    "oversized_cost": f"catalog_cost >= {AMOUNT_LIMIT}",
+    "below_cost": "selling_price > 0 and selling_price < catalog_cost",
+    "far_above_cost": f"catalog_cost > 0 and selling_price >= {OUTLIER_FACTOR} * catalog_cost",
+}
+# The same for a link between a product and a supplier, and for an active product.
+LINK_AUDITS = {
+    "incomplete_link": "product_id is null or supplier_id is null",
+    "repeated_link": "link_rows > 1",
+    "unknown_product": "product_id is not null and product_state is null",
+    "unknown_supplier": "supplier_id is not null and supplier_state is null",
+    "inactive_product": "product_state = 'inactive'",
+    "inactive_supplier": "supplier_state = 'inactive'",
+}
+SUPPLY_AUDITS = {
+    "no_supplier": "suppliers = 0",
+    "no_active_supplier": "suppliers > 0 and active_suppliers = 0",
+}
+PRICE_COLUMNS = [*POLICY_KEY, "catalog_cost", "selling_price"]
+SUPPLIER_COLUMNS = ["product_id", "supplier_id", "product_name", "supplier_name", "link_rows"]
 
 
 def cost_findings(policies: DataFrame, prices: DataFrame, variants: DataFrame, companies: DataFrame) -> DataFrame:
-    """Missing, unusable and implausible costs and selling prices: one row per audit, variant and company.
-
-    - ``missing_policy``: an active variant has a selling price at a company, but no policy.
-    - ``no_positive_price``: an active variant has no selling price above zero there.
-    - ``conflicting_prices``: repeated price rows differ.
-    - ``price_not_above_cost`` and ``price_far_above_cost``: it sells without a margin, or at five times its cost.
-    - ``no_positive_cost``: an active variant's policy has no cost above zero.
-    - ``negative_cost``: one of the four costs is below zero.
-    - ``cost_too_large``: one of them would not fit the count table.
-    - ``conflicting_policies``: repeated policy rows have different costs.
-    - ``costs_far_apart``: the greatest cost of the policy is at least five times its least positive one.
-    - ``unlike_other_companies``: the cost is five times above or below the variant's median over three or
-      more companies.
-    - ``unknown_variant`` and ``unknown_company``: the rows belong to nothing in the master data.
-
-    ``catalog_cost`` is the cost that the gated import would take, ``typical_cost`` that median, and
-    ``selling_price`` the greatest price.
+    """One row for each of `PRICE_AUDITS` that applies to a variant at a company.
+
+    Audited are all pairs that have a policy or a price, and every active variant at every company. ``catalog_cost``
+    is the cost that the gated import would take, and ``selling_price`` the greatest price. Identical rows count as one,
+    and a null differs from every number.
     """
-    order = PRIORITIES["managerial_first"]
-    positives = [F.when(F.col(column) > 0, F.col(column)) for column in order]
-    keys = union_all([policies.withColumn("_costs", F.struct(*order)), prices]).groupBy(*POLICY_KEY).agg(
-        F.count("_costs").alias("policy_rows"),
+    order, has_policy = PRIORITIES["managerial_first"], F.count("_costs") > 0
+    rows = [policies.withColumn("_costs", F.struct(*order)), prices.withColumn("_price", F.struct("selling_price"))]
+    keys = union_all(rows).groupBy(*POLICY_KEY).agg(
+        has_policy.alias("has_policy"),
+        (F.count("_price") > 0).alias("has_price"),
+        F.coalesce(F.max(first_positive(order)), F.when(has_policy, 0)).alias("catalog_cost"),
         F.max("selling_price").alias("selling_price"),
-        F.min("selling_price").alias("_least_price"),
-        F.max(first_positive(order)).alias("catalog_cost"),
-        F.min(F.least(*order)).alias("_least"),
-        F.min(F.least(*positives)).alias("_least_positive"),
-        F.max(F.greatest(*order)).alias("_greatest"),
-        (F.min("_costs") != F.max("_costs")).alias("_conflicting"),
-    )
-    cost, typical = F.col("catalog_cost").cast("double"), F.col("typical_cost")
-    active, listed = F.col("inactive_flag") == "F", F.lit(1).alias("_listed")
-    per_variant = (
-        union_all([keys.select(*VARIANT, "catalog_cost"), variants.select(*VARIANT, "inactive_flag", listed)])
-        .groupBy(*VARIANT)
-        .agg(
-            F.when(F.count(cost) >= 3, F.percentile_approx(cost, 0.5, 1000)).alias("typical_cost"),
-            F.count("_listed").alias("_listed"),
-            F.bool_or(active).alias("_active"),
-        )
+        F.min(F.least(*order)).alias("least_cost"),
+        F.min("selling_price").alias("least_price"),
+        (F.min("_costs") != F.max("_costs")).alias("costs_differ"),
+        (F.min("_price") != F.max("_price")).alias("prices_differ"),
     )
-    keys = flag_matches(balanced_join(keys, per_variant, VARIANT), companies, ["company_id"], "_company_known")
-    price, has_policy = F.col("selling_price"), F.col("policy_rows") > 0
-    rules = [
-        Rule(F.col("_active") & ~has_policy & (price > 0), "missing_policy"),
-        Rule(F.col("_active") & (price.isNull() | (price <= 0)), "no_positive_price"),
-        Rule(F.col("_least_price") < price, "conflicting_prices"),
-        Rule((price > 0) & (price <= F.col("catalog_cost")), "price_not_above_cost"),
-        Rule(price >= F.col("catalog_cost") * OUTLIER_FACTOR, "price_far_above_cost"),
-        Rule(F.col("_active") & has_policy & cost.isNull(), "no_positive_cost"),
-        Rule(F.col("_least") < 0, "negative_cost"),
-        Rule(F.col("_greatest") >= AMOUNT_LIMIT, "cost_too_large"),
-        Rule(F.col("_conflicting"), "conflicting_policies"),
-        Rule(F.col("_greatest") >= F.col("_least_positive") * OUTLIER_FACTOR, "costs_far_apart"),
-        Rule((cost >= typical * OUTLIER_FACTOR) | (typical >= cost * OUTLIER_FACTOR), "unlike_other_companies"),
-        Rule(F.col("_listed") == 0, "unknown_variant"),
-        Rule(~F.col("_company_known"), "unknown_company"),
-    ]
-    return keys.select(each_message(rules).alias("audit"), *POLICY_KEY, "policy_rows", "catalog_cost", typical, price)
+    keys = flag_matches(keys, variants, VARIANT, "variant_known")
+    keys = flag_matches(keys, companies, ["company_id"], "company_known")
+    active = variants.where(F.col("inactive_flag") == "F").select(*VARIANT)
+    unlisted = missing_combinations(active, companies.select("company_id"), union_all([policies, prices]))
+    listed = keys.select(_audit(PRICE_AUDITS), *PRICE_COLUMNS)
+    return union_all([listed, unlisted.withColumn("audit", F.lit("missing_policy"))])
 
 
 def supplier_findings(links: DataFrame, products: DataFrame, variants: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """Faults in ``links``, rows of ``product_id`` and ``supplier_id``: one row per audit, product and supplier.
-
-    - ``no_supplier``: a product with an active variant has no link to a known supplier that is not inactive.
-    - ``incomplete_link``: the link lacks an id.
-    - ``unknown_product`` and ``unknown_supplier``: the link names something that is not registered.
-    - ``no_variant``: the linked product has no variant, so nothing delivered could be booked.
-    - ``inactive_product``: all variants of the linked product are inactive.
-    - ``inactive_supplier``: all rows of the linked supplier say that it is inactive.
-    - ``repeated_link``: the link is there more than once.
+    """One row for each of `LINK_AUDITS` that applies to a link, and of `SUPPLY_AUDITS` to an active product.
+
+    Where flags disagree, one active variant makes a product active, and one inactive row makes a supplier inactive.
+    Without either flag they are neither. ``link_rows`` counts the rows of the link, or all those of the product.
     """
-    flag = F.col("inactive_flag")
-    states = variants.groupBy("product_id").agg(
-        F.bool_or(flag == "F").alias("_active"), F.bool_and(flag.eqNullSafe("T")).alias("_all_inactive")
+
+    def state(*flags: tuple[str, str]) -> Column:
+        found = (F.when(F.bool_or(F.col("inactive_flag") == flag), name) for flag, name in flags)
+        return F.coalesce(*found, F.lit("unclear"))
+
+    active, inactive = ("F", "active"), ("T", "inactive")
+    catalog = union_all([products.withColumn("_listed", F.lit(True)), variants]).groupBy("product_id").agg(
+        F.min("product_name").alias("product_name"),
+        F.when(F.bool_or("_listed"), state(active, inactive)).alias("product_state"),
+    )
+    register = suppliers.groupBy("supplier_id").agg(
+        F.min("supplier_name").alias("supplier_name"), state(inactive, active).alias("supplier_state")
     )
-    names = products.groupBy("product_id").agg(F.min("product_name").alias("product_name"))
-    catalog = balanced_join(names, states, ["product_id"])
     pairs = links.groupBy("product_id", "supplier_id").agg(F.count("*").alias("link_rows"))
-    register = suppliers.groupBy("supplier_id").agg(F.bool_and(flag.eqNullSafe("T")).alias("_supplier_inactive"))
     pairs = balanced_join(pairs, register, ["supplier_id"])
-    known = F.col("product_name").isNotNull()
-    rules = [
-        Rule(any_null(["product_id", "supplier_id"]), "incomplete_link"),
-        Rule(F.col("product_id").isNotNull() & ~known, "unknown_product"),
-        Rule(F.col("supplier_id").isNotNull() & F.col("_supplier_inactive").isNull(), "unknown_supplier"),
-        Rule(known & F.col("_all_inactive").isNull(), "no_variant"),
-        Rule(F.col("_all_inactive"), "inactive_product"),
-        Rule(F.col("_supplier_inactive"), "inactive_supplier"),
-        Rule(F.col("link_rows") > 1, "repeated_link"),
-    ]
-    found = balanced_join(pairs, catalog, ["product_id"]).withColumn("audit", each_message(rules))
-    unsupplied = not_matching(catalog.where("_active"), pairs.where(~F.col("_supplier_inactive")), ["product_id"])
-    unsupplied = unsupplied.withColumns({"audit": F.lit("no_supplier"), "link_rows": F.lit(0)})
-    return union_all([found, unsupplied]).select("audit", "product_id", "product_name", "supplier_id", "link_rows")
-
-
-# Each audit with the tables that it takes, in order.
-AUDITS = {
-    "prices_and_costs": (cost_findings, ["price_policies", "selling_prices", "product_variants", "companies"]),
-    "product_suppliers": (
-        supplier_findings,
-        ["product_suppliers", "products", "product_variants", "supplier_register"],
-    ),
-}
+    supply = {
+        "link_rows": F.sum("link_rows"),
+        "suppliers": F.count("supplier_id"),
+        "active_suppliers": F.count_if(F.col("supplier_state") == "active"),
+    }
+    per_product = pairs.groupBy("product_id").agg(*(total.alias(name) for name, total in supply.items()))
+    supplied = balanced_join(catalog.where("product_state = 'active'"), per_product, ["product_id"])
+    of_links = balanced_join(pairs, catalog, ["product_id"]).select(_audit(LINK_AUDITS), *SUPPLIER_COLUMNS)
+    of_products = supplied.fillna(0, list(supply))
+    return union_all([of_links, of_products.select(_audit(SUPPLY_AUDITS), "product_id", "product_name", "link_rows")])
+
+
+class AuditGroup(NamedTuple):
+    """Audits that one function of some tables finds together, and that have the same columns."""
+
+    name: str
+    findings: Callable[..., DataFrame]
+    inputs: Sequence[str]
+    audits: Sequence[str]
+    columns: Sequence[str]
+
+    def find(self, tables: Tables) -> DataFrame:
+        return self.findings(*map(tables.read, self.inputs))
+
+
+PRICES = AuditGroup(
+    "prices",
+    cost_findings,
+    ["price_policies", "selling_prices", "product_variants", "companies"],
+    list(PRICE_AUDITS),
+    PRICE_COLUMNS,
+)
+SUPPLIERS = AuditGroup(
+    "suppliers",
+    supplier_findings,
+    ["product_suppliers", "products", "product_variants", "supplier_register"],
+    [*LINK_AUDITS, *SUPPLY_AUDITS],
+    SUPPLIER_COLUMNS,
+)
+
+
+def run_audits(tables: Tables, group: AuditGroup, folder: str, run: Run) -> AuditResult:
+    """Run a group of audits, and write a report into ``folder`` for each that has findings."""
+    require(tables, group.inputs)
+    findings = materialize(group.find(tables), partition_by="audit").select("audit", *group.columns)
+    found = sorted(row["audit"] for row in findings.select("audit").distinct().collect())
+    own_rows = (findings.where(F.col("audit") == audit).drop("audit") for audit in found)
+    writes = [partial(write_report, rows, folder, f"{audit}_{run.id}") for audit, rows in zip(found, own_rows)]
+    return AuditResult(findings, dict(zip(found, concurrently(findings.sparkSession, *writes))) if found else {})
 
 
-def run_audit(tables: Tables, name: str, folder: str, run: Run) -> Report:
-    """Write the findings of one of `AUDITS` as a report, unless there are none."""
-    find, inputs = AUDITS[name]
-    return write_report(find(*map(tables.read, inputs)), folder, f"{name}_{run.id}")
+def _audit(conditions: Mapping[str, str]) -> Column:
+    return each_message(Rule(F.expr(condition), audit) for audit, condition in conditions.items()).alias("audit")

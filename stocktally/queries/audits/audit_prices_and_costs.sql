@@ -1,45 +1,43 @@
 WITH policies AS (
-    SELECT product_id, variant_id, company_id, count(*) AS policy_rows, count(DISTINCT costs) AS versions,
-        flatten(list(costs)) AS costs
-    FROM (SELECT *, [managerial_cost, last_purchase_cost, invoice_cost, replacement_cost] AS costs FROM price_policies)
-    GROUP BY product_id, variant_id, company_id
+    SELECT product_id, variant_id, company_id, count(*) AS cost_versions,
+        bool_or(least(managerial_cost, last_purchase_cost, invoice_cost, replacement_cost) < 0) AS negative_cost
+    FROM (SELECT DISTINCT * FROM price_policies)
+    GROUP BY ALL
 ),
 prices AS (
-    SELECT product_id, variant_id, company_id, max(selling_price) AS selling_price,
-        count(DISTINCT selling_price) AS price_versions
-    FROM selling_prices
-    GROUP BY ALL
+    SELECT product_id, variant_id, company_id, count(*) AS price_versions, max(selling_price) AS selling_price,
+        bool_or(selling_price < 0) AS negative_price
+    FROM (SELECT DISTINCT * FROM selling_prices)
+    GROUP BY product_id, variant_id, company_id
 ),
-active AS (SELECT DISTINCT product_id, variant_id, true AS is_active FROM product_variants WHERE inactive_flag = 'F'),
-compared AS (
-    SELECT *, nullif(managerial_first, 0) AS catalog_cost,
-        if(count(catalog_cost) OVER w >= 3, quantile_disc(catalog_cost::DOUBLE, 0.5) OVER w, NULL) AS typical_cost
-    FROM policies JOIN $catalog_costs USING (product_id, variant_id, company_id)
-    FULL JOIN prices USING (product_id, variant_id, company_id)
-    LEFT JOIN active USING (product_id, variant_id)
-    WINDOW w AS (PARTITION BY product_id, variant_id)
+audited AS (
+    SELECT product_id, variant_id, company_id FROM policies
+    UNION SELECT product_id, variant_id, company_id FROM prices
+    UNION SELECT product_id, variant_id, unnest((SELECT list(company_id) FROM companies))
+    FROM product_variants WHERE inactive_flag = 'F'
 ),
 found AS (
     SELECT *, unnest([
-        if(is_active AND policy_rows IS NULL AND selling_price > 0, 'missing_policy', NULL),
-        if(is_active AND coalesce(selling_price, 0) <= 0, 'no_positive_price', NULL),
-        if(price_versions > 1, 'conflicting_prices', NULL),
-        if(selling_price > 0 AND selling_price <= catalog_cost, 'price_not_above_cost', NULL),
-        if(selling_price >= 5 * catalog_cost, 'price_far_above_cost', NULL),
-        if(is_active AND policy_rows > 0 AND catalog_cost IS NULL, 'no_positive_cost', NULL),
-        if(list_min(costs) < 0, 'negative_cost', NULL),
-        if(list_max(costs) >= 1000000000, 'cost_too_large', NULL),
-        if(versions > 1, 'conflicting_policies', NULL),
-        if(list_max(costs) >= 5 * list_min([c FOR c IN costs IF c > 0]), 'costs_far_apart', NULL),
-        if(catalog_cost::DOUBLE >= typical_cost * 5 OR typical_cost >= catalog_cost::DOUBLE * 5,
-            'unlike_other_companies', NULL),
-        if(EXISTS (FROM product_variants v WHERE v.product_id = p.product_id AND v.variant_id = p.variant_id),
+        if(EXISTS (FROM product_variants v WHERE v.product_id = a.product_id AND v.variant_id = a.variant_id),
             NULL, 'unknown_variant'),
-        if(company_id IN (SELECT company_id FROM companies), NULL, 'unknown_company')
+        if(company_id IN (SELECT company_id FROM companies), NULL, 'unknown_company'),
+        if(cost_versions IS NULL, 'missing_policy', NULL),
+        if(cost_versions > 0 AND price_versions IS NULL, 'missing_price', NULL),
+        if(managerial_first = 0, 'unset_cost', NULL),
+        if(price_versions > 0 AND (selling_price > 0) IS NOT TRUE, 'unset_price', NULL),
+        if(negative_cost, 'negative_cost', NULL),
+        if(negative_price, 'negative_price', NULL),
+        if(cost_versions > 1, 'conflicting_costs', NULL),
+        if(price_versions > 1, 'conflicting_prices', NULL),
+        if(managerial_first >= 1000000000, 'oversized_cost', NULL),
+        if(selling_price > 0 AND selling_price < managerial_first, 'below_cost', NULL),
+        if(managerial_first > 0 AND selling_price >= 5 * managerial_first, 'far_above_cost', NULL)
     ]) AS audit
-    FROM compared p
+    FROM audited a
+    LEFT JOIN policies USING (product_id, variant_id, company_id)
+    LEFT JOIN prices USING (product_id, variant_id, company_id)
+    LEFT JOIN $catalog_costs USING (product_id, variant_id, company_id)
 )
-SELECT audit, product_id, variant_id, company_id, coalesce(policy_rows, 0) AS policy_rows, catalog_cost, typical_cost,
-    selling_price
+SELECT audit, product_id, variant_id, company_id, managerial_first AS catalog_cost, selling_price
 FROM found
 WHERE audit IS NOT NULL

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stocktally.analytics import sheets
-from stocktally.plans import audits
+from stocktally.plans import audits, general_audit
 from stocktally.queries import TRIAL
 from stocktally.sources.scratch import new_folder
 from stocktally.sources.tables import TableFolder
@@ -14,6 +14,11 @@ def audit_suite(spark: SparkSession, folder: str) -> DataFrame:
     return audits.run_audits(TableFolder(spark, folder), new_folder(spark, "reports"), TRIAL).findings
 
 
+def run_general_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the stock, price and supplier audits, write their reports in files of 4,000 findings, and list those."""
+    return general_audit.run_general_audit(TableFolder(spark, folder), new_folder(spark, "reports"), TRIAL, 4000)
+
+
 def audit_inactive_product(spark: SparkSession, folder: str) -> DataFrame:
     """Counted variants that are inactive and would be ignored when the count is closed."""
     return _audit(spark, folder, "inactive_product")

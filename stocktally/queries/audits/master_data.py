@@ -10,13 +10,13 @@ from stocktally.sources.tables import TableFolder
 
 
 def audit_prices_and_costs(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the report of missing, unusable and implausible costs and prices per company, and read it back."""
-    return _reported(spark, folder, "prices_and_costs")
+    """Missing, unusable and implausible costs and prices per company, with a report for each kind."""
+    return _reported(spark, folder, catalog_audits.PRICES)
 
 
 def audit_product_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the report of faulty and missing links between products and suppliers, and read it back."""
-    return _reported(spark, folder, "product_suppliers")
+    """Faulty and missing links between products and suppliers, with a report for each kind."""
+    return _reported(spark, folder, catalog_audits.SUPPLIERS)
 
 
 def ambiguous_lookup_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,5 +41,5 @@ def similar_product_names(spark: SparkSession, folder: str) -> DataFrame:
     return similar_names.similar_products(TableFolder(spark, folder).read("products"))
 
 
-def _reported(spark: SparkSession, folder: str, audit: str) -> DataFrame:
-    return catalog_audits.run_audit(TableFolder(spark, folder), audit, new_folder(spark, "reports"), TRIAL).rows
+def _reported(spark: SparkSession, folder: str, group: catalog_audits.AuditGroup) -> DataFrame:
+    return catalog_audits.run_audits(TableFolder(spark, folder), group, new_folder(spark, "reports"), TRIAL).findings

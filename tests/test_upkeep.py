@@ -68,8 +68,7 @@ def test_supplier_audit_finds_each_kind_of_fault(spark, make_store):
     findings = catalog_audits.supplier_findings(links, products, variants, suppliers)
     assert tuples(findings, "audit", "product_id") == [
         ("inactive_product", 3),
-        ("no_supplier", 2),
-        ("no_variant", 4),
+        ("no_active_supplier", 2),
         ("repeated_link", 1),
         ("unknown_product", 9),
         ("unknown_supplier", 2),

@@ -116,45 +116,47 @@ def test_control_totals_cover_only_loaded_rows(run):
 
 
 def test_each_price_and_cost_audit_fires_at_its_limit(run):
-    costs = {1: (2, 0), 2: (2, 0), 3: (2, 0), 4: (2, 10), 5: (2, -1), 6: (0, 0), 7: (0, 10**9), 9: (2, "9.99")}
+    costs = {1: (2, 0), 2: (2, 0), 3: (2, 0), 4: (2, 10), 5: (2, -1), 6: (0, 0), 7: (0, 10**9), 9: (2, 0)}
     policies = [(n, n, 1, 0, managerial, invoice, None) for n, (managerial, invoice) in costs.items()]
-    policies += [(1, 1, 2, 0, 2, 0, 0), (1, 1, 7, 0, 10, 0, 0), (9, 9, 1, 0, 3, 0, 0), (99, 99, 1, 0, 2, 0, 0)]
-    prices = [(1, "9.99"), (2, 2), (3, 10), (4, 3), (5, 3), (6, 3), (8, 3), (9, 3), (9, 4)]
+    policies += [policies[0], (9, 9, 1, 0, 2, 0, 0), (99, 99, 7, 0, "999999999.9999999", 0, 0)]
+    prices = [(1, "9.99"), (1, "9.99"), (2, 2), (3, 10), (4, "1.99"), (5, -1), (6, 3), (7, None), (8, 3), (9, 3)]
     found = run(
         master_data.audit_prices_and_costs,
-        product_variants=list(map(variant, range(1, 10))),
+        companies=[(1, "North")],
+        product_variants=list(map(variant, range(1, 11))),
         price_policies=policies,
-        selling_prices=[(n, n, 1, price) for n, price in prices] + [(1, 1, 2, 3), (1, 1, 7, 15)],
+        selling_prices=[(n, n, 1, price) for n, price in [*prices, (9, None)]],
     )
     assert tuples(found, "variant_id", "audit") == [
-        (1, "unknown_company"),
-        (1, "unlike_other_companies"),
-        (2, "price_not_above_cost"),
-        (3, "price_far_above_cost"),
-        (4, "costs_far_apart"),
+        (3, "far_above_cost"),
+        (4, "below_cost"),
         (5, "negative_cost"),
-        (6, "no_positive_cost"),
-        (7, "cost_too_large"),
-        (7, "no_positive_price"),
+        (5, "negative_price"),
+        (5, "unset_price"),
+        (6, "unset_cost"),
+        (7, "oversized_cost"),
+        (7, "unset_price"),
         (8, "missing_policy"),
-        (9, "conflicting_policies"),
+        (9, "conflicting_costs"),
         (9, "conflicting_prices"),
+        (10, "missing_policy"),
+        (99, "missing_price"),
+        (99, "unknown_company"),
         (99, "unknown_variant"),
     ]
 
 
 def test_each_supplier_audit_fires(run):
     links = [(1, 1), (1, 1), (1, 9), (1, None), (2, 2), (3, 1), (4, 1), (5, 1)]
-    register = [(1, "In use", "F"), (1, "In use", "T"), (2, "Gone", "T")]
+    register = [(1, "In use", "F"), (1, "In use", "t"), (2, "Gone", "T"), (2, "Gone", "F")]
     found = run(master_data.audit_product_suppliers, product_suppliers=links, supplier_register=register)
     assert tuples(found, "product_id", "supplier_id", "audit") == [
         (1, 1, "repeated_link"),
         (1, 9, "unknown_supplier"),
         (1, None, "incomplete_link"),
         (2, 2, "inactive_supplier"),
-        (2, None, "no_supplier"),
+        (2, None, "no_active_supplier"),
         (3, 1, "inactive_product"),
-        (4, 1, "no_variant"),
         (5, 1, "unknown_product"),
     ]
 
