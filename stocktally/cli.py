@@ -27,20 +27,25 @@ from stocktally.plans import (
     folder_import,
     follow_up,
     gated,
+    general_audit,
     lots,
     merges,
+    publishing,
     run_log,
+    stored_index,
 )
 from stocktally.plans.runs import Run
+from stocktally.plans.sheet_counter import CounterConflict
 from stocktally.session import build_session
 from stocktally.sources import count_files, legacy_exports
+from stocktally.sources.catalog import Catalog
 from stocktally.sources.database import Database
 from stocktally.sources.filesystem import SharedPath
 from stocktally.sources.lines import read_lines
 from stocktally.sources.reports import Report, write_report
 from stocktally.sources.scratch import materialize
 from stocktally.sources.store import ConflictingCommit, Store
-from stocktally.sources.tables import Catalog, TableFolder, UnreadableTable, require
+from stocktally.sources.tables import TableFolder, UnreadableTable, require
 from stocktally.streaming import counts, deliveries, imports, landing
 from stocktally.streaming.batches import arriving, catch_up, with_state_on_disk
 
@@ -83,16 +88,31 @@ class UnusableInput(Exception):
     """The input is missing or holds nothing to work on."""
 
 
+# What ends a command with a message instead of a traceback.
+FAILURES = (
+    UnusableInput,
+    UnreadableTable,
+    follow_up.UnusableRun,
+    ConflictingCommit,
+    CounterConflict,
+    general_audit.AreaFailed,
+    ConnectionError,
+)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
-    store = Store(build_session(arguments.master), arguments.store)
+    # Spark's default catalog forgets its tables when the process ends.
+    to_catalog = arguments.command is publish and not arguments.database
+    settings = {"spark.sql.catalogImplementation": "hive"} if to_catalog else {}
+    store = Store(build_session(arguments.master, settings), arguments.store)
     try:
         if getattr(arguments, "input", None) and not SharedPath(store.spark, arguments.input).exists():
             raise UnusableInput(f"{arguments.input} does not exist")
         if arguments.tables:
             _attach_missing(store, TableFolder(store.spark, arguments.tables), arguments.needs)
         arguments.command(store, Run(arguments.run_time), arguments)
-    except (UnusableInput, UnreadableTable, follow_up.UnusableRun, ConflictingCommit, ConnectionError) as error:
+    except FAILURES as error:
         print(f"stocktally: {error}", file=sys.stderr)
         return 1
     return 0
@@ -174,11 +194,50 @@ def merge(store: Store, run: Run, arguments: Arguments) -> None:
 def audit(store: Store, run: Run, arguments: Arguments) -> None:
     """Audit the counts, the prices and costs and the suppliers, and write a report for each audit with findings."""
     _list_reports(audits.run_audits(store, store.reports, run).reports)
-    for name, (_, inputs) in catalog_audits.AUDITS.items():
-        if missing := [table for table in inputs if not store.has(table)]:
-            print(f"{name}: skipped for lack of {', '.join(missing)}")
+    for group in (catalog_audits.PRICES, catalog_audits.SUPPLIERS):
+        if missing := [table for table in group.inputs if not store.has(table)]:
+            print(f"{group.name}: skipped for lack of {', '.join(missing)}")
         else:
-            _list_reports({name: catalog_audits.run_audit(store, name, store.reports, run)})
+            _list_reports(catalog_audits.run_audits(store, group, f"{store.reports}/{group.name}", run).reports)
+
+
+def audit_in_parts(store: Store, run: Run, arguments: Arguments) -> None:
+    """Run the stock, price and supplier audits in turn, and write every report in ordered files of a fixed size."""
+    tables = TableFolder(store.spark, arguments.input) if arguments.input else store
+    files = general_audit.run_general_audit(tables, store.reports, run, arguments.rows_per_file)
+    totals = files.groupBy("area", "audit", "findings").agg(F.max("part_no").alias("files"))
+    totals.orderBy("area", "audit").show(100, truncate=False)
+
+
+def index(store: Store, run: Run, arguments: Arguments) -> None:
+    """Store or refresh the product index that imports share, and report the keys that changed their meaning."""
+    keys = stored_index.refresh(store, arguments.buckets)
+    keys.groupBy("action").count().show()
+    before = {f"{name}_before": F.col("before")[name] for name in stored_index.MEANING}
+    _report(store, run, changed_keys=keys.where("action in ('updated', 'removed')").withColumns(before).drop("before"))
+
+
+def publish(store: Store, run: Run, arguments: Arguments) -> None:
+    """Load a run and its log into a named SQL table, by that table's own limits, defaults and sheet counter."""
+    if arguments.stored_counts and arguments.mode != "replace":
+        raise UnusableInput("the stored counts keep their sheet ids, so they can only replace the target's content")
+    if arguments.stored_counts:
+        require(store, ["stock_counts"])
+    elif not run_log.has_run(store, run):
+        store.create(*environment.CROSSWALKS)
+        require(store, gated.MASTER_TABLES)
+        gated.log_run(store, _count_rows(store, run, arguments.input, count_files.by_position), run)
+    if arguments.database:
+        target = publishing.Target(_database(store, arguments.database, arguments), arguments.target)
+    else:
+        namespace, _, name = arguments.target.rpartition(".")
+        target = publishing.Target(Catalog(store.spark, namespace or store.spark.catalog.currentDatabase()), name)
+    if arguments.stored_counts:
+        accepted, refused = publishing.replace_counts(target, store.read("stock_counts"), run)
+    else:
+        log = run_log.read_log(store, run)
+        accepted, refused = publishing.publish_run(target, log, run, replace=arguments.mode == "replace")
+    print(f"{target.name}: {accepted} rows\n{target.rejects}: {refused} rows")
 
 
 def analyse(store: Store, run: Run, arguments: Arguments) -> None:
@@ -264,6 +323,18 @@ def _parser() -> argparse.ArgumentParser:
     add("import-folder", import_folder, gated.MASTER_TABLES).add_argument("input")
     add("merge", merge, [*gated.MASTER_TABLES, "stock_counts"]).add_argument("input", **count_input)
     add("audit", audit, list(audits.INPUT_TABLES))
+    sub = add("general-audit", audit_in_parts)
+    sub.add_argument("input", nargs="?", help="a folder of Parquet tables (default: the tables of the store)")
+    sub.add_argument("--rows-per-file", type=int, default=100_000)
+    add("index", index).add_argument("--buckets", type=int, help="the tasks in which an import looks its products up")
+    properties = {"type": Path, "help": "a JSON file of connection properties, such as the user"}
+    sub = add("publish", publish)
+    sub.add_argument("target", help="the table, such as stock.counts; it is created if it is absent")
+    sub.add_argument("mode", choices=["append", "replace"])
+    sub.add_argument("input", nargs="?", help=f"{count_input['help']}; not read if the run is in the store's log")
+    sub.add_argument("--stored-counts", action="store_true", help="offer the store's count table instead of a run")
+    sub.add_argument("--database", metavar="URL", help="the JDBC address of the target (default: Spark's catalog)")
+    sub.add_argument("--properties", **properties)
     add("analyse", analyse).add_argument("names", nargs="+", choices=by_name.ANALYSES)
     add("upkeep", upkeep).add_argument("job", choices=UPKEEP)
     sub = add("load-crosswalk", load_crosswalk)
@@ -282,7 +353,7 @@ def _parser() -> argparse.ArgumentParser:
         sub = add(name, command)
         sub.add_argument(place)
         sub.add_argument("names", nargs="+", choices=schemas.TABLES, metavar="table")
-        sub.add_argument("--properties", type=Path, help="a JSON file of connection properties, such as the user")
+        sub.add_argument("--properties", **properties)
     return parser
 
 

@@ -1,5 +1,7 @@
 """The command line, from files to a database."""
 
+from pathlib import Path
+
 import pytest
 
 from stocktally.cli import main
@@ -97,3 +99,19 @@ def test_from_landed_files_to_closed_counts(stocktally, store, make_folder, coun
     assert later(11, "retry", "2020-01-01T00:00:00") == 1
     assert later(12, "close") == 0
     assert tuples(store.read("stock_counts"), "sheet_id", "variant_id", "processed_flag") == [(8, 10, "T"), (9, 4, "T")]
+
+
+def test_from_a_stored_index_to_a_named_table(stocktally, store, make_folder, count_file, capsys):
+    assert stocktally("index", "--buckets", 2, "--tables", make_folder(stock_counts=[stock_count()])) == 0
+    assert stocktally("publish", "shop.counts", "append", "--stored-counts") == 1
+    assert main(["publish", "shop.counts", "replace", "--stored-counts", "--store", store.root]) == 0
+    assert stocktally("publish", "shop.counts", "append", count_file) == 0
+    assert "counts: 2 rows" in capsys.readouterr().out
+    assert tuples(store.spark.sql("SELECT sheet_id, variant_id FROM shop.counts")) == [(7, 10), (8, 10), (8, 30)]
+
+
+def test_general_audit_of_unreadable_tables_fails_and_writes_nothing(stocktally, make_folder, tmp_path, capsys):
+    tables = make_folder(stock_counts=[stock_count(variant_id=30)])
+    Path(tables, "supplier_register.parquet").write_text("made up for this test: not a table")
+    assert stocktally("general-audit", tables, "--rows-per-file", 10) == 1
+    assert "supplier_register" in capsys.readouterr().err and not (tmp_path / "store").exists()
