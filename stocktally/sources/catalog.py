@@ -43,6 +43,9 @@ class Catalog:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    def between(self, name: str, column: str, lowest: int, highest: int) -> DataFrame:
+        return self.table(name).where(F.col(column).between(lowest, highest))
+
     def read(self, name: str) -> DataFrame:
         return schemas.conform(self.table(name), name)
 
