@@ -2,25 +2,27 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, partial
-from hashlib import blake2b
 from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.llm.arrays import GOLDEN, list_column, mix, offsets_of, ranges, raw_bytes, text_slices
+from stocktally.llm.arrays import GOLDEN, binary_column, list_column, mix, offsets_of, ranges, raw_bytes
 from stocktally.llm.corpus import texts_of, unique_documents
 from stocktally.llm.linkage import link_items, shared_keys, unite
-from stocktally.llm.passage_matching import Paragraphs
-from stocktally.llm.passages import pasted_passages
+from stocktally.llm.passages import Paragraphs, cut_passages
+from stocktally.llm.phrase_holders import SlicePhrases, answered_slices
 from stocktally.llm.spans import cut_spans, with_span_bytes
 from stocktally.llm.steps import stored, stored_step
 from stocktally.llm.words import Words, ngrams, split_words
-from stocktally.operators.joins import balanced_join, union_all
+from stocktally.operators.joins import balanced_join
 
 _PLACE = ["doc_id", "start", "end"]
+_SIGNED = (
+    "doc_id long, start int, end int, reach int, is_line boolean, removable boolean, digest binary, bands array<long>"
+)
 
 
 def tune_bands(similarity: float, recall: float, max_hashes: int = 64) -> tuple[int, int]:
@@ -43,68 +45,87 @@ def remove_repeated_paragraphs(docs: DataFrame, settings: Paragraphs = Paragraph
 
 @stored_step
 def repeated_paragraphs(docs: DataFrame, settings: Paragraphs = Paragraphs()) -> DataFrame:
-    """Each paragraph that is like another: ``doc_id``, its bytes ``start`` to ``end``, ``kept_in`` and ``removed``.
+    """Each paragraph that is like another: ``doc_id``, ``start``, ``end``, ``is_line``, ``kept_in`` and ``removed``.
 
-    Likeness joins lines into components. The first of each, by document and position, stays, and ``kept_in`` is its
-    document. All others are ``removed``. So is a passage that is like an earlier one, whose document is then
-    ``kept_in``. Lines and passages may overlap. Null and short texts have no paragraphs.
+    Equal paragraphs are reduced to one. Those that collide in a band and are alike are linked, lines with lines and
+    passages with passages. The first of each component, by document and byte, stays, and ``kept_in`` is its document.
+    The others are ``removed``. Paragraphs may overlap. Null and short texts have none.
     """
     texts = texts_of(docs)
-    passages = pasted_passages(texts, settings)
-    copies = passages.selectExpr(*_PLACE, "origin.doc_id as kept_in", "true as removed")
-    origins = passages.selectExpr("origin.*", "origin.doc_id as kept_in", "false as removed")
-    found = union_all([_repeated_lines(texts, settings), copies, origins])
-    return found.groupBy(*_PLACE).agg(F.min("kept_in").alias("kept_in"), F.bool_or("removed").alias("removed"))
-
-
-def _repeated_lines(texts: DataFrame, settings: Paragraphs) -> DataFrame:
-    paragraphs = _long_lines(texts, settings)
-    members = paragraphs.drop("bands")
-    totals = F.min("item").alias("item"), F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("members")
-    copies = stored(members.groupBy("digest").agg(*totals))
+    paragraphs = _signed_paragraphs(texts, settings)
+    members, place = paragraphs.drop("bands"), F.struct(*_PLACE, "reach")
+    copies = paragraphs.groupBy("digest").agg(
+        F.coalesce(F.min(F.when(F.size("bands") > 0, F.col("item"))), F.min("item")).alias("item"),
+        F.min(place).alias("first"),
+        F.max(F.when(F.col("removable"), place)).alias("last"),
+    )
+    copies = stored(copies)
 
     banded = paragraphs.select("item", "bands").join(copies, "item", "left_semi")
     shared = shared_keys(banded.select("item", F.explode("bands").alias("key"), F.lit(True).alias("leads")))
-    colliding = paragraphs.drop("digest").join(shared.select("item").distinct(), "item", "left_semi")
+    colliding = paragraphs.select(*_PLACE, "item", "bands").join(shared.select("item").distinct(), "item", "left_semi")
     items = stored(with_span_bytes(colliding, texts).select("item", "bands", "bytes"))
     roots = link_items(items, shared, partial(_link_alike, settings=settings))
 
     classes = stored(copies.join(roots, "item", "left").withColumn("root", F.coalesce("root", "item")))
-    components = classes.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("members").alias("size"))
-    keepers = balanced_join(classes, components.where("size > 1"), ["root"], "inner").select("digest", "keeper")
-    repeats = balanced_join(members.drop("item"), keepers, ["digest"], "inner")
-    removed = F.expr("doc_id != keeper.doc_id or start >= keeper.end").alias("removed")
-    return repeats.select(*_PLACE, F.col("keeper.doc_id").alias("kept_in"), removed)
+    components = classes.groupBy("root").agg(F.min("first").alias("keeper"), F.max("last").alias("latest"))
+    repeating = components.where(_follows_keeper(F.col("latest")))
+    keepers = balanced_join(classes, repeating, ["root"], "inner").select("digest", "keeper")
+    removed = F.col("removable") & _follows_keeper(place)
+    repeats = balanced_join(members, keepers, ["digest"], "inner").where(removed | (place == F.col("keeper")))
+    return repeats.select(*_PLACE, "is_line", F.col("keeper.doc_id").alias("kept_in"), removed.alias("removed"))
 
 
-@stored_step
-def _long_lines(texts: DataFrame, settings: Paragraphs) -> DataFrame:
-    """Each long line's place, the ``digest`` of its bytes, the keys of its ``bands`` and a unique ``item``."""
+def sign_slice(doc_ids: pa.Array, texts: pa.Array, answers: bytes, settings: Paragraphs) -> pa.RecordBatch:
+    """The lines and passages of one slice of `answered_slices`, each with its ``digest`` and the keys of its ``bands``.
+
+    A passage is ``removable`` if it begins and ends with words that were seen before. Another cut of the same words
+    is no copy of it: one that starts before ``reach``.
+    """
+    (data, bounds), words = raw_bytes(texts), split_words(texts)
+    phrases = SlicePhrases(doc_ids.to_numpy(), words, settings).with_answers(answers)
+    lines = _word_spans(data, words, settings.min_words)
+    first, stop, banded = np.hstack([[*lines, np.ones_like(lines[0])], cut_passages(phrases, words.offsets, settings)])
+    is_line, last_phrase = np.arange(len(first)) < lines.shape[1], stop - settings.phrase_words
+    owners = np.searchsorted(words.offsets, first, "right") - 1
+
     bands, rows = tune_bands(settings.percent / 100, settings.recall)
+    shingles, counts, chosen = ngrams(words.hashes, settings.width), stop - first - settings.width + 1, banded > 0
+    keys = _band_keys(shingles[ranges(first[chosen], counts[chosen])], offsets_of(counts[chosen]), bands, rows)
+    # Two sums over the shingles make 128 bits, which are equal for paragraphs with the same shingles.
+    sums = np.zeros((len(shingles) + 1, 2), np.uint64)
+    np.cumsum(np.column_stack([shingles, mix(shingles)]), axis=0, out=sums[1:])
+    digests = sums[first + counts] - sums[first] + is_line[:, None]
+    columns = {
+        "doc_id": doc_ids.take(owners),
+        "start": np.int32(words.starts[first] - bounds[owners]),
+        "end": np.int32(words.ends[stop - 1] - bounds[owners]),
+        "reach": np.int32(words.ends[last_phrase] - bounds[owners]),
+        "is_line": is_line,
+        "removable": is_line | (phrases.seen[first] & phrases.seen[last_phrase]),
+        "digest": binary_column(digests.ravel(), 2 * np.arange(len(first) + 1)),
+        "bands": list_column((keys + is_line[chosen, None]).ravel().view(np.int64), offsets_of(bands * banded)),
+    }
+    return pa.record_batch(columns)
 
-    def cut_and_sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            (data, bounds), words = raw_bytes(batch["text"]), split_words(batch["text"])
-            first, stop = _word_spans(data, words, settings.min_words)
-            starts, ends = words.starts[first], words.ends[stop - 1]
-            owners = np.searchsorted(words.offsets, first, "right") - 1
-            counts = stop - first - settings.width + 1
-            shingles = ngrams(words.hashes, settings.width)[ranges(first, counts)]
-            keys = _band_keys(shingles, offsets_of(counts), bands, rows)
-            digests = [blake2b(data[start:end], digest_size=16).digest() for start, end in zip(starts, ends)]
-            columns = {
-                "doc_id": batch["doc_id"].take(owners),
-                "start": (starts - bounds[owners]).astype(np.int32),
-                "end": (ends - bounds[owners]).astype(np.int32),
-                "digest": pa.array(digests, pa.binary()),
-                "bands": list_column(keys.ravel().view(np.int64), bands * np.arange(len(keys) + 1)),
-            }
-            yield pa.record_batch(columns)
-
-    signed = texts.mapInArrow(cut_and_sign, "doc_id long, start int, end int, digest binary, bands array<long>")
+
+@stored_step
+def _signed_paragraphs(texts: DataFrame, settings: Paragraphs) -> DataFrame:
+    """The rows of `sign_slice` for all texts, each with a unique ``item``."""
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, own, answers in zip(*batch.columns):
+                yield sign_slice(ids.values, own.values, answers.as_py(), settings)
+
+    signed = answered_slices(texts, settings).mapInArrow(sign, _SIGNED)
     return signed.withColumn("item", F.monotonically_increasing_id())
 
 
+def _follows_keeper(place: Column) -> Column:
+    return (place["doc_id"] != F.col("keeper.doc_id")) | (place["start"] >= F.col("keeper.reach"))
+
+
 def _word_spans(data: np.ndarray, words: Words, min_words: int) -> np.ndarray:
     """The first word and the word after the last of each long line of a batch."""
     breaks = np.union1d(words.offsets, np.searchsorted(words.starts, np.flatnonzero(data == ord("\n"))))

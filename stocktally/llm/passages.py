@@ -1,247 +1,109 @@
-"""Find the passages that repeat an earlier one, verbatim or edited, wherever the lines break.
+"""Where a pasted passage can begin and end, judged from one text alone and what is known of its phrases.
 
-A pass over all shingles leaves the regions in which enough of them repeat. Short anchors pair those regions, and
-each pair is compared shingle by shingle.
+A *phrase* is a few words in a row. Every text that holds a passage sees the same thing at its borders: the phrases
+start to repeat, or their holders change. So each cuts the passage out alike, and no two texts have to be compared
+for it. Positions count words, and a phrase stands at its first word.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-
-from stocktally.llm.arrays import (
-    batches_of,
-    binary_column,
-    bucket_of,
-    offsets_of,
-    ranges,
-    raw_bytes,
-    rows_of,
-    run_offsets,
-    text_slices,
-    winnow,
-)
-from stocktally.llm.corpus import bucket_count
-from stocktally.llm.passage_matching import Paragraphs, alike_passages, windows
-from stocktally.llm.sparse_join import sparse_join
-from stocktally.llm.steps import stored, stored_step
-from stocktally.llm.words import ngrams, split_words
-from stocktally.operators.joins import balanced_join, matching
-
-# The shingles of this much text are compared in one task.
-BUCKET_BYTES = 8 * 2**20
-
-_REGIONS = pa.schema(
-    {"region": pa.int64(), "doc_id": pa.int64(), "start": pa.int32(), "text": pa.binary(), "later": pa.binary()}
-)
-_MARKS = pa.schema({"region": pa.int64(), "marks": pa.list_(pa.int64())})
-_CONTEXTS = pa.schema({"region": pa.int64(), "mark": pa.int64(), "context": pa.list_(pa.int32()), "need": pa.int32()})
-_PLACE = {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()}
-_FOUND = pa.schema(
-    {"region": pa.int64(), "first": pa.int32(), "stop": pa.int32(), **_PLACE, "origin": pa.struct(_PLACE)}
-)
-
-
-@stored_step
-def pasted_passages(texts: DataFrame, settings: Paragraphs) -> DataFrame:
-    """``doc_id`` and the bytes ``start`` to ``end`` of each passage, and the place of an earlier one as ``origin``.
-
-    Nearly all copies are settled in linear time by the first region that has one of their anchors or windows. But
-    that may be a mere quotation, so an anchor that is still uncovered then meets all earlier regions that have it.
+
+from stocktally.llm.arrays import offsets_of, run_offsets
+
+
+@dataclass(frozen=True)
+class Paragraphs:
+    """What a paragraph is, and when two are alike.
+
+    A paragraph is a line of at least ``min_words`` words. Text is also pasted into a line or spread over short ones,
+    so a passage of that length is a paragraph too. It begins and ends with ``phrase_words`` words that occur
+    elsewhere, and may have new words in between.
+
+    Two are alike if the Jaccard similarity of their ``width``-word shingles, with A to Z in lower case, is at
+    least ``percent`` percent. A pair just at that limit collides in a band with probability ``recall`` or more.
     """
-    regions = _regions(texts, settings)
-    anchor, window = _anchor_shape(settings), (settings.min_shingles, 1)
-    anchors = stored(_marks(regions, *anchor, settings))
 
-    def uncovered(found: DataFrame, shape: tuple[int, int]) -> DataFrame:
-        spans = found.groupBy("region").agg(F.collect_list("first").alias("from"), F.collect_list("stop").alias("to"))
-        copies = regions.where("later is not null").join(spans, "region", "left")
-        return stored(_marks(copies, *shape, settings, only_uncovered=True))
+    min_words: int = 40
+    phrase_words: int = 8
+    width: int = 5
+    percent: int = 75
+    recall: float = 0.999
+
+    def __post_init__(self):
+        sizes_fit = 0 < self.width <= self.min_words and 1 < self.phrase_words <= self.min_words
+        if not (sizes_fit and 0 < self.percent < 100 and 0 < self.recall < 1):
+            raise ValueError(f"impossible settings: {self}")
 
-    def with_first(asked: DataFrame, held: DataFrame) -> DataFrame:
-        firsts = held.groupBy("mark").agg(F.min("region").alias("other"))
-        return _compare(balanced_join(asked, firsts, ["mark"], "inner"), regions, settings)
 
-    found = with_first(uncovered(regions.selectExpr("region", "0 as first", "0 as stop").limit(0), anchor), anchors)
-    asked = uncovered(found, window)
-    held = sparse_join(_marks(regions, *window, settings), stored(asked.select("mark").distinct()), "mark", "inner")
-    found = found.union(with_first(asked, held))
-    pairs = _all_pairs(uncovered(found, anchor), anchors, regions, settings)
-    return found.union(_compare(pairs, regions, settings)).select(*_PLACE, "origin")
+class Phrases(NamedTuple):
+    """For each word of some texts, what the corpus knows of the phrase there. All is 0 where no phrase fits."""
 
+    repeated: np.ndarray
+    # Whether it occurs earlier, and whether it occurs very often.
+    seen: np.ndarray
+    common: np.ndarray
+    # A hash of the first document that has it, and the sum of such hashes over all its other occurrences.
+    first_holder: np.ndarray
+    other_holders: np.ndarray
 
-@stored_step
-def _regions(texts: DataFrame, settings: Paragraphs) -> DataFrame:
-    """The stretches of ``text`` that can hold a passage or its origin. ``region`` ascends by document and position.
 
-    ``later`` tells for each shingle whether it can belong to a copy of earlier text, and is null if none can.
+def cut_passages(phrases: Phrases, offsets: np.ndarray, settings: Paragraphs) -> np.ndarray:
+    """Three rows: each passage's first word, the word after its last, and whether it may match an edited one.
+
+    Copies are cut out as far as they were seen before, and also by the document in which they were first seen.
+    Originals are cut out as far as they repeat at all, and also by the documents in which they do.
+
+    Two kinds match only their exact equals, since a great many of them would be half alike: the unedited parts of
+    an edited passage, and a patchwork of common phrases from several sources, such as a block of boilerplate lines.
+    """
+    repeated, seen = phrases.repeated, phrases.seen
+    original = repeated & ~seen
+    originals, commons = offsets_of(original), offsets_of(phrases.common)
+
+    def proposals() -> Iterator[tuple[np.ndarray, np.ndarray | bool]]:
+        for flags in (seen, repeated):
+            runs, (first, stop) = _runs_and_chains(flags, offsets, settings)
+            yield runs, False
+            yield (first, stop), 100 * (commons[stop] - commons[first]) <= (100 - settings.percent) * (stop - first)
+        for labels in (seen * (phrases.first_holder + 1), original * (phrases.other_holders + 1), original):
+            yield from zip(_runs_and_chains(labels, offsets, settings), (False, True))
+        excerpts = _excerpts(phrases)
+        yield excerpts[:, originals[excerpts[1]] > originals[excerpts[0]]], False
+
+    found = np.hstack([np.vstack([*spans, np.broadcast_to(edited, len(spans[0]))]) for spans, edited in proposals()])
+    found[1] += settings.phrase_words - 1
+    found = found[:, found[1] - found[0] >= settings.min_words]
+    found = found[:, np.lexsort((-found[2], found[1], found[0]))]
+    return found[:, run_offsets(found[0] * (len(seen) + 1) + found[1])[:-1]]
+
+
+def _runs_and_chains(labels: np.ndarray, offsets: np.ndarray, settings: Paragraphs) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of phrases with one label other than 0, and the chains of them, each as its first phrase and its end.
+
+    A chain goes on across new words if they are fewer than a paragraph has, and than either run beside them.
     """
-    buckets, width = bucket_count(texts, BUCKET_BYTES), settings.width
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        offset = 0
-        for batch in text_slices(batches):
-            lists = [pa.ListArray.from_arrays([0, len(batch)], column) for column in batch.columns]
-            yield pa.record_batch([pa.array([offset], pa.int64()), *lists], ["slice", "ids", "texts"])
-            offset += batch.nbytes
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, own_texts in zip(*batch.columns):
-                ordered = np.sort(ngrams(split_words(own_texts.values).hashes, width))
-                distinct = ordered[run_offsets(ordered)[:-1]]
-                targets = bucket_of(distinct, buckets)
-                blocks = run_offsets(targets)
-                # Half a hash will do within a bucket: a collision can only widen a region.
-                halves = binary_column(distinct.astype(np.uint32), blocks)
-                columns = [pa.repeat(name, len(halves)), targets[blocks[:-1]], halves]
-                yield pa.record_batch(columns, ["slice", "bucket", "hashes"])
-
-    def answer(blocks: pa.Table) -> pa.Table:
-        """The state 0 if no other slice has a shingle, 1 if only later ones do, and else 2."""
-        blocks = blocks.sort_by("slice")
-        data, byte_offsets = raw_bytes(blocks["hashes"].combine_chunks())
-        codes, _ = pd.factorize(data.view(np.uint32))
-        states = (np.bincount(codes) > 1).astype(np.uint8)[codes]
-        states[1:] += codes[1:] <= np.maximum.accumulate(codes)[:-1]
-        return blocks.select(["slice", "bucket"]).append_column("states", binary_column(states, byte_offsets // 4))
-
-    def cut(name: int, doc_ids: list[int], own_texts: pa.Array, states: bytes) -> Iterator[tuple]:
-        (data, bounds), words = raw_bytes(own_texts), split_words(own_texts)
-        codes, distinct = pd.factorize(ngrams(words.hashes, width))
-        elsewhere = np.empty(len(distinct), np.uint8)
-        elsewhere[np.argsort(distinct)] = np.frombuffer(states, np.uint8)
-        repeated, seen = ((elsewhere > 0) | (np.bincount(codes) > 1))[codes], (elsewhere > 1)[codes]
-        seen[1:] |= codes[1:] <= np.maximum.accumulate(codes)[:-1]
-        inside, later = np.zeros((2, len(codes)), bool)
-        inside[ranges(words.offsets[:-1], np.maximum(np.diff(words.offsets) - width + 1, 0))] = True
-        for first, stop in _dense_stretches(seen, inside, settings):
-            later[first:stop] = seen[first:stop]
-        for first, stop in _dense_stretches(repeated, inside, settings):
-            row = np.searchsorted(words.offsets, first, "right") - 1
-            start, end = words.starts[first], words.ends[stop + width - 2]
-            flags = later[first:stop].tobytes() if later[first:stop].any() else None
-            yield name + start, doc_ids[row], start - bounds[row], data[start:end].tobytes(), flags
-
-    def cut_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, doc_ids, own_texts, states in zip(*batch.columns):
-                yield from batches_of(cut(name.as_py(), doc_ids.as_py(), own_texts.values, states.as_py()), _REGIONS)
-
-    in_order = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    packed = in_order.mapInArrow(pack, "slice long, ids array<long>, texts array<string>")
-    slices = stored(packed.withColumn("slice", F.expr("shiftleft(bigint(spark_partition_id()), 40) + slice")))
-    questions = slices.select("slice", "texts").mapInArrow(ask, "slice long, bucket long, hashes binary")
-    answers = questions.groupBy("bucket").applyInArrow(answer, "slice long, bucket long, states binary")
-    joined = stored(answers.groupBy("slice").agg(F.expr("listagg(states) within group (order by bucket) as states")))
-    return slices.join(joined.hint("merge"), "slice").mapInArrow(cut_all, from_arrow_schema(_REGIONS))
-
-
-def _dense_stretches(flags: np.ndarray, inside: np.ndarray, settings: Paragraphs) -> Iterator[tuple[int, int]]:
-    """Unite all stretches ``inside`` a text that are long enough, and flagged at both ends and to ``percent``."""
-    sums = offsets_of(np.where(inside, 100 * flags - settings.percent, -100 * len(flags)))
-    starts = np.flatnonzero(flags & inside)
-    highest_ahead = np.maximum.accumulate(sums[starts + 1][::-1])[::-1]
-    stops = starts[np.searchsorted(-highest_ahead, -sums[starts], "right") - 1] + 1
-    long = stops - starts >= settings.min_shingles
-    starts, stops = starts[long], np.maximum.accumulate(stops[long])
-    apart = np.ones(len(starts) + 1, bool)
-    apart[1:-1] = starts[1:] >= stops[:-1] + settings.width - 1
-    return zip(starts[apart[:-1]].tolist(), stops[apart[1:]].tolist())
-
-
-def _shingled(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each text its shingles in order, and the bytes at which they start and end."""
-    words = split_words(texts)
-    shingles = ngrams(words.hashes, width)
-    for base, first, stop in zip(raw_bytes(texts)[1], words.offsets, words.offsets[1:] - width + 1):
-        yield shingles[first:stop], words.starts[first:stop] - base, words.ends[width - 1 :][first:stop] - base
-
-
-def _anchor_shape(settings: Paragraphs) -> tuple[int, int]:
-    """The shingles of an anchor, and among how many one is sampled, so that every sure run holds one."""
-    size = max(settings.sure_run - settings.seam_words, 1)
-    return size, settings.sure_run - size + 1
-
-
-def _marks(regions: DataFrame, size: int, among: int, settings: Paragraphs, only_uncovered: bool = False) -> DataFrame:
-    """Each ``region`` with the ``mark`` of its windows of ``size`` shingles, sampled one ``among`` so many.
-
-    ``only_uncovered`` keeps those that can be copies and have a word outside the spans ``from`` and ``to``.
+    edges = run_offsets(labels)
+    runs = np.array([edges[:-1], edges[1:]])[:, labels[edges[:-1]] != 0]
+    first, stop = runs = runs[:, np.argsort(labels[runs[0]], kind="stable")]
+    texts, ends = np.searchsorted(offsets, first, "right"), stop + settings.phrase_words - 1
+    allowed = np.minimum(ends - first, settings.min_words)
+    opens = np.ones(len(first) + 1, bool)
+    opens[1:-1] = first[1:] - ends[:-1] >= np.minimum(allowed[1:], allowed[:-1])
+    opens[1:-1] |= (labels[first[1:]] != labels[first[:-1]]) | (texts[1:] != texts[:-1])
+    return runs, np.array([first[opens[:-1]], stop[opens[1:]]])
+
+
+def _excerpts(phrases: Phrases) -> np.ndarray:
+    """The stretches that another text quotes, even where they overlap.
+
+    The sum of the holders rises by that text's hash where its quotation begins, and falls by the same where it ends.
     """
-    width = settings.width
-
-    def sample(batch: pa.RecordBatch) -> Iterator[tuple]:
-        rows = rows_of([batch.select(["region", "later", "from", "to"] if only_uncovered else ["region"])])
-        for (region, *known), (shingles, *_) in zip(rows, _shingled(batch["text"], width)):
-            marks = windows(shingles, size)
-            places, _ = winnow(marks, among)
-            if only_uncovered:
-                later, firsts, stops = known
-                depths = np.zeros(len(shingles) + width, np.int64)
-                np.add.at(depths, firsts, 1)
-                np.add.at(depths, stops + width - 1, -1)
-                bare, seen = offsets_of(depths.cumsum() == 0), offsets_of(np.frombuffer(later, bool))
-                places = places[seen[places + size] - seen[places] == size]
-                places = places[bare[places + size + width - 1] > bare[places]]
-            yield region, pd.unique(marks[places]).view(np.int64)
-
-    def sample_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            yield from batches_of(sample(batch), _MARKS)
-
-    return regions.mapInArrow(sample_all, from_arrow_schema(_MARKS)).select("region", F.explode("marks").alias("mark"))
-
-
-def _all_pairs(asked: DataFrame, anchors: DataFrame, regions: DataFrame, settings: Paragraphs) -> DataFrame:
-    """Each asking ``region`` with every earlier ``other`` that shares an anchor, and enough shingles around it."""
-    held = _contexts(matching(anchors, asked, ["mark"]), regions, settings)
-    others = held.selectExpr("mark", "region as other", "context as other_context")
-    pairs = balanced_join(held.join(asked, ["region", "mark"], "left_semi"), others, ["mark"], "inner")
-    return pairs.where("other <= region and size(array_intersect(context, other_context)) >= need")
-
-
-@stored_step
-def _contexts(anchors: DataFrame, regions: DataFrame, settings: Paragraphs) -> DataFrame:
-    """The distinct shingles around each anchor as ``context``, of which a passage would ``need`` so many in common."""
-    size, _ = _anchor_shape(settings)
-    reach, least = settings.min_shingles * 100 // settings.percent, settings.min_shingles * settings.percent // 100
-
-    def surround(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in text_slices(batches):
-            rows = rows_of([batch.select(["region", "marks"])])
-            for (region, wanted), (shingles, *_) in zip(rows, _shingled(batch["text"], settings.width)):
-                marks, halves = windows(shingles, size).view(np.int64), shingles.astype(np.int32)
-                for mark in wanted.tolist():
-                    near = np.zeros(len(shingles), bool)
-                    for place in np.flatnonzero(marks == mark).tolist():
-                        near[max(place - reach, 0) : place + size + reach] = True
-                    context = pd.unique(halves[near])
-                    yield region, mark, context, least - (np.count_nonzero(near) - len(context))
-
-    listed = regions.join(anchors.groupBy("region").agg(F.collect_list("mark").alias("marks")), "region")
-    return listed.mapInArrow(lambda batches: batches_of(surround(batches), _CONTEXTS), from_arrow_schema(_CONTEXTS))
-
-
-@stored_step
-def _compare(pairs: DataFrame, regions: DataFrame, settings: Paragraphs) -> DataFrame:
-    """The passages that each ``region`` has from its ``other``, as shingles ``first`` to ``stop`` and as places."""
-
-    def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in batches:
-            rows = rows_of([batch.select(["region", "doc_id", "start", "other", "source", "base"])])
-            for row, one, two in zip(rows, *(_shingled(batch[name], settings.width) for name in ("text", "original"))):
-                region, doc_id, start, other, source, base = row
-                (copy, starts, ends), (origin, origin_starts, origin_ends) = one, two
-                for first, stop, low, high in alike_passages(copy, origin, region == other, settings):
-                    place = source, base + origin_starts[low], base + origin_ends[high - 1]
-                    yield region, first, stop, doc_id, start + starts[first], start + ends[stop - 1], place
-
-    copies = regions.drop("later")
-    filled = balanced_join(stored(pairs.select("region", "other").distinct()), copies, ["region"], "inner")
-    filled = balanced_join(filled, copies.toDF("other", "source", "base", "original"), ["other"], "inner")
-    return filled.mapInArrow(lambda batches: batches_of(passages(batches), _FOUND), from_arrow_schema(_FOUND))
+    steps = np.diff(phrases.other_holders, prepend=0).astype(np.int16)
+    places = np.flatnonzero(steps)
+    places = places[np.argsort(np.abs(steps[places]), kind="stable")]
+    first, stop = pairs = np.array([places[:-1], places[1:]])
+    repeats = offsets_of(phrases.repeated)
+    return pairs[:, (steps[first] == -steps[stop]) & (repeats[stop] - repeats[first] == stop - first)]

@@ -1,5 +1,13 @@
-from stocktally.llm.paragraph_dedup import Paragraphs, remove_repeated_paragraphs, repeated_paragraphs, tune_bands
-from tests.llm.support import ODD_TEXTS, components, documents, edited, prose, shingles, similar, untidy
+from collections import Counter
+
+import pyarrow as pa
+
+from stocktally.llm import queries
+from stocktally.llm.paragraph_dedup import remove_repeated_paragraphs, repeated_paragraphs, sign_slice, tune_bands
+from stocktally.llm.passages import Paragraphs
+from stocktally.llm.phrase_holders import SlicePhrases, answer
+from stocktally.llm.words import split_words
+from tests.llm.support import ODD_TEXTS, components, documents, edited, prose, shingles, similar, split, untidy
 from tests.support import tuples
 
 
@@ -14,9 +22,8 @@ def test_components_of_lines_equal_brute_force(spark, rng):
     texts = [edited(rng, rng.choice(bases), rng.randint(0, 5)) for _ in range(120)]
     roots = components([shingles(text) for text in texts], similar)
     expected = [(index, root, index != root) for index, root in enumerate(roots) if roots.count(root) > 1]
-    found = repeated_paragraphs(documents(spark, texts), Paragraphs(min_words=20, seam_words=200)).collect()
-    whole = [row for row in found if row.end - row.start == len(texts[row.doc_id].encode())]
-    assert sorted((row.doc_id, row.kept_in, row.removed) for row in whole) == expected
+    found = repeated_paragraphs(documents(spark, texts), Paragraphs())
+    assert tuples(found.where("is_line"), "doc_id", "kept_in", "removed") == expected
 
 
 def test_later_copies_go_wherever_they_stand_and_all_else_stays(spark, rng):
@@ -79,3 +86,43 @@ def test_verbatim_passages_go_to_the_word_from_the_least_length_on(spark):
             texts.append(" ".join(before + own + after))
             expected.append(before + (own if left is None or length - len(left) < 40 else left) + after)
     assert kept_words(spark, texts) == expected
+
+
+def test_edited_passages_within_lines_are_found_as_by_brute_force(spark, rng):
+    passages = [prose(rng, rng.randint(55, 160)) for _ in range(80)]
+    origins = [f"{prose(rng, 200)} {passage} {prose(rng, 200)}" for passage in passages]
+    pairs = [(passage, edited(rng, passage, rng.randint(1, 3))) for passage in rng.choices(passages, k=150)]
+    hosts = [(prose(rng, 150), prose(rng, 150)) for _ in pairs]
+    # Half of the origins also repeat as a whole, which must not hide the passages in them.
+    texts = origins + origins[:40] + [f"{before} {copy} {after}" for (_, copy), (before, after) in zip(pairs, hosts)]
+    kept = kept_words(spark, texts)
+    assert kept[:120] == [text.split() for text in origins] + [[]] * 40
+    caught = [len(left) < 316 for left, pair in zip(kept[120:], pairs) if similar(*map(shingles, pair))]
+    assert len(caught) > 90 and sum(caught) >= 0.9 * len(caught)
+    assert all(left[:147] == before.split()[:147] for left, (before, _) in zip(kept[120:], hosts))
+
+
+def test_band_collisions_grow_no_faster_than_the_texts_that_share_boilerplate(rng):
+    boilerplate = [prose(rng, 14) for _ in range(20)]
+
+    def collisions(count: int) -> int:
+        texts = pa.array(["\n".join([prose(rng, 60), *rng.sample(boilerplate, 5)]) for _ in range(count)])
+        ids = pa.array(range(count))
+        asked = pa.table(SlicePhrases(ids.to_numpy(), split_words(texts), Paragraphs()).questions(1))
+        answers = answer(asked.append_column("slice", [[0]]))["answers"][0].as_py()
+        signed = sign_slice(ids, texts, answers, Paragraphs()).to_pylist()
+        distinct = {row["digest"]: row["bands"] for row in signed if row["bands"]}
+        return sum(size * (size - 1) // 2 for size in Counter(key for own in distinct.values() for key in own).values())
+
+    assert collisions(3200) < 3200 * 4
+
+
+def test_query_leaves_first_copies_and_takes_the_windows_that_documents_share(spark, tables, given_texts):
+    def windows(texts) -> Counter:
+        return Counter(window for text in texts if len(split(text)) >= 40 for window in shingles(text, 40))
+
+    rows = queries.paragraph_repeats(spark, tables).collect()
+    assert all(row.has_repeats == (row.text != given_texts[row.doc_id]) for row in rows)
+    before, after = windows(given_texts.values()), windows(row.text for row in rows)
+    assert after.total() - len(after) < 0.01 * (before.total() - len(before))
+    assert len(before.keys() & after.keys()) > 0.9 * len(before)
