@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocktally.llm import bpe, language_model
-from stocktally.llm.corpus import read_table, text_or_empty, texts_of
+from stocktally.llm.corpus import read_table, text_or_empty, texts_of, unique_documents
 from stocktally.llm.decontamination import flag_contaminated
 from stocktally.llm.jaccard_join import near_duplicate_groups
 from stocktally.llm.language_id import identify_languages, train_languages
@@ -15,7 +15,8 @@ from stocktally.llm.lattice import Vocabulary
 from stocktally.llm.paragraph_dedup import remove_repeated_paragraphs
 from stocktally.llm.quality import BASE_THRESHOLDS, judge_quality
 from stocktally.llm.sharding import assign_shards, equal_text_links
-from stocktally.llm.suffix_dedup import remove_repeats
+from stocktally.llm.spans import cut_spans, merge_spans
+from stocktally.llm.suffix_dedup import repeated_spans
 from stocktally.llm.token_files import read_token_files, write_token_files
 from stocktally.llm.url_filter import UrlRule, judge_urls, promoted_urls
 from stocktally.llm.whitening import fit_whitening, whiten
@@ -27,6 +28,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 LANGUAGE_PIECES = "byte_bpe_multi_50k.tiktoken"
 END_ID = 2
 SHARDS = 16
+REMOVED_BYTES, REPORTED_BYTES = 400, 200
 # Embeddings are read as unsigned fixed-point numbers: so many steps to 1, counted from this zero.
 GRID_STEPS, GRID_ZERO = 64, 1_000_000
 
@@ -114,14 +116,24 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def exact_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Remove every 400-byte string that occurs twice, and report on what is left of each document."""
-    return remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+    """Remove every 400-byte string that occurs twice, and report on what is left of each document.
+
+    Fifty words seldom fill 400 bytes. So ``n_repeated`` also counts the bytes that would go at half that length,
+    and ``has_repeats`` says whether there are any.
+    """
+    docs = unique_documents(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    spans = repeated_spans(docs, [REMOVED_BYTES, REPORTED_BYTES])
+    removed, reported = (spans.where(F.col("min_bytes") == length) for length in (REMOVED_BYTES, REPORTED_BYTES))
+    reported = merge_spans(reported, ["doc_id"]).groupBy("doc_id").agg(F.expr("sum(end - start) as n_repeated"))
+    cut = cut_spans(docs, removed).select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("long").alias("n_bytes"),
         "n_removed",
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+    both = cut.join(reported, "doc_id", "left").fillna(0, "n_repeated")
+    return both.withColumn("has_repeats", F.col("n_repeated") > 0)
 
 
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:

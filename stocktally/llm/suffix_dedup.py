@@ -6,10 +6,11 @@ bytes hold the same cuts, from one near their start, their *anchor*, to one near
 
 Comparing adjacent suffixes then proves the repeats that consist of whole phrases, and rules out every window whose
 inner phrases occur nowhere else. What it leaves open are the bytes at the rims, and those are compared directly.
+One array serves several lengths of window, and a length in words is one in bytes once each word is a short code.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import blake2b
 from itertools import groupby
 
@@ -18,11 +19,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.llm.arrays import GOLDEN, eight_bytes, map_rows, span_hashes, winnow
+from stocktally.llm.arrays import (
+    GOLDEN,
+    binary_column,
+    eight_bytes,
+    map_rows,
+    raw_bytes,
+    span_hashes,
+    text_slices,
+    winnow,
+)
 from stocktally.llm.corpus import texts_of, unique_documents
 from stocktally.llm.difference_cover import longest_matches
 from stocktally.llm.spans import cut_spans, merge_spans, with_span_bytes
+from stocktally.llm.sparse_join import sparse_join
 from stocktally.llm.steps import stored, stored_step
+from stocktally.llm.words import AT_PUNCTUATION, split_words
 from stocktally.operators.joins import balanced_join, union_all
 
 # Cuts are chosen by the hashes of this many bytes.
@@ -30,12 +42,14 @@ GRAM_BYTES = 8
 # A window holds about six phrases. Sorting deeper would settle few more windows; the result is the same at any depth.
 SORT_DEPTH = 9
 
-_SPAN = {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()}
+_SPAN = {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "min_bytes": pa.int32()}
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
-_PHRASES = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int32(), "cuts": _INTS, "firsts": _INTS, "symbols": _LONGS})
-_PIECES = pa.schema({**_SPAN, "anchor": pa.int64(), "in_doubt": pa.bool_()})
+_DOCUMENT = {"digest": pa.binary(), "doc_id": pa.int64(), "n_bytes": pa.int32()}
+_PHRASES = pa.schema({**_DOCUMENT, "cuts": _INTS, "firsts": _INTS, "symbols": _LONGS})
+_PIECES = pa.schema({**_SPAN, "anchor": pa.int64(), "windows": pa.int32(), "in_doubt": pa.bool_()})
 _COMPARED = pa.schema({**_SPAN, "anchor": pa.int64(), "part": pa.int64(), "witnesses": pa.binary()})
-_WITNESS = np.dtype([("digest", "S16"), ("doc_id", "<i8"), ("start", "<i4")])
+_WITNESS = np.dtype([("digest", "S16"), ("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
+_WORD_CODE = np.dtype("<u4")
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -44,54 +58,107 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     return cut_spans(docs, repeated_spans(docs, min_bytes))
 
 
-@stored_step
-def repeated_spans(docs: DataFrame, min_bytes: int = 400, group_size: int = 512) -> DataFrame:
-    """``doc_id``, ``start`` and ``end`` of spans of UTF-8 bytes, which may overlap.
+def remove_repeated_words(docs: DataFrame, min_words: int) -> DataFrame:
+    """The documents with the columns of `cut_spans`, for cutting out the spans of `repeated_word_spans`."""
+    docs = unique_documents(docs)
+    return cut_spans(docs, repeated_word_spans(docs, min_words))
+
+
+def repeated_spans(docs: DataFrame, min_bytes: int | Sequence[int] = 400, group_size: int = 512) -> DataFrame:
+    """``doc_id``, ``start`` and ``end`` of spans of UTF-8 bytes, which may overlap, and their ``min_bytes``.
 
     Together they are exactly the bytes covered by a string of ``min_bytes`` bytes that also starts anywhere else,
     in the same document or another. So no occurrence is spared, not even the first. Matches never cross
-    documents, and a null or shorter text has none. Tasks compare about ``group_size`` rims at a time.
+    documents, and a null or shorter text has none. Several lengths each get their own spans, from one suffix array.
+    Tasks compare about ``group_size`` rims at a time.
+    """
+    lengths = [min_bytes] if isinstance(min_bytes, int) else sorted(set(min_bytes))
+    return _repeats(texts_of(docs).select("doc_id", F.col("text").cast("binary")), lengths, group_size)
+
+
+@stored_step
+def repeated_word_spans(docs: DataFrame, min_words: int, group_size: int = 512) -> DataFrame:
+    """Like `repeated_spans`, but for ``min_words`` words in a row, however short they are.
+
+    White space and ASCII punctuation part the words and do not count, nor does the case of A to Z. A span reaches
+    from the first byte of its first word to the last byte of its last.
     """
-    if min_bytes < GRAM_BYTES + 3:
-        raise ValueError(f"min_bytes must be at least {GRAM_BYTES + 3}")
-    texts = texts_of(docs).select("doc_id", F.col("text").cast("binary")).where(F.length("text") >= min_bytes)
-    pieces = _judge_by_phrases(texts, min_bytes)
+    texts, width = texts_of(docs), _WORD_CODE.itemsize
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words = split_words(batch["text"], AT_PUNCTUATION)
+            codes = binary_column(words.hashes.astype(_WORD_CODE), words.offsets)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": codes})
+
+    def locate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            words, (_, bounds) = split_words(batch["text"], AT_PUNCTUATION), raw_bytes(batch["text"])
+            rows = batch["runs"].value_parent_indices().to_numpy()
+            first, stop = (words.offsets[rows] + column.to_numpy() for column in batch["runs"].flatten().flatten())
+            starts, ends = (np.int32(edge - bounds[rows]) for edge in (words.starts[first], words.ends[stop - 1]))
+            yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "start": starts, "end": ends})
+
+    found = _repeats(stored(texts.mapInArrow(encode, "doc_id long, text binary")), [width * min_words], group_size)
+    whole_words = F.expr(f"struct((start + {width - 1}) div {width} as first, end div {width} as stop)")
+    runs = stored(found.groupBy("doc_id").agg(F.collect_list(whole_words).alias("runs")))
+    return sparse_join(texts, runs, "doc_id", "inner").mapInArrow(locate, "doc_id long, start int, end int")
+
+
+@stored_step
+def _repeats(texts: DataFrame, lengths: list[int], group_size: int) -> DataFrame:
+    """The spans of binary texts for each of the ascending ``lengths``."""
+    if lengths[0] < GRAM_BYTES + 3:
+        raise ValueError(f"a repeat must have at least {GRAM_BYTES + 3} bytes")
+    texts = texts.where(F.length("text") >= lengths[0])
+    pieces = _judge_by_phrases(texts, lengths)
     proven = pieces.where("anchor is null").select(*_SPAN)
-    return union_all([proven, _compare_rims(pieces.where("anchor is not null"), texts, min_bytes, group_size)])
+    return union_all([proven, _compare_rims(pieces.where("anchor is not null"), texts, lengths, group_size)])
 
 
-def _longest_phrase(min_bytes: int) -> int:
-    return (min_bytes - GRAM_BYTES) // 3
+def _longest_phrase(lengths: list[int]) -> int:
+    """Short enough that the longest window holds two whole phrases, and the shortest one."""
+    return min((lengths[-1] - GRAM_BYTES) // 3, (lengths[0] - GRAM_BYTES) // 2)
 
 
-def _last_stretch(min_bytes: int) -> int:
+def _last_stretch(length: int, lengths: list[int]) -> int:
     """How far into a window the last of the stretches starts that choose a cut and lie wholly inside it."""
-    return min_bytes - GRAM_BYTES - _longest_phrase(min_bytes) + 1
+    return length - GRAM_BYTES - _longest_phrase(lengths) + 1
 
 
 @stored_step
-def _judge_by_phrases(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Proven spans, without an ``anchor``, and for each anchor the span of its windows that may be repeated."""
+def _judge_by_phrases(texts: DataFrame, lengths: list[int]) -> DataFrame:
+    """Proven spans, without an ``anchor``, and for each anchor the span of its ``windows`` that may be repeated.
+
+    A text that occurs twice is a repeat as a whole, so only its first copy is sorted.
+    """
 
     def parse(rows: Iterable[tuple]) -> Iterator[tuple]:
         for doc_id, text in rows:
-            data = np.frombuffer(text, np.uint8)
-            cuts, firsts = winnow(eight_bytes(data)[: 1 - GRAM_BYTES] * GOLDEN, _longest_phrase(min_bytes))
+            data, digest = np.frombuffer(text, np.uint8), blake2b(text, digest_size=16).digest()
+            cuts, firsts = winnow(eight_bytes(data)[: 1 - GRAM_BYTES] * GOLDEN, _longest_phrase(lengths))
             symbols = span_hashes(data, cuts[:-1], cuts[1:]) >> 1
-            yield doc_id, len(text), cuts.astype(np.int32), firsts.astype(np.int32), symbols.view(np.int64)
+            yield digest, doc_id, len(text), cuts.astype(np.int32), firsts.astype(np.int32), symbols.view(np.int64)
 
     def judge(rows: Iterable[tuple]) -> Iterator[tuple]:
         for doc_id, *document in rows:
-            yield from ((doc_id, *piece) for piece in _pieces(*document, min_bytes))
+            yield from ((doc_id, *piece) for piece in _pieces(*document, lengths))
 
     phrases = stored(map_rows(texts, parse, _PHRASES))
-    matches = longest_matches(_repeated_phrases(phrases, min_bytes), SORT_DEPTH)
+    groups = phrases.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    copies = stored(balanced_join(phrases.select(*_DOCUMENT), groups.where("copies > 1"), ["digest"], "inner"))
+    whole = copies.selectExpr("doc_id", "0 as start", "n_bytes as end")
+    whole = whole.withColumn("min_bytes", F.explode(F.lit(lengths))).where("min_bytes <= end")
+    phrases = stored(phrases.drop("digest").join(copies.where("doc_id != first"), "doc_id", "left_anti"))
+
+    matches = longest_matches(_repeated_phrases(phrases, lengths), SORT_DEPTH)
     listed = matches.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("position", "shared"))).alias("found"))
-    return map_rows(phrases.join(listed.select("doc_id", "found.position", "found.shared"), "doc_id"), judge, _PIECES)
+    matched = phrases.join(listed.select("doc_id", "found.position", "found.shared"), "doc_id")
+    return union_all([map_rows(matched, judge, _PIECES), whole])
 
 
 @stored_step
-def _repeated_phrases(phrases: DataFrame, min_bytes: int) -> DataFrame:
+def _repeated_phrases(phrases: DataFrame, lengths: list[int]) -> DataFrame:
     """The text to sort. A phrase that occurs once ends every match, so only long runs of the others are kept."""
     entries = phrases.select("doc_id", F.posexplode("symbols").alias("position", "symbol"))
     repeated = stored(entries.groupBy("symbol").count().where("count > 1").select("symbol"))
@@ -99,9 +166,10 @@ def _repeated_phrases(phrases: DataFrame, min_bytes: int) -> DataFrame:
     runs = merge_spans(shared.selectExpr("doc_id", "position as start", "position + 1 as end"), ["doc_id"])
     listed = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
 
-    cuts, symbols = F.col("cuts"), F.col("symbols")
-    least_bytes = _last_stretch(min_bytes) - _longest_phrase(min_bytes) + 1
-    long_runs = F.filter("runs", lambda run: cuts[run.end] - cuts[run.start] >= least_bytes)
+    # A run is long if some window has all its cuts within it.
+    firsts, symbols, least = F.col("firsts"), F.col("symbols"), _last_stretch(lengths[0], lengths)
+    at_end = F.col("n_bytes") - _longest_phrase(lengths)
+    long_runs = F.filter("runs", lambda run: F.coalesce(F.get(firsts, run.end + 1), at_end) - firsts[run.start] > least)
     positions = F.flatten(F.transform(long_runs, lambda run: F.sequence(run.start, run.end - 1)))
     kept = F.transform(positions, lambda at: F.struct(at.alias("position"), symbols[at].alias("symbol")))
     return phrases.join(listed, "doc_id").select("doc_id", F.inline(kept))
@@ -114,33 +182,40 @@ def _pieces(
     symbols: np.ndarray,
     positions: np.ndarray,
     shared: np.ndarray,
-    min_bytes: int,
+    lengths: list[int],
 ) -> Iterator[tuple]:
     """Read one document's matches. The windows from ``firsts[i]`` up to ``firsts[i + 1]`` have the anchor ``i``."""
-    starts, ends = cuts[positions], cuts[positions + shared]
-    proven = _merged((start, end) for start, end in zip(starts.tolist(), ends.tolist()) if end - start >= min_bytes)
-    yield from ((start, end, None, False) for start, end in proven)
-
-    # A window can be repeated only if its last cut lies within the match of its anchor.
-    bounds = np.append(firsts, n_bytes)
-    beyond_match = np.where(shared < SORT_DEPTH, bounds[positions + shared + 1] - _last_stretch(min_bytes), n_bytes)
-    stops = np.minimum(np.minimum(bounds[positions + 1], beyond_match), n_bytes - min_bytes + 1)
-    covered = np.zeros(n_bytes, bool)
-    for start, end in proven:
-        covered[start:end] = True
-    covered = covered.tobytes()
+    matches = list(zip(cuts[positions].tolist(), cuts[positions + shared].tolist()))
+    starts, bounds = firsts[positions], np.append(firsts, n_bytes)
+    stops, ends, in_doubt = starts, starts, np.zeros(len(starts), bool)
+    for length in lengths:
+        proven = _merged((start, end) for start, end in matches if end - start >= length)
+        yield from ((start, end, length, None, None, False) for start, end in proven)
+
+        # A window can be repeated only if its last cut lies within the match of its anchor.
+        beyond_match = bounds[positions + shared + 1] - _last_stretch(length, lengths)
+        own_stops = np.minimum(bounds[positions + 1], n_bytes - length + 1)
+        own_stops = np.where(shared < SORT_DEPTH, np.minimum(own_stops, beyond_match), own_stops)
+        own_ends = np.where(starts < own_stops, own_stops - 1 + length, 0)
+        proven_starts, proven_ends = np.array([[0, 0], *proven]).T
+        in_doubt |= own_ends > proven_ends[np.searchsorted(proven_starts, starts, "right") - 1]
+        stops, ends = np.maximum(stops, own_stops), np.maximum(ends, own_ends)
+
     # Periodic text has the same anchor every few bytes. Those share a piece, or each would carry a whole window.
     by_anchor = defaultdict(list)
-    for start, stop, anchor in zip(firsts[positions].tolist(), stops.tolist(), symbols[positions].tolist()):
-        if start < stop:
-            own, end = by_anchor[anchor], stop - 1 + min_bytes
-            own.append((own.pop()[0] if own and end - own[-1][0] <= 2 * min_bytes else start, end))
+    for anchor, *piece in zip(*(column.tolist() for column in (symbols[positions], starts, stops, ends, in_doubt))):
+        if piece[0] < piece[1]:
+            own = by_anchor[anchor]
+            if own and piece[1] - own[-1][0] <= lengths[0]:
+                own[-1][1:] = map(max, own[-1][1:], piece[1:])
+            else:
+                own.append(piece)
     for anchor, own in by_anchor.items():
-        yield from ((start, end, anchor, covered.find(0, start, end) >= 0) for start, end in own)
+        yield from ((start, end, None, anchor, stop - start, doubt) for start, stop, end, doubt in own)
 
 
 @stored_step
-def _compare_rims(pieces: DataFrame, texts: DataFrame, min_bytes: int, group_size: int) -> DataFrame:
+def _compare_rims(pieces: DataFrame, texts: DataFrame, lengths: list[int], group_size: int) -> DataFrame:
     """The repeated windows among all those that have the anchor of a piece in doubt.
 
     The pieces of a frequent anchor are split into parts by their place. Each part finds its own repeats, and then
@@ -149,22 +224,22 @@ def _compare_rims(pieces: DataFrame, texts: DataFrame, min_bytes: int, group_siz
 
     def compare_pieces(rows: Iterable[tuple]) -> Iterator[tuple]:
         for (anchor, _, parts), group in groupby(rows, key=lambda row: row[:3]):
-            spans, witnesses = _repeated_windows((row[3:] for row in group), min_bytes)
+            spans, witnesses = _repeated_windows((row[3:] for row in group), lengths)
             yield from ((*span, None, None, None) for span in spans)
             if parts > 1:
                 dealt = defaultdict(list)
                 for window, doc_id, start in witnesses:
                     digest = blake2b(window, digest_size=16).digest()
-                    dealt[int.from_bytes(digest, "big") % parts].append((digest, doc_id, start))
+                    dealt[int.from_bytes(digest, "big") % parts].append((digest, doc_id, start, len(window)))
                 for part, entries in dealt.items():
-                    yield None, None, None, anchor, part, np.array(entries, _WITNESS).tobytes()
+                    yield None, None, None, None, anchor, part, np.array(entries, _WITNESS).tobytes()
 
     def compare_witnesses(rows: Iterable[tuple]) -> Iterator[tuple]:
         for _, group in groupby(rows, key=lambda row: row[:2]):
             witnesses = np.frombuffer(b"".join(row[2] for row in group), _WITNESS)
             _, places, counts = np.unique(witnesses["digest"], return_inverse=True, return_counts=True)
-            for _, doc_id, start in witnesses[counts[places] > 1].tolist():
-                yield doc_id, start, start + min_bytes
+            for _, doc_id, start, length in witnesses[counts[places] > 1].tolist():
+                yield doc_id, start, start + length, length
 
     def by_part(rows: DataFrame, *columns: str) -> DataFrame:
         group = ["anchor", "part"]
@@ -172,7 +247,8 @@ def _compare_rims(pieces: DataFrame, texts: DataFrame, min_bytes: int, group_siz
 
     filled = _pieces_in_doubt(pieces, texts, group_size)
     filled = filled.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
-    compared = stored(map_rows(by_part(filled, "parts", "doc_id", "start", "bytes"), compare_pieces, _COMPARED))
+    dealt = by_part(filled, "parts", "doc_id", "start", "windows", "bytes")
+    compared = stored(map_rows(dealt, compare_pieces, _COMPARED))
     witnesses = by_part(compared.where("witnesses is not null"), "witnesses")
     within_parts = compared.where("witnesses is null").select(*_SPAN)
     return union_all([within_parts, map_rows(witnesses, compare_witnesses, pa.schema(_SPAN))])
@@ -188,27 +264,28 @@ def _pieces_in_doubt(pieces: DataFrame, texts: DataFrame, group_size: int) -> Da
     return with_span_bytes(chosen.drop("in_doubt"), texts)
 
 
-def _repeated_windows(pieces: Iterable[tuple], min_bytes: int) -> tuple[Iterator[tuple], Iterator[tuple]]:
-    """For pieces of document, start and bytes: the spans of their repeated windows, and a place of each window."""
+def _repeated_windows(pieces: Iterable[tuple], lengths: list[int]) -> tuple[Iterator[tuple], Iterator[tuple]]:
+    """For pieces of document, start, windows and bytes: the spans of the repeated windows, and a place of each one."""
     places = defaultdict(list)
-    for doc_id, start, text in pieces:
-        places[text].append((doc_id, start))
-    seen, repeated = {}, defaultdict(set)
-    for text, copies in places.items():
-        for offset in range(len(text) - min_bytes + 1):
-            here = text, offset
-            first = seen.setdefault(text[offset : offset + min_bytes], here)
-            if first is not here or len(copies) > 1:
-                repeated[text].add(offset)
-                repeated[first[0]].add(first[1])
-    # A piece is at most two windows long, so its repeated windows form one span.
+    for doc_id, start, windows, text in pieces:
+        places[windows, text].append((doc_id, start))
+    holders, seen, repeated = list(places.values()), {}, defaultdict(set)
+    for number, (windows, text) in enumerate(places):
+        for length in lengths:
+            for offset in range(min(windows, len(text) - length + 1)):
+                here = number, offset
+                first = seen.setdefault(text[offset : offset + length], here)
+                if first is not here or len(holders[number]) > 1:
+                    repeated[number, length].add(offset)
+                    repeated[first[0], length].add(first[1])
+    # The windows of a piece start so close together that the repeated ones form one span.
     spans = (
-        (doc_id, start + min(offsets), start + max(offsets) + min_bytes)
-        for text, offsets in repeated.items()
-        for doc_id, start in places[text]
+        (doc_id, start + min(offsets), start + max(offsets) + length, length)
+        for (number, length), offsets in repeated.items()
+        for doc_id, start in holders[number]
     )
-    witnesses = ((window, places[text][0][0], places[text][0][1] + offset) for window, (text, offset) in seen.items())
-    return spans, witnesses
+    firsts = ((window, holders[number][0], offset) for window, (number, offset) in seen.items())
+    return spans, ((window, doc_id, start + offset) for window, (doc_id, start), offset in firsts)
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:

@@ -7,7 +7,7 @@ import pytest
 from stocktally.llm import queries
 from stocktally.llm.difference_cover import longest_matches
 from stocktally.llm.spans import cut_spans
-from stocktally.llm.suffix_dedup import repeated_spans
+from stocktally.llm.suffix_dedup import remove_repeated_words, repeated_spans
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, untidy
 from tests.support import tuples
 
@@ -27,8 +27,9 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple[list[tuple[i
     return results
 
 
-@pytest.mark.parametrize("length", [20, 400])
-def test_removed_bytes_equal_brute_force(spark, rng, length):
+@pytest.mark.parametrize("lengths", [[20], [400, 200]], ids=str)
+def test_removed_bytes_equal_brute_force(spark, rng, lengths):
+    length = lengths[0]
     passage, base, twice = (prose(rng, length) for _ in range(3))
     exact, short, halves = ("".join(rng.choices("0123456789", k=size)) for size in (length, length - 1, length))
     excerpts = [passage[rng.randrange(length) :][: rng.randrange(2 * length)] for _ in range(60)]
@@ -41,9 +42,27 @@ def test_removed_bytes_equal_brute_force(spark, rng, length):
         *["-" * 20_000, "|" + "=-" * length, "".join(f"<tr><td>{row % 50}</td></tr>" for row in range(90))],
         *["z" * length, "y" * (length + 1), "é😀x" * length, f"{twice} and {twice}", prose(rng, 30_000)],
     ]
+    for size in [*lengths, lengths[-1] - 1] * 30:
+        digits = "".join(rng.choices("0123456789", k=size))
+        texts += [f"{prose(rng, rng.randrange(40))}<{digits}>", f"{digits}){prose(rng, rng.randrange(40))}"]
     docs = documents(spark, texts)
-    cut = cut_spans(docs, repeated_spans(untidy(docs), length, group_size=5)).orderBy("doc_id").collect()
-    assert [(list(map(tuple, row.removed_spans)), row.kept_bytes) for row in cut] == brute_force(texts, length)
+    spans = repeated_spans(untidy(docs), lengths, group_size=5)
+    for length in lengths:
+        cut = cut_spans(docs, spans.where(f"min_bytes = {length}")).orderBy("doc_id").collect()
+        assert [(list(map(tuple, row.removed_spans)), row.kept_bytes) for row in cut] == brute_force(texts, length)
+
+
+def test_passages_go_from_the_least_number_of_words_on_however_short_these_are(spark, rng):
+    texts = [*ODD_TEXTS, prose(rng, 30_000)]
+    expected = list(texts)
+    for count in range(49, 61):
+        passage = " ".join(rng.choices("abcdefghé", k=count))
+        for copy in (passage, passage.replace(" a", ",\nA")):
+            before, after = f"{prose(rng, 30)} before{len(texts)}", f"after{len(texts)} {prose(rng, 30)}"
+            texts.append(f"{before} {copy} {after}")
+            expected.append(f"{before}  {after}" if count > 50 else texts[-1])
+    cut = remove_repeated_words(untidy(documents(spark, texts)), 51)
+    assert tuples(cut, "doc_id", "kept_text") == list(enumerate(expected))
 
 
 def test_query_equals_brute_force(spark, tables, given_texts):
@@ -51,7 +70,8 @@ def test_query_equals_brute_force(spark, tables, given_texts):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept).hexdigest())
         for (doc_id, text), (spans, kept) in zip(given_texts.items(), brute_force(list(given_texts.values()), 400))
     ]
-    assert tuples(queries.exact_repeats(spark, tables)) == expected
+    shorter = [sum(end - start for start, end in spans) for spans, _ in brute_force(list(given_texts.values()), 200)]
+    assert tuples(queries.exact_repeats(spark, tables)) == [(*row, n, n > 0) for row, n in zip(expected, shorter)]
 
 
 @pytest.mark.parametrize("depth", [3, 27])
