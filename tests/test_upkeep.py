@@ -63,7 +63,7 @@ def test_audits_write_nothing_if_a_table_is_damaged(spark, make_folder, tmp_path
 def test_supplier_audit_finds_each_kind_of_fault(spark, make_store):
     store = make_store()
     links = spark.sql("FROM VALUES (1, 5), (1, 5), (2, 6), (3, 5), (4, 5), (9, 5) links(product_id, supplier_id)")
-    suppliers = spark.sql("SELECT 5 AS supplier_id, 'F' AS inactive_flag")
+    suppliers = spark.sql("SELECT 5 AS supplier_id, 'Mill' AS supplier_name, 'F' AS inactive_flag")
     products, variants = store.read("products"), store.read("product_variants")
     findings = catalog_audits.supplier_findings(links, products, variants, suppliers)
     assert tuples(findings, "audit", "product_id") == [

@@ -118,7 +118,7 @@ def test_control_totals_cover_only_loaded_rows(run):
 def test_each_price_and_cost_audit_fires_at_its_limit(run):
     costs = {1: (2, 0), 2: (2, 0), 3: (2, 0), 4: (2, 10), 5: (2, -1), 6: (0, 0), 7: (0, 10**9), 9: (2, 0)}
     policies = [(n, n, 1, 0, managerial, invoice, None) for n, (managerial, invoice) in costs.items()]
-    policies += [policies[0], (9, 9, 1, 0, 2, 0, 0), (99, 99, 7, 0, "999999999.9999999", 0, 0)]
+    policies += [policies[0], (9, 9, 1, 0, 2, 0, 0), (99, 99, 7, 0, 0, "999999999.9999999", 0)]
     prices = [(1, "9.99"), (1, "9.99"), (2, 2), (3, 10), (4, "1.99"), (5, -1), (6, 3), (7, None), (8, 3), (9, 3)]
     found = run(
         master_data.audit_prices_and_costs,
