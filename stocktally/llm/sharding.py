@@ -28,8 +28,8 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, slack: float =
 
     Linked documents start evenly spread. In each pass they move to the shard that holds most of their neighbours,
     as far as no shard grows beyond the mean size by more than ``slack``. The other documents then level the
-    shards, each to within one document. A group too large for a shard is split. The result depends only on the
-    rows, not on their order or partitions.
+    shards, each to within one document. A group too large for a shard is split. Equal votes keep a document at
+    home, and between other shards a hash decides, so the result does not depend on the rows' order or partitions.
 
     ``links`` has ``doc_id`` and ``other_id``. Direction and repeats do not matter, and links to nulls, to unknown
     documents or from a document to itself are ignored.

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from stocktally.llm import queries
-from stocktally.llm.decontamination import find_leaks, flag_contaminated, smith_waterman
+from stocktally.llm.decontamination import Matching, find_leaks, flag_contaminated, smith_waterman
 from tests.llm.support import ODD_TEXTS, documents, edited, prose, untidy
 from tests.support import tuples
 
@@ -49,6 +49,22 @@ def test_a_copy_that_changes_the_only_rare_word_is_caught(spark, rng):
     assert tuples(leaks, "doc_id", "item_id", "points") == [(0, 0, 15), (1, 1, 25), (2, 2, 37)]
 
 
+def test_seeds_lose_nothing_that_aligning_every_pair_finds(spark, rng):
+    items = [prose(rng, rng.randint(15, 40)) for _ in range(12)]
+    copies = [edited(rng, item, rng.randrange(len(item.split()) * 2 // 3)) for item in items * 6]
+    texts = [f"{prose(rng, 80)} {copy} {prose(rng, 80)}" for copy in copies]
+    expected = [
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, words in enumerate(np.array(item.split()) for item in items)
+        if smith_waterman(words, np.array(text.split()))[0] >= Matching().points_needed(len(words))
+    ]
+    # Each item is there twice, so every best leak is a tie that the lower id has to win.
+    benchmark = spark.createDataFrame(list(enumerate(items * 2))[::-1], "item_id long, text string")
+    flagged = flag_contaminated(documents(spark, texts), benchmark).where("contaminated")
+    assert 20 < len(expected) < len(texts) and tuples(flagged, "doc_id", "item_id") == expected
+
+
 def test_an_empty_benchmark_leaves_all_documents_clean(spark):
     no_items = spark.createDataFrame([], "item_id long, text string")
     flagged = flag_contaminated(documents(spark, ["a b c", None]), no_items)

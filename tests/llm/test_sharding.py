@@ -1,10 +1,11 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 from zlib import crc32
 
 from stocktally.llm import queries
 from stocktally.llm.sharding import assign_shards, equal_text_links
 from tests.llm.support import ODD_TEXTS, documents, prose, untidy
+from tests.support import tuples
 
 
 def assert_balanced(rows: list, shards: int) -> None:
@@ -42,6 +43,28 @@ def test_few_links_are_cut_when_every_document_is_linked(spark):
     assert sum(shards[one] != shards[other] for one, other in pairs) < 0.1 * len(pairs)
 
 
+def test_one_pass_equals_plain_label_propagation_in_any_row_order(spark, rng):
+    count, shards = 60, 3
+    pairs = {tuple(sorted((one, (one + rng.randrange(1, 6)) % count))) for one in [*range(count)] * 2}
+    neighbours = [[a + b - one for a, b in pairs if one in (a, b)] for one in range(count)]
+    hashes = spark.range(count).selectExpr("xxhash64(id)", *(f"xxhash64(id, {n})" for n in range(shards))).collect()
+    home = {one: place * shards // count for place, one in enumerate(sorted(range(count), key=hashes.__getitem__))}
+    wishes = {}
+    for one in range(count):
+        votes = Counter(home[other] for other in neighbours[one])
+        target = max(votes, key=lambda shard: (votes[shard], hashes[one][1 + shard]))
+        if gain := votes[target] - votes[home[one]]:
+            wishes[one] = gain, one, target
+    moves = {
+        one: wish[2]
+        for one, wish in wishes.items()
+        if not any(home[other] == wish[2] and wishes.get(other, ()) > wish for other in neighbours[one])
+    }
+    docs = documents(spark, ["text"] * count).orderBy("doc_id", ascending=False).repartition(5)
+    placed = assign_shards(docs, spark.createDataFrame(pairs, "doc_id long, other_id long"), shards, slack=9, passes=1)
+    assert moves and tuples(placed, "doc_id", "shard") == sorted((home | moves).items())
+
+
 def test_query_keeps_the_law_of_bytes(spark, tables, given_texts):
     rows = queries.balanced_shards(spark, tables).collect()
     assert {row.doc_id: row.text_crc32 for row in rows} == {n: crc32(text.encode()) for n, text in given_texts.items()}
