@@ -1,13 +1,12 @@
 """Score texts with an n-gram model held in a log-frequency Bloom filter (Talbot and Osborne, 2007).
 
-A count is quantised to its number of binary digits, and the n-gram is put into the filter once for each of them.
-Probing level after level until one is missing gives the count back: within a factor of two, and seldom higher.
+A count is quantised to a level on a logarithmic scale, and the n-gram is put into the filter once for each level up
+to it. Probing level after level until one is missing gives the count back: within a factor of √2, and seldom higher.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,8 @@ from stocktally.llm.arrays import (
     offsets_of,
     ranges,
     raw_bytes,
+    rows_of,
+    run_offsets,
     text_slices,
 )
 from stocktally.llm.bloom import block_of, blocks_for, mask_of, may_hold
@@ -33,25 +34,30 @@ from stocktally.llm.counting import BLOCK_SCHEMA, add_up_blocks, count_into_bloc
 from stocktally.llm.steps import broadcast_for_step, stored, stored_step
 from stocktally.llm.words import Words, ngrams, split_words
 from stocktally.operators.joins import balanced_join, union_all
+from stocktally.sources.scratch import materialize
 
 # The n-grams of this much text, at most four million, are counted together and share a segment of the filter.
 BUCKET_BYTES = 8 * 2**20
-MAX_LEVEL = 63
+# The least count of each level, from level 0 on.
+LEVEL_STARTS = np.unique([0, *np.ceil(2 ** (np.arange(124) / 2)).astype(np.int64)])
 
 # What stands in place of a word's hash before a text and at its end.
 _START, _END = 0, 1
-# The count that each level stands for: the geometric middle of its range.
-_COUNT_AT_LEVEL = np.sqrt(2.0 ** np.arange(-1, MAX_LEVEL) * (2.0 ** np.arange(MAX_LEVEL + 1) - 1))
 _SCORES = pa.schema({"doc_id": pa.int64(), "n_tokens": pa.int64(), "score": pa.float64()})
-_LEVELS = "doc_id long, levels binary"
+# In place of a part of the filter, this marks the row that tells to which part each n-gram of a slice went.
+_ROUTES = -1
 
 
 @dataclass(frozen=True)
 class BloomModel:
-    """``segments`` has a filter's ``bits`` for each ``width`` of n-gram and each of ``buckets`` ranges of hashes."""
+    """``segments`` has a filter's ``bits`` for each ``width`` of n-gram and each of ``buckets`` ranges of hashes.
+
+    ``level_counts`` has a row for each width: the mean count of its n-grams on each level. Read like that, the
+    quantised counts add up to the true total.
+    """
 
     segments: DataFrame
-    order: int
+    level_counts: np.ndarray
     buckets: int
     texts: int
     tokens: int
@@ -66,51 +72,50 @@ def train(docs: DataFrame, min_counts: Sequence[int] = (1, 1, 1), bits_per_entry
     """
     texts = texts_of(docs)
     buckets = bucket_count(texts, BUCKET_BYTES)
-    schema = "bucket long, grams long, occurrences long, bits binary"
+    schema = "bucket long, grams array<long>, occurrences array<long>, bits binary"
     segments = []
     for width, min_count in enumerate(min_counts, 1):
         build = partial(_build_segment, min_count=min_count, bits_per_entry=bits_per_entry)
         segments.append(stored(_count_ngrams(texts, width, buckets, build, schema).withColumn("width", F.lit(width))))
-    tokens, vocabulary = segments[0].agg(F.sum("occurrences"), F.sum("grams")).first()
-    return BloomModel(union_all(segments), len(min_counts), buckets, texts.count(), tokens or 0, vocabulary or 0)
+    segments = union_all(segments)
+    by_level = segments.select("width", F.posexplode(F.arrays_zip("grams", "occurrences")).alias("level", "held"))
+    grams, occurrences = totals = np.zeros((2, len(min_counts), len(LEVEL_STARTS)), np.int64)
+    sums = F.sum("held.grams"), F.sum("held.occurrences")
+    for width, level, *held in by_level.groupBy("width", "level").agg(*sums).collect():
+        totals[:, width - 1, level] = held
+    level_counts = np.where(grams > 0, occurrences / np.maximum(grams, 1), LEVEL_STARTS)
+    return BloomModel(segments, level_counts, buckets, texts.count(), int(occurrences[0].sum()), int(grams[0].sum()))
 
 
 @stored_step
 def score(
-    docs: DataFrame,
-    model: BloomModel,
-    trust: float = 0.4,
-    prior: float = 200,
-    part_bytes: int = 64 * 2**20,
-    max_parts: int = 4,
+    docs: DataFrame, model: BloomModel, trust: float = 0.4, prior: float = 200, part_bytes: int = 64 * 2**20
 ) -> DataFrame:
     """For each document ``doc_id``, ``n_tokens`` and ``score``, the log10 of its probability.
 
     Single tokens get half a count more. Each longer n-gram's relative frequency is then mixed in with the weight
-    ``trust * c / (c + prior)``, where c counts its context, so that every text has a finite score.
+    ``trust * c / (c + prior)``, where c counts its context, so that every text has a finite score. But for false
+    hits, the probabilities of single tokens add up to 1, and those after a context do so up to the quantisation.
 
-    The filter is broadcast in parts of at most ``part_bytes`` (or one bucket), and each part takes one scan of the
-    documents. A filter of more than ``max_parts`` parts is not broadcast: the n-grams are shuffled to their
-    segments instead. The scores are the same either way, and the work stays in proportion to the corpus.
+    The filter is broadcast in parts of at most ``part_bytes`` (or one segment). Each part meets only its own
+    n-grams, so the work stays in proportion to the corpus, and the scores are the same for any number of parts.
     """
-    texts = texts_of(docs)
-    sizes = model.segments.groupBy("bucket").agg(F.sum(F.length("bits")).alias("size"))
-    per_part = max(part_bytes // (sizes.agg(F.max("size")).first()[0] or 1), 1)
-    fits = model.buckets <= max_parts * per_part
-    probed = _probe_by_broadcast(texts, model, per_part) if fits else _probe_by_shuffle(texts, model)
-    order, openings, mass = model.order, model.texts, _smoothed_mass(model.tokens, model.vocabulary)
+    texts, level_counts = texts_of(docs), model.level_counts
+    widths = range(1, len(level_counts) + 1)
+    probed = union_all(_probe(texts, model, width, part_bytes).withColumn("width", F.lit(width)) for width in widths)
+    probed = probed.groupBy("doc_id").agg(F.expr("listagg(levels) within group (order by width) as levels"))
+    openings, mass = model.texts, _smoothed_mass(model.tokens, model.vocabulary)
 
     def smooth(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for doc_id, found, parts in rows:
-            levels = np.frombuffer(found, np.uint8).reshape(parts, -1, order).max(axis=0)
-            counts = _COUNT_AT_LEVEL[levels[:, 0]]
+        for doc_id, found in rows:
+            counts, *longer_counts = map(np.take, level_counts, np.frombuffer(found, np.uint8).reshape(len(widths), -1))
             chances = (counts + 0.5) / mass
-            for longer in levels.T[1:]:
+            for longer in longer_counts:
                 contexts = np.concatenate([[openings], counts[:-1]])
                 # No n-gram is more frequent than its two ends, which undoes most false hits.
-                counts = np.minimum(np.minimum(counts, contexts), _COUNT_AT_LEVEL[longer])
+                counts = np.minimum(np.minimum(counts, contexts), longer)
                 chances += trust * (counts - contexts * chances) / (contexts + prior)
-            yield doc_id, len(levels), np.log10(np.minimum(chances, 1)).sum()
+            yield doc_id, len(chances), np.log10(np.minimum(chances, 1)).sum()
 
     return map_rows(probed, smooth, _SCORES)
 
@@ -205,10 +210,12 @@ def _level_keys(grams: np.ndarray, level: int) -> np.ndarray:
 
 
 def _build_segment(bucket: int, grams: np.ndarray, counts: np.ndarray, min_count: int, bits_per_entry: int) -> pa.Table:
-    summary = {"bucket": [bucket], "grams": [len(grams)], "occurrences": [counts.sum()]}
+    levels = np.searchsorted(LEVEL_STARTS, counts, "right") - 1
+    occurrences = np.bincount(levels, counts).astype(np.int64)
+    summary = {"bucket": [bucket], "grams": [np.bincount(levels)], "occurrences": [occurrences]}
     entries = []
-    for level in range(1, int(counts.max()).bit_length() + 1):
-        reached = counts >= max(2 ** (level - 1), min_count)
+    for level in range(1, levels.max() + 1):
+        reached = counts >= max(LEVEL_STARTS[level], min_count)
         grams, counts = grams[reached], counts[reached]
         entries.append(_level_keys(grams, level))
     keys = np.concatenate(entries)
@@ -217,11 +224,10 @@ def _build_segment(bucket: int, grams: np.ndarray, counts: np.ndarray, min_count
     return pa.table(summary | {"bits": [bits.tobytes()]})
 
 
-def _levels(grams: np.ndarray, blocks: np.ndarray, starts: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray:
+def _levels(grams: np.ndarray, blocks: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Probe each n-gram's segment, which is ``sizes`` blocks from ``starts`` on, until a level is missing."""
-    starts, sizes = np.broadcast_to(starts, len(grams)), np.broadcast_to(sizes, len(grams))
     levels, alive = np.zeros(len(grams), np.uint8), np.arange(len(grams))
-    for level in range(1, MAX_LEVEL + 1):
+    for level in range(1, len(LEVEL_STARTS)):
         keys = _level_keys(grams[alive], level)
         alive = alive[may_hold(blocks[starts[alive] + block_of(keys, sizes[alive])], keys)]
         if not len(alive):
@@ -230,102 +236,69 @@ def _levels(grams: np.ndarray, blocks: np.ndarray, starts: np.ndarray | int, siz
     return levels
 
 
-def _level_rows(doc_ids: pa.Array, by_width: Sequence[np.ndarray], offsets: np.ndarray) -> pa.RecordBatch:
-    """Each document's ``levels``: one byte for each token and width."""
-    levels = binary_column(np.column_stack(by_width).ravel(), offsets * len(by_width))
-    return pa.record_batch({"doc_id": doc_ids, "levels": levels})
-
+@stored_step
+def _probe(texts: DataFrame, model: BloomModel, width: int, part_bytes: int) -> DataFrame:
+    """Each ``doc_id`` with the ``levels`` of its n-grams of one ``width``, a byte for each.
 
-def _probe_by_broadcast(texts: DataFrame, model: BloomModel, per_part: int) -> DataFrame:
-    """``doc_id``, its ``levels`` by one part of the filter after the other, and the number of those ``parts``."""
-    probed = []
-    for first in range(0, model.buckets, per_part):
-        held = range(first, min(first + per_part, model.buckets))
-        with broadcast_for_step(texts.sparkSession, _load_part(model, held)) as part:
-            probe = partial(_probe_batches, part=part, held=held, buckets=model.buckets)
-            probed.append(stored(texts.mapInArrow(probe, _LEVELS)))
-    return union_all(probed).groupBy("doc_id").agg(F.listagg("levels").alias("levels"), F.count("*").alias("parts"))
+    One scan files the n-grams of each slice of text by the part of the filter that knows them. Each part is then
+    broadcast to its own files, and a slice's routes put the answers back into the order of its words.
+    """
+    segments, buckets = model.segments.where(F.col("width") == width), model.buckets
+    per_part = max(part_bytes // (segments.agg(F.max(F.length("bits"))).first()[0] or 1), 1)
+    route_type = np.min_scalar_type(buckets // per_part)
 
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            grams, offsets = _token_ngrams(split_words(batch["text"]), width)
+            routes = (bucket_of(grams, buckets) // per_part).astype(route_type)
+            order = np.argsort(routes, kind="stable")
+            blocks, ids = run_offsets(routes[order]), batch["doc_id"].to_numpy()
+            only_first = np.minimum(np.arange(len(blocks) + 1), 1)
+            columns = {
+                "slice": np.full(len(blocks), ids[0]),
+                "ids": list_column(ids, only_first * len(ids)),
+                "offsets": list_column(offsets, only_first * len(offsets)),
+                "data": pa.concat_arrays([pa.array([routes.tobytes()]), binary_column(grams[order], blocks)]),
+                "part": np.append(_ROUTES, routes[order[blocks[:-1]]].astype(np.int64)),
+            }
+            yield pa.record_batch(columns)
 
-def _load_part(model: BloomModel, held: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The blocks of some buckets' segments, and by width and bucket where each segment starts and its size."""
+    def look_up(batches: Iterable[pa.RecordBatch], part: Broadcast, first_bucket: int) -> Iterator[pa.RecordBatch]:
+        blocks, starts, sizes = part.value
+        for batch in text_slices(batches):
+            data, byte_offsets = raw_bytes(batch["text"])
+            places, grams = pd.factorize(data.view(np.uint64))
+            own = bucket_of(grams, buckets) - first_bucket
+            levels = _levels(grams, blocks, starts[own], sizes[own])[places]
+            yield batch.drop_columns("text").append_column("levels", binary_column(levels, byte_offsets // 8))
+
+    def put_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, offsets, routes, answers in rows_of(batches):
+            levels = np.empty(len(answers), np.uint8)
+            levels[np.argsort(np.frombuffer(routes, route_type), kind="stable")] = np.frombuffer(answers, np.uint8)
+            yield pa.record_batch({"doc_id": ids, "levels": binary_column(levels, offsets)})
+
+    dealt = texts.mapInArrow(deal, "slice long, ids array<long>, offsets array<long>, data binary, part long")
+    dealt = materialize(dealt, partition_by="part")
+    answers = []
+    for number, first in enumerate(range(0, buckets, per_part)):
+        asked = dealt.where(F.col("part") == number).select("slice", "part", F.col("data").alias("text"))
+        held = range(first, min(first + per_part, buckets))
+        with broadcast_for_step(texts.sparkSession, _load_part(segments, held)) as part:
+            answer = partial(look_up, part=part, first_bucket=first)
+            answers.append(stored(asked.mapInArrow(answer, "slice long, part long, levels binary")))
+    gathered = union_all(answers).groupBy("slice").agg(F.expr("listagg(levels) within group (order by part) as levels"))
+    routed = dealt.where(F.col("part") == _ROUTES).join(gathered.hint("merge"), "slice")
+    return routed.select("ids", "offsets", "data", "levels").mapInArrow(put_back, "doc_id long, levels binary")
+
+
+def _load_part(segments: DataFrame, held: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The blocks of some buckets' segments, and by bucket where each segment starts and its size."""
     # Block 0 is empty, and stands for every segment without n-grams.
-    blocks, starts = bytearray(8), np.zeros((model.order, len(held)), np.int64)
+    blocks, starts = bytearray(8), np.zeros(len(held), np.int64)
     sizes = np.ones_like(starts)
-    for segment in model.segments.where(F.col("bucket").between(held[0], held[-1])).toLocalIterator():
-        place = segment.width - 1, segment.bucket - held.start
-        starts[place], sizes[place] = len(blocks) // 8, len(segment.bits) // 8
-        blocks += segment.bits
+    wanted = segments.where(F.col("bucket").between(held[0], held[-1])).select("bucket", "bits")
+    for bucket, bits in wanted.toLocalIterator():
+        starts[bucket - held.start], sizes[bucket - held.start] = len(blocks) // 8, len(bits) // 8
+        blocks += bits
     return np.frombuffer(blocks, np.uint64), starts, sizes
-
-
-def _probe_batches(
-    batches: Iterable[pa.RecordBatch], part: Broadcast, held: range, buckets: int
-) -> Iterator[pa.RecordBatch]:
-    """An n-gram gets its level if this part holds its bucket, and else 0."""
-    blocks, *directory = part.value
-    for batch in text_slices(batches):
-        words, by_width = split_words(batch["text"]), []
-        for width, (starts, sizes) in enumerate(zip(*directory), 1):
-            grams, offsets = _token_ngrams(words, width)
-            places, grams = pd.factorize(grams)
-            segments, levels = bucket_of(grams, buckets) - held.start, np.zeros(len(grams), np.uint8)
-            here = np.flatnonzero((segments >= 0) & (segments < len(held)))
-            levels[here] = _levels(grams[here], blocks, starts[segments[here]], sizes[segments[here]])
-            by_width.append(levels[places])
-        yield _level_rows(batch["doc_id"], by_width, offsets)
-
-
-def _probe_by_shuffle(texts: DataFrame, model: BloomModel) -> DataFrame:
-    """What `_probe_by_broadcast` gives for a single part, but with no task holding more than one segment."""
-    widths = range(1, model.order + 1)
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            lists = [pa.ListArray.from_arrays([0, len(batch)], column) for column in batch.columns]
-            yield pa.record_batch([batch["doc_id"][:1], *lists], ["slice", "ids", "texts"])
-
-    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, doc_ids, own_texts, answer in zip(*batch.columns):
-                words, levels, by_width = split_words(own_texts.values), np.frombuffer(answer.as_py(), np.uint8), []
-                for width in widths:
-                    grams, offsets = _token_ngrams(words, width)
-                    asked, places = np.unique(grams, return_inverse=True)
-                    by_width.append(levels[places])
-                    levels = levels[len(asked) :]
-                yield _level_rows(doc_ids.values, by_width, offsets)
-
-    slices = stored(texts.mapInArrow(pack, "slice long, ids array<long>, texts array<string>"))
-    copies = ceil(bucket_count(texts, BUCKET_BYTES) / model.buckets)
-    answers = union_all(stored(_ask_segments(slices, model, width, copies)) for width in widths)
-    ordered = answers.groupBy("slice").agg(F.expr("listagg(levels) within group (order by width, bucket) as levels"))
-    return slices.join(ordered.hint("merge"), "slice").mapInArrow(unpack, _LEVELS).withColumn("parts", F.lit(1))
-
-
-def _ask_segments(slices: DataFrame, model: BloomModel, width: int, copies: int) -> DataFrame:
-    """For each ``slice`` and ``bucket``, the ``levels`` of its distinct n-grams of one ``width``, in their order.
-
-    Each segment is dealt out in so many ``copies``, which share its questions. So a task's load stays the same
-    even if far more text is scored than the model was trained on.
-    """
-    buckets = model.buckets
-
-    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, own_texts in zip(*batch.columns):
-                blocks = count_into_blocks(_token_ngrams(split_words(own_texts.values), width)[0], buckets)
-                yield blocks.drop_columns("counts").append_column("slice", pa.repeat(name, len(blocks)))
-
-    def answer(questions: pa.Table, segment: pa.Table) -> pa.Table:
-        blocks = np.frombuffer(segment["bits"][0].as_py() if len(segment) else bytes(8), np.uint64)
-        grams, byte_offsets = raw_bytes(questions["hashes"].combine_chunks())
-        levels = binary_column(_levels(grams.view(np.uint64), blocks, 0, len(blocks)), byte_offsets // 8)
-        return questions.select(["slice", "bucket"]).append_column("levels", levels)
-
-    asked = slices.select("slice", "texts").mapInArrow(ask, "bucket long, hashes binary, slice long")
-    asked = asked.withColumn("copy", F.pmod(F.hash("slice"), F.lit(copies)))
-    copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy")
-    segments = model.segments.where(F.col("width") == width).select("bucket", "bits", copy)
-    met = asked.groupBy("bucket", "copy").cogroup(segments.groupBy("bucket", "copy"))
-    return met.applyInArrow(answer, "slice long, bucket long, levels binary").withColumn("width", F.lit(width))

@@ -1,5 +1,7 @@
-from collections import Counter
-from math import log10, sqrt
+from collections import Counter, defaultdict
+from itertools import product
+from math import log10
+from statistics import mean
 from zlib import crc32
 
 import pyarrow.parquet as pq
@@ -24,45 +26,61 @@ def baseline(texts: list[str | None], training: list[str | None]) -> list[tuple]
     return [(len(own), sum(map(bool, own)), pytest.approx(sum(log10((c + 0.5) / mass) for c in own))) for own in seen]
 
 
-@pytest.mark.parametrize("max_parts", [3, 2], ids=["broadcast", "shuffled"])
-def test_a_roomy_filter_in_parts_scores_as_the_quantised_counts_do(spark, rng, monkeypatch, max_parts):
+def test_a_roomy_filter_in_parts_scores_as_the_quantised_counts_do(spark, rng, monkeypatch):
     monkeypatch.setattr(language_model, "BUCKET_BYTES", 3000)
     training = [*ODD_TEXTS, *(" ".join(rng.choices("abcDdef", k=80)) for _ in range(40))]
     texts = [*training, "a b unseen c", prose(rng, 30_000)]
     counts = Counter(gram for text in training for width in (1, 2, 3) for gram in grams(text, width))
     singles = [count for gram, count in counts.items() if len(gram) == 1]
+    levels = defaultdict(list)
+    for gram, count in counts.items():
+        levels[len(gram), (count**2).bit_length()].append(count)
+    means = {level: mean(own) for level, own in levels.items()}
 
     def quantised(gram: tuple) -> float:
-        level = counts[gram].bit_length()
-        return len(training) if gram[-1] is START else sqrt(2 ** (level - 1) * (2**level - 1))
+        if gram[-1] is START:
+            return len(training)
+        own = means.get((len(gram), (counts[gram] ** 2).bit_length()), 0)
+        return min(own, quantised(gram[1:]), quantised(gram[:-1])) if own and len(gram) > 1 else own
 
     def log_chance(gram: tuple) -> float:
         chance = (quantised(gram[2:]) + 0.5) / (sum(singles) + 0.5 * (len(singles) + 1))
         for own in (gram[1:], gram):
             if context := quantised(own[:-1]):
                 weight = 0.4 * context / (context + 200)
-                chance = weight * min(quantised(own), context) / context + (1 - weight) * chance
+                chance = weight * quantised(own) / context + (1 - weight) * chance
         return log10(chance)
 
     model = language_model.train(untidy(documents(spark, training)), bits_per_entry=4000)
     assert model.buckets == 3
-    assert tuples(language_model.score(untidy(documents(spark, texts)), model, part_bytes=1, max_parts=max_parts)) == [
+    assert tuples(language_model.score(untidy(documents(spark, texts)), model, part_bytes=1)) == [
         (doc_id, len(grams(text, 3)), pytest.approx(sum(map(log_chance, grams(text, 3)))))
         for doc_id, text in enumerate(texts)
     ]
 
 
 @pytest.mark.parametrize(("training_texts", "scored_texts"), [(30, 40), (30, 1), (0, 14), (14, 0)])
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, rng, monkeypatch, training_texts, scored_texts):
+def test_a_filter_in_many_small_parts_gives_the_same_scores(spark, rng, monkeypatch, training_texts, scored_texts):
     monkeypatch.setattr(language_model, "BUCKET_BYTES", 3000)
     texts = [*ODD_TEXTS, *(prose(rng, 200) for _ in range(28))]
     # So few bits give many false hits, which have to be the same too.
     model = language_model.train(documents(spark, texts[:training_texts]), min_counts=(1, 1), bits_per_entry=4)
     docs = documents(spark, texts[:scored_texts])
     expected = tuples(language_model.score(docs, model))
-    monkeypatch.delattr(language_model, "broadcast_for_step")
     assert len(expected) == scored_texts
-    assert tuples(language_model.score(docs, model, max_parts=0)) == expected
+    assert tuples(language_model.score(docs, model, part_bytes=1)) == expected
+
+
+def test_probabilities_add_up_to_one(spark, rng):
+    letters = "abcdef"
+    training = [" ".join(rng.choices(letters, [32, 17, 9, 5, 2, 1], k=rng.choice([0, 0, 1, 2]))) for _ in range(3000)]
+    model = language_model.train(documents(spark, training), bits_per_entry=400)
+    # Longer texts than these have about 1% of the probability.
+    texts = [" ".join(words) for length in range(6) for words in product([*letters, "unseen"], repeat=length)]
+    unigram, mixed = (tuples(language_model.score(documents(spark, texts), model, trust)) for trust in (0, 0.4))
+    end = 10 ** unigram[0][2]
+    assert end + sum(10**score / end for _, n_tokens, score in unigram if n_tokens == 2) == pytest.approx(1)
+    assert sum(10**score for _, _, score in mixed) == pytest.approx(1, abs=0.05)
 
 
 def test_a_trigram_seen_once_counts(spark):
