@@ -56,7 +56,7 @@ class Lookups:
         """A store's product index is used if it is up to date. Otherwise one is built for this job."""
         index = stored_index.current(tables) if isinstance(tables, Store) else None
         if index is None:
-            index = stored_index.build(tables)
+            index = stored_index.build(tables, tables.read("price_policies"))
         return cls(tables.read("companies"), tables.read("stock_locations"), index)
 
     def materialized(self) -> Lookups:

@@ -10,13 +10,14 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stocktally.operators import costs, products
 from stocktally.operators.products import LOOKUP_KEY
-from stocktally.schemas import VARIANT
+from stocktally.schemas import VARIANT, ddl
 from stocktally.sources.buckets import BucketedFolder
 from stocktally.sources.store import Store
-from stocktally.sources.tables import Tables, require
+from stocktally.sources.tables import Tables, no_rows, require
 
 KEY_TABLES = ["product_variants", "box_barcodes", "product_crosswalk"]
 MEANING = [*VARIANT, "lot_controlled"]
@@ -24,10 +25,10 @@ MEANING = [*VARIANT, "lot_controlled"]
 _MARK = "product index"
 
 
-def build(tables: Tables) -> DataFrame:
+def build(tables: Tables, policies: DataFrame) -> DataFrame:
     """Each key with its variant, ``lot_controlled``, and the variant's costs by company as ``offers``."""
     keys = products.verified_index(*map(tables.read, KEY_TABLES))
-    return costs.with_offers(keys, costs.catalog_costs(tables.read("price_policies")))
+    return costs.with_offers(keys, costs.catalog_costs(policies))
 
 
 def refresh(store: Store, buckets: int | None = None) -> DataFrame:
@@ -37,7 +38,7 @@ def refresh(store: Store, buckets: int | None = None) -> DataFrame:
     that it had. An import's join runs in as many tasks as there are ``buckets``; by default they stay as they are, or
     start as the session's shuffle partitions. The two versions are then compared bucket by bucket, without a shuffle.
     """
-    store.create("product_crosswalk", "price_policies")
+    store.create("product_crosswalk")
     require(store, KEY_TABLES)
     with store.commit() as commit:
         old = new = _folder(store)
@@ -45,7 +46,7 @@ def refresh(store: Store, buckets: int | None = None) -> DataFrame:
         sources = _sources(store)
         if not old or (old.buckets, store.mark(_MARK)["sources"]) != (buckets, sources):
             path = f"product_index/all-{uuid4().hex}"
-            entries = build(store).withColumn(LOOKUP_KEY, products.lookup_key())
+            entries = build(store, _policies(store)).withColumn(LOOKUP_KEY, products.lookup_key())
             new = BucketedFolder.write(entries, f"{store.root}/{path}", LOOKUP_KEY, buckets)
             commit.mark(_MARK, {"folder": new._replace(path=path), "sources": sources})
     after = new.read(store.spark)
@@ -65,9 +66,16 @@ def _folder(store: Store) -> BucketedFolder | None:
     return None
 
 
+def _policies(store: Store) -> DataFrame:
+    """Keys can be indexed before there are any costs."""
+    if store.has("price_policies"):
+        return store.read("price_policies")
+    return no_rows(store.spark, StructType.fromDDL(ddl("price_policies")))
+
+
 def _sources(store: Store) -> str:
     """A digest of the names of the master tables' files. The store never alters a file, so that tells their content."""
-    files = [sorted(store.read(name).inputFiles()) for name in [*KEY_TABLES, "price_policies"]]
+    files = [sorted(table.inputFiles()) for table in [*map(store.read, KEY_TABLES), _policies(store)]]
     return sha256(repr(files).encode()).hexdigest()
 
 
