@@ -16,14 +16,16 @@ from stocktally.llm import bpe
 from stocktally.llm.corpus import read_table, unique_documents
 from stocktally.llm.decontamination import find_leaks
 from stocktally.llm.jaccard_join import near_duplicate_groups
-from stocktally.llm.quality import WORD, keep_good_documents
+from stocktally.llm.quality import keep_good_documents
 from stocktally.llm.queries import BYTE_TOKENIZER
 from stocktally.llm.sparse_join import sparse_join
 from stocktally.llm.steps import stored, use_small_batches
-from stocktally.llm.suffix_dedup import remove_repeats
+from stocktally.llm.suffix_dedup import remove_repeated_words
 from stocktally.llm.word_cache import tokenizer_path
 from stocktally.session import build_session
 
+MIN_PASSAGE_WORDS = 51
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that meet all quality thresholds, which a null or empty text does not."""
@@ -37,13 +39,16 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that occurs twice. A document that this leaves without a word goes."""
-    cut = remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    """Cut out every passage of over 50 words that occurs twice. A document that this leaves without a word goes.
+
+    Where a text is cut, a column ``n_chars`` is set to its new length.
+    """
+    cut = remove_repeated_words(docs.select("doc_id", "text", F.struct("*").alias("row")), MIN_PASSAGE_WORDS)
     row = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
     untouched = F.col("n_removed") == 0
-    remaining = cut.where(untouched | F.col("kept_text").rlike(WORD))
+    remaining = cut.where(untouched | F.col("kept_text").rlike(r"[^\s\p{Punct}]"))
     return remaining.select(F.inline(F.array(F.when(untouched, F.col("row")).otherwise(row))))
 
 

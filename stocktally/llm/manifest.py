@@ -79,7 +79,7 @@ def fold_proof(leaf: Column, proof: Column) -> Column:
 
 
 def build_manifest(docs: DataFrame, shape: Shape = Shape()) -> Manifest:
-    """Hash all documents in one scan, and build their trees. Only the root reaches the driver."""
+    """Hash all documents in one scan, and build their trees. Of all digests, only the root is collected."""
     # The prefix keeps the null source apart from the empty one, and before it.
     tree = F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("")).alias("tree")
     hashed = stored(docs.select(tree, F.col("doc_id").cast("long"), leaf_digest().alias("node")))
