@@ -79,6 +79,8 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     def values(column: pa.Array) -> list:
         if pa.types.is_list(column.type):
             return np.split(column.values.to_numpy(), column.offsets.to_numpy())[1:-1]
+        if (pa.types.is_integer(column.type) or pa.types.is_boolean(column.type)) and not column.null_count:
+            return column.to_numpy(zero_copy_only=False).tolist()
         return column.to_pylist()
 
     for batch in batches:

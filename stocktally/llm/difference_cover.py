@@ -5,15 +5,18 @@ merges the remaining suffixes in by a sample sort (Kulla and Sanders, 2007).
 
 The text is a table of ``doc_id``, ``position`` and a long ``symbol`` of at least 0. A suffix ends at the first
 position that its document lacks. A level of the recursion keeps the positions, and reads them ``stride`` apart.
+While they are merged, suffixes are the rows of a matrix and travel in packed blocks.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stocktally.llm.arrays import binary_column, raw_bytes, run_offsets
 from stocktally.llm.steps import broadcast_for_step, stored, stored_step
 from stocktally.operators.joins import balanced_join
 
@@ -21,9 +24,29 @@ END = -1
 SAMPLES_PER_BUCKET = 16
 # Bounds the sample that is collected and the splitters that are broadcast. Beyond it, buckets grow instead.
 MAX_BUCKETS = 2**18
+# Stored blocks are small, because Spark reads some thousand of them at once.
+BLOCK_ROWS = 32
 
 _SUFFIX = ["doc_id", "position"]
 _TRIPLE = ["symbol", "second", "third"]
+# The first columns of a matrix of suffixes. Any further ones hold each suffix's first symbols.
+_MERGE_KEYS = [*_SUFFIX, "phase", "symbol", "second", "rank", "second_rank", "third_rank"]
+
+
+class _Documents:
+    """The ``symbols`` of some whole documents, with those of each suffix in a row, and the sampled ones' ``ranks``."""
+
+    def __init__(self, text: pa.Table, ranks: np.ndarray, stride: int):
+        doc_ids, positions, self.symbols = (text[name].to_numpy() for name in [*_SUFFIX, "symbol"])
+        self.doc_ids, self.positions = doc_ids, positions
+        self.ranks, self.phases = ranks, positions.astype(np.int64) // stride % 3
+        breaks = (np.diff(doc_ids) != 0) | (np.diff(positions) != stride)
+        ends = np.append(np.flatnonzero(breaks) + 1, len(positions))
+        self._lengths = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(positions))
+
+    def ahead(self, values: np.ndarray, steps: int) -> np.ndarray:
+        """For each suffix the value so many steps further on in it, or `END`."""
+        return np.where(self._lengths > steps, np.roll(values, -steps), END)
 
 
 @stored_step
@@ -33,72 +56,86 @@ def longest_matches(text: DataFrame, depth: int, bucket_rows: int = 100_000) ->
     Suffixes that share nothing are left out. They are sorted only by their first ``depth`` symbols, which takes
     a level of recursion for each factor of three, however long the repeats are.
     """
-    suffixes = _with_sample_ranks(text, 1, depth, bucket_rows)
-    prefix = F.array(*(_ahead("symbol", steps, 1) for steps in range(depth)))
-    suffixes = stored(suffixes.select("*", *_merge_keys(1), prefix.alias("prefix")))
-    matches = _sample_sort(suffixes, bucket_rows, _compare_neighbours, "doc_id long, position int, shared int")
-    return matches.groupBy(*_SUFFIX).agg(F.max("shared").alias("shared"))
+    suffixes = _with_merge_keys(text, 1, depth, bucket_rows, prefix=depth)
+    schema = "doc_id long, position int, shared int, is_splitter boolean"
+    matches = _sample_sort(suffixes, depth, bucket_rows, _compare_neighbours, schema)
+    # A splitter has neighbours in two buckets.
+    splitters = matches.where("is_splitter").groupBy(*_SUFFIX).agg(F.max("shared"))
+    return matches.where("not is_splitter").drop("is_splitter").union(splitters)
 
 
 @stored_step
-def _ranks(text: DataFrame, stride: int, depth: int, bucket_rows: int) -> DataFrame:
-    """A ``rank`` for each suffix that is lower than that of all suffixes with greater first ``depth`` symbols."""
-    suffixes = stored(_with_sample_ranks(text, stride, depth, bucket_rows).select("*", *_merge_keys(stride)))
-    return _sample_sort(suffixes, bucket_rows, _number, "doc_id long, position int, rank long")
-
+def _with_merge_keys(text: DataFrame, stride: int, depth: int, bucket_rows: int, prefix: int = 0) -> DataFrame:
+    """Each ``block`` of so many ``rows`` of suffixes, which have their `_MERGE_KEYS` and ``prefix`` symbols.
 
-def _with_sample_ranks(text: DataFrame, stride: int, depth: int, bucket_rows: int) -> DataFrame:
-    """The text with the ``rank`` of each sampled suffix, and `END` at the other positions."""
-    names = _name_sampled_triples(text, stride)
+    A sampled suffix has a ``rank`` that is lower than that of all with greater first ``depth`` symbols.
+    """
+    ranks = _name_sampled_triples(text, stride)
     if depth > 3:
-        ranks = _ranks(names, 3 * stride, (depth + 2) // 3, bucket_rows)
-    else:
-        ranks = names.withColumnRenamed("symbol", "rank")
-    together = text.unionByName(ranks, allowMissingColumns=True).repartition("doc_id").groupBy(*_SUFFIX)
-    return together.agg(F.max("symbol").alias("symbol"), F.coalesce(F.max("rank"), F.lit(END)).alias("rank"))
+        sampled = _with_merge_keys(ranks, 3 * stride, (depth + 2) // 3, bucket_rows)
+        ranks = _sample_sort(sampled, 0, bucket_rows, _number, "doc_id long, position int, rank long")
+
+    def keys(documents: _Documents) -> pa.RecordBatch:
+        rank = np.full(len(documents.symbols), END)
+        rank[documents.phases != 0] = documents.ranks
+        symbols = [documents.ahead(documents.symbols, steps) for steps in range(max(prefix, 2))]
+        compared = documents.phases, *symbols[:2], *(documents.ahead(rank, steps) for steps in range(3))
+        matrix = np.column_stack([documents.doc_ids, documents.positions, *compared, *symbols[:prefix]])
+        cuts = np.append(np.arange(0, len(matrix), BLOCK_ROWS), len(matrix))
+        return pa.record_batch({"rows": np.diff(cuts), "block": binary_column(matrix.ravel(), cuts * matrix.shape[1])})
+
+    return _by_document(text, ranks, stride, keys, "rows long, block binary")
 
 
 @stored_step
 def _name_sampled_triples(text: DataFrame, stride: int) -> DataFrame:
     """The text of the next level, whose symbols are ordered as the triples at the sampled positions are."""
-    following = {"second": _ahead("symbol", 1, stride), "third": _ahead("symbol", 2, stride)}
-    triples = stored(text.withColumns(following).where(_phase(stride) != 0))
+
+    def sampled_triples(documents: _Documents) -> pa.RecordBatch:
+        symbols = (documents.ahead(documents.symbols, steps) for steps in range(3))
+        triples = pa.record_batch([documents.doc_ids, documents.positions, *symbols], [*_SUFFIX, *_TRIPLE])
+        return triples.filter(documents.phases != 0)
+
+    schema = "doc_id long, position int, symbol long, second long, third long"
+    triples = stored(_by_document(text, text.limit(0), stride, sampled_triples, schema))
     ordered = triples.select(*_TRIPLE).distinct().orderBy(*_TRIPLE)
     names = stored(ordered.withColumn("name", F.monotonically_increasing_id()))
     return balanced_join(triples, names, _TRIPLE, "inner").select(*_SUFFIX, F.col("name").alias("symbol"))
 
 
-def _phase(stride: int) -> Column:
-    return F.expr(f"position div {stride} % 3")
-
-
-def _ahead(name: str, steps: int, stride: int) -> Column:
-    """A column's value so many steps further on in the suffix, or `END`."""
-    if steps == 0:
-        return F.col(name)
-    position = F.col("position")
-    onwards = Window.partitionBy("doc_id", position % stride).orderBy(position)
-    unbroken = F.lead(position, steps).over(onwards) == position + steps * stride
-    return F.when(unbroken, F.lead(name, steps).over(onwards)).otherwise(END)
-
-
-def _merge_keys(stride: int) -> list[Column]:
-    return [
-        _phase(stride).alias("phase"),
-        _ahead("symbol", 1, stride).alias("second"),
-        _ahead("rank", 1, stride).alias("second_rank"),
-        _ahead("rank", 2, stride).alias("third_rank"),
-    ]
-
-
-def _merge_order(suffixes: pa.Table) -> np.ndarray:
+def _by_document(
+    text: DataFrame, ranks: DataFrame, stride: int, compute: Callable[[_Documents], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """What ``compute`` gives for all documents. A task holds one batch of them at a time."""
+
+    def finish(rows: pa.Table) -> pa.RecordBatch:
+        is_rank = rows["is_rank"]
+        return compute(_Documents(rows.filter(pc.invert(is_rank)), rows["symbol"].filter(is_rank).to_numpy(), stride))
+
+    def whole_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            ids = batch["doc_id"].to_numpy()
+            last = int(np.searchsorted(ids, ids[-1]))
+            if last:
+                yield finish(pa.Table.from_batches([*held, batch[:last]]))
+                held = []
+            held.append(batch[last:])
+        if held:
+            yield finish(pa.Table.from_batches(held))
+
+    rows = text.select(*_SUFFIX, "symbol", F.lit(False).alias("is_rank")).union(ranks.select("*", F.lit(True)))
+    ordered = rows.repartition("doc_id").sortWithinPartitions("doc_id", F.col("position") % stride, "position")
+    return ordered.mapInArrow(whole_documents, schema)
+
+
+def _merge_order(suffixes: np.ndarray) -> np.ndarray:
     """The sorted order of any set of suffixes.
 
     Sampled ones compare by rank. An unsampled one reaches sampled positions together with one of phase 1 after
     one step, and with one of phase 2 after two. It goes behind the last sampled suffix that precedes it.
     """
-    names = ["phase", "symbol", "second", "rank", "second_rank", "third_rank", *_SUFFIX]
-    phase, symbol, second, rank, second_rank, third_rank, doc_id, position = (suffixes[n].to_numpy() for n in names)
+    doc_id, position, phase, symbol, second, rank, second_rank, third_rank = suffixes.T[: len(_MERGE_KEYS)].copy()
     unsampled, place = phase == 0, rank.copy()
     for sampled_phase, keys in [(1, [symbol, second_rank]), (2, [symbol, second, third_rank])]:
         rows = np.flatnonzero(unsampled | (phase == sampled_phase))
@@ -109,49 +146,68 @@ def _merge_order(suffixes: pa.Table) -> np.ndarray:
 
 
 def _sample_sort(
-    suffixes: DataFrame, bucket_rows: int, finish: Callable[[int, pa.Table, pa.Table], pa.Table], schema: str
+    suffixes: DataFrame,
+    prefix: int,
+    bucket_rows: int,
+    finish: Callable[[int, np.ndarray, np.ndarray], pa.Table],
+    schema: str,
 ) -> DataFrame:
     """Deal suffixes into ascending buckets, and call ``finish`` with each one's number and rows and all splitters.
 
     Equal suffixes are told apart by their positions, so a frequent one is spread over many buckets.
     """
-    total = suffixes.count()
+    total, width = suffixes.agg(F.sum("rows")).first()[0] or 0, len(_MERGE_KEYS) + prefix
     buckets = min(total // bucket_rows + 1, MAX_BUCKETS)
-    sample = suffixes.sample(min(SAMPLES_PER_BUCKET * buckets / (total + 1), 1.0), seed=0).toArrow()
+    share = SAMPLES_PER_BUCKET * buckets / (total + 1)
+
+    def unpacked(blocks: pa.Array) -> np.ndarray:
+        return raw_bytes(blocks)[0].view(np.int64).reshape(-1, width) if len(blocks) else np.zeros((0, width), np.int64)
+
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (unpacked(batch["block"]) for batch in batches):
+            lots = np.random.default_rng(rows[0, :2].view(np.uint64)).random(len(rows))
+            yield pa.record_batch({"block": [rows[lots < share].tobytes()]})
+
+    sample = unpacked(suffixes.mapInArrow(draw, "block binary").toArrow()["block"].combine_chunks())
     step = max(len(sample) // buckets, 1)
-    with broadcast_for_step(suffixes.sparkSession, sample.take(_merge_order(sample)[step::step])) as splitters:
+    with broadcast_for_step(suffixes.sparkSession, sample[_merge_order(sample)[step::step]]) as splitters:
 
         def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                order = _merge_order(pa.concat_tables([pa.table(batch), splitters.value.cast(batch.schema)]))
-                splitters_before = np.empty(len(order), np.int64)
-                splitters_before[order] = np.cumsum(order >= len(batch))
-                yield batch.append_column("bucket", pa.array(splitters_before[: len(batch)]))
+            for rows in (unpacked(batch["block"]) for batch in batches):
+                order = _merge_order(np.vstack([rows, splitters.value]))
+                own = order < len(rows)
+                targets = np.cumsum(~own)[own]
+                runs = run_offsets(targets)
+                blocks = binary_column(rows[order[own]].ravel(), runs * width)
+                yield pa.record_batch({"bucket": targets[runs[:-1]], "block": blocks})
+
+        def sort_bucket(key: tuple, blocks: pa.Table) -> pa.Table:
+            return finish(key[0].as_py(), unpacked(blocks["block"].combine_chunks()), splitters.value)
+
+        dealt = suffixes.mapInArrow(deal, "bucket long, block binary")
+        return stored(dealt.groupBy("bucket").applyInArrow(sort_bucket, schema))
 
-        def sort_bucket(key: tuple, rows: pa.Table) -> pa.Table:
-            rows = rows.drop_columns("bucket")
-            return finish(key[0].as_py(), rows, splitters.value.cast(rows.schema))
 
-        dealt = suffixes.mapInArrow(deal, suffixes.withColumn("bucket", F.lit(None).cast("long")).schema)
-        return stored(dealt.groupBy("bucket").applyInArrow(sort_bucket, schema))
+def _with_places(suffixes: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    return pa.table({"doc_id": suffixes[:, 0], "position": suffixes[:, 1].astype(np.int32), **columns})
 
 
-def _number(bucket: int, rows: pa.Table, _: pa.Table) -> pa.Table:
-    ranks = pa.array((bucket << 32) + np.arange(len(rows)))
-    return rows.select(_SUFFIX).take(_merge_order(rows)).append_column("rank", ranks)
+def _number(bucket: int, rows: np.ndarray, _: np.ndarray) -> pa.Table:
+    return _with_places(rows[_merge_order(rows)], rank=(bucket << 32) + np.arange(len(rows)))
 
 
-def _compare_neighbours(bucket: int, rows: pa.Table, splitters: pa.Table) -> pa.Table:
+def _compare_neighbours(bucket: int, rows: np.ndarray, splitters: np.ndarray) -> pa.Table:
     """Compare the prefixes of adjacent suffixes.
 
     A splitter shares with a suffix all that the suffixes beyond it do, so splitters stand in for the other
     buckets: two on each side, since the nearer one may be that very suffix.
     """
-    rows = pa.concat_tables([rows, splitters[max(bucket - 2, 0) : bucket + 2]])
-    rows = rows.filter(~rows.select(_SUFFIX).to_pandas().duplicated().to_numpy())
-    rows = rows.take(_merge_order(rows))
-    prefixes = rows["prefix"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    near = splitters[max(bucket - 2, 0) : bucket + 2]
+    is_near = ((rows[:, :1] == near[:, 0]) & (rows[:, 1:2] == near[:, 1])).any(axis=1)
+    rows = np.vstack([near, rows[~is_near]])
+    order = _merge_order(rows)
+    prefixes = rows[order, len(_MERGE_KEYS) :]
     equal = (prefixes[1:] == prefixes[:-1]) & (prefixes[1:] != END)
     common = np.pad(np.logical_and.accumulate(equal, axis=1).sum(axis=1, dtype=np.int32), 1)
     shared = np.maximum(common[:-1], common[1:])
-    return rows.select(_SUFFIX).append_column("shared", pa.array(shared)).filter(shared > 0)
+    return _with_places(rows[order, :2], shared=shared, is_splitter=order < len(near)).filter(shared > 0)

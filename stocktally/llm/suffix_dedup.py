@@ -9,22 +9,28 @@ inner phrases occur nowhere else. What it leaves open are the bytes at the rims,
 One array serves several lengths of window, and a length in words is one in bytes once each word is a short code.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from hashlib import blake2b
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stocktally.llm.arrays import (
     GOLDEN,
     binary_column,
+    bounded_ranges,
     eight_bytes,
+    list_column,
     map_rows,
+    offsets_of,
+    ranges,
     raw_bytes,
+    run_offsets,
     span_hashes,
     text_slices,
     winnow,
@@ -41,11 +47,14 @@ from stocktally.operators.joins import balanced_join, union_all
 GRAM_BYTES = 8
 # A window holds about six phrases. Sorting deeper would settle few more windows; the result is the same at any depth.
 SORT_DEPTH = 9
+# Cuts are chosen in this much text at a time, so that their hashes stay in the processor's cache.
+PARSE_BYTES = 2**16
 
 _SPAN = {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "min_bytes": pa.int32()}
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
-_DOCUMENT = {"digest": pa.binary(), "doc_id": pa.int64(), "n_bytes": pa.int32()}
-_PHRASES = pa.schema({**_DOCUMENT, "cuts": _INTS, "firsts": _INTS, "symbols": _LONGS})
+_DOCUMENT = {"doc_id": pa.int64(), "n_bytes": pa.int32(), "cuts": pa.binary(), "firsts": pa.binary()}
+_PHRASES = pa.schema({**_DOCUMENT, "symbols": _LONGS, "digest": pa.binary()})
+_REPEATING = pa.schema({**_DOCUMENT, "positions": _INTS, "symbols": _LONGS})
 _PIECES = pa.schema({**_SPAN, "anchor": pa.int64(), "windows": pa.int32(), "in_doubt": pa.bool_()})
 _COMPARED = pa.schema({**_SPAN, "anchor": pa.int64(), "part": pa.int64(), "witnesses": pa.binary()})
 _WITNESS = np.dtype([("digest", "S16"), ("doc_id", "<i8"), ("start", "<i4"), ("length", "<i4")])
@@ -133,53 +142,77 @@ def _judge_by_phrases(texts: DataFrame, lengths: list[int]) -> DataFrame:
     A text that occurs twice is a repeat as a whole, so only its first copy is sorted.
     """
 
-    def parse(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for doc_id, text in rows:
-            data, digest = np.frombuffer(text, np.uint8), blake2b(text, digest_size=16).digest()
-            cuts, firsts = winnow(eight_bytes(data)[: 1 - GRAM_BYTES] * GOLDEN, _longest_phrase(lengths))
-            symbols = span_hashes(data, cuts[:-1], cuts[1:]) >> 1
-            yield digest, doc_id, len(text), cuts.astype(np.int32), firsts.astype(np.int32), symbols.view(np.int64)
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            few = (batch[start:stop] for start, stop in bounded_ranges(raw_bytes(batch["text"])[1], PARSE_BYTES))
+            yield pa.concat_batches([_parse(some, _longest_phrase(lengths)) for some in few])
 
     def judge(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for doc_id, *document in rows:
-            yield from ((doc_id, *piece) for piece in _pieces(*document, lengths))
+        for doc_id, n_bytes, cuts, firsts, sorted_positions, symbols, found in rows:
+            cuts, firsts = np.frombuffer(cuts, np.int32), np.frombuffer(firsts, np.int32)
+            positions, shared = np.divmod(np.sort(found), SORT_DEPTH + 1)
+            anchors = symbols[np.searchsorted(sorted_positions, positions)]
+            yield from ((doc_id, *own) for own in _pieces(n_bytes, cuts, firsts, anchors, positions, shared, lengths))
 
-    phrases = stored(map_rows(texts, parse, _PHRASES))
+    phrases = stored(texts.mapInArrow(parse, from_arrow_schema(_PHRASES)))
     groups = phrases.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-    copies = stored(balanced_join(phrases.select(*_DOCUMENT), groups.where("copies > 1"), ["digest"], "inner"))
+    copies = balanced_join(phrases, groups.where("copies > 1"), ["digest"], "inner")
+    copies = stored(copies.select("doc_id", "n_bytes", "first"))
     whole = copies.selectExpr("doc_id", "0 as start", "n_bytes as end")
     whole = whole.withColumn("min_bytes", F.explode(F.lit(lengths))).where("min_bytes <= end")
-    phrases = stored(phrases.drop("digest").join(copies.where("doc_id != first"), "doc_id", "left_anti"))
 
-    matches = longest_matches(_repeated_phrases(phrases, lengths), SORT_DEPTH)
-    listed = matches.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("position", "shared"))).alias("found"))
-    matched = phrases.join(listed.select("doc_id", "found.position", "found.shared"), "doc_id")
-    return union_all([map_rows(matched, judge, _PIECES), whole])
+    repeating = _with_repeated_phrases(phrases, copies.where("doc_id != first").select("doc_id"), lengths)
+    text = repeating.select("doc_id", F.inline(F.arrays_zip("positions", "symbols")).alias("position", "symbol"))
+    found = F.collect_list(F.col("position").cast("long") * (SORT_DEPTH + 1) + F.col("shared"))
+    listed = longest_matches(text, SORT_DEPTH).groupBy("doc_id").agg(found)
+    return union_all([map_rows(repeating.join(listed, "doc_id"), judge, _PIECES), whole])
+
+
+def _parse(texts: pa.RecordBatch, longest: int) -> pa.RecordBatch:
+    """Cut some texts into phrases. Only the stretches that lie wholly inside a text choose its cuts."""
+    data, bounds = raw_bytes(texts["text"])
+    cuts, firsts = winnow(eight_bytes(data) * GOLDEN, longest)
+    lowest = np.searchsorted(firsts, bounds[:-1], "right") - 1
+    counts = np.searchsorted(firsts, bounds[1:] - GRAM_BYTES - longest + 1, "right") - lowest
+    own, phrases, starts = ranges(lowest, counts), ranges(lowest, counts - 1), np.repeat(bounds[:-1], counts)
+    places = (binary_column(np.int32(each[own] - starts).clip(0), offsets_of(counts)) for each in (cuts, firsts))
+    symbols = (span_hashes(data, cuts[phrases], cuts[phrases + 1]) >> 1).view(np.int64)
+    digests = [blake2b(text, digest_size=16).digest() for text in np.split(data, bounds[1:-1])]
+    columns = [texts["doc_id"], np.diff(bounds), *places, list_column(symbols, offsets_of(counts - 1)), digests]
+    return pa.record_batch(columns, schema=_PHRASES)
 
 
 @stored_step
-def _repeated_phrases(phrases: DataFrame, lengths: list[int]) -> DataFrame:
-    """The text to sort. A phrase that occurs once ends every match, so only long runs of the others are kept."""
-    entries = phrases.select("doc_id", F.posexplode("symbols").alias("position", "symbol"))
-    repeated = stored(entries.groupBy("symbol").count().where("count > 1").select("symbol"))
-    shared = balanced_join(entries, repeated, ["symbol"], "left_semi")
-    runs = merge_spans(shared.selectExpr("doc_id", "position as start", "position + 1 as end"), ["doc_id"])
-    listed = runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
+def _with_repeated_phrases(phrases: DataFrame, left_out: DataFrame, lengths: list[int]) -> DataFrame:
+    """The documents with the ``positions`` and ``symbols`` to sort.
 
-    # A run is long if some window has all its cuts within it.
-    firsts, symbols, least = F.col("firsts"), F.col("symbols"), _last_stretch(lengths[0], lengths)
-    at_end = F.col("n_bytes") - _longest_phrase(lengths)
-    long_runs = F.filter("runs", lambda run: F.coalesce(F.get(firsts, run.end + 1), at_end) - firsts[run.start] > least)
-    positions = F.flatten(F.transform(long_runs, lambda run: F.sequence(run.start, run.end - 1)))
-    kept = F.transform(positions, lambda at: F.struct(at.alias("position"), symbols[at].alias("symbol")))
-    return phrases.join(listed, "doc_id").select("doc_id", F.inline(kept))
+    A phrase that occurs once ends every match. So only runs of the others are kept, and only if they are so long
+    that some window has all its cuts within them.
+    """
+
+    def keep_long_runs(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for doc_id, n_bytes, cuts, firsts, symbols, positions in rows:
+            positions = np.sort(positions)
+            runs = run_offsets(positions - np.arange(len(positions)))
+            bounds = np.append(np.frombuffer(firsts, np.int32), n_bytes - _longest_phrase(lengths))
+            reach = bounds[positions[runs[1:] - 1] + 2] - bounds[positions[runs[:-1]]]
+            kept = positions[np.repeat(reach > _last_stretch(lengths[0], lengths), np.diff(runs))]
+            if len(kept):
+                yield doc_id, n_bytes, cuts, firsts, kept, symbols[kept]
+
+    distinct = sparse_join(phrases.select("doc_id", "symbols"), left_out, "doc_id", "left_anti")
+    entries = distinct.select("doc_id", F.posexplode("symbols").alias("position", "symbol"))
+    repeated = stored(entries.groupBy("symbol").count().where("count > 1").select("symbol"))
+    shared = balanced_join(entries, repeated.hint("shuffle_hash"), ["symbol"], "left_semi")
+    listed = shared.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("position"))
+    return map_rows(phrases.drop("digest").join(listed, "doc_id"), keep_long_runs, _REPEATING)
 
 
 def _pieces(
     n_bytes: int,
     cuts: np.ndarray,
     firsts: np.ndarray,
-    symbols: np.ndarray,
+    anchors: np.ndarray,
     positions: np.ndarray,
     shared: np.ndarray,
     lengths: list[int],
@@ -203,7 +236,7 @@ def _pieces(
 
     # Periodic text has the same anchor every few bytes. Those share a piece, or each would carry a whole window.
     by_anchor = defaultdict(list)
-    for anchor, *piece in zip(*(column.tolist() for column in (symbols[positions], starts, stops, ends, in_doubt))):
+    for anchor, *piece in zip(*(column.tolist() for column in (anchors, starts, stops, ends, in_doubt))):
         if piece[0] < piece[1]:
             own = by_anchor[anchor]
             if own and piece[1] - own[-1][0] <= lengths[0]:
@@ -247,7 +280,7 @@ def _compare_rims(pieces: DataFrame, texts: DataFrame, lengths: list[int], group
 
     filled = _pieces_in_doubt(pieces, texts, group_size)
     filled = filled.withColumn("part", F.pmod(F.xxhash64("doc_id", "start"), "parts"))
-    dealt = by_part(filled, "parts", "doc_id", "start", "windows", "bytes")
+    dealt = by_part(filled, "parts", "doc_id", "start", "in_doubt", "windows", "bytes")
     compared = stored(map_rows(dealt, compare_pieces, _COMPARED))
     witnesses = by_part(compared.where("witnesses is not null"), "witnesses")
     within_parts = compared.where("witnesses is null").select(*_SPAN)
@@ -260,32 +293,39 @@ def _pieces_in_doubt(pieces: DataFrame, texts: DataFrame, group_size: int) -> Da
     anchors = pieces.groupBy("anchor").agg(
         F.bool_or("in_doubt").alias("in_doubt"), F.ceil(F.count("*") / group_size).alias("parts")
     )
-    chosen = balanced_join(pieces, anchors.where("in_doubt"), ["anchor"], "inner")
-    return with_span_bytes(chosen.drop("in_doubt"), texts)
+    chosen = balanced_join(pieces, anchors.where("in_doubt").drop("in_doubt"), ["anchor"], "inner")
+    return with_span_bytes(chosen, texts)
 
 
 def _repeated_windows(pieces: Iterable[tuple], lengths: list[int]) -> tuple[Iterator[tuple], Iterator[tuple]]:
-    """For pieces of document, start, windows and bytes: the spans of the repeated windows, and a place of each one."""
+    """The spans of the repeated windows of those pieces that are in doubt, and a place of every window."""
     places = defaultdict(list)
-    for doc_id, start, windows, text in pieces:
-        places[windows, text].append((doc_id, start))
-    holders, seen, repeated = list(places.values()), {}, defaultdict(set)
-    for number, (windows, text) in enumerate(places):
-        for length in lengths:
-            for offset in range(min(windows, len(text) - length + 1)):
-                here = number, offset
-                first = seen.setdefault(text[offset : offset + length], here)
-                if first is not here or len(holders[number]) > 1:
-                    repeated[number, length].add(offset)
-                    repeated[first[0], length].add(first[1])
-    # The windows of a piece start so close together that the repeated ones form one span.
-    spans = (
-        (doc_id, start + min(offsets), start + max(offsets) + length, length)
-        for (number, length), offsets in repeated.items()
-        for doc_id, start in holders[number]
-    )
-    firsts = ((window, holders[number][0], offset) for window, (number, offset) in seen.items())
-    return spans, ((window, doc_id, start + offset) for window, (doc_id, start), offset in firsts)
+    for doc_id, start, in_doubt, windows, text in pieces:
+        places[windows, text].append((doc_id, start, in_doubt))
+    listed = [
+        (holders, length, [text[at : at + length] for at in range(min(windows, len(text) - length + 1))])
+        for (windows, text), holders in places.items()
+        for length in lengths
+    ]
+    counts = Counter(chain.from_iterable(windows * min(len(holders), 2) for holders, _, windows in listed))
+
+    def spans() -> Iterator[tuple]:
+        for holders, length, windows in listed:
+            doubtful = [(doc_id, start) for doc_id, start, in_doubt in holders if in_doubt]
+            # The windows of a piece start so close together that the repeated ones form one span.
+            if doubtful and (found := [at for at, window in enumerate(windows) if counts[window] > 1]):
+                for doc_id, start in doubtful:
+                    yield doc_id, start + found[0], start + found[-1] + length, length
+
+    def witnesses() -> Iterator[tuple]:
+        placed = {
+            window: (doc_id, start + at)
+            for ((doc_id, start, _), *_), _, windows in listed
+            for at, window in enumerate(windows)
+        }
+        yield from ((window, *place) for window, place in placed.items())
+
+    return spans(), witnesses()
 
 
 def _merged(spans: Iterable[tuple[int, int]]) -> list[list[int]]:
