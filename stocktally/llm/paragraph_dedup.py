@@ -1,22 +1,23 @@
 """Remove repeated and nearly repeated paragraphs, found by MinHash banding and verified exactly."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache, partial
+from functools import partial
 from math import ceil, log
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stocktally.llm.arrays import GOLDEN, binary_column, list_column, mix, offsets_of, ranges, raw_bytes
+from stocktally.llm.arrays import GOLDEN, binary_column, list_column, mix, offsets_of, ranges, raw_bytes, text_slices
 from stocktally.llm.corpus import texts_of, unique_documents
-from stocktally.llm.linkage import link_items, shared_keys, unite
+from stocktally.llm.linkage import link_items, shared_keys
 from stocktally.llm.passages import Paragraphs, cut_passages
 from stocktally.llm.phrase_holders import SlicePhrases, answered_slices
 from stocktally.llm.spans import cut_spans, with_span_bytes
 from stocktally.llm.steps import stored, stored_step
-from stocktally.llm.words import Words, ngrams, split_words
+from stocktally.llm.words import Words, ngrams, shingle_sets, split_words
 from stocktally.operators.joins import balanced_join
 
 _PLACE = ["doc_id", "start", "end"]
@@ -64,8 +65,8 @@ def repeated_paragraphs(docs: DataFrame, settings: Paragraphs = Paragraphs()) ->
     banded = paragraphs.select("item", "bands").join(copies, "item", "left_semi")
     shared = shared_keys(banded.select("item", F.explode("bands").alias("key"), F.lit(True).alias("leads")))
     colliding = paragraphs.select(*_PLACE, "item", "bands").join(shared.select("item").distinct(), "item", "left_semi")
-    items = stored(with_span_bytes(colliding, texts).select("item", "bands", "bytes"))
-    roots = link_items(items, shared, partial(_link_alike, settings=settings))
+    items = _with_shingles(colliding, texts, settings.width)
+    roots = link_items(items, shared, partial(_link_alike, percent=settings.percent))
 
     classes = stored(copies.join(roots, "item", "left").withColumn("root", F.coalesce("root", "item")))
     components = classes.groupBy("root").agg(F.min("first").alias("keeper"), F.max("last").alias("latest"))
@@ -79,12 +80,14 @@ def repeated_paragraphs(docs: DataFrame, settings: Paragraphs = Paragraphs()) ->
 def sign_slice(doc_ids: pa.Array, texts: pa.Array, answers: bytes, settings: Paragraphs) -> pa.RecordBatch:
     """The lines and passages of one slice of `answered_slices`, each with its ``digest`` and the keys of its ``bands``.
 
+    Alike lines share long runs of words, so a line without any repeated phrase is not signed.
     A passage is ``removable`` if it begins and ends with words that were seen before. Another cut of the same words
     is no copy of it: one that starts before ``reach``.
     """
     (data, bounds), words = raw_bytes(texts), split_words(texts)
     phrases = SlicePhrases(doc_ids.to_numpy(), words, settings).with_answers(answers)
-    lines = _word_spans(data, words, settings.min_words)
+    lines, repeats = _word_spans(data, words, settings.min_words), offsets_of(phrases.repeated)
+    lines = lines[:, repeats[lines[1] - settings.phrase_words + 1] > repeats[lines[0]]]
     first, stop, banded = np.hstack([[*lines, np.ones_like(lines[0])], cut_passages(phrases, words.offsets, settings)])
     is_line, last_phrase = np.arange(len(first)) < lines.shape[1], stop - settings.phrase_words
     owners = np.searchsorted(words.offsets, first, "right") - 1
@@ -122,6 +125,19 @@ def _signed_paragraphs(texts: DataFrame, settings: Paragraphs) -> DataFrame:
     return signed.withColumn("item", F.monotonically_increasing_id())
 
 
+@stored_step
+def _with_shingles(paragraphs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Each ``item`` with its ``bands`` and the hashes of its distinct ``shingles``."""
+
+    def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = binary_column(*shingle_sets(split_words(batch["text"]), width))
+            yield batch.drop_columns("text").append_column("shingles", sets)
+
+    filled = with_span_bytes(paragraphs, texts).selectExpr("item", "bands", "bytes as text")
+    return filled.mapInArrow(shingle, "item long, bands array<long>, shingles binary")
+
+
 def _follows_keeper(place: Column) -> Column:
     return (place["doc_id"] != F.col("keeper.doc_id")) | (place["start"] >= F.col("keeper.reach"))
 
@@ -142,20 +158,22 @@ def _band_keys(shingles: np.ndarray, offsets: np.ndarray, bands: int, rows: int)
     return keys
 
 
-def _link_alike(labels: np.ndarray, bands: Sequence[np.ndarray], texts: Sequence[bytes], settings: Paragraphs) -> None:
-    """Unite the paragraphs that collide in a band and are alike by their actual words."""
-
-    @cache
-    def shingles(index: int) -> set[tuple[bytes, ...]]:
-        words = texts[index].lower().split()
-        return set(zip(*(words[shift:] for shift in range(settings.width))))
+def _link_alike(labels: np.ndarray, bands: Sequence[np.ndarray], sets: Sequence[bytes], percent: int) -> None:
+    """Unite the paragraphs of a tile that collide in a band and are alike by their exact Jaccard similarity.
 
-    def alike(one: set, other: set) -> bool:
-        common = len(one & other)
-        return 100 * common >= settings.percent * (len(one) + len(other) - common)
-
-    keys = np.array(bands)
-    for one in range(1, len(keys)):
-        for other in np.flatnonzero((keys[:one] == keys[one]).any(axis=1) & (labels[:one] != labels[one])).tolist():
-            if labels[one] != labels[other] and alike(shingles(one), shingles(other)):
-                unite(labels, one, other)
+    Each becomes a row of bits over the shingles that two of them share, so that an intersection is a popcount.
+    """
+    keys, sizes = np.array(bands), np.array([len(own) // 8 for own in sets])
+    codes, _ = pd.factorize(np.frombuffer(b"".join(sets), np.uint64))
+    shared = np.bincount(codes) > 1
+    rows, columns = np.repeat(np.arange(len(sets)), sizes)[shared[codes]], np.cumsum(shared)[codes[shared[codes]]]
+    bits = np.zeros((len(sets), np.count_nonzero(shared) // 64 + 1), np.uint64)
+    np.add.at(bits.ravel(), rows * bits.shape[1] + columns // 64, np.uint64(1) << (columns % 64).astype(np.uint64))
+    for one in range(1, len(sets)):
+        others = np.flatnonzero(labels[:one] != labels[one])
+        others = others[(keys[others] == keys[one]).any(axis=1)]
+        common = np.bitwise_count(bits[others] & bits[one]).sum(axis=1, dtype=np.int64)
+        alike = others[100 * common >= percent * (sizes[others] + sizes[one] - common)]
+        lowest, *joined = sorted({int(labels[one]), *labels[alike].tolist()})
+        for label in joined:
+            labels[labels == label] = lowest
