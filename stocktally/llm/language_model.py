@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from stocktally.llm.arrays import (
     binary_column,
+    bounded_ranges,
     bucket_of,
     list_column,
     map_rows,
@@ -38,6 +39,9 @@ from stocktally.sources.scratch import materialize
 
 # The n-grams of this much text, at most four million, are counted together and share a segment of the filter.
 BUCKET_BYTES = 8 * 2**20
+# These bound the n-grams that a task probes together, and those among which it looks for equal ones.
+PROBES_AT_ONCE = 2**15
+QUESTION_BYTES = 5 * 2**20
 # The least count of each level, from level 0 on.
 LEVEL_STARTS = np.unique([0, *np.ceil(2 ** (np.arange(124) / 2)).astype(np.int64)])
 
@@ -206,7 +210,8 @@ def _count_ngrams(
 
 
 def _level_keys(grams: np.ndarray, level: int) -> np.ndarray:
-    return mix(grams + np.uint64(level))
+    """The upper half of a hash has chosen the segment. Within one, the lower half errs far less than the filter."""
+    return mix((grams << 32) + np.uint64(level))
 
 
 def _build_segment(bucket: int, grams: np.ndarray, counts: np.ndarray, min_count: int, bits_per_entry: int) -> pa.Table:
@@ -226,13 +231,13 @@ def _build_segment(bucket: int, grams: np.ndarray, counts: np.ndarray, min_count
 
 def _levels(grams: np.ndarray, blocks: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Probe each n-gram's segment, which is ``sizes`` blocks from ``starts`` on, until a level is missing."""
-    levels, alive = np.zeros(len(grams), np.uint8), np.arange(len(grams))
-    for level in range(1, len(LEVEL_STARTS)):
-        keys = _level_keys(grams[alive], level)
-        alive = alive[may_hold(blocks[starts[alive] + block_of(keys, sizes[alive])], keys)]
-        if not len(alive):
-            break
-        levels[alive] = level
+    levels = np.zeros(len(grams), np.uint8)
+    for first in range(0, len(grams), PROBES_AT_ONCE):
+        alive, level = np.arange(first, min(first + PROBES_AT_ONCE, len(grams))), 0
+        while len(alive) and (level := level + 1) < len(LEVEL_STARTS):
+            keys = _level_keys(grams.take(alive), level)
+            alive = alive.compress(may_hold(blocks.take(starts.take(alive) + block_of(keys, sizes.take(alive))), keys))
+            levels[alive] = level
     return levels
 
 
@@ -244,33 +249,38 @@ def _probe(texts: DataFrame, model: BloomModel, width: int, part_bytes: int) ->
     broadcast to its own files, and a slice's routes put the answers back into the order of its words.
     """
     segments, buckets = model.segments.where(F.col("width") == width), model.buckets
-    per_part = max(part_bytes // (segments.agg(F.max(F.length("bits"))).first()[0] or 1), 1)
+    per_part = min(max(part_bytes // (segments.agg(F.max(F.length("bits"))).first()[0] or 1), 1), buckets)
     route_type = np.min_scalar_type(buckets // per_part)
+    question_type = np.dtype([("segment", np.min_scalar_type(per_part)), ("lower_half", "<u4")])
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             grams, offsets = _token_ngrams(split_words(batch["text"]), width)
             routes = (bucket_of(grams, buckets) // per_part).astype(route_type)
-            order = np.argsort(routes, kind="stable")
+            order, questions = np.argsort(routes, kind="stable"), np.empty(len(grams), question_type)
+            questions["lower_half"] = grams = grams[order]
+            questions["segment"] = bucket_of(grams, buckets) % per_part
             blocks, ids = run_offsets(routes[order]), batch["doc_id"].to_numpy()
             only_first = np.minimum(np.arange(len(blocks) + 1), 1)
             columns = {
                 "slice": np.full(len(blocks), ids[0]),
                 "ids": list_column(ids, only_first * len(ids)),
                 "offsets": list_column(offsets, only_first * len(offsets)),
-                "data": pa.concat_arrays([pa.array([routes.tobytes()]), binary_column(grams[order], blocks)]),
+                "data": pa.concat_arrays([pa.array([routes.tobytes()]), binary_column(questions, blocks)]),
                 "part": np.append(_ROUTES, routes[order[blocks[:-1]]].astype(np.int64)),
             }
             yield pa.record_batch(columns)
 
-    def look_up(batches: Iterable[pa.RecordBatch], part: Broadcast, first_bucket: int) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterable[pa.RecordBatch], part: Broadcast) -> Iterator[pa.RecordBatch]:
         blocks, starts, sizes = part.value
-        for batch in text_slices(batches):
-            data, byte_offsets = raw_bytes(batch["text"])
-            places, grams = pd.factorize(data.view(np.uint64))
-            own = bucket_of(grams, buckets) - first_bucket
+        for batch in _few_questions(batches):
+            data, byte_offsets = raw_bytes(batch["data"])
+            questions = data.view(question_type)
+            places, grams = pd.factorize(questions["segment"].astype(np.uint64) << 32 | questions["lower_half"])
+            own = (grams >> 32).view(np.int64)
             levels = _levels(grams, blocks, starts[own], sizes[own])[places]
-            yield batch.drop_columns("text").append_column("levels", binary_column(levels, byte_offsets // 8))
+            answers = binary_column(levels, byte_offsets // question_type.itemsize)
+            yield batch.drop_columns("data").append_column("levels", answers)
 
     def put_back(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, offsets, routes, answers in rows_of(batches):
@@ -282,16 +292,22 @@ def _probe(texts: DataFrame, model: BloomModel, width: int, part_bytes: int) ->
     dealt = materialize(dealt, partition_by="part")
     answers = []
     for number, first in enumerate(range(0, buckets, per_part)):
-        asked = dealt.where(F.col("part") == number).select("slice", "part", F.col("data").alias("text"))
+        asked = dealt.where(F.col("part") == number).select("slice", "part", "data")
         held = range(first, min(first + per_part, buckets))
         with broadcast_for_step(texts.sparkSession, _load_part(segments, held)) as part:
-            answer = partial(look_up, part=part, first_bucket=first)
+            answer = partial(look_up, part=part)
             answers.append(stored(asked.mapInArrow(answer, "slice long, part long, levels binary")))
     gathered = union_all(answers).groupBy("slice").agg(F.expr("listagg(levels) within group (order by part) as levels"))
     routed = dealt.where(F.col("part") == _ROUTES).join(gathered.hint("merge"), "slice")
     return routed.select("ids", "offsets", "data", "levels").mapInArrow(put_back, "doc_id long, levels binary")
 
 
+def _few_questions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Some slices' questions at a time: enough that a frequent n-gram, which takes many probes, is shared by them."""
+    for batch in batches:
+        yield from (batch[start:stop] for start, stop in bounded_ranges(raw_bytes(batch["data"])[1], QUESTION_BYTES))
+
+
 def _load_part(segments: DataFrame, held: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The blocks of some buckets' segments, and by bucket where each segment starts and its size."""
     # Block 0 is empty, and stands for every segment without n-grams.
