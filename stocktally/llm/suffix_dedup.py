@@ -10,7 +10,7 @@ One array serves several lengths of window, and a length in words is one in byte
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from hashlib import blake2b
 from itertools import chain, groupby
 
@@ -50,6 +50,9 @@ SORT_DEPTH = 9
 # Cuts are chosen in this much text at a time, so that their hashes stay in the processor's cache.
 PARSE_BYTES = 2**16
 
+# Turns the column ``text`` into the bytes in which repeats are sought.
+AsBytes = Callable[[DataFrame], DataFrame]
+
 _SPAN = {"doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32(), "min_bytes": pa.int32()}
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
 _DOCUMENT = {"doc_id": pa.int64(), "n_bytes": pa.int32(), "cuts": pa.binary(), "firsts": pa.binary()}
@@ -82,7 +85,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int | Sequence[int] = 400, group_
     Tasks compare about ``group_size`` rims at a time.
     """
     lengths = [min_bytes] if isinstance(min_bytes, int) else sorted(set(min_bytes))
-    return _repeats(texts_of(docs).select("doc_id", F.col("text").cast("binary")), lengths, group_size)
+    return _repeats(texts_of(docs), lambda rows: rows.selectExpr("doc_id", "binary(text) as text"), lengths, group_size)
 
 
 @stored_step
@@ -108,21 +111,26 @@ def repeated_word_spans(docs: DataFrame, min_words: int, group_size: int = 512)
             starts, ends = (np.int32(edge - bounds[rows]) for edge in (words.starts[first], words.ends[stop - 1]))
             yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "start": starts, "end": ends})
 
-    found = _repeats(stored(texts.mapInArrow(encode, "doc_id long, text binary")), [width * min_words], group_size)
+    def as_codes(rows: DataFrame) -> DataFrame:
+        return stored(rows.mapInArrow(encode, "doc_id long, text binary"))
+
+    found = _repeats(texts, as_codes, [width * min_words], group_size)
     whole_words = F.expr(f"struct((start + {width - 1}) div {width} as first, end div {width} as stop)")
     runs = stored(found.groupBy("doc_id").agg(F.collect_list(whole_words).alias("runs")))
     return sparse_join(texts, runs, "doc_id", "inner").mapInArrow(locate, "doc_id long, start int, end int")
 
 
 @stored_step
-def _repeats(texts: DataFrame, lengths: list[int], group_size: int) -> DataFrame:
-    """The spans of binary texts for each of the ascending ``lengths``."""
+def _repeats(texts: DataFrame, as_bytes: AsBytes, lengths: list[int], group_size: int) -> DataFrame:
+    """The spans for each of the ascending ``lengths``.
+
+    The bytes are made once for the phrases and again for the rims, so that they take no disk during the sort.
+    """
     if lengths[0] < GRAM_BYTES + 3:
         raise ValueError(f"a repeat must have at least {GRAM_BYTES + 3} bytes")
-    texts = texts.where(F.length("text") >= lengths[0])
-    pieces = _judge_by_phrases(texts, lengths)
+    pieces = _judge_by_phrases(texts, as_bytes, lengths)
     proven = pieces.where("anchor is null").select(*_SPAN)
-    return union_all([proven, _compare_rims(pieces.where("anchor is not null"), texts, lengths, group_size)])
+    return union_all([proven, _compare_rims(pieces.where("anchor is not null"), as_bytes(texts), lengths, group_size)])
 
 
 def _longest_phrase(lengths: list[int]) -> int:
@@ -136,17 +144,12 @@ def _last_stretch(length: int, lengths: list[int]) -> int:
 
 
 @stored_step
-def _judge_by_phrases(texts: DataFrame, lengths: list[int]) -> DataFrame:
+def _judge_by_phrases(texts: DataFrame, as_bytes: AsBytes, lengths: list[int]) -> DataFrame:
     """Proven spans, without an ``anchor``, and for each anchor the span of its ``windows`` that may be repeated.
 
     A text that occurs twice is a repeat as a whole, so only its first copy is sorted.
     """
 
-    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            few = (batch[start:stop] for start, stop in bounded_ranges(raw_bytes(batch["text"])[1], PARSE_BYTES))
-            yield pa.concat_batches([_parse(some, _longest_phrase(lengths)) for some in few])
-
     def judge(rows: Iterable[tuple]) -> Iterator[tuple]:
         for doc_id, n_bytes, cuts, firsts, sorted_positions, symbols, found in rows:
             cuts, firsts = np.frombuffer(cuts, np.int32), np.frombuffer(firsts, np.int32)
@@ -154,7 +157,7 @@ def _judge_by_phrases(texts: DataFrame, lengths: list[int]) -> DataFrame:
             anchors = symbols[np.searchsorted(sorted_positions, positions)]
             yield from ((doc_id, *own) for own in _pieces(n_bytes, cuts, firsts, anchors, positions, shared, lengths))
 
-    phrases = stored(texts.mapInArrow(parse, from_arrow_schema(_PHRASES)))
+    phrases = _phrases(texts, as_bytes, lengths)
     groups = phrases.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
     copies = balanced_join(phrases, groups.where("copies > 1"), ["digest"], "inner")
     copies = stored(copies.select("doc_id", "n_bytes", "first"))
@@ -168,6 +171,16 @@ def _judge_by_phrases(texts: DataFrame, lengths: list[int]) -> DataFrame:
     return union_all([map_rows(repeating.join(listed, "doc_id"), judge, _PIECES), whole])
 
 
+@stored_step
+def _phrases(texts: DataFrame, as_bytes: AsBytes, lengths: list[int]) -> DataFrame:
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            few = (batch[start:stop] for start, stop in bounded_ranges(raw_bytes(batch["text"])[1], PARSE_BYTES))
+            yield pa.concat_batches([_parse(some, _longest_phrase(lengths)) for some in few])
+
+    return as_bytes(texts).where(F.length("text") >= lengths[0]).mapInArrow(parse, from_arrow_schema(_PHRASES))
+
+
 def _parse(texts: pa.RecordBatch, longest: int) -> pa.RecordBatch:
     """Cut some texts into phrases. Only the stretches that lie wholly inside a text choose its cuts."""
     data, bounds = raw_bytes(texts["text"])
