@@ -1,5 +1,6 @@
 """NumPy and Arrow helpers for tasks. A ragged array is its flat values plus offsets that begin with 0."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
 
@@ -69,8 +70,14 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in bounded_ranges(offsets_of(pc.binary_length(batch["text"]).to_numpy()), SLICE_BYTES):
             yield batch.slice(start, stop - start)
-    # Workers outlive their tasks, and Arrow would keep its freed memory for as long.
+    release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Workers outlive their tasks, and both Arrow and the C library would keep freed memory for as long."""
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

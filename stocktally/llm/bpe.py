@@ -8,6 +8,7 @@ from the last tokens of the shorter prefixes. Those states are passed down a tri
 import json
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -76,7 +77,8 @@ class BytePairTokenizer:
         longest_first = sorted(self._special, key=len, reverse=True)
         self._split_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
         self._split_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
-        self._merges = Merges([pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"]])
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"].pop("merges"))
+        self._merges = Merges(pairs, self._ids)
         self._cache = WordCache(self._encode_pieces)
 
         byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
@@ -113,25 +115,34 @@ class BytePairTokenizer:
 
 
 class Merges:
-    """The merge rules, in which each token is made by one rule from tokens made before it."""
+    """The merge rules, in which each token is made by one rule from tokens made before it.
 
-    def __init__(self, pairs: list[list[str]]):
+    Every worker holds these tables, so they share one string for each token and one tuple for equal endings.
+    """
+
+    def __init__(self, pairs: Iterable[list[str]], tokens: Iterable[str]):
+        shared = {token: token for token in chain(_byte_letters(), tokens)}
         self._rank_of_pair: dict[tuple[str, str], int] = {}
         # For each token that an encoding can hold: the rank of its rule and its two halves.
         self._origin = {letter: (-1, "", "") for letter in _byte_letters()}
         made = set(self._origin)
         for rank, (left, right) in enumerate(pairs):
-            if left not in made or right not in made or left + right in made:
+            if left not in made or right not in made or left + right in made or left + right not in shared:
                 raise ValueError(f"merge {rank} must make a new token from earlier ones")
-            made.add(left + right)
+            left, right, token = shared[left], shared[right], shared[left + right]
+            made.add(token)
             if left in self._origin and right in self._origin and self._stay_apart(left, right):
-                self._origin[left + right] = rank, left, right
+                self._origin[token] = rank, left, right
                 self._rank_of_pair[left, right] = rank
+
+        def tokens_ending(stem: str) -> Iterator[str]:
+            return (shared[stem[cut:]] for cut in range(len(stem)) if stem[cut:] in self._origin)
+
         # For each beginning of a token: the tokens that it ends with, longest first.
-        self._endings = {
-            stem: tuple(stem[cut:] for cut in range(len(stem)) if stem[cut:] in self._origin)
-            for stem in {token[:length] for token in self._origin for length in range(1, len(token) + 1)}
-        }
+        self._endings = {token: tuple(tokens_ending(token)) for token in self._origin}
+        for stem in (token[:length] for token in self._origin for length in range(2, len(token))):
+            if stem not in self._endings:
+                self._endings[stem] = self._endings[next(tokens_ending(stem))]
 
     def encode_trie(self, branches: Iterable[tuple[int, str]]) -> Iterator[tuple[str, list[str]]]:
         """Walk a `_trie` depth first, and give each of its words with its tokens.
