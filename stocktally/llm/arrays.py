@@ -65,10 +65,10 @@ def bounded_ranges(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]
         start = stop
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with at most `SLICE_BYTES` in the column ``text``."""
+def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with at most ``limit`` bytes in the column ``text``, or else a single row."""
     for batch in batches:
-        for start, stop in bounded_ranges(offsets_of(pc.binary_length(batch["text"]).to_numpy()), SLICE_BYTES):
+        for start, stop in bounded_ranges(offsets_of(pc.binary_length(batch["text"]).to_numpy()), limit):
             yield batch.slice(start, stop - start)
     release_freed_memory()
 

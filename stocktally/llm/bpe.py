@@ -16,10 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from stocktally.llm.arrays import SLICE_BYTES, binary_column, bounded_ranges, list_column, raw_bytes, text_slices
+from stocktally.llm.arrays import (
+    SLICE_BYTES,
+    binary_column,
+    bounded_ranges,
+    list_column,
+    raw_bytes,
+    release_freed_memory,
+    text_slices,
+)
 from stocktally.llm.corpus import text_or_empty
 from stocktally.llm.word_cache import PerWorker, WordCache
 
+# New words become Python objects many times their size, so the encoder takes less text at a time than other tasks.
+ENCODE_BYTES = SLICE_BYTES // 4
+# The cache is copied whenever it grows. A word that it has forgotten is encoded again, to the same ids.
+CACHE_BYTES = 10 * 2**20
+
 
 def encode(docs: DataFrame, tokenizer_file: str, as_bytes: bool = False, with_decoded: bool = False) -> DataFrame:
     """For each row ``doc_id``, ``n_tokens`` and ``ids``, as the tokenizers library gives them with that file.
@@ -31,7 +44,7 @@ def encode(docs: DataFrame, tokenizer_file: str, as_bytes: bool = False, with_de
     tokenizer = PerWorker(docs.sparkSession, tokenizer_file, BytePairTokenizer)
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, ENCODE_BYTES):
             ids, offsets = tokenizer.get().encode(batch["text"])
             columns = {
                 "doc_id": batch["doc_id"],
@@ -79,7 +92,7 @@ class BytePairTokenizer:
         self._split_words = ByteLevel(add_prefix_space=False).pre_tokenize_str
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"].pop("merges"))
         self._merges = Merges(pairs, self._ids)
-        self._cache = WordCache(self._encode_pieces)
+        self._cache = WordCache(self._encode_pieces, CACHE_BYTES)
 
         byte_of = {letter: byte for byte, letter in enumerate(_byte_letters())}
         spelled = {index: bytes(map(byte_of.get, token)) for token, index in self._ids.items()}
@@ -88,6 +101,7 @@ class BytePairTokenizer:
         self._bytes = pa.array([spelled.get(index, b"") for index in range(max(spelled) + 2)], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        release_freed_memory()
         return self._cache.encode(texts)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.StringArray:

@@ -10,6 +10,7 @@ from hypothesis import given, settings, strategies
 from tokenizers import Tokenizer
 
 from stocktally.llm import bpe, queries
+from stocktally.llm.arrays import text_slices
 from stocktally.llm.bit_packing import TokenFile, bits_for, pack, unpack
 from stocktally.llm.token_files import LibraryEncoder, read_token_files, write_token_files
 from stocktally.llm.word_cache import WordCache, tokenizer_path
@@ -60,6 +61,16 @@ def test_words_glued_from_the_vocabulary_get_the_ids_of_the_library():
     assert ragged(*bpe.BytePairTokenizer(tokenizer.to_str()).encode(pa.array(texts))) == library_ids(tokenizer, texts)
 
 
+def test_ids_do_not_depend_on_the_slices_or_on_what_the_cache_forgot(monkeypatch):
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 2000)
+    tokenizer, rng = library(queries.BYTE_TOKENIZER), random.Random(2)
+    texts = [tokenizer.decode(rng.choices(range(2000), k=rng.choice([0, 5, 300]))) for _ in range(100)] * 2
+    encoder = bpe.BytePairTokenizer(tokenizer.to_str())
+    slices = list(text_slices([pa.record_batch({"text": texts})], 500))
+    assert len(slices) > 50
+    assert [ids for own in slices for ids in ragged(*encoder.encode(own["text"]))] == library_ids(tokenizer, texts)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.BytePairTokenizer(library(queries.WORD_TOKENIZER).to_str())
