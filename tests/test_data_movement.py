@@ -2,8 +2,18 @@
 
 import re
 
+import pytest
+
+from stocktally.operators import in_place
+from stocktally.plans import run_log
 from stocktally.plans.follow_up import barcode_corrections
-from tests.support import tuples
+from stocktally.queries.files import named_tables
+from stocktally.schemas import conform
+from stocktally.sources.catalog import Catalog
+from stocktally.sources.definitions import ColumnDefinition
+from tests.support import LATER_RUN, RUN, assert_same_rows, raw_count, settings, stock_count, tuples
+
+SENT_TEXTS = {"description", "date_text", "quantity_text", "cost_text"}
 
 
 def inputs_of(node: str, plans: str) -> list[set[str]]:
@@ -12,6 +22,37 @@ def inputs_of(node: str, plans: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in found]
 
 
+@pytest.fixture
+def shuffles(spark, make_folder, monkeypatch, capsys):
+    """Run a query, and return the columns of each shuffle that is planned for what it writes.
+
+    Only the companies and locations count as small enough to broadcast.
+    """
+    frame = type(spark.range(0))
+    write, join = frame.write.fget, frame.join
+
+    def explained_write(rows):
+        rows.explain("formatted")
+        return write(rows)
+
+    def join_with_small_registers(rows, other, *arguments):
+        is_register = {"_known", "_shared", "_owned"} & set(other.columns)
+        return join(rows, other.hint("broadcast") if is_register else other, *arguments)
+
+    def run(query) -> list[set[str]]:
+        counts = [raw_count(1, description="Rice"), raw_count(2, cost_text="0"), raw_count(3, product_code="4")]
+        folder = make_folder(raw_counts=counts, stock_counts=[stock_count()])
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            query(spark, folder).explain("formatted")
+        found = inputs_of("Exchange", capsys.readouterr().out)
+        assert found
+        return found
+
+    monkeypatch.setattr(frame, "write", property(explained_write))
+    monkeypatch.setattr(frame, "join", join_with_small_registers)
+    return run
+
+
 def test_guessed_barcodes_are_not_broadcast(spark, capsys):
     unresolved = spark.range(1).selectExpr("'CBA' as key_mode", "'1234001' as barcode_text")
     barcodes = spark.range(1_000_000).selectExpr("id * 1000 as barcode", "id as product_id", "id as variant_id")
@@ -19,3 +60,47 @@ def test_guessed_barcodes_are_not_broadcast(spark, capsys):
     assert tuples(corrections, "barcode", "slip") == [(1234000, "wrong_digit")]
     corrections.explain("formatted")
     assert inputs_of("BroadcastExchange", capsys.readouterr().out) == []
+
+
+def test_looked_up_columns_reach_their_own_rows_over_many_slices(spark, monkeypatch):
+    monkeypatch.setattr(in_place, "SLICE_BITS", 4)
+    rows = spark.range(1000, numPartitions=3).selectExpr("nullif(id % 70, 3) as key", "string(id % 140) as text")
+    names = spark.range(50).selectExpr("id as key", "nullif(string(id), '7') as name")
+
+    def look_up(stored):
+        return stored.join(names.hint("merge"), "key", "left")
+
+    tables = spark.sql("SHOW TABLES").count()
+    assert_same_rows(in_place.with_looked_up(rows, look_up, ["name"]), look_up(rows))
+    assert spark.sql("SHOW TABLES").count() == tables
+    with pytest.raises(Exception, match="lost or repeated a row"):
+        in_place.with_looked_up(rows, lambda stored: stored.join(names, "key"), ["name"]).collect()
+
+
+def test_logged_runs_are_published_and_shuffled_unsorted(spark, monkeypatch, capsys):
+    catalog, insert, plans = Catalog.trial(spark), Catalog._insert, []
+
+    def explained_insert(self, destination, rows):
+        plans.append(spark.sql(f"EXPLAIN INSERT {destination} SELECT * FROM {{rows}}", rows=rows).first()[0])
+        insert(self, destination, rows)
+
+    monkeypatch.setattr(Catalog, "_insert", explained_insert)
+    catalog.ensure("log", [ColumnDefinition("row_id", "bigint"), ColumnDefinition("run_id", "string")])
+    rows = spark.range(10).selectExpr("id as row_id", f"if(id % 2 = 0, '{RUN.id}', '{LATER_RUN.id}') as run_id")
+    catalog.replace_runs("log", rows, [RUN.id, LATER_RUN.id])
+    assert_same_rows(catalog.table("log"), rows)
+    assert "WriteFiles" in plans[0] and "Sort" not in plans[0]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+    run_log.compare_runs(conform(catalog.table("log"), run_log.TABLE), RUN, LATER_RUN).explain()
+    assert "Sort" not in capsys.readouterr().out.rpartition("Exchange")[2]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        named_tables.compare_logged_runs,
+    ],
+)
+def test_an_import_does_not_shuffle_the_sent_texts(shuffles, query):
+    assert [columns for columns in shuffles(query) if columns & SENT_TEXTS] == []
