@@ -100,6 +100,7 @@ def test_logged_runs_are_published_and_shuffled_unsorted(spark, monkeypatch, cap
     "query",
     [
         named_tables.compare_logged_runs,
+        named_tables.publish_counts,
     ],
 )
 def test_an_import_does_not_shuffle_the_sent_texts(shuffles, query):
