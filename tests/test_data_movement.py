@@ -8,6 +8,7 @@ from stocktally.operators import in_place
 from stocktally.plans import run_log
 from stocktally.plans.follow_up import barcode_corrections
 from stocktally.queries.files import named_tables
+from stocktally.queries.imports import follow_up
 from stocktally.schemas import conform
 from stocktally.sources.catalog import Catalog
 from stocktally.sources.definitions import ColumnDefinition
@@ -101,6 +102,7 @@ def test_logged_runs_are_published_and_shuffled_unsorted(spark, monkeypatch, cap
     [
         named_tables.compare_logged_runs,
         named_tables.publish_counts,
+        follow_up.load_recovered_rows,
     ],
 )
 def test_an_import_does_not_shuffle_the_sent_texts(shuffles, query):
