@@ -9,6 +9,7 @@ from stocktally.plans import environment, gated, run_log
 from stocktally.plans.runs import Run
 from stocktally.schemas import BALANCE_KEY, SITE_DAY
 from stocktally.session import concurrently
+from stocktally.sources.scratch import materialize, scratch_scope
 from stocktally.sources.store import Store
 
 
@@ -19,14 +20,16 @@ def merge_recounts(store: Store, rows: DataFrame, run: Run) -> DataFrame:
     with ``origin`` telling 'new' rows from 'kept' ones.
     """
     mark = f"last sheet id before merge {run.id}"
-    with store.commit() as commit:
+    with store.commit() as commit, scratch_scope():
         last_sheet_id = store.mark(mark)
         if last_sheet_id is None:
             old = store.read("stock_counts")
             last_sheet_id = environment.last_sheet_id(store)
             log = gated.write_log(commit, gated.assess(rows, gated.Lookups.read(store)), run, last_sheet_id + 1)
             new = run_log.loaded_rows(log.rows).withColumn("processed_flag", F.lit("F"))
-            merged = union_all([not_matching(old, new, [*SITE_DAY, "processed_flag"]), new])
+            # Stored, the recounted days have a known size, and the old counts are not shuffled if it is small.
+            recounted = materialize(new.select(*SITE_DAY, "processed_flag").distinct())
+            merged = union_all([not_matching(old, recounted, recounted.columns), new])
             gated.finish(store, commit, log, run, lambda: commit.replace("stock_counts", merged))
             commit.mark(mark, last_sheet_id)
     origin = F.when(F.col("sheet_id") > last_sheet_id, "new").otherwise("kept")

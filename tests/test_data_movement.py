@@ -103,6 +103,7 @@ def test_logged_runs_are_published_and_shuffled_unsorted(spark, monkeypatch, cap
         named_tables.compare_logged_runs,
         named_tables.publish_counts,
         follow_up.load_recovered_rows,
+        follow_up.merge_recounted_sheets,
     ],
 )
 def test_an_import_does_not_shuffle_the_sent_texts(shuffles, query):
