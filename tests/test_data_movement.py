@@ -9,6 +9,7 @@ from stocktally.plans import run_log
 from stocktally.plans.follow_up import barcode_corrections
 from stocktally.queries.files import named_tables
 from stocktally.queries.imports import follow_up
+from stocktally.queries.upkeep import product_index
 from stocktally.schemas import conform
 from stocktally.sources.catalog import Catalog
 from stocktally.sources.definitions import ColumnDefinition
@@ -104,6 +105,7 @@ def test_logged_runs_are_published_and_shuffled_unsorted(spark, monkeypatch, cap
         named_tables.publish_counts,
         follow_up.load_recovered_rows,
         follow_up.merge_recounted_sheets,
+        product_index.import_from_stored_index,
     ],
 )
 def test_an_import_does_not_shuffle_the_sent_texts(shuffles, query):
