@@ -8,7 +8,7 @@ from stocktally.operators import in_place
 from stocktally.plans import run_log
 from stocktally.plans.follow_up import barcode_corrections
 from stocktally.queries.files import named_tables
-from stocktally.queries.imports import follow_up
+from stocktally.queries.imports import follow_up, gated
 from stocktally.queries.upkeep import product_index
 from stocktally.schemas import conform
 from stocktally.sources.catalog import Catalog
@@ -106,6 +106,7 @@ def test_logged_runs_are_published_and_shuffled_unsorted(spark, monkeypatch, cap
         follow_up.load_recovered_rows,
         follow_up.merge_recounted_sheets,
         product_index.import_from_stored_index,
+        gated.write_run_log,
     ],
 )
 def test_an_import_does_not_shuffle_the_sent_texts(shuffles, query):
