@@ -107,6 +107,7 @@ def test_logged_runs_are_published_and_shuffled_unsorted(spark, monkeypatch, cap
         follow_up.merge_recounted_sheets,
         product_index.import_from_stored_index,
         gated.write_run_log,
+        gated.import_with_decimal_commas,
     ],
 )
 def test_an_import_does_not_shuffle_the_sent_texts(shuffles, query):
