@@ -108,6 +108,7 @@ def test_logged_runs_are_published_and_shuffled_unsorted(spark, monkeypatch, cap
         product_index.import_from_stored_index,
         gated.write_run_log,
         gated.import_with_decimal_commas,
+        gated.import_gated,
     ],
 )
 def test_an_import_does_not_shuffle_the_sent_texts(shuffles, query):
