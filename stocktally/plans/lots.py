@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stocktally import wording
 from stocktally.functions.rules import Rule
 from stocktally.functions.text import cleaned
-from stocktally.operators.joins import balanced_join, flag_matches, not_matching
+from stocktally.operators.joins import balanced_join, flag_matches, not_matching, union_all
 from stocktally.plans import gated, run_log
 from stocktally.plans.runs import ImportResult, Run
 from stocktally.schemas import LOT_WIDTH, VARIANT
+from stocktally.sources.scratch import scratch_scope
 from stocktally.sources.store import Commit, Store
 
 LOT = [*VARIANT, "lot_id"]
@@ -38,7 +39,7 @@ def repair_counts(store: Store) -> DataFrame:
     """
     with store.commit() as commit:
         counts = balanced_join(store.read("stock_counts"), _lot_control(store), VARIANT)
-        repaired = _with_lot_action(counts, store.read("product_lots"))
+        repaired = _with_lot_action(flag_matches(counts, store.read("product_lots"), LOT, "_registered"))
         written = commit.replace("stock_counts", repaired, keep=["action", "old_lot_id"])
         repairs = written.where(F.col("action").isNotNull())
         _register(store, commit, repairs)
@@ -57,14 +58,14 @@ def run_import(store: Store, rows: DataFrame, run: Run, first_sheet_id: int = 1)
     gates[2] = [rule for rule in gates[2] if rule.message != wording.LOT_GIVEN]
     is_kept = ~F.col("lot_controlled").eqNullSafe(False)
     gates[5] = [Rule(is_kept & (F.length("lot_text") > LOT_WIDTH), wording.INVALID["lot_text"])]
-    with store.commit() as commit:
+    with store.commit() as commit, scratch_scope():
         lookups, lots = gated.Lookups.read(store), store.read("product_lots")
         index = balanced_join(lookups.products.drop("lot_controlled"), _lot_control(store), VARIANT)
         assessed = gated.assess(rows, replace(lookups, products=index), gates)
         log = gated.write_log(commit, assessed, run, first_sheet_id)
         outcomes = run_log.outcomes(log.rows, "lot_text", "lot_controlled")
         failed = F.col("failed_gate").isNotNull()
-        counts = _with_lot_action(_with_registered_spelling(outcomes.where(~failed), lots), lots)
+        counts = _with_lot_action(_with_registered_lot(outcomes.where(~failed), lots))
         written = commit.replace("stock_counts", counts, keep=["row_id", "failed_gate", "action"])
         result = gated.finish(store, commit, log, run, lambda: _register(store, commit, written))
     columns = ["row_id", "failed_gate", *run_log.LOADED_COLUMNS]
@@ -79,6 +80,13 @@ def _lot_control(store: Store) -> DataFrame:
     return flagged.groupBy(*VARIANT).agg(F.bool_or(F.col("lot_flag") == "T").alias("lot_controlled"))
 
 
+def _with_registered_lot(rows: DataFrame, lots: DataFrame) -> DataFrame:
+    """Add ``lot_id`` and whether it is ``_registered``. Only the rows that name a lot are joined for it."""
+    named = F.col("lot_text").isNotNull()
+    checked = flag_matches(_with_registered_spelling(rows.where(named), lots), lots, LOT, "_registered")
+    return union_all([checked, rows.where(~named).withColumn("_registered", F.lit(False))])
+
+
 def _with_registered_spelling(rows: DataFrame, lots: DataFrame) -> DataFrame:
     """Add ``lot_id``: the variant's registered lot that the cleaned ``lot_text`` stands for, or else that text."""
     lot = F.col("lot_id")
@@ -90,8 +98,8 @@ def _with_registered_spelling(rows: DataFrame, lots: DataFrame) -> DataFrame:
     return balanced_join(rows, spellings, [*VARIANT, "lot_text"]).withColumn("lot_id", F.coalesce(lot, "lot_text"))
 
 
-def _with_lot_action(counts: DataFrame, lots: DataFrame) -> DataFrame:
-    """Put ``lot_id`` right by ``lot_controlled``, and add ``action`` and ``old_lot_id``."""
+def _with_lot_action(counts: DataFrame) -> DataFrame:
+    """Put ``lot_id`` right by ``lot_controlled`` and ``_registered``, and add ``action`` and ``old_lot_id``."""
     controlled, lot = F.col("lot_controlled"), F.col("lot_id")
     action = (
         F.when(controlled & lot.isNull(), "set_default")
@@ -99,8 +107,7 @@ def _with_lot_action(counts: DataFrame, lots: DataFrame) -> DataFrame:
         .when(~controlled & lot.isNotNull(), "drop")
     )
     right_lot = F.when(controlled, F.coalesce(lot, F.lit(wording.DEFAULT_LOT))).when(controlled.isNull(), lot)
-    checked = flag_matches(counts, lots, LOT, "_registered")
-    return checked.withColumns({"action": action, "old_lot_id": lot, "lot_id": right_lot})
+    return counts.withColumns({"action": action, "old_lot_id": lot, "lot_id": right_lot})
 
 
 def _register(store: Store, commit: Commit, rows: DataFrame) -> DataFrame:
