@@ -62,8 +62,18 @@ def with_invoice_cost(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     A row without a price policy keeps its blank, zero or negative cost. ``cost_too_large`` marks a cost that
     the count table cannot hold; ``unit_cost`` is then null.
     """
+    return apply_invoice_offer(with_invoice_offer(rows, catalog))
+
+
+def with_invoice_offer(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``invoice_first``, the catalog cost of the row's variant and company."""
+    return balanced_join(rows, catalog.select(*POLICY_KEY, "invoice_first"), POLICY_KEY)
+
+
+def apply_invoice_offer(rows: DataFrame) -> DataFrame:
+    """`with_invoice_cost` for the rows of `with_invoice_offer`."""
     own, offer, source = F.col("input_cost"), F.col("invoice_first"), F.col("cost_source")
-    priced = balanced_join(rows, catalog.select(*POLICY_KEY, offer), POLICY_KEY).withColumn(
+    priced = rows.withColumn(
         "cost_source",
         F.when(F.col("cost_positive"), "input")
         .when(offer > 0, "catalog")

@@ -11,6 +11,7 @@ from stocktally import wording
 from stocktally.functions.rules import Rule, all_messages
 from stocktally.operators import costs, fields, products, sites
 from stocktally.operators.gates import with_violations
+from stocktally.operators.in_place import with_looked_up
 from stocktally.operators.numbering import greatest, number_lines
 from stocktally.operators.stages import end_stage, tallied
 from stocktally.plans import environment
@@ -40,7 +41,7 @@ def stage(rows: DataFrame, *carried: str) -> DataFrame:
 def with_variant(staged: DataFrame, tables: Tables) -> DataFrame:
     """Add the ids of the row's variant and a ``mapping_note`` on how they were found."""
     index = products.trusting_index(*map(tables.read, ["product_variants", "box_barcodes", "product_crosswalk"]))
-    # As in the gated import, this join's shuffle spreads the parsing over all cores however the input is split.
+    # This join's shuffle spreads the parsing over all cores however the input is split.
     mapped = products.with_variant(products.with_key(staged, lenient=True), index.hint("merge"))
     return mapped.withColumn("mapping_note", products.mapping_note())
 
@@ -75,16 +76,29 @@ def with_errors(resolved: DataFrame) -> DataFrame:
     )
 
 
-def assess(rows: DataFrame, tables: Tables, *carried: str) -> DataFrame:
-    """Every input row with its values, notes and messages. ``errors`` is null on the rows that can load."""
+def assess(rows: DataFrame, tables: Tables, *carried: str, numbered: bool = False) -> DataFrame:
+    """Every input row with its values, notes and messages. ``errors`` is null on the rows that can load.
+
+    ``numbered`` adds ``line_no``. Only ids and keys are shuffled, while the rows wait in a scratch table.
+    """
     catalog = costs.catalog_costs(tables.read("price_policies"))
-    costed = costs.with_invoice_cost(resolve(stage(rows, *carried), tables), catalog)
+    registers = tables.read("companies"), tables.read("stock_locations")
+    numbers = ["line_no"] if numbered else []
+
+    def look_up(stored: DataFrame) -> DataFrame:
+        placed = sites.with_lenient_site(number_lines(stored) if numbered else stored, *registers)
+        return costs.with_invoice_offer(with_variant(end_stage(placed, "placed"), tables), catalog)
+
+    found = with_looked_up(stage(rows, *carried), look_up, [*numbers, *VARIANT, "invoice_first"])
+    placed = sites.with_lenient_site(found.withColumn("mapping_note", products.mapping_note()), *registers)
+    costed = costs.apply_invoice_offer(end_stage(fields.with_exact_values(end_stage(placed, "placed")), "parsed"))
     checked = end_stage(with_errors(costed), "assessed")
     refused = F.when((F.col("quantity_state") == "too_large") | F.col("cost_too_large"), wording.CONSTRAINT)
     faults = {name: F.coalesce(name, refused) for name in ("errors", "error_description")}
     return checked.withColumns({**faults, "unit_cost": F.col("unit_cost").cast(COST)}).select(
         "row_id",
         *carried,
+        *numbers,
         "file_name",
         *FIELDS,
         *_VALUES,
@@ -136,7 +150,7 @@ def run_import(store: Store, rows: DataFrame, run: Run, sheet_id: int = 1) -> Im
     """
     with store.commit() as commit:
         with scratch_scope():
-            assessed = assess(number_lines(rows), store, "line_no")
+            assessed = assess(rows, store, numbered=True)
             stamped = assessed.withColumns({"sheet_id": F.lit(sheet_id).cast("bigint"), **run.stamp()})
             stamped, tally = tallied(stamped, _counters())
             staging, totals = commit.replace(staging_table(run), stamped), tally.get

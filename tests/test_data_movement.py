@@ -112,6 +112,7 @@ def test_logged_runs_are_published_and_shuffled_unsorted(spark, monkeypatch, cap
         follow_up.import_with_lots,
         gated.run_status_summary,
         gated.sheet_control_totals,
+        follow_up.import_then_audit,
     ],
 )
 def test_an_import_does_not_shuffle_the_sent_texts(shuffles, query):
