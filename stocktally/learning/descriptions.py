@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 
 from stocktally.functions.text import cleaned, words
 from stocktally.operators.joins import balanced_join, union_all
-from stocktally.operators.stages import end_stage
+from stocktally.operators.stages import end_stage, spread, tasks_for
 from stocktally.sources.scratch import materialize
 
 STEM_LETTERS = 5
 STEM_WEIGHT = 0.9
 # Every length up to this is tried as a phrase, and beyond it every doubled length and the whole text.
 DENSE_SPANS = 6
+# The phrases of a text of five words, by which tasks are sized.
+USUAL_PHRASES = 30
 
 # A registered name outvotes a single count row, whose description may belong to other goods.
 NAME_VOTES = 2
@@ -42,6 +44,11 @@ def learn_phrases(examples: DataFrame, products: DataFrame, variants: DataFrame)
             examples.groupBy("description", "product_id").agg(F.count("*").alias("votes")),
         ]
     )
+    # The texts of a product share most phrases. In one task they are added up before the shuffle, and
+    # ranges still split a product that has very many texts.
+    votes = materialize(votes)
+    tasks = tasks_for(votes.sparkSession, votes.count() * USUAL_PHRASES)
+    votes = votes.repartitionByRange(tasks, "product_id", "description")
     tallies = _phrases(votes).groupBy("phrase", "product_id").agg(F.sum("votes").alias("votes"))
     return tallies.groupBy("phrase").agg(
         F.min_by("product_id", F.struct(-F.col("votes"), "product_id")).alias("product_id"),
@@ -54,12 +61,16 @@ def suggest_products(rows: DataFrame, phrases: DataFrame) -> DataFrame:
 
     The score is the phrase's confidence times the share of the description's words that it covers.
     """
-    known = balanced_join(_phrases(rows.select("description").distinct()), phrases, ["phrase"], "inner")
+    # A description has dozens of phrases, so they carry a number in place of its text.
+    texts = materialize(rows.select("description").distinct().withColumn("_text", F.monotonically_increasing_id()))
+    asked = _phrases(spread(texts, ["_text"], texts.count() * USUAL_PHRASES)).drop("description")
+    # Spark takes the phrases of either side to be as few as their texts, and would broadcast them.
+    known = balanced_join(asked, phrases.hint("merge"), ["phrase"], "inner")
     best = F.max(F.struct((F.col("confidence") * F.col("coverage")).alias("score"), "product_id"))
-    suggestions = known.groupBy("description").agg(
+    suggestions = known.groupBy("_text").agg(
         best["product_id"].alias("suggested_product_id"), best["score"].alias("score")
     )
-    return balanced_join(rows, materialize(suggestions), ["description"])
+    return balanced_join(rows, materialize(texts.join(suggestions, "_text").drop("_text")), ["description"])
 
 
 def _phrases(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from stocktally.plans import run_log
 from stocktally.plans.follow_up import barcode_corrections
 from stocktally.queries.files import named_tables
 from stocktally.queries.imports import follow_up, gated
+from stocktally.queries.learning import held_out
 from stocktally.queries.upkeep import product_index
 from stocktally.schemas import conform
 from stocktally.sources.catalog import Catalog
@@ -117,3 +118,8 @@ def test_logged_runs_are_published_and_shuffled_unsorted(spark, monkeypatch, cap
 )
 def test_an_import_does_not_shuffle_the_sent_texts(shuffles, query):
     assert [columns for columns in shuffles(query) if columns & SENT_TEXTS] == []
+
+
+def test_phrases_are_shuffled_without_their_descriptions(shuffles):
+    with_phrases = [columns for columns in shuffles(held_out.learn_product_from_description) if "phrase" in columns]
+    assert with_phrases and not [columns for columns in with_phrases if "description" in columns]
