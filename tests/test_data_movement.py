@@ -8,7 +8,7 @@ from stocktally.operators import in_place
 from stocktally.plans import run_log
 from stocktally.plans.follow_up import barcode_corrections
 from stocktally.queries.files import named_tables
-from stocktally.queries.imports import follow_up, gated
+from stocktally.queries.imports import accumulating, follow_up, gated
 from stocktally.queries.learning import held_out
 from stocktally.queries.upkeep import product_index
 from stocktally.schemas import conform
@@ -114,6 +114,7 @@ def test_logged_runs_are_published_and_shuffled_unsorted(spark, monkeypatch, cap
         gated.run_status_summary,
         gated.sheet_control_totals,
         follow_up.import_then_audit,
+        accumulating.import_accumulating,
     ],
 )
 def test_an_import_does_not_shuffle_the_sent_texts(shuffles, query):
