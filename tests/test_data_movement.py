@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from stocktally.operators import in_place
+from stocktally.operators.numbering import number_lines
 from stocktally.plans import run_log
 from stocktally.plans.follow_up import barcode_corrections
 from stocktally.queries.files import named_tables
@@ -121,6 +124,45 @@ def test_an_import_does_not_shuffle_the_sent_texts(shuffles, query):
     assert [columns for columns in shuffles(query) if columns & SENT_TEXTS] == []
 
 
+def test_lines_are_numbered_at_home_although_blocks_span_slices(spark, monkeypatch, capsys):
+    monkeypatch.setattr(in_place, "SLICE_BITS", 4)
+    rows = spark.range(300, numPartitions=3).selectExpr("id * 7 % 300 - 90 as row_id", "id % 3 as site")
+    good = F.col("row_id") % 5 != 0
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        placed = in_place.with_looked_up(rows, lambda stored: stored.withColumn("good", good), ["good"], keep_home=True)
+        numbered = number_lines(placed, ["site"], F.col("good"), home=in_place.HOME).drop(in_place.HOME, "good")
+        with in_place.joining_at_home(spark):
+            numbered.explain("formatted")
+            found = numbered.toArrow()
+    shuffled = inputs_of("Exchange", capsys.readouterr().out)
+    assert shuffled and not [columns for columns in shuffled if "row_id" in columns]
+    assert spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition") == "true"
+    expected = {
+        "sheet_id": F.when(good, F.dense_rank().over(Window.partitionBy(good).orderBy("site"))),
+        "line_no": F.when(good, F.row_number().over(Window.partitionBy(good).orderBy("site", "row_id"))),
+    }
+    assert_same_rows(found, rows.withColumns(expected))
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        named_tables.publish_counts,
+    ],
+)
+def test_numbering_a_log_neither_copies_nor_shuffles_its_rows(spark, shuffles, monkeypatch, query):
+    frame, written = type(spark.range(0)), []
+    write = frame.write.fget
+
+    def noted_write(rows):
+        written.append(set(rows.columns))
+        return write(rows)
+
+    monkeypatch.setattr(frame, "write", property(noted_write))
+    assert [columns for columns in shuffles(query) if "row_id" in columns] == []
+    assert ["log" if "line_no" in names else "scratch" for names in written if names & SENT_TEXTS] == ["scratch", "log"]
+
+
 def test_phrases_are_shuffled_without_their_descriptions(shuffles):
     with_phrases = [columns for columns in shuffles(held_out.learn_product_from_description) if "phrase" in columns]
     assert with_phrases and not [columns for columns in with_phrases if "description" in columns]

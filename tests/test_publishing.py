@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocktally.operators.constraints import check_against
-from stocktally.plans import run_log
+from stocktally.plans import publishing, run_log
 from stocktally.plans.publishing import Target, publish_logs, publish_run, replace_counts
 from stocktally.plans.sheet_counter import CounterConflict, SheetCounter
 from stocktally.queries.files.database import embedded_database_url
@@ -106,6 +106,23 @@ def test_a_rerun_completes_a_half_done_append_although_others_drew_meanwhile(spa
     assert (tuples(catalog.table("counts"), "sheet_id"), target.counter.last_issued()) == ([(90,)], 90)
 
 
+def test_only_the_refused_rows_of_a_run_are_copied_to_scratch(spark, catalog, monkeypatch):
+    materialize, copied = publishing.materialize, []
+
+    def counted_materialize(rows):
+        stored = materialize(rows)
+        copied.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(publishing, "materialize", counted_materialize)
+    limited = [c._replace(check="quantity < 3") if c.name == "quantity" else c for c in standard_count_table()]
+    target, log = Target(catalog, "counts", limited), log_of(spark, RUN, (1, "1"), (1, "2"), (2, "3"))
+    assert publish_run(target, log, RUN) == (2, 1)
+    assert sum(copied) == 1
+    assert tuples(catalog.table("counts"), "quantity") == [(1,), (2,)]
+    assert tuples(catalog.table(target.rejects), "violations", "quantity") == [("quantity", 3)]
+
+
 def test_of_two_that_draw_at_the_same_moment_the_later_draws_again(catalog, monkeypatch):
     ours, theirs = SheetCounter(catalog, "counter"), SheetCounter(catalog, "counter")
     assert theirs.draw(3, "they") == 1
