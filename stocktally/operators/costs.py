@@ -35,8 +35,9 @@ def with_offers(index: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def with_own_offer(rows: DataFrame) -> DataFrame:
-    """Replace ``offers`` by ``offer``, the one for the row's company."""
-    return rows.withColumn("offer", F.try_element_at("offers", "company_id")).drop("offers")
+    """Replace ``offers`` by ``offer``, the one for the row's company, where ``lacks_cost`` is true."""
+    offer = F.when(F.col("lacks_cost"), F.try_element_at("offers", "company_id"))
+    return rows.withColumn("offer", offer).drop("offers")
 
 
 def with_catalog_offer(rows: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stocktally.operators import in_place
+from stocktally.operators.joins import bucketed_lookup
 from stocktally.operators.numbering import number_lines
 from stocktally.plans import run_log
 from stocktally.plans.follow_up import barcode_corrections
@@ -148,6 +149,7 @@ def test_lines_are_numbered_at_home_although_blocks_span_slices(spark, monkeypat
     "query",
     [
         named_tables.publish_counts,
+        product_index.import_from_stored_index,
     ],
 )
 def test_numbering_a_log_neither_copies_nor_shuffles_its_rows(spark, shuffles, monkeypatch, query):
@@ -163,6 +165,18 @@ def test_numbering_a_log_neither_copies_nor_shuffles_its_rows(spark, shuffles, m
     assert ["log" if "line_no" in names else "scratch" for names in written if names & SENT_TEXTS] == ["scratch", "log"]
 
 
+def test_rows_of_hot_keys_are_shuffled_without_their_entries(spark, capsys):
+    key = "case id % 4 when 0 then '7' when 1 then 'unknown' when 2 then null else string(id) end as key"
+    rows = spark.range(4000).selectExpr("id as row_id", key)
+    table = spark.range(2000).selectExpr("string(id) as key", "id * 3 as value")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = bucketed_lookup(rows, table, "key", "row_id")
+        found.drop("key").explain("formatted")
+        assert_same_rows(found, rows.join(table, "key", "left").select("row_id", "key", "value"))
+    shuffled = [columns for columns in inputs_of("Exchange", capsys.readouterr().out) if "row_id" in columns]
+    assert shuffled == [{"row_id", "_hot", "_probe"}]
+
+
 def test_phrases_are_shuffled_without_their_descriptions(shuffles):
     with_phrases = [columns for columns in shuffles(held_out.learn_product_from_description) if "phrase" in columns]
     assert with_phrases and not [columns for columns in with_phrases if "description" in columns]
