@@ -151,6 +151,7 @@ def test_lines_are_numbered_at_home_although_blocks_span_slices(spark, monkeypat
         named_tables.publish_counts,
         product_index.import_from_stored_index,
         gated.import_with_decimal_commas,
+        gated.import_gated,
     ],
 )
 def test_numbering_a_log_neither_copies_nor_shuffles_its_rows(spark, shuffles, monkeypatch, query):
