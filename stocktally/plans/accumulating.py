@@ -11,7 +11,8 @@ from stocktally import wording
 from stocktally.functions.rules import Rule, all_messages
 from stocktally.operators import costs, fields, products, sites
 from stocktally.operators.gates import with_violations
-from stocktally.operators.in_place import with_looked_up
+from stocktally.operators.in_place import HOME, joining_at_home, with_looked_up
+from stocktally.operators.joins import union_all
 from stocktally.operators.numbering import greatest, number_lines
 from stocktally.operators.stages import end_stage, tallied
 from stocktally.plans import environment
@@ -79,17 +80,22 @@ def with_errors(resolved: DataFrame) -> DataFrame:
 def assess(rows: DataFrame, tables: Tables, *carried: str, numbered: bool = False) -> DataFrame:
     """Every input row with its values, notes and messages. ``errors`` is null on the rows that can load.
 
-    ``numbered`` adds ``line_no``. Only ids and keys are shuffled, while the rows wait in a scratch table.
+    Only keys are shuffled, while the rows wait in a scratch table, and only rows that lack a cost meet the catalog.
+    ``numbered`` adds ``line_no``; write such rows inside `joining_at_home`, so that they stay in place for it too.
     """
     catalog = costs.catalog_costs(tables.read("price_policies"))
     registers = tables.read("companies"), tables.read("stock_locations")
     numbers = ["line_no"] if numbered else []
 
     def look_up(stored: DataFrame) -> DataFrame:
-        placed = sites.with_lenient_site(number_lines(stored) if numbered else stored, *registers)
-        return costs.with_invoice_offer(with_variant(end_stage(placed, "placed"), tables), catalog)
-
-    found = with_looked_up(stage(rows, *carried), look_up, [*numbers, *VARIANT, "invoice_first"])
+        placed = end_stage(sites.with_lenient_site(stored, *registers), "placed")
+        mapped = with_variant(end_stage(fields.with_exact_values(placed), "parsed"), tables)
+        has_cost = F.col("cost_positive").eqNullSafe(True)
+        return union_all([costs.with_invoice_offer(mapped.where(~has_cost), catalog), mapped.where(has_cost)])
+
+    found = with_looked_up(stage(rows, *carried), look_up, [*VARIANT, "invoice_first"], keep_home=numbered)
+    if numbered:
+        found = end_stage(number_lines(found, home=HOME), "numbered")
     placed = sites.with_lenient_site(found.withColumn("mapping_note", products.mapping_note()), *registers)
     costed = costs.apply_invoice_offer(end_stage(fields.with_exact_values(end_stage(placed, "placed")), "parsed"))
     checked = end_stage(with_errors(costed), "assessed")
@@ -153,7 +159,8 @@ def run_import(store: Store, rows: DataFrame, run: Run, sheet_id: int = 1) -> Im
             assessed = assess(rows, store, numbered=True)
             stamped = assessed.withColumns({"sheet_id": F.lit(sheet_id).cast("bigint"), **run.stamp()})
             stamped, tally = tallied(stamped, _counters())
-            staging, totals = commit.replace(staging_table(run), stamped), tally.get
+            with joining_at_home(store.spark):
+                staging, totals = commit.replace(staging_table(run), stamped), tally.get
         environment.record_sheets(store, commit, sheet_id if totals["total_rows"] else None)
         names = list(_counters())
         counted = listed_rows(store.spark, [[totals[name] for name in names]], dict.fromkeys(names, "bigint"))

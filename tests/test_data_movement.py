@@ -181,6 +181,11 @@ def test_rows_of_hot_keys_are_shuffled_without_their_entries(spark, capsys):
     assert shuffled == [{"row_id", "_hot", "_probe"}]
 
 
+def test_the_accumulating_import_shuffles_no_row_for_its_line_number(shuffles):
+    of_rows = [columns for columns in shuffles(accumulating.import_accumulating) if columns & {"_position", "row_id"}]
+    assert of_rows and not [columns for columns in of_rows if columns & {"row_id", "line_no"}]
+
+
 def test_phrases_are_shuffled_without_their_descriptions(shuffles):
     with_phrases = [columns for columns in shuffles(held_out.learn_product_from_description) if "phrase" in columns]
     assert with_phrases and not [columns for columns in with_phrases if "description" in columns]
