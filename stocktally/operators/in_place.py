@@ -35,9 +35,9 @@ def with_looked_up(
     placed = rows.withColumn("_position", F.monotonically_increasing_id()).withColumn(HOME, of_slice)
     stored = materialize_bucketed(placed, HOME, buckets)
 
-    found = look_up(stored.drop(HOME)).select(of_slice.alias(HOME), position, *columns)
+    found = look_up(stored.drop(HOME)).select(position, *columns).repartition(buckets, of_slice)
     in_order = F.sort_array(F.collect_list(F.struct(position, *columns)))
-    answers, kept = found.repartition(buckets, HOME).groupBy(HOME).agg(in_order.alias("_answers")), rows.columns
+    answers, kept = found.withColumn(HOME, of_slice).groupBy(HOME).agg(in_order.alias("_answers")), rows.columns
     if keep_home:
         answers, kept = materialize_bucketed(answers, HOME, buckets), [*kept, HOME]
 

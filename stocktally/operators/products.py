@@ -79,11 +79,12 @@ def lookup_key() -> Column:
 
 def with_variant(keyed: DataFrame, index: DataFrame) -> DataFrame:
     """Add what ``index`` has for the rows of `with_key`, or nulls. A stored index is not shuffled for it."""
+    # One text takes less room in a shuffle and a sort than three, each with its own length and padding.
+    named = keyed.withColumn(LOOKUP_KEY, F.when(F.col("key_mode").isin(*MODE_KEYS), lookup_key()))
     if LOOKUP_KEY in index.columns:
-        named = keyed.withColumn(LOOKUP_KEY, F.when(F.col("key_mode").isin(*MODE_KEYS), lookup_key()))
         return bucketed_lookup(named, index.drop(*KEY), LOOKUP_KEY, "row_id").drop(LOOKUP_KEY)
-    # A sort-merge join is quickest if its first key already tells most rows apart.
-    return balanced_join(keyed, index, ["key1", "key2", "key_mode"])
+    entries = index.withColumn(LOOKUP_KEY, lookup_key()).drop(*KEY)
+    return balanced_join(named, entries, [LOOKUP_KEY]).drop(LOOKUP_KEY)
 
 
 def mapping_note() -> Column:

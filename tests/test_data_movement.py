@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stocktally.operators import in_place
+from stocktally.operators import in_place, products
 from stocktally.operators.joins import bucketed_lookup
 from stocktally.operators.numbering import number_lines
 from stocktally.plans import run_log
@@ -189,3 +189,19 @@ def test_the_accumulating_import_shuffles_no_row_for_its_line_number(shuffles):
 def test_phrases_are_shuffled_without_their_descriptions(shuffles):
     with_phrases = [columns for columns in shuffles(held_out.learn_product_from_description) if "phrase" in columns]
     assert with_phrases and not [columns for columns in with_phrases if "description" in columns]
+
+
+def test_a_row_asks_with_one_key_and_is_answered_without_its_slice(shuffles):
+    found = shuffles(gated.import_with_decimal_commas)
+    of_rows = [columns for columns in found if "_position" in columns]
+    assert of_rows and not [columns for columns in of_rows if columns & {*products.KEY, in_place.HOME}]
+    assert not [columns for columns in found if in_place.HOME in columns and "_block" not in columns]
+
+
+def test_keys_whose_parts_run_together_alike_stay_apart(spark):
+    key = "key_mode string, key1 string, key2 string"
+    entries = [("CCO", "A", "BC", 1), ("CCO", "AB", "C", 2), ("CCO", "1", ":XY", 3)]
+    index = spark.createDataFrame(entries, f"{key}, id int")
+    asked = [("CCO", "A", "BC"), ("CCO", "AB", "C"), ("CCO", "ABC", ""), ("CCO", "ABC", None), ("CCO:1", "X", "Y")]
+    found = products.with_variant(spark.createDataFrame(asked, key), index)
+    assert tuples(found, *products.KEY, "id") == [(*row, id_) for row, id_ in zip(asked, [1, 2, None, None, None])]
