@@ -25,6 +25,7 @@ from stocktally.functions.rules import Rule
 from stocktally.operators import costs, fields, products, sites
 from stocktally.operators.gates import Gates, apply_gates, passed
 from stocktally.operators.in_place import HOME, joining_at_home, with_looked_up
+from stocktally.operators.joins import broadcast_if_few
 from stocktally.operators.numbering import number_lines
 from stocktally.operators.stages import end_stage
 from stocktally.plans import environment, run_log, stored_index
@@ -60,7 +61,10 @@ class Lookups:
         catalog = None
         if index is None:
             index, catalog = product_index(tables), costs.catalog_costs(tables.read("price_policies"))
-        return cls(tables.read("companies"), tables.read("stock_locations"), index, catalog)
+        # Whole rows meet these two in three joins. Any that is not a broadcast takes the rows out of their buckets.
+        companies = broadcast_if_few(tables.read("companies").select("company_id"))
+        locations = broadcast_if_few(tables.read("stock_locations").select("location_id", "owner_company_id"))
+        return cls(companies, locations, index, catalog)
 
     def materialized(self) -> Lookups:
         """The same lookups built once, for a job that assesses many batches."""

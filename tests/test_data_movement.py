@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stocktally.operators import in_place, products
+from stocktally.operators import in_place, joins, products
 from stocktally.operators.joins import bucketed_lookup
 from stocktally.operators.numbering import number_lines
 from stocktally.plans import run_log
@@ -205,3 +205,21 @@ def test_keys_whose_parts_run_together_alike_stay_apart(spark):
     asked = [("CCO", "A", "BC"), ("CCO", "AB", "C"), ("CCO", "ABC", ""), ("CCO", "ABC", None), ("CCO:1", "X", "Y")]
     found = products.with_variant(spark.createDataFrame(asked, key), index)
     assert tuples(found, *products.KEY, "id") == [(*row, id_) for row, id_ in zip(asked, [1, 2, None, None, None])]
+
+
+def test_rows_stay_in_place_whatever_size_spark_expects_of_the_sites(spark, make_folder, capsys):
+    folder = make_folder(raw_counts=[raw_count(1), raw_count(2, company_text="2"), raw_count(3, company_text="9")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        assessed = gated.assessed_rows(spark, folder)
+        assessed.explain("formatted")
+        assert tuples(assessed, "row_id", "company_id", "location_id") == [(1, 1, 1), (2, 2, None), (3, None, None)]
+    assert [columns for columns in inputs_of("Exchange", capsys.readouterr().out) if "row_id" in columns] == []
+
+
+def test_too_many_ids_are_joined_without_a_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_IDS", 5)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for ids, is_broadcast in ((5, True), (6, False)):
+            found = joins.matching(spark.range(10), joins.broadcast_if_few(spark.range(ids)), ["id"])
+            found.explain()
+            assert ("BroadcastExchange" in capsys.readouterr().out, found.count()) == (is_broadcast, ids)
