@@ -4,13 +4,15 @@ A row names its product by ids, external code, barcode or legacy code. The maste
 index over all four kinds of key, so that the count rows are joined once instead of once per kind.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocktally import wording
 from stocktally.functions.rules import choose
 from stocktally.functions.text import only_digits, plain_number
-from stocktally.operators.joins import balanced_join, bucketed_lookup, first_per_key, flag_matches, matching, union_all
+from stocktally.operators.joins import balanced_join, bucketed_lookup, first_per_key, flag_matches, union_all
 from stocktally.schemas import MODE_KEYS, VARIANT
 
 KEY = ["key_mode", "key1", "key2"]
@@ -27,32 +29,42 @@ def barcode_index(variants: DataFrame, box_barcodes: DataFrame) -> DataFrame:
     return winners.select("barcode", *VARIANT, source.alias("source"), "candidates")
 
 
-def key_entries(table: DataFrame, key1: str, key2: str | None = None) -> DataFrame:
+def key_entries(table: DataFrame, key1: str, key2: str | None = None, carried: Sequence[str] = ()) -> DataFrame:
     """The complete rows of a master table as ``key1``, ``key2`` and the variant that this key leads to."""
     second = F.col(key2).cast("string") if key2 else F.lit("")
-    return table.select(F.col(key1).cast("string").alias("key1"), second.alias("key2"), *VARIANT).dropna()
+    return table.select(F.col(key1).cast("string").alias("key1"), second.alias("key2"), *VARIANT, *carried).dropna()
+
 
+def trusting_index(variants: DataFrame, box_barcodes: DataFrame, crosswalk: DataFrame, *carried: str) -> DataFrame:
+    """The variant that each key leads to, whether or not it exists. Unit barcodes win, then the lowest ids.
 
-def trusting_index(variants: DataFrame, box_barcodes: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """The variant that each key leads to, whether or not it exists. Unit barcodes win, then the lowest ids."""
+    ``carried`` names further columns of all three tables, which describe the variant and are never null.
+    """
     sources = [
-        ("CPD", key_entries(variants, "product_id", "variant_id")),
-        ("CPE", key_entries(variants, "external_id")),
-        ("CBA", key_entries(variants, "barcode")),
-        ("CBA", key_entries(box_barcodes, "barcode")),
-        ("CCO", key_entries(crosswalk, "product_code", "variant_code")),
+        ("CPD", key_entries(variants, "product_id", "variant_id", carried)),
+        ("CPE", key_entries(variants, "external_id", carried=carried)),
+        ("CBA", key_entries(variants, "barcode", carried=carried)),
+        ("CBA", key_entries(box_barcodes, "barcode", carried=carried)),
+        ("CCO", key_entries(crosswalk, "product_code", "variant_code", carried)),
     ]
     entries = union_all(
         source.withColumns({"key_mode": F.lit(mode), "_source": F.lit(place)})
         for place, (mode, source) in enumerate(sources)
     )
-    return first_per_key(entries, KEY, ["_source", *VARIANT]).drop("_source")
+    return first_per_key(entries, KEY, ["_source", *VARIANT, *carried]).drop("_source")
 
 
 def verified_index(variants: DataFrame, box_barcodes: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """`trusting_index` without legacy codes that lead to no real variant, and with ``lot_controlled``."""
-    index = trusting_index(variants, box_barcodes, matching(crosswalk, variants, VARIANT))
-    return flag_matches(index, variants.where(F.col("lot_flag") == "T"), VARIANT, "lot_controlled")
+    """`trusting_index` without legacy codes that lead to no real variant, and with ``lot_controlled``.
+
+    The master rows get that flag while their keys are still numbers, and legacy codes in the join that verifies
+    them, so the index is not shuffled for it.
+    """
+    flag, has_lots = "lot_controlled", F.col("lot_flag").eqNullSafe("T")
+    known = variants.groupBy(*VARIANT).agg(F.bool_or(has_lots).alias(flag))
+    flagged = (flag_matches(table, variants.where(has_lots), VARIANT, flag) for table in (variants, box_barcodes))
+    index = trusting_index(*flagged, balanced_join(crosswalk, known, VARIANT, "inner"), flag)
+    return index.select(*VARIANT, *KEY, flag)
 
 
 def with_key(rows: DataFrame, lenient: bool = False) -> DataFrame:

@@ -223,3 +223,9 @@ def test_too_many_ids_are_joined_without_a_broadcast(spark, monkeypatch, capsys)
             found = joins.matching(spark.range(10), joins.broadcast_if_few(spark.range(ids)), ["id"])
             found.explain()
             assert ("BroadcastExchange" in capsys.readouterr().out, found.count()) == (is_broadcast, ids)
+
+
+def test_the_product_index_is_not_shuffled_for_its_lot_flags(shuffles):
+    of_masters = [columns for columns in shuffles(gated.run_status_summary) if "_position" not in columns]
+    assert [columns for columns in of_masters if "key1" in columns]
+    assert not [columns for columns in of_masters if {"key1", "_route"} <= columns]
