@@ -229,3 +229,8 @@ def test_the_product_index_is_not_shuffled_for_its_lot_flags(shuffles):
     of_masters = [columns for columns in shuffles(gated.run_status_summary) if "_position" not in columns]
     assert [columns for columns in of_masters if "key1" in columns]
     assert not [columns for columns in of_masters if {"key1", "_route"} <= columns]
+
+
+def test_bitmaps_find_their_homes_without_a_join(shuffles):
+    of_blocks = [columns for columns in shuffles(gated.sheet_control_totals) if {in_place.HOME, "_block"} <= columns]
+    assert of_blocks and not [columns for columns in of_blocks if "_bits" not in columns]
